@@ -16,3 +16,7 @@ REPORT_DAYS = Days(date(2024, 1, 1), date(2024, 1, 30))
 # A whole accounting period and the night after it ends.
 PERIOD = Days(date(2023, 12, 1), date(2024, 2, 29))
 PERIOD_RUN_TIME = datetime(2024, 3, 1, 2)
+
+# The last days that the models learn from, chosen so that the period still shows what followed.
+LAPSE_CUTOFF = date(2024, 1, 31)
+FORECAST_CUTOFF = date(2024, 2, 15)
