@@ -106,15 +106,15 @@ def pass_through_withdrawals(cashier: DataFrame, play: DataFrame) -> DataFrame:
         "OVER (PARTITION BY profile_id ORDER BY summary_date"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    sums = named(**{name: total(name) for name in ("deposit_amt", "stake_amt", "withdrawal_amt")})
+    sums = named(deposit_amt=total("deposit_amt"), stake_amt=total("stake_amt"))
     return (
         of_known_player_and_day(stack(cashier, play))
         .groupBy(*PLAYER_DAY)
-        .agg(*sums)
-        .selectExpr("*", "IF(withdrawal_amt > 0, summary_date, NULL) AS withdrawn_on")
+        .agg(*sums, *named(withdrawn=total("withdrawal_amt")))
+        .selectExpr("*", "IF(withdrawn > 0, summary_date, NULL) AS withdrawn_on")
         .selectExpr("*", f"max(withdrawn_on) {earlier_days} AS previous_date")
         .groupBy("profile_id", "previous_date")
-        .agg(*named(withdrawal_date="max(withdrawn_on)"), *sums)
+        .agg(*sums, *named(withdrawal_date="max(withdrawn_on)", withdrawal_amt="max(withdrawn)"))
         .where("withdrawal_date IS NOT NULL AND deposit_amt > 0 AND stake_amt * 10 < deposit_amt")
         .selectExpr("profile_id", "withdrawal_date", "* EXCEPT (profile_id, withdrawal_date)")
     )

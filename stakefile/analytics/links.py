@@ -29,17 +29,16 @@ def linked_players(player_profile: DataFrame) -> DataFrame:
         .distinct()
     )
     hubs = checkpointed(with_group_totals(holdings, "number", hub=("min", "profile_id")))
-    players = hubs.groupBy("profile_id").agg(
-        *named(
-            home="min(hub)",
-            is_bridge="min(hub) < max(hub)",
-            own_numbers="count_if(usable AND hub = profile_id)",
-        )
+    per_player = named(
+        home="min(hub)",
+        is_bridge="min(hub) < max(hub)",
+        own_numbers="count_if(usable AND hub = profile_id)",
     )
-    players = checkpointed(players)
-    bridges = salted_left_join(hubs, players.where("is_bridge"), "profile_id")
+    players = checkpointed(hubs.groupBy("profile_id").agg(*per_player))
+    bridges = salted_left_join(hubs, players.where("is_bridge"), "profile_id", skewed=["left"])
     merged = connected_components(bridges.selectExpr("hub AS a", "home AS b"))
-    grouped = salted_left_join(players, merged.withColumnRenamed("node", "home"), "home")
+    homes = merged.withColumnRenamed("node", "home")
+    grouped = salted_left_join(players, homes, "home", skewed=["left"])
     return with_group_totals(
         grouped.selectExpr("profile_id", "own_numbers", "coalesce(component, home) AS component"),
         "component",

@@ -6,6 +6,7 @@ from stakefile.functions.sql import named
 from stakefile.operators.grouping import stack
 from stakefile.sources.warehouse import read_tables
 
+PLAY_TABLES = ("casino_kpi", "sports_kpi")
 PLAYER_DAY = ("profile_id", "summary_date")
 MONTH = "trunc(summary_date, 'month')"
 
@@ -30,8 +31,10 @@ def all_play(casino_kpi: DataFrame, sports_kpi: DataFrame) -> DataFrame:
     )
 
 
-def read_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_play(*read_tables(spark, data_dir, "casino_kpi", "sports_kpi"))
+def read_with_play(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """The named tables, followed by `all_play`."""
+    *others, casino_kpi, sports_kpi = read_tables(spark, data_dir, *tables, *PLAY_TABLES)
+    return [*others, all_play(casino_kpi, sports_kpi)]
 
 
 def of_known_player_and_day(rows: DataFrame) -> DataFrame:

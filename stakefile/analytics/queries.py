@@ -5,41 +5,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.analytics import accounts, games, links, revenue, sketches
-from stakefile.analytics.play import read_play
+from stakefile.analytics.play import read_with_play
 from stakefile.defaults import PERIOD, REPORT_DAY
 from stakefile.sources.warehouse import read_table
 
 
 def revenue_and_tax_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players, stakes, revenue and withheld tax by month and product, for the period return."""
-    return revenue.period_return(read_play(spark, data_dir))
+    return revenue.period_return(*read_with_play(spark, data_dir))
 
 
 def player_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's months, with the play and tax that the activity report leaves out."""
-    cashier = read_table(spark, data_dir, "cashier")
-    return revenue.monthly_statements(cashier, read_play(spark, data_dir))
+    return revenue.monthly_statements(*read_with_play(spark, data_dir, "cashier"))
 
 
 def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's registrations followed through later months."""
-    player_dim = read_table(spark, data_dir, "player_dim")
-    return revenue.registration_cohorts(player_dim, read_play(spark, data_dir))
+    return revenue.registration_cohorts(*read_with_play(spark, data_dir, "player_dim"))
 
 
 def player_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each player registered, first and last paid in, and first and last played."""
-    player_dim = read_table(spark, data_dir, "player_dim")
-    cashier = read_table(spark, data_dir, "cashier")
-    return accounts.milestones(player_dim, cashier, read_play(spark, data_dir))
+    return accounts.milestones(*read_with_play(spark, data_dir, "player_dim", "cashier"))
 
 
 def dormant_accounts(
     spark: SparkSession, data_dir: str, day: date = PERIOD.last, idle_days: int = 30
 ) -> DataFrame:
     """Accounts that are still reported with money in them although their player has gone quiet."""
-    cashier = read_table(spark, data_dir, "cashier")
-    return accounts.dormant_accounts(cashier, read_play(spark, data_dir), day, idle_days)
+    return accounts.dormant_accounts(*read_with_play(spark, data_dir, "cashier"), day, idle_days)
 
 
 def rolling_deposit_peaks(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
@@ -49,8 +44,7 @@ def rolling_deposit_peaks(spark: SparkSession, data_dir: str, days: int = 7) ->
 
 def pass_through_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals of money that was paid in but hardly played, for money-laundering review."""
-    cashier = read_table(spark, data_dir, "cashier")
-    return accounts.pass_through_withdrawals(cashier, read_play(spark, data_dir))
+    return accounts.pass_through_withdrawals(*read_with_play(spark, data_dir, "cashier"))
 
 
 def audit_sample(
@@ -77,7 +71,7 @@ def top_winners(spark: SparkSession, data_dir: str, places: int = 10) -> DataFra
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated players per day, week and thirty days, which daily counts cannot be added up to."""
-    return sketches.active_players(read_play(spark, data_dir))
+    return sketches.active_players(*read_with_play(spark, data_dir))
 
 
 def approx_stake_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,55 +6,46 @@ from pyspark.sql import DataFrame
 
 from stakefile.functions import layout
 from stakefile.functions.sql import named
-from stakefile.functions.text import valid_date
 from stakefile.reports.fingerprints import calendar
 from stakefile.settings import Days
 
 IDENTITY = ("folder", "report_date", "serial")
 REPORT = ("folder", "report_date")
 
-_SERIAL_AND_DAY = r"_([0-9]{3,9})_([0-9]{8})\.xml\z"
+_READ_FROM_PATH = {
+    "folder": "substring_index(substring_index(path, '/', 2), '/', -1)",
+    "report_date": f"try_to_date(right({layout.directory()}, 8), 'yyyyMMdd')",
+    "serial": "try_cast(substring_index(substring_index(path, '_', -2), '_', 1) AS bigint)",
+}
+# A report file lies exactly where the filing job would put it, so what was read from a path holds
+# only if it leads back to that path.
+_IS_REPORT_FILE = (
+    f"folder IN {layout.FOLDERS} AND serial BETWEEN 1 AND {layout.MAX_SERIAL}"
+    f" AND year(report_date) > 0 AND path = {layout.xml_path()}"
+)
 
 
 def with_identity(files: DataFrame) -> DataFrame:
-    """Add the `folder`, `report_date` and `serial` of report files. They are null for strays.
-
-    A report file lies exactly where the filing job would put it, so the three are read from the
-    path and hold only if they lead back to it.
-    """
-    digits = f"regexp_extract(path, r'{_SERIAL_AND_DAY}', 2)"
-    read = files.select(
-        "*",
-        *named(
-            folder="substring_index(substring_index(path, '/', 2), '/', -1)",
-            report_date=valid_date(f"regexp_replace({digits}, '(....)(..)(..)', '$1-$2-$3')"),
-            serial=f"try_cast(regexp_extract(path, r'{_SERIAL_AND_DAY}', 1) AS bigint)",
-        ),
-    )
-    leads_back = f"folder IN {layout.FOLDERS} AND serial > 0 AND path = {layout.xml_path()}"
-    return read.selectExpr("*", f"{leads_back} AS is_report").selectExpr(
+    """Add the `folder`, `report_date` and `serial` of report files. They are null for strays."""
+    judged = _read_paths(files).selectExpr("*", f"{_IS_REPORT_FILE} AS is_report")
+    return judged.selectExpr(
         *files.columns, *(f"IF(is_report, {column}, NULL) AS {column}" for column in IDENTITY)
     )
 
 
 def report_files(archive: DataFrame, folders: Sequence[str] = layout.FOLDERS) -> DataFrame:
     """The report files of `folders`, with their identity."""
-    return with_identity(_under(archive, folders)).where("serial IS NOT NULL")
+    return _read_paths(_under(archive, folders)).where(_IS_REPORT_FILE)
 
 
 def xml_file_counts(archive: DataFrame, days: Days, folders: Sequence[str]) -> DataFrame:
     """Per folder and day, the files directly in its directory with "xml" anywhere in their name."""
-    counts = (
-        _under(archive, folders)
-        .where(f"contains({layout.file_name()}, 'xml')")
-        .groupBy(*named(directory=layout.directory()))
-        .agg(*named(found="count(*)"))
-    )
     return (
-        calendar(archive.sparkSession, days, folders)
-        .selectExpr("*", f"{layout.DAY_DIRECTORY} AS directory")
-        .join(counts, "directory", "left")
-        .selectExpr(*REPORT, "coalesce(found, 0) AS xml_file_cnt")
+        _read_paths(_under(archive, folders).where(f"contains({layout.file_name()}, 'xml')"))
+        .where(f"{layout.directory()} = {layout.DAY_DIRECTORY}")
+        .where(days.cover("report_date"))
+        .groupBy(*REPORT)
+        .agg(*named(xml_file_cnt="count(*)"))
     )
 
 
@@ -63,7 +54,9 @@ def next_serials(archive: DataFrame, days: Days) -> DataFrame:
     serial = "(xml_file_cnt + 1)"
     existing = _under(archive, layout.GAME_FOLDERS).selectExpr("path AS xml_path", "true AS found")
     return (
-        xml_file_counts(archive, days, layout.GAME_FOLDERS)
+        calendar(archive.sparkSession, days, layout.GAME_FOLDERS)
+        .join(xml_file_counts(archive, days, layout.GAME_FOLDERS), list(REPORT), "left")
+        .fillna(0, "xml_file_cnt")
         .selectExpr("*", f"{layout.xml_path(serial)} AS xml_path")
         .join(existing, "xml_path", "left")
         .selectExpr(
@@ -124,6 +117,12 @@ def filing_calendar(archive: DataFrame, days: Days) -> DataFrame:
     )
 
 
+def _read_paths(files: DataFrame) -> DataFrame:
+    # As plain columns, the three would be worked out again at every mention in a later filter.
+    fields = ", ".join(f"{value} AS {name}" for name, value in _READ_FROM_PATH.items())
+    return files.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def _under(archive: DataFrame, folders: Sequence[str]) -> DataFrame:
     """A filter on path prefixes, which lets a scan skip the row groups of other folders."""
     return archive.where(" OR ".join(f"startswith(path, 'Reports/{f}/')" for f in folders))

@@ -10,7 +10,7 @@ from stakefile.operators.per_file import spread_files
 from stakefile.runtime import checkpointed
 from stakefile.sinks.files import FileTree
 from stakefile.sinks.packages import deflate_files, write_packages
-from stakefile.sources.zip_files import read_members, scan_packages
+from stakefile.sources.zip_files import SIZE_AND_HASH, read_members, scan_packages, size_and_hash
 from stakefile.storage import SharedPath
 
 MANIFEST_SCHEMA = """
@@ -24,9 +24,9 @@ def repack(archive: DataFrame, root: str) -> DataFrame:
     tree = FileTree(SharedPath(archive.sparkSession, root))
     files = spread_files(report_files(archive))
     members = deflate_files(files.selectExpr("*", f"{layout.package_path()} AS package_path"))
-    return read_members(checkpointed(write_packages(members, tree)), tree).selectExpr(
-        "package_path", "member_name", "member_bytes", "member_sha256", "file_cnt AS member_cnt"
-    )
+    packages = checkpointed(write_packages(members, tree))
+    read_back = read_members(packages, tree, size_and_hash, SIZE_AND_HASH)
+    return read_back.selectExpr("package_path", "member.*", "file_cnt AS member_cnt")
 
 
 def manifest(archive: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players and bets for which the reports' lookups find nothing."""
     tables = Warehouse.from_parquet(spark, data_dir)
+    tables.open(*WAREHOUSE_SCHEMAS)
     return stack(*(warehouse.orphan_keys(tables, key) for key in warehouse.LINKS))
 
 

@@ -1,0 +1,239 @@
+"""The command line. The exit status is 0 on success, 1 if a job failed and 2 for bad arguments."""
+
+from __future__ import annotations
+
+import inspect
+import json
+import logging
+import signal
+import threading
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict
+from datetime import date, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stakefile.functions.layout import FOLDERS
+from stakefile.loads.extract import extract_table
+from stakefile.plans.delivery import deliver
+from stakefile.plans.filing import Filer, Refile
+from stakefile.queries import QUERIES
+from stakefile.reports.catalog import REPORTS
+from stakefile.reports.documents import MAX_FILE_BYTES
+from stakefile.runtime import build_session
+from stakefile.settings import Days, Profile
+from stakefile.sinks.files import FileTree
+from stakefile.sinks.upload import DropFolder, HttpEndpoint
+from stakefile.sources.folders import read_archive
+from stakefile.sources.jdbc import Database
+from stakefile.sources.sql_text import run_sql
+from stakefile.sources.warehouse import WAREHOUSE_SCHEMAS, Warehouse, has_table
+from stakefile.storage import SharedPath
+
+log = logging.getLogger("stakefile")
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        arguments.command(build_session(arguments.master), arguments)
+    except Exception:
+        log.exception("the job failed")
+        return 1
+    return 0
+
+
+def file_reports(spark: SparkSession, arguments: Namespace) -> None:
+    warehouse = _warehouse(spark, arguments)
+    has_archive = arguments.input and has_table(spark, arguments.input, "report_archive")
+    reports = [report for report in REPORTS if report.folder in arguments.reports]
+    with _termination_request() as terminated:
+        filer = Filer(
+            warehouse,
+            arguments.output,
+            arguments.run_time,
+            arguments.profile,
+            archive=warehouse["report_archive"] if has_archive else None,
+            max_file_bytes=arguments.max_file_bytes,
+            reports_at_once=arguments.reports_at_once,
+            should_stop=terminated.is_set,
+        )
+        filer.file_all(arguments.days, reports, arguments.refile)
+
+
+def deliver_packages(spark: SparkSession, arguments: Namespace) -> None:
+    if arguments.url:
+        send = HttpEndpoint(arguments.url, arguments.headers or {})
+    else:
+        send = DropFolder(FileTree(SharedPath(spark, arguments.drop_folder)))
+    packages = deliver(spark, arguments.root, arguments.days, send).collect()
+    for package in packages:
+        log.info("%(folder)s %(package_name)s: %(verdict)s, %(status)s", package.asDict())
+    if not packages:
+        raise RuntimeError("the manifest lists no package for these days")
+    if any(package.status != "handed_over" for package in packages):
+        raise RuntimeError("some packages were not handed over")
+
+
+def archive_reports(spark: SparkSession, arguments: Namespace) -> None:
+    read_archive(spark, arguments.root).write.parquet(arguments.output)
+
+
+def extract(spark: SparkSession, arguments: Namespace) -> None:
+    extract_table(spark, Database(**arguments.database), arguments.table, arguments.output)
+
+
+def run_query(spark: SparkSession, arguments: Namespace) -> None:
+    options = {"root": arguments.root} if arguments.root else {}
+    _emit(QUERIES[arguments.name](spark, arguments.input, **options), arguments.output)
+
+
+def run_sql_text(spark: SparkSession, arguments: Namespace) -> None:
+    result = run_sql(_warehouse(spark, arguments), arguments.text, dict(arguments.parameter))
+    _emit(result, arguments.output)
+
+
+def parse_arguments(argv: Sequence[str] | None) -> Namespace:
+    """Parse and check everything that can be checked before Spark starts."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        if "day" in arguments:
+            first = arguments.day or Days.yesterday(arguments.run_time).first
+            arguments.days = Days(first, arguments.last_day or first)
+            if arguments.days.last >= arguments.run_time.date():
+                raise ValueError(f"{arguments.days.last} is not over at the run time")
+        if "currency" in arguments:
+            arguments.profile = Profile(*(getattr(arguments, name) for name in asdict(Profile())))
+        if arguments.command is run_query and arguments.root:
+            if "root" not in inspect.signature(QUERIES[arguments.name]).parameters:
+                raise ValueError(f"{arguments.name} stores nothing, so it takes no --root")
+    except ValueError as error:
+        parser.error(str(error))
+    return arguments
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("stakefile", description="Regulatory reporting on Spark.")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, summary: str, **fixed: object) -> ArgumentParser:
+        options = commands.add_parser(name, help=summary, description=summary)
+        options.set_defaults(command=command, **fixed)
+        return options
+
+    for name, refile, summary in (
+        ("file", Refile.ALWAYS, "file reports, by default all four for yesterday"),
+        ("backfill", Refile.NEVER, "file the days that the manifest does not list yet"),
+        ("refile", Refile.IF_CHANGED, "file again only the reports whose records changed"),
+    ):
+        _add_filing_options(add(name, file_reports, summary, refile=refile))
+
+    options = add("deliver", deliver_packages, "verify filed packages and hand them over")
+    options.add_argument("--root", required=True, help="the output root of the filing")
+    receiver = options.add_mutually_exclusive_group(required=True)
+    receiver.add_argument("--url", help="address of the regulator's receiving service")
+    receiver.add_argument("--drop-folder", help="folder that a transfer gateway collects from")
+    options.add_argument("--headers", type=_json_file, help="JSON file of HTTP headers")
+    _add_day_options(options)
+
+    options = add("archive", archive_reports, "store filed reports as a report_archive table")
+    options.add_argument("--root", required=True, help="the output root of the filing")
+    options.add_argument("--output", required=True, help="new Parquet folder")
+
+    options = add("extract", extract, "copy a table out of the relational warehouse")
+    options.add_argument("table", choices=WAREHOUSE_SCHEMAS)
+    options.add_argument("--database", required=True, type=_json_file, help="JSON settings file")
+    options.add_argument("--output", required=True, help="folder of the stored table")
+
+    options = add("query", run_query, "run a ready-made query with its default days")
+    options.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    options.add_argument("--input", required=True, help="folder of Parquet tables")
+    options.add_argument("--root", help="folder for the tables and files that the query stores")
+    options.add_argument("--output", help="new Parquet folder; without it, some rows are shown")
+
+    options = add("sql", run_sql_text, "run SQL text over the warehouse tables")
+    options.add_argument("text", help="Spark SQL, with :name for each parameter")
+    options.add_argument(
+        "--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
+    options.add_argument("--output", help="new Parquet folder; without it, some rows are shown")
+    _add_source_options(options)
+    return parser
+
+
+def _add_filing_options(options: ArgumentParser) -> None:
+    _add_source_options(options)
+    options.add_argument("--output", required=True, help="root of the reports and the manifest")
+    options.add_argument("--reports", nargs="+", choices=FOLDERS, default=FOLDERS)
+    _add_day_options(options)
+    for setting, default in asdict(Profile()).items():
+        options.add_argument(f"--{setting}", default=default, help="default: %(default)s")
+    options.add_argument("--max-file-bytes", type=_positive, default=MAX_FILE_BYTES)
+    options.add_argument("--reports-at-once", type=_positive, default=len(REPORTS))
+
+
+def _add_source_options(options: ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder of Parquet tables")
+    source.add_argument("--database", type=_json_file, help="JSON file of JDBC settings")
+
+
+def _add_day_options(options: ArgumentParser) -> None:
+    now = datetime.now().replace(microsecond=0)
+    options.add_argument("--day", "--first-day", type=date.fromisoformat, help="default: yesterday")
+    options.add_argument("--last-day", type=date.fromisoformat, help="default: the first day")
+    options.add_argument("--run-time", type=_local_time, default=now, help="default: now")
+
+
+def _local_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo:
+        raise ArgumentTypeError("give business-local time, without an offset")
+    return moment
+
+
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
+def _json_file(path: str) -> dict[str, object]:
+    """Secrets come from a file, so that they show neither in process lists nor in logs."""
+    try:
+        return json.loads(Path(path).read_text("utf-8"))
+    except OSError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:
+    if arguments.input:
+        return Warehouse.from_parquet(spark, arguments.input)
+    return Database(**arguments.database).warehouse(spark)
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+@contextmanager
+def _termination_request() -> Iterator[threading.Event]:
+    """Turn SIGTERM into a flag, so that a filing can enter its finished packages and then stop."""
+    requested = threading.Event()
+    previous = signal.signal(signal.SIGTERM, lambda *_: requested.set())
+    try:
+        yield requested
+    finally:
+        signal.signal(signal.SIGTERM, previous)

@@ -17,6 +17,7 @@ PLAYER_FOLDERS = (ACTIVITY, REGISTRATION)
 FOLDERS = GAME_FOLDERS + PLAYER_FOLDERS
 
 MIB = 1024 * 1024
+MAX_SERIAL = 999_999_999
 
 _IS_GAME = f"folder IN ('{CASINO}', '{FIXED_ODDS}')"
 _STEM = f"IF({_IS_GAME}, 'RRI_gameSummary', folder)"

@@ -54,8 +54,34 @@ def free_text(expression: str) -> Computed:
     return Computed(escaped)
 
 
+class Markup:
+    """Laid-out XML. Its `values` are enough to measure and compare it without rendering it."""
+
+    def __init__(self, pieces: Iterable[str | Computed]) -> None:
+        self._pieces = list(pieces)
+
+    @property
+    def text(self) -> Column:
+        columns: list[Column] = []
+        for is_fixed, run in groupby(self._pieces, key=lambda piece: isinstance(piece, str)):
+            columns += [F.lit("".join(run))] if is_fixed else [F.expr(piece.sql) for piece in run]
+        return F.concat(*columns)
+
+    @property
+    def values(self) -> str:
+        """SQL for all of the text that can differ between rows."""
+        computed = (piece.sql for piece in self._pieces if isinstance(piece, Computed))
+        return f"concat({', '.join(computed)})"
+
+    @property
+    def size(self) -> str:
+        """SQL for the length of the text in UTF-8 bytes."""
+        fixed = sum(len(piece.encode()) for piece in self._pieces if isinstance(piece, str))
+        return f"({fixed}L + octet_length({self.values}))"
+
+
 class Element:
-    """An element whose attributes are constant text or computed. A null leaves its attribute out."""
+    """An element with constant or computed attributes. A null leaves its attribute out."""
 
     def __init__(self, tag: str, /, *children: Element, **attributes: str | Computed) -> None:
         self.tag = tag
@@ -66,16 +92,16 @@ class Element:
         """This element with children, so that its attributes can be stated before them."""
         return Element(self.tag, *self.children, *children, **self.attributes)
 
-    def compact(self) -> Column:
+    def compact(self) -> Markup:
         """The element without any white space between tags."""
-        return _concatenated(self._pieces(margin="", indent="", line_end=""))
+        return Markup(self._pieces(margin="", indent="", line_end=""))
 
-    def indented(self, level: int = 0, indent: str = "  ") -> Column:
+    def indented(self, level: int = 0, indent: str = "  ") -> Markup:
         """The element with every tag on a line of its own, as it stands `level` deep."""
-        return _concatenated(self._pieces(margin=indent * level, indent=indent, line_end="\n"))
+        return Markup(self._pieces(margin=indent * level, indent=indent, line_end="\n"))
 
-    def start_tag(self) -> Column:
-        return _concatenated([*self._open(), ">"])
+    def start_tag(self, before: str = "", after: str = "") -> Markup:
+        return Markup([before, *self._open(), ">", after])
 
     def _open(self) -> Iterator[str | Computed]:
         yield f"<{self.tag}"
@@ -83,7 +109,8 @@ class Element:
             if isinstance(value, Computed):
                 yield Computed(f"""coalesce(concat(' {name}="', {value.sql}, '"'), '')""")
             else:
-                yield f' {name}="{re.sub(FORBIDDEN, "", value).translate(str.maketrans(ESCAPES))}"'
+                escaped = re.sub(FORBIDDEN, "", value).translate(str.maketrans(ESCAPES))
+                yield f' {name}="{escaped}"'
 
     def _pieces(self, margin: str, indent: str, line_end: str) -> Iterator[str | Computed]:
         yield margin
@@ -95,10 +122,3 @@ class Element:
         for child in self.children:
             yield from child._pieces(margin + indent, indent, line_end)
         yield f"{margin}</{self.tag}>{line_end}"
-
-
-def _concatenated(pieces: Iterable[str | Computed]) -> Column:
-    columns: list[Column] = []
-    for constant, run in groupby(pieces, key=lambda piece: isinstance(piece, str)):
-        columns += [F.lit("".join(run))] if constant else [F.expr(piece.sql) for piece in run]
-    return F.concat(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakefile.functions.sql import TOTAL, local_time, named, net, total
 from stakefile.operators.grouping import stack
 from stakefile.reports.activity import ACCOUNT
-from stakefile.runtime import checkpointed, side_by_side
+from stakefile.runtime import all_of, checkpointed
 from stakefile.sinks.tables import Table
 from stakefile.sources.warehouse import schema_of
 
@@ -50,12 +50,11 @@ class ValidatedCashier:
 
     def load(self, cashier: DataFrame) -> None:
         rows = checkpointed(with_status(cashier))
-        writes = [
+        all_of(
+            cashier.sparkSession,
             partial(self.accepted.replace, rows.where("status = 'accepted'")),
             partial(self.quarantine.replace, rows.where("status != 'accepted'")),
-        ]
-        for write in side_by_side(cashier.sparkSession, writes):
-            write.result()
+        )
 
     def read(self) -> DataFrame:
         accepted = self.accepted.read().selectExpr("*", "'accepted' AS status")

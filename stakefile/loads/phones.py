@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
-from stakefile.operators.running import hour_block
+from stakefile.operators.running import in_time_blocks
+from stakefile.runtime import checkpointed
 
 SCHEMA = """
     profile_id bigint, version_no bigint, msisdn string, valid_from timestamp_ntz,
@@ -14,22 +15,26 @@ SCHEMA = """
 def phone_history(player_profile: DataFrame) -> DataFrame:
     """One row per run of equal numbers in a player's rows, in order of loading.
 
-    A shared id may hold a large part of the table, so no window spans all of a player's rows.
-    Changes are found within each hour, and the hours are then stitched from one summary row each.
+    A shared id may hold a large part of the table, so no window spans all of its rows. Changes are
+    found within blocks of time, and the blocks are then stitched from one summary row each.
     """
-    in_hour = "OVER (PARTITION BY profile_id, hour ORDER BY loaded_at)"
-    # An hour's first row stays for now: whether it is a change depends on the hour before.
-    starts = (
+    loads = checkpointed(
         player_profile.where("profile_id IS NOT NULL")
         .groupBy("profile_id", "loaded_at")
         .agg(*named(msisdn="max(msisdn)"))
-        .select("*", *named(hour=hour_block("loaded_at")))
-        .select("*", *named(before=f"lag(struct(msisdn)) {in_hour}"))
+    )
+    in_block = "OVER (PARTITION BY profile_id, time_block ORDER BY loaded_at)"
+    # A block's first row stays for now: whether it is a change depends on the block before.
+    starts = (
+        in_time_blocks(loads, ["profile_id"], "loaded_at")
+        .fillna(0, "time_block")
+        .select("*", *named(before=f"lag(struct(msisdn)) {in_block}"))
         .where("before IS NULL OR NOT before.msisdn <=> msisdn")
-        .select("*", *named(place=f"row_number() {in_hour}", next_at=f"lead(loaded_at) {in_hour}"))
+        .select("*", *named(place=f"row_number() {in_block}"))
+        .select("*", *named(next_at=f"lead(loaded_at) {in_block}"))
     )
     return (
-        starts.join(_stitched_hours(starts), ["profile_id", "hour"])
+        starts.join(_stitched_blocks(starts), ["profile_id", "time_block"])
         .where("place > carried_over")
         .selectExpr(
             "profile_id",
@@ -42,12 +47,12 @@ def phone_history(player_profile: DataFrame) -> DataFrame:
     )
 
 
-def _stitched_hours(starts: DataFrame) -> DataFrame:
-    """Per hour: whether its first row is `carried_over` (1), and the versions before and after."""
-    forwards = "PARTITION BY profile_id ORDER BY hour"
+def _stitched_blocks(starts: DataFrame) -> DataFrame:
+    """Per block: whether its first row is `carried_over` (1), and the versions around it."""
+    forwards = "PARTITION BY profile_id ORDER BY time_block"
     excluding_own = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        starts.groupBy("profile_id", "hour")
+        starts.groupBy("profile_id", "time_block")
         .agg(
             *named(
                 start_cnt="count(*)",
@@ -60,7 +65,7 @@ def _stitched_hours(starts: DataFrame) -> DataFrame:
         .select("*", *named(carried_over=f"int(lag(closes_with) OVER ({forwards}) <=> opens_with)"))
         .selectExpr(
             "profile_id",
-            "hour",
+            "time_block",
             "carried_over",
             f"coalesce(sum(start_cnt - carried_over) OVER ({forwards} {excluding_own}), 0)"
             " AS earlier_versions",

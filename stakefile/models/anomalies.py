@@ -6,9 +6,12 @@ are skewed, and their cube roots are close to normal (Wilson and Hilferty, 1931)
 are used, so a day gets the same verdict on the night of its filing as it does later.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from stakefile.functions.sql import named
+from stakefile.functions.sql import named, total
 from stakefile.operators.grouping import stack
 from stakefile.runtime import checkpointed, task_count
 from stakefile.sources.warehouse import by_report_date
@@ -31,14 +34,16 @@ def judged_figures(play: DataFrame, threshold: float) -> DataFrame:
     from `threshold` on, and `unjudged` for a figure that is new or often zero. A day without any
     rows counts as zero, so that a load that never came is flagged too.
     """
-    totals = {name: f"double(sum({column}))" for name, column in FIGURES.items()}
-    daily = checkpointed(by_report_date(play).groupBy(*_SERIES, "report_date").agg(*named(**totals)))
-    pairs = ", ".join(f"'{name}', coalesce({name}, 0)" for name in FIGURES)
+    totals = named(**{name: f"double({total(column)})" for name, column in FIGURES.items()})
+    daily = checkpointed(by_report_date(play).groupBy(*_SERIES, "report_date").agg(*totals))
+    last_day = daily.selectExpr("max(report_date)").first()[0] or date.min
+    pairs = ", ".join(f"'{name}', {name}" for name in FIGURES)
     earlier = _earlier([*_SERIES, "figure"], BASELINE_DAYS)
     spread = f"greatest((upper - lower) / {_QUARTILE_SPAN}, middle * {_MIN_SPREAD})"
     is_known = f"size(baseline) >= {MIN_BASELINE_DAYS} AND lower > 0"
+    by_series = daily.repartition(task_count(play.sparkSession), *_SERIES)
     return (
-        _with_quiet_days(daily)
+        _with_quiet_days(by_series, _SERIES, last_day)
         # Two rows per calendar day, so the broadcast does not grow with players or games.
         .join(_weekday_factors(daily).hint("broadcast"), ["product", "report_date"])
         .selectExpr("*", f"stack({len(FIGURES)}, {pairs}) AS (figure, actual)")
@@ -62,36 +67,40 @@ def judged_figures(play: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _with_quiet_days(daily: DataFrame) -> DataFrame:
-    """Add a row without figures for each day that a series lacks since its first."""
-    last_day = daily.selectExpr("max(report_date)").scalar()
-    calendar = (
-        daily.groupBy(*_SERIES)
-        .agg(*named(first_day="min(report_date)"))
-        .withColumn("last_day", last_day)
-        .selectExpr(*_SERIES, "explode(sequence(first_day, last_day)) AS report_date")
-    )
+def _with_quiet_days(daily: DataFrame, series: Sequence[str], last_day: date) -> DataFrame:
+    """Follow each row with zeros until the series' next, or until its whole baseline is zero."""
+    next_day = f"lead(report_date) OVER (PARTITION BY {', '.join(series)} ORDER BY report_date)"
+    until = f"least({next_day} - 1, report_date + {BASELINE_DAYS}, DATE '{last_day}')"
     return (
-        stack(daily, calendar)
-        .repartition(task_count(daily.sparkSession), *_SERIES)
-        .groupBy(*_SERIES, "report_date")
-        .agg(*named(**{name: f"sum({name})" for name in FIGURES}))
+        daily.selectExpr("*", f"{until} AS quiet_until")
+        .selectExpr("*", "explode(sequence(report_date, quiet_until)) AS day")
+        .selectExpr(
+            *series,
+            *(f"IF(day = report_date, {name}, 0) AS {name}" for name in FIGURES),
+            "day AS report_date",
+        )
     )
 
 
-def _weekday_factors(daily: DataFrame) -> DataFrame:
+def _weekday_factors(daily: DataFrame, last_day: date) -> DataFrame:
     """Per product and day, how busy that weekday was in the weeks before, 1 being the usual."""
-    same_weekday = _earlier(["product", "weekday(report_date)"], BASELINE_DAYS // 7)
-    usual = f"sort_array(collect_list(played_cnt) {_earlier(['product'], BASELINE_DAYS)})"
+    products = daily.groupBy("product", "report_date").agg(
+        *named(**{name: f"sum({name})" for name in FIGURES})
+    )
+    windows = {
+        "alike": _earlier(["product", "weekday(report_date)"], BASELINE_DAYS // 7),
+        "usual": _earlier(["product"], BASELINE_DAYS),
+    }
+    plays = {name: f"sort_array(collect_list(played_cnt) {over})" for name, over in windows.items()}
     ratio = f"try_divide({_quantile(0.5, 'alike')}, {_quantile(0.5, 'usual')})"
     return (
-        _with_quiet_days(daily.selectExpr("* EXCEPT (game_name)", "'' AS game_name"))
-        .select("*", *named(alike=f"sort_array(collect_list(played_cnt) {same_weekday})", usual=usual))
+        _with_quiet_days(products, ["product"], last_day)
+        .select("*", *named(**plays))
         .selectExpr("product", "report_date", f"IF({ratio} > 0, {ratio}, 1) AS factor")
     )
 
 
-def _earlier(keys: list[str], days: int) -> str:
+def _earlier(keys: Sequence[str], days: int) -> str:
     frame = f"ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING"
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY report_date {frame})"
 

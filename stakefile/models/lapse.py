@@ -35,7 +35,7 @@ _FEATURES = {
 _DECIMALS = 6
 
 
-def lapse_probabilities(play: DataFrame, cashier: DataFrame, cutoff: date) -> DataFrame:
+def lapse_probabilities(cashier: DataFrame, play: DataFrame, cutoff: date) -> DataFrame:
     """Each player of the present with a `lapse_probability`, and whether the player `lapsed`."""
     players = checkpointed(_activity_days(stack(play, cashier), cutoff))
     formula = _learn(_examples(players, "past", outcome="present"))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakefile.analytics.play import read_play
+from stakefile.analytics.play import read_with_play
 from stakefile.defaults import FORECAST_CUTOFF, LAPSE_CUTOFF
 from stakefile.models import anomalies, forecast, lapse, segments
 from stakefile.sources.warehouse import read_table, read_tables
@@ -12,8 +12,7 @@ from stakefile.sources.warehouse import read_table, read_tables
 
 def player_lapse_model(spark: SparkSession, data_dir: str, cutoff: date = LAPSE_CUTOFF) -> DataFrame:
     """How likely each active player is to stay away for the four weeks after `cutoff`."""
-    cashier = read_table(spark, data_dir, "cashier")
-    return lapse.lapse_probabilities(read_play(spark, data_dir), cashier, cutoff)
+    return lapse.lapse_probabilities(*read_with_play(spark, data_dir, "cashier"), cutoff)
 
 
 def player_segments(spark: SparkSession, data_dir: str, segment_cnt: int = 5) -> DataFrame:
@@ -31,4 +30,4 @@ def game_volume_forecast(
 
 def report_figure_anomalies(spark: SparkSession, data_dir: str, threshold: float = 6) -> DataFrame:
     """Every daily figure of the game reports beside its expectation, with suspect ones marked."""
-    return anomalies.judged_figures(read_play(spark, data_dir), threshold)
+    return anomalies.judged_figures(*read_with_play(spark, data_dir), threshold)

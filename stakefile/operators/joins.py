@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
+from stakefile.operators.grouping import stack
+
+Side = Literal["left", "right"]
 
 # A key with more rows than this on either side is split.
-ROWS_PER_SHARE = 100_000
+ROWS_PER_SHARE = 50_000
 # Bounds the broadcast list of split keys. Keys beyond it are the lighter ones, and join unsplit.
 MAX_SPLIT_KEYS = 10_000
-# The most bigint keys that are broadcast to narrow a table (8 MB).
-MAX_BROADCAST_KEYS = 1_000_000
+# Bounds the broadcast filter that narrows a table: this many 64-bit words, however many keys.
+FILTER_WORDS = 1 << 20
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -24,55 +28,65 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
-    """`rows` less those whose `key` is not in `wanted`, if that is small enough to broadcast.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All `rows` whose `keys` are in `wanted`, and few others, without shuffling `rows`.
 
-    Otherwise all rows stay, so this may only precede a step for which the others do not matter.
+    This is a Bloom filter of fixed size. The more keys are wanted, the more other rows pass, so it
+    may only precede a step for which those do not matter.
     """
-    if wanted_rows > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    code = f"xxhash64({', '.join(keys)})"
+    marks = named(
+        _word=f"pmod({code}, {FILTER_WORDS})",
+        _bits=" | ".join(f"shiftleft(1L, int(shiftright({code}, {n}) & 63))" for n in (32, 40)),
+    )
+    words = wanted.select(*marks).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
+    return (
+        rows.select("*", *marks)
+        .join(F.broadcast(words), "_word")
+        .where("_set & _bits = _bits")
+        .select(*rows.columns)
+    )
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_share: int = ROWS_PER_SHARE
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    skewed: Sequence[Side] = ("left", "right"),
+    rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
-    """`left.join(right, key, "left")`, with frequent keys on either side spread over tasks.
+    """`left.join(right, key, "left")`, with the frequent keys of the `skewed` sides spread out.
 
-    Adaptive execution cannot split the right side of a left join. Here the rows of a frequent key
-    are dealt into shares on each side, and every left share meets every right share once.
+    Adaptive execution can split neither the right side of a left join nor a join to an aggregate.
+    Here a frequent key's rows are dealt into shares, and each left share meets each right share.
     """
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    sides = {"left": left, "right": right.where(f"{key} IS NOT NULL")}
+    shares = {f"_{side}_shares": f"ceil(count_if(side = '{side}') / {rows_per_share})" for side in sides}
     frequent = (
-        sides.groupBy(key)
-        .agg(
-            *named(
-                _left_shares=f"ceil(count_if(is_left) / {rows_per_share})",
-                _right_shares=f"ceil(count_if(NOT is_left AND {key} IS NOT NULL) / {rows_per_share})",
-            )
-        )
+        stack(*(sides[side].selectExpr(key, f"'{side}' AS side") for side in skewed))
+        .groupBy(key)
+        .agg(*named(**shares))
         .where("_left_shares > 1 OR _right_shares > 1")
         .orderBy(F.expr("_left_shares + _right_shares").desc(), key)
         .limit(MAX_SPLIT_KEYS)
     )
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(own: Side, other: Side) -> DataFrame:
         # The partition id parts exact copies, and unlike a random number it survives a retry.
-        share = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
+        share = f"xxhash64({', '.join(sides[own].columns)}, spark_partition_id())"
+        every_other_share = f"explode(sequence(0, greatest(_{other}_shares, 1) - 1))"
         return (
-            null_safe_join(rows, F.broadcast(frequent), [key], "left")
+            null_safe_join(sides[own], F.broadcast(frequent), [key], "left")
             .selectExpr("*", f"pmod({share}, greatest(_{own}_shares, 1)) AS _{own}_share")
-            .selectExpr(
-                "*", f"explode(sequence(0, greatest(_{other}_shares, 1) - 1)) AS _{other}_share"
-            )
+            .selectExpr("*", f"{every_other_share} AS _{other}_share")
         )
 
     cell = [key, "_left_share", "_right_share"]
     right_only = [column for column in right.columns if column != key]
-    partners = dealt(right.where(f"{key} IS NOT NULL"), "right", "left")
+    partners = dealt("right", "left").selectExpr(*cell, *right_only, "true AS _matched")
     return (
-        dealt(left, "left", "right")
-        .join(partners.selectExpr(*cell, *right_only, "true AS _matched"), cell, "left")
+        dealt("left", "right")
+        .join(partners, cell, "left")
         # A key split on the right has partners, even if chance left one of its shares empty.
         .where("_matched OR coalesce(_right_shares, 0) <= 1")
         .select(*left.columns, *right_only)

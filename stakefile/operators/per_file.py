@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results are handed back this many files at a time, which bounds the Python objects alive at once.
-_FILES_PER_BATCH = 256
+from stakefile.functions.layout import MIB
+from stakefile.storage import SharedPath
+
+# Results are handed back in batches of about this size, whether files are tiny or huge.
+_RESULT_BYTES = 4 * MIB
+_MAX_FILES_PER_BATCH = 256
+# Spark gives a core no share of a scan that is much smaller than this.
+_MIN_BYTES_PER_CORE = 2 * MIB
 
 
 def map_files(
@@ -30,21 +36,27 @@ def map_files(
     added_arrow = to_arrow_schema(added)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                part = batch.slice(start, _FILES_PER_BATCH)
+        step = 1
+        for rest in batches:
+            while rest.num_rows:
+                part, rest = rest.slice(0, step), rest.slice(step)
                 calls = zip(*(part[name].to_pylist() for name in arguments))
                 results = pa.RecordBatch.from_pylist([work(*call) for call in calls], added_arrow)
                 yield pa.record_batch(
                     [*(part[name] for name in keep), *results.columns],
                     names=[*keep, *added_arrow.names],
                 )
+                step = min(step * 4, _MAX_FILES_PER_BATCH) if results.nbytes < _RESULT_BYTES else 1
 
     needed = files.select(*dict.fromkeys([*keep, *arguments]))
     return needed.mapInArrow(apply, StructType([*(needed.schema[name] for name in keep), *added]))
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal rows out by `path` if their table has too few files to occupy every core."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "path") if len(files.inputFiles()) < cores else files
+    """Deal rows out by `path` if their table is too small for its scan to occupy every core."""
+    spark, stored = files.sparkSession, files.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(stored) >= cores:
+        return files
+    is_small = sum(SharedPath.from_uri(spark, uri).size() for uri in stored) < cores * _MIN_BYTES_PER_CORE
+    return files.repartition(cores, "path") if is_small else files

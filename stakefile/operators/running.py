@@ -17,6 +17,13 @@ from stakefile.functions.sql import named
 from stakefile.operators.grouping import stack
 from stakefile.runtime import checkpointed, task_count
 
+# A group with more rows than this is cut into blocks of time.
+LARGE_GROUP_ROWS = 10_000
+_BUCKETS = 65_536
+# Bounds the broadcast. A group outside this many fullest buckets holds less than 1/8192 of all
+# rows, and is left in one piece.
+_MAX_LARGE_BUCKETS = 8_192
+
 
 class Running(NamedTuple):
     """An aggregate of the SQL expression `value` over a row and those before it in its group."""
@@ -31,8 +38,8 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per `keys`, in ascending `order` with nulls first.
 
-    `block` is a SQL expression that never falls as the order rises, such as the hour of a time.
-    Where the order offers none, `in_range_blocks` supplies it.
+    `block` is a SQL expression that never falls as the order rises, or is null throughout a group
+    that needs no cutting. `in_time_blocks` and `in_range_blocks` supply one.
     """
     group = [*keys, "_block"]
     inputs = rows.select(
@@ -42,7 +49,8 @@ def with_running(
 
     earlier_blocks = _frame(keys, ["_block"], include_own_row=False)
     inherited = (
-        inputs.groupBy(*group)
+        inputs.where("_block IS NOT NULL")
+        .groupBy(*group)
         .agg(*named(**aggregates))
         .select(*group, *named(**{c: f"{of} {earlier_blocks}" for c, of in aggregates.items()}))
         .dropna(how="all", subset=list(aggregates))
@@ -61,6 +69,33 @@ def with_running(
     )
 
 
+def in_time_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add `time_block`, which cuts the span of `time` in each large group into equal steps.
+
+    Most groups are small, and cutting them would only multiply the shuffles, so theirs is null.
+    Large ones are found by counting hash buckets, which shuffles little whatever the keys.
+    """
+    marked = rows.select(
+        "*",
+        *named(
+            _bucket=f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})",
+            _moment=f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01 00:00:00', {time})",
+        ),
+    )
+    large = (
+        marked.groupBy("_bucket")
+        .agg(*named(_rows="count(*)", _start="min(_moment)", _end="max(_moment) + 1"))
+        .where(f"_rows > {LARGE_GROUP_ROWS}")
+        .orderBy(F.desc("_rows"), "_bucket")
+        .limit(_MAX_LARGE_BUCKETS)
+    )
+    # Rows come in bursts, so there are many more steps than an even spread would need.
+    step = "floor((_moment - _start) / (_end - _start) * 16 * sqrt(_rows))"
+    return marked.join(F.broadcast(large), "_bucket", "left").selectExpr(
+        *rows.columns, f"{step} AS time_block"
+    )
+
+
 def in_range_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
     """Add `range_block`, which cuts the rows in `order` into runs of similar length.
 
@@ -80,11 +115,6 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return counted.drop("range_block")
 
 
-def hour_block(time: str) -> str:
-    """SQL for a block number that rises by one with every hour of a local time."""
-    return f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01 00:00:00', {time})"
-
-
 def _frame(keys: Sequence[str], order: Sequence[str], include_own_row: bool) -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
     end = "CURRENT ROW" if include_own_row else "1 PRECEDING"

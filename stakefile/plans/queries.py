@@ -3,12 +3,14 @@
 Each writes under `root`, or else under a new folder within the session's shared folder.
 """
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.defaults import PROFILE, REPORT_DAY, RUN_TIME
+from stakefile.plans.delivery import deliver
 from stakefile.plans.filing import Filer, Refile, Stopped
 from stakefile.reports import activity
 from stakefile.reports.catalog import ACTIVITY, CASINO, FIXED_ODDS, REGISTRATION, Report
@@ -17,7 +19,8 @@ from stakefile.runtime import checkpointed, new_folder
 from stakefile.settings import Days
 from stakefile.sinks.files import FileTree
 from stakefile.sinks.packages import write_documents
-from stakefile.sources.warehouse import Warehouse, read_table
+from stakefile.sinks.upload import DropFolder
+from stakefile.sources.warehouse import SCHEMAS, Warehouse, read_table
 from stakefile.storage import SharedPath
 
 BACKFILL_WEEK = Days(REPORT_DAY - timedelta(days=6), REPORT_DAY)
@@ -56,6 +59,7 @@ def daily_filing_run(
 ) -> DataFrame:
     """File all four reports for yesterday, and give the manifest rows that delivery works from."""
     warehouse, days = Warehouse.from_parquet(spark, data_dir), Days.yesterday(run_time)
+    warehouse.open(*SCHEMAS)
     root = root or new_folder(spark, "nightly")
     filer = Filer(warehouse, root, run_time, archive=warehouse["report_archive"])
     filer.file_all(days)
@@ -76,6 +80,16 @@ def daily_filing_run(
     )
 
 
+def nightly_delivery(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """File yesterday's reports, read the packages back, and put sound ones in `<root>/outbox`."""
+    root = root or new_folder(spark, "delivery")
+    daily_filing_run(spark, data_dir, root, run_time)
+    outbox = DropFolder(FileTree(SharedPath(spark, f"{root}/outbox")))
+    return deliver(spark, root, Days.yesterday(run_time), outbox)
+
+
 def report_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -85,9 +99,8 @@ def report_backfill(
 ) -> DataFrame:
     """File past days in a run that is stopped part way and started again; give the manifest."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
-    root, steps = root or new_folder(spark, "backfill"), count(1)
-    stopping = Filer(warehouse, root, run_time, should_stop=lambda: next(steps) > len(days))
-    restarted = Filer(warehouse, root, run_time)
+    restarted, steps = Filer(warehouse, root or new_folder(spark, "backfill"), run_time), count()
+    stopping = replace(restarted, reports_at_once=1, should_stop=lambda: next(steps) > len(days))
     try:
         stopping.file_all(days, refile=Refile.NEVER)
     except* Stopped:
@@ -141,6 +154,6 @@ def _file_yesterday(
     report: Report, spark: SparkSession, data_dir: str, root: str | None, run_time: datetime
 ) -> DataFrame:
     warehouse = Warehouse.from_parquet(spark, data_dir)
-    archive = warehouse["report_archive"] if report.is_game_report else None
+    archive = warehouse.open("report_archive", *report.tables)[0] if report.is_game_report else None
     filer = Filer(warehouse, root or new_folder(spark, report.folder), run_time, archive=archive)
     return filer.file(report, Days.yesterday(run_time))

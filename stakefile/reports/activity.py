@@ -7,9 +7,9 @@ reported every day, also when it is dormant or first used later.
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from stakefile.functions.markup import Element, free_text, plain
+from stakefile.functions.markup import Element, Markup, free_text, plain
 from stakefile.functions.sql import money, named, total
 from stakefile.operators.joins import salted_left_join
 from stakefile.reports.movements import DEPOSIT, REAL_MONEY, WITHDRAWAL, Movement
@@ -133,7 +133,7 @@ def legacy_balances(cashier: DataFrame, player_dim: DataFrame, day: date) -> Dat
     registrations = player_dim.groupBy("profile_id", "registration_date").agg(
         *named(copies="count(*)")
     )
-    return salted_left_join(accounts, registrations, "profile_id").selectExpr(
+    return salted_left_join(accounts, registrations, "profile_id", skewed=["right"]).selectExpr(
         f"{literal} AS report_date",
         "profile_id",
         "registration_date",
@@ -153,7 +153,7 @@ def repeated_player_ids(player_dim: DataFrame) -> DataFrame:
     )
 
 
-def record(profile: Profile, run_time: datetime) -> Column:
+def record(profile: Profile, run_time: datetime) -> Markup:
     """An account's day as a `playerActivity` element: its deposit, then its withdrawal."""
 
     def balance_list(tag: str, amount: str) -> Element:

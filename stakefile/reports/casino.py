@@ -2,9 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from stakefile.functions.markup import Element, free_text, plain
+from stakefile.functions.markup import Element, Markup, free_text, plain
 from stakefile.functions.sql import named
 from stakefile.operators.grouping import totals_with_players
 from stakefile.reports.envelope import PERIOD
@@ -36,7 +36,7 @@ def totals(casino_kpi: DataFrame, days: Days | None = None) -> DataFrame:
     return by_report_date(casino_kpi, days).groupBy(*KEYS).agg(*named(**TOTALS))
 
 
-def record(profile: Profile, run_time: datetime) -> Column:
+def record(profile: Profile, run_time: datetime) -> Markup:
     """A summary row as an indented `gameSummary` element."""
     game = Element(
         "game",

@@ -2,16 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from stakefile.functions import layout
-from stakefile.functions.markup import Element, plain
+from stakefile.functions.markup import Element, Markup, plain
 from stakefile.settings import Profile
 
 # Fixed values of the regulator's format.
 DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
 ROOT_TAG = "rri:gamingReport"
+CLOSING = f"</{ROOT_TAG}>\n"
 NAMESPACES = {
     "xmlns:rri": "urn:GSA:RRI:1.0:GSA:rri",
     "xmlns:xsi": "http://www.w3.org/2001/XMLSchema-instance",
@@ -24,7 +22,7 @@ def time_stamp(run_time: datetime) -> str:
     return run_time.isoformat(timespec="seconds")
 
 
-def opening(profile: Profile, run_time: datetime, indented: bool, serial: str = "serial") -> Column:
+def opening(profile: Profile, run_time: datetime, indented: bool, serial: str = "serial") -> Markup:
     """Declaration and envelope, from the columns `folder`, `report_date` and `report_id`."""
     envelope = Element(
         ROOT_TAG,
@@ -39,8 +37,4 @@ def opening(profile: Profile, run_time: datetime, indented: bool, serial: str =
         dateTime=time_stamp(run_time),
     )
     line_end = "\n" if indented else ""
-    return F.concat(F.lit(DECLARATION + line_end), envelope.start_tag(), F.lit(line_end))
-
-
-def closing() -> Column:
-    return F.lit(f"</{ROOT_TAG}>\n")
+    return envelope.start_tag(before=DECLARATION + line_end, after=line_end)

@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from stakefile.functions.markup import Element, plain
+from stakefile.functions.markup import Element, Markup, plain
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import totals_with_players
+from stakefile.operators.grouping import stack, totals_with_players
+from stakefile.operators.joins import narrowed_to
 from stakefile.reports.envelope import PERIOD
 from stakefile.reports.movements import BONUS_MONEY, REAL_MONEY, REFUND, WAGER, WIN, Movement
 from stakefile.settings import Days, Profile
@@ -39,11 +40,13 @@ def summary(
     sports_kpi: DataFrame, bet: DataFrame, bet_slip: DataFrame, days: Days | None = None
 ) -> DataFrame:
     """One row per day with KPI rows. `games_played_cnt` is null on a day without slips."""
-    kpis = totals_with_players(
-        by_report_date(sports_kpi, days), ["report_date"], {"player_cnt": "true"}, TOTALS
-    )
-    return kpis.join(games_played(bet, bet_slip, days), "report_date", "left").selectExpr(
-        "report_date", "player_cnt", "bets_placed_cnt", "games_played_cnt", *AMOUNTS
+    rows = stack(by_report_date(sports_kpi, days), bets_with_slips(bet, bet_slip, days))
+    # A repeated bet counts its slips again.
+    counts = {"games_played_cnt": "sum(bet_row_cnt * total_games)", "kpi_cnt": "count(summary_date)"}
+    return (
+        totals_with_players(rows, ["report_date"], {"player_cnt": "true"}, {**TOTALS, **counts})
+        .where("kpi_cnt > 0")
+        .selectExpr("report_date", "player_cnt", "bets_placed_cnt", "games_played_cnt", *AMOUNTS)
     )
 
 
@@ -52,32 +55,23 @@ def totals(sports_kpi: DataFrame, days: Days | None = None) -> DataFrame:
     return by_report_date(sports_kpi, days).groupBy("report_date").agg(*named(**TOTALS))
 
 
-def games_played(bet: DataFrame, bet_slip: DataFrame, days: Days | None = None) -> DataFrame:
-    """The games on the slips of each day's bets. A repeated bet counts its slips again."""
-    return (
-        bets_with_slips(bet, bet_slip, days)
-        .groupBy("report_date")
-        .agg(*named(games_played_cnt="sum(bet_row_cnt * total_games)"))
-    )
-
-
 def bets_with_slips(bet: DataFrame, bet_slip: DataFrame, days: Days | None = None) -> DataFrame:
     """Per day and bet id: `bet_row_cnt`, and `slip_cnt` and `total_games`, null without slips.
 
     Both sides are counted before they meet, so an id that is frequent on either makes no pairs.
     """
-    bets = (
-        by_report_date(bet, days, "created")
-        .groupBy("report_date", "bet_id")
-        .agg(*named(bet_row_cnt="count(*)"))
-    )
+    placed = by_report_date(bet, days, "created")
+    if days:
+        # Slips carry no day, and all their history would be shuffled for one day's report.
+        bet_slip = narrowed_to(bet_slip, placed, "bet_id")
+    bets = placed.groupBy("report_date", "bet_id").agg(*named(bet_row_cnt="count(*)"))
     slips = bet_slip.groupBy("bet_id").agg(
         *named(slip_cnt="count(*)", total_games="sum(total_games)")
     )
-    return bets.join(slips, "bet_id", "left")
+    return bets.join(slips, "bet_id", "left").select(*bets.columns, "slip_cnt", "total_games")
 
 
-def record(profile: Profile, run_time: datetime) -> Column:
+def record(profile: Profile, run_time: datetime) -> Markup:
     """A summary row as an indented `gameSummary` element."""
     figures = Element(
         "fixedOddsSummary",

@@ -11,7 +11,7 @@ from stakefile.reports.catalog import CASINO, FIXED_ODDS, REPORTS
 from stakefile.reports.documents import Composer
 from stakefile.reports.movements import as_movements
 from stakefile.settings import Days, Profile
-from stakefile.sources.warehouse import Warehouse, read_table, read_tables
+from stakefile.sources.warehouse import WAREHOUSE_SCHEMAS, Warehouse, read_table, read_tables
 
 
 def casino_game_summary(spark: SparkSession, data_dir: str, days: Days | None = None) -> DataFrame:
@@ -24,6 +24,11 @@ def fixed_odds_summary(spark: SparkSession, data_dir: str, days: Days | None = N
     return fixed_odds.summary(*read_tables(spark, data_dir, "sports_kpi", "bet", "bet_slip"), days)
 
 
+def join_bet_slips(spark: SparkSession, data_dir: str, days: Days | None = None) -> DataFrame:
+    """Each day's bets with their slips and games: the detail behind the games played."""
+    return fixed_odds.bets_with_slips(*read_tables(spark, data_dir, "bet", "bet_slip"), days)
+
+
 def player_balances(spark: SparkSession, data_dir: str, days: Days = REPORT_DAYS) -> DataFrame:
     """Every account's opening balance, payments and closing balance on each day."""
     return activity.balances(*read_tables(spark, data_dir, "cashier", "player_dim"), days)
@@ -92,6 +97,7 @@ def game_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_fingerprints(spark: SparkSession, data_dir: str, days: Days = REPORT_DAYS) -> DataFrame:
     """The content id that each of the four reports would carry on each day."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
+    warehouse.open(*WAREHOUSE_SCHEMAS)
     return stack(
         *(fingerprints.report_ids(r.folder, r.rows(warehouse, days), days) for r in REPORTS)
     )
@@ -111,12 +117,24 @@ def game_report_documents(
     )
 
 
+def casino_xml(spark: SparkSession, data_dir: str, profile: Profile = PROFILE) -> DataFrame:
+    """Each day's totals of each casino game as a self-contained XML record."""
+    totals = casino.totals(read_table(spark, data_dir, "casino_kpi"))
+    return totals.withColumn("xml", casino.record(profile, RUN_TIME).text)
+
+
+def fixed_odds_xml(spark: SparkSession, data_dir: str, profile: Profile = PROFILE) -> DataFrame:
+    """Each day's sportsbook totals as a self-contained XML record."""
+    totals = fixed_odds.totals(read_table(spark, data_dir, "sports_kpi"))
+    return totals.withColumn("xml", fixed_odds.record(profile, RUN_TIME).text)
+
+
 def player_activity_xml(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, profile: Profile = PROFILE
 ) -> DataFrame:
     """Each account's day as a self-contained XML record."""
     accounts = activity.day_balances(read_table(spark, data_dir, "cashier"), day)
-    xml = activity.record(profile, RUN_TIME).alias("xml")
+    xml = activity.record(profile, RUN_TIME).text.alias("xml")
     return accounts.select(*activity.ACCOUNT, *activity.FIGURES, xml)
 
 
@@ -127,5 +145,5 @@ def player_registration_xml(
     profile: Profile = PROFILE,
 ) -> DataFrame:
     """Every registration as a self-contained XML record."""
-    xml = registration.record(profile, run_time)
+    xml = registration.record(profile, run_time).text
     return player_registrations(spark, data_dir).drop("trans_date_time").withColumn("xml", xml)

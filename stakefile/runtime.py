@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -61,6 +62,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors while a block of code uses it. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for steps that adaptive execution cannot size: those set, or one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
@@ -73,7 +83,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[Future[T]]:
+def side_by_side(
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[Future[T]]:
     """Run independent Spark jobs at the same time and wait for all, whether or not they fail."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+
+
+def all_of(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of independent Spark jobs that run at the same time."""
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    return [job.result() for job in side_by_side(spark, jobs)]

@@ -6,6 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from pathlib import PurePosixPath
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from stakefile.storage import SharedPath
 # Marks a file still being written. One stays behind only where an executor was lost.
 DRAFT_SUFFIX = ".stakefile-draft"
 _BUFFER_BYTES = 1 << 16
+_NO_FILE = "cannot name a file inside the tree"
 
 
 class FileTree:
@@ -31,7 +33,7 @@ class FileTree:
     def locate(self, path: str) -> str:
         """The full name of a file. Paths come from data, so none may lead out of the tree."""
         if "\0" in path or any(step in ("", ".", "..") for step in path.split("/")):
-            raise ValueError(f"{path!r} cannot name a file inside the tree")
+            raise ValueError(f"{path!r} {_NO_FILE}")
         return f"{self.base}/{path}"
 
     def open(self, path: str) -> pa.NativeFile:
@@ -50,13 +52,18 @@ class FileTree:
         except BaseException as error:
             with suppress(OSError):
                 self.storage.delete_file(draft)
-            error.add_note(f"while writing the file {path!r} inside {self.base}")
+            if isinstance(error, OSError) and self._clashes(final):
+                raise ValueError(f"{path!r} {_NO_FILE}: one name is a file and a folder") from error
             raise
 
     def write(self, path: str, content: bytes) -> None:
         with self.create(path) as stream:
             stream.write(content)
 
+    def _clashes(self, name: str) -> bool:
+        own, *above = self.storage.get_file_info([name, *map(str, PurePosixPath(name).parents[:-1])])
+        return own.type == fs.FileType.Directory or any(entry.is_file for entry in above)
+
 
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's `content` at its `path` under `root`, and return how many were written."""

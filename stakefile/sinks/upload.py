@@ -91,7 +91,7 @@ class DropFolder:
             shutil.copyfileobj(content, stream, MIB)
             if stream.tell() != package.size:
                 raise OSError(f"read {stream.tell()} bytes, but the manifest says {package.size}")
-        return f"stored {package.size} bytes"
+        return f"{package.size} bytes wait in the drop folder"
 
 
 def upload_packages(
@@ -115,12 +115,13 @@ def upload_packages(
         package = Package(**fields)
         try:
             with stored_in.open(package.package_path) if stored_in else io.BytesIO(content) as data:
-                return {"status": "sent", "reply": send(package, data)}
+                return {"status": "handed_over", "reply": send(package, data)}
         except (OSError, HTTPException) as error:
             return {"status": "failed", "reply": str(error)}
 
+    done = receipts.read().where("status = 'handed_over'")
     due = (
-        packages.join(receipts.read().where("status = 'sent'"), identity, "left_anti")
+        packages.join(done, identity, "left_anti")
         .withColumn("fields", F.struct(*Package._fields))
         .repartition(connections, "package_path")
     )

@@ -8,45 +8,64 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import batched
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from stakefile.operators.per_file import map_files
 from stakefile.runtime import small_frame, task_count
 from stakefile.sinks.files import DRAFT_SUFFIX, FileTree
 from stakefile.storage import SharedPath
 
-_ENTRY = "path string, bytes bigint"
-# The depth of a day's directory. Down to it a report tree has folders only, bounded by the calendar.
+_ENTRY = "path string, bytes bigint, modified_ns bigint"
+# The depth of a day's directory. Above it a report tree has only folders, as many as the calendar.
 _FAN_OUT_DEPTH = 5
 _ENTRIES_PER_BATCH = 10_000
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The relative `path` and the `bytes` of every file under `root`, at any depth."""
+def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """Every file at any depth of `folder`: its `path` from `root`, `bytes` and `modified_at`."""
     tree = FileTree(SharedPath(spark, root))
-    top = _expanded(small_frame(spark, [{"path": ""}], _ENTRY), tree, _FAN_OUT_DEPTH)
+    top = _expanded(small_frame(spark, [{"path": folder}], _ENTRY), tree, _FAN_OUT_DEPTH)
     files = _expanded(top.repartition(task_count(spark), "path"), tree, None)
-    return files.where(f"NOT endswith(path, '{DRAFT_SUFFIX}')")
+    return files.where(f"NOT endswith(path, '{DRAFT_SUFFIX}')").selectExpr(
+        "path",
+        "bytes",
+        "CAST(timestamp_micros(modified_ns DIV 1000) AS timestamp_ntz) AS modified_at",
+    )
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The files under `<root>/Reports` in the shape of the `report_archive` table."""
+    tree = FileTree(SharedPath(spark, root))
+
+    def read(path: str) -> dict[str, bytes]:
+        with tree.open(path) as stream:
+            return {"content": stream.read()}
+
+    listing = list_files(spark, root, "Reports").repartition(task_count(spark), "path")
+    return map_files(listing, read, ["path"], "content binary", keep=["path", "modified_at"])
 
 
 def _expanded(entries: DataFrame, tree: FileTree, depth: int | None) -> DataFrame:
-    """Replace folders, the entries without `bytes`, by what lies up to `depth` levels below."""
+    """Replace folders, the entries without `bytes`, by what they hold down to `depth`."""
 
-    def below(path: str, size: int | None, level: int) -> Iterator[tuple[str, int | None]]:
-        if size is not None or level == depth:
-            yield path, size
+    def below(entry: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        path = entry["path"]
+        if entry["bytes"] is not None or path.count("/") + 1 == depth:
+            yield entry
             return
         folder = fs.FileSelector(tree.locate(path) if path else tree.base, allow_not_found=True)
-        for entry in tree.storage.get_file_info(folder):
-            relative = entry.path[len(tree.base) + 1 :]
-            yield from below(relative, entry.size if entry.is_file else None, level + 1)
+        for found in tree.storage.get_file_info(folder):
+            relative, size = found.path[len(tree.base) + 1 :], found.size if found.is_file else None
+            yield from below({"path": relative, "bytes": size, "modified_ns": found.mtime_ns})
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (e for row in batch.to_pylist() for e in below(row["path"], row["bytes"], 0))
+            found = (entry for row in batch.to_pylist() for entry in below(row))
             for some in batched(found, _ENTRIES_PER_BATCH):
-                yield pa.record_batch([list(column) for column in zip(*some)], schema=batch.schema)
+                yield pa.RecordBatch.from_pylist(some, batch.schema)
 
     return entries.mapInArrow(expand, _ENTRY)

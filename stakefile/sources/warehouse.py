@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import local_time
-from stakefile.runtime import side_by_side
+from stakefile.runtime import all_of
 from stakefile.settings import Days
+from stakefile.storage import SharedPath
 
 MONEY = "decimal(18,2)"
 TIME = "timestamp_ntz"
@@ -94,8 +95,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return SharedPath(spark, f"{data_dir}/{table}.parquet").exists()
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+    return Warehouse.from_parquet(spark, data_dir).open(*tables)
 
 
 def by_report_date(
@@ -123,11 +128,11 @@ class Warehouse:
             self._opened[table] = self._read(table)
         return self._opened[table]
 
-    def check(self, tables: Iterable[str]) -> None:
-        """Open the tables now, so that a missing or mistyped one stops a job before it writes."""
-        jobs = [partial(self.__getitem__, table) for table in set(tables) - set(self._opened)]
-        for job in side_by_side(self.spark, jobs):
-            job.result()
+    def open(self, *tables: str) -> list[DataFrame]:
+        """Several tables at once. A missing or mistyped one stops a job here, before it writes."""
+        unopened = set(tables) - set(self._opened)
+        all_of(self.spark, *(partial(self.__getitem__, table) for table in unopened))
+        return [self[table] for table in tables]
 
     def as_of(self, moment: datetime) -> Warehouse:
         """The warehouse as it stood at `moment`, without the rows loaded since."""

@@ -73,7 +73,8 @@ def read_report(
             for root in document:
                 complete = root[:] if is_last else root[:-1]
                 record_cnt += len(complete)
-                records += [take(fields, record) for record in complete if record.tag == record_tag]
+                if fields:
+                    records += [take(fields, r) for r in complete if record_tag in (None, r.tag)]
                 del root[: len(complete)]
     except expat.ExpatError:
         return {"status": "damaged"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +18,20 @@ class SharedPath:
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
+        """From a percent-encoded name, such as Spark lists its input files with."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, child: str) -> SharedPath:
         return SharedPath(self._spark, f"{self.uri}/{child}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def glob(self, pattern: str) -> list[str]:
         """The matches of a pattern, relative to this folder."""
         matches = self._fs.globStatus((self / pattern)._path) or []
@@ -35,9 +44,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def draft(self) -> SharedPath:
+        """An unused name beside this one, under which to build what is then moved here."""
+        return SharedPath(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
+
     def write_text(self, text: str) -> None:
         """Create a new small file, which appears whole or not at all."""
-        draft = SharedPath(self._spark, f"{self.uri.rsplit('/', 1)[0]}/_{uuid.uuid4().hex}.tmp")
+        draft = self.draft()
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.archive.inventory import IDENTITY, REPORT, report_files
+from stakefile.runtime import cached
 from stakefile.sources.xml_files import scan_reports
 from stakefile.streaming.job import StreamJob, add_to_totals, lacks
 
@@ -10,6 +11,9 @@ from stakefile.streaming.job import StreamJob, add_to_totals, lacks
 class ArchiveMonitor(StreamJob):
     """Parses each file once. The index has a row per report and day; broken files are listed."""
 
+    sources = ("report_archive",)
+    arrival = "modified_at"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.quarantine = self.table("quarantine", "path string, status string")
@@ -35,9 +39,12 @@ class ArchiveMonitor(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.quarantine, batch_id):
-            self.quarantine.append(batch.where("unreadable_cnt > 0"), batch_id=batch_id)
-        add_to_totals(self.index, batch, batch_id, REPORT, max_serial="max", last_modified_at="max")
+        with cached(batch):
+            if lacks(self.quarantine, batch_id):
+                self.quarantine.append(batch.where("unreadable_cnt > 0"), batch_id=batch_id)
+            add_to_totals(
+                self.index, batch, batch_id, REPORT, max_serial="max", last_modified_at="max"
+            )
 
     def result(self) -> DataFrame:
         return self.index.read()

@@ -1,13 +1,18 @@
-"""Every account's running balance and its lowest point."""
+"""Every account's running balance and its lowest point.
+
+Spark's per-key state would pass all rows of the shop terminals' account through one task, in
+order. The state is therefore a table, and each batch advances it with ordinary aggregations.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakefile.functions.sql import TOTAL, money, named, net
+from stakefile.functions.sql import TOTAL, named, net, total
 from stakefile.operators.grouping import stack
-from stakefile.operators.joins import null_safe_join
-from stakefile.operators.running import Running, hour_block, with_running
+from stakefile.operators.joins import narrowed_to
+from stakefile.operators.running import Running, in_time_blocks, with_running
 from stakefile.reports.activity import ACCOUNT
-from stakefile.streaming.job import StreamJob, lacks
+from stakefile.runtime import cached
+from stakefile.streaming.job import StreamJob
 
 
 class AccountBalances(StreamJob):
@@ -17,6 +22,8 @@ class AccountBalances(StreamJob):
     time is not final. The stored low and first negative time cover the earlier times only.
     """
 
+    sources = ("cashier",)
+
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 20) -> None:
         super().__init__(spark, root)
         self.compact_every = compact_every
@@ -28,14 +35,14 @@ class AccountBalances(StreamJob):
 
     def transform(self, cashier: DataFrame) -> DataFrame:
         change = f"IF(summary_date IS NULL, 0, {net('deposit_amt', 'withdrawal_amt')})"
-        return cashier.selectExpr(*ACCOUNT, "loaded_at", "1L AS row_cnt", f"{change} AS change_amt")
+        return cashier.select(
+            *ACCOUNT, "loaded_at", *named(row_cnt="1L", change_amt=change, is_new="true")
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.changes, batch_id):
-            return
-        touched = batch.select(*ACCOUNT).distinct()
-        stored = _latest(null_safe_join(self.changes.read(), touched, ACCOUNT, "left_semi"))
-        self.changes.append(_advanced(stored, batch), batch_id=batch_id)
+        stored = _latest(narrowed_to(self.changes.read(), batch, *ACCOUNT))
+        with cached(_steps(stored, batch)) as steps:
+            self.changes.append(_after(steps), batch_id=batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.changes.replace(_latest(self.changes.read()))
 
@@ -55,31 +62,37 @@ def _latest(changes: DataFrame) -> DataFrame:
     return changes.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")
 
 
-def _advanced(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The next state. A stored balance is simply a first change, made at its last load time."""
-    steps = (
+def _steps(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One change per account and load time. A stored balance is simply the first of them."""
+    return (
         stack(stored.withColumnRenamed("balance_amt", "change_amt"), batch)
         .groupBy(*ACCOUNT, "loaded_at")
         .agg(
             *named(
+                is_new="bool_or(is_new)",
                 row_cnt="sum(row_cnt)",
-                change_amt=money("sum(change_amt)"),
+                change_amt=total("change_amt"),
                 settled_low="min(settled_low)",
                 settled_negative_at="min(settled_negative_at)",
             )
         )
     )
+
+
+def _after(steps: DataFrame) -> DataFrame:
+    """The new state of each account that has new rows."""
     with_previous = with_running(
-        steps,
+        in_time_blocks(steps, ACCOUNT, "loaded_at"),
         ACCOUNT,
         ["loaded_at"],
-        hour_block("loaded_at"),
+        "time_block",
         previous_amt=Running("sum", "change_amt", include_own_row=False),
         previous_at=Running("max", "loaded_at", include_own_row=False),
     )
     negative_at = "IF(previous_amt < 0, previous_at, NULL)"
-    return with_previous.groupBy(*ACCOUNT).agg(
+    states = with_previous.groupBy(*ACCOUNT).agg(
         *named(
+            is_new="bool_or(is_new)",
             row_cnt="sum(row_cnt)",
             balance_amt="sum(change_amt)",
             loaded_at="max(loaded_at)",
@@ -87,3 +100,4 @@ def _advanced(stored: DataFrame, batch: DataFrame) -> DataFrame:
             settled_negative_at=f"min(least(settled_negative_at, {negative_at}))",
         )
     )
+    return states.where("is_new")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stakefile.functions.sql import local_time, named
 from stakefile.operators.grouping import stack
 from stakefile.operators.joins import narrowed_to
-from stakefile.operators.running import Running, hour_block, with_running
-from stakefile.streaming.job import StreamJob, add_to_totals, first_sightings, lacks
+from stakefile.operators.running import Running, in_time_blocks, with_running
+from stakefile.runtime import cached
+from stakefile.sources.warehouse import by_report_date
+from stakefile.streaming.job import StreamJob, add_to_totals, first_sightings
 
 # A bet and a slip pair if they are loaded at most this far apart, in either order.
 PAIRING_HOURS = 168
@@ -19,6 +21,7 @@ PAIRING_HOURS = 168
 class HourlyBets(StreamJob):
     """Bets per hour of creation. A redelivered row counts once, however much later it comes."""
 
+    sources = ("bet",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -55,36 +58,49 @@ class GamesPlayed(StreamJob):
     job keeps the rows that can still pair in a table, and counts pairs without forming them.
     """
 
+    sources = ("bet", "bet_slip")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.days = self.table("days", "report_date date, pair_cnt bigint, games_played_cnt bigint")
         self.waiting = self.table(
             "waiting",
-            "bet_id bigint, loaded_at timestamp_ntz, is_slip boolean, report_date date,"
-            " total_games bigint, load_day date",
+            "bet_id bigint, loaded_at timestamp_ntz, report_date date,"
+            " bets bigint, slips bigint, valued_slips bigint, games bigint, load_day date",
             ["load_day"],
         )
 
     def transform(self, bet: DataFrame, bet_slip: DataFrame) -> DataFrame:
-        bets = bet.where("created IS NOT NULL").selectExpr(
-            "bet_id", "loaded_at", "false AS is_slip", "to_date(created) AS report_date"
-        )
-        return stack(bets, bet_slip.selectExpr("*", "true AS is_slip")).where("bet_id IS NOT NULL")
+        """Both streams as one, in which only bets have a `report_date`."""
+        return stack(by_report_date(bet, column="created"), bet_slip).where("bet_id IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.waiting, batch_id):
-            return
-        sides = batch.groupBy(*named(side="IF(is_slip, 'slips', 'bets')"))
-        arrivals = sides.agg(*named(row_cnt="count(*)", latest="max(loaded_at)")).collect()
-        waiting = narrowed_to(self.waiting.read(), batch, "bet_id", sum(a.row_cnt for a in arrivals))
-        add_to_totals(self.days, new_pairs(waiting, batch), batch_id, ["report_date"])
-
-        # A row can no longer pair once both streams have moved a whole pairing time past it.
-        reached = self.waiting.progress.get("reached", {}) | {a.side: str(a.latest) for a in arrivals}
+        counted = batch.groupBy("bet_id", "loaded_at", "report_date").agg(
+            *named(
+                bets="count(report_date)",
+                slips="count_if(report_date IS NULL)",
+                valued_slips="count(total_games)",
+                games="coalesce(sum(total_games), 0)",
+            )
+        )
+        with cached(counted) as arrived:
+            waiting = narrowed_to(self.waiting.read(), arrived, "bet_id")
+            add_to_totals(self.days, _new_pairs(waiting, arrived), batch_id, ["report_date"])
+            self._keep_waiting(arrived, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.days.read()
+
+    def _keep_waiting(self, arrived: DataFrame, batch_id: int) -> None:
+        """A row waits until both streams have moved a whole pairing time past it."""
+        latest = {side: f"max(loaded_at) FILTER (WHERE {side} > 0)" for side in ("bets", "slips")}
+        seen = arrived.agg(*named(**latest)).first().asDict()
+        reached = self.waiting.progress.get("reached", {})
+        reached = reached | {side: str(time) for side, time in seen.items() if time}
         horizon = datetime.min
-        if len(reached) == 2:
+        if reached.keys() == latest.keys():
             horizon = datetime.fromisoformat(min(reached.values())) - timedelta(hours=PAIRING_HOURS)
-        young = batch.where(f"loaded_at >= {local_time(horizon)}")
+        young = arrived.where(f"loaded_at >= {local_time(horizon)}")
         self.waiting.append(
             young.selectExpr("*", "to_date(loaded_at) AS load_day"),
             expired=lambda partition: partition < f"load_day={horizon.date()}",
@@ -92,40 +108,36 @@ class GamesPlayed(StreamJob):
             reached=reached,
         )
 
-    def result(self) -> DataFrame:
-        return self.days.read()
 
-
-def new_pairs(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
+def _new_pairs(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per day, the pairs in which the bet or the slip has just arrived.
 
-    The slips of a bet id are summed along load time. Every bet reads those running sums just after
-    the end and just before the start of its pairing time, and the difference is what it pairs with.
+    The slips of a bet id are summed along load time. Every bet reads those running sums just before
+    the start (sign -1) and just after the end (sign 1) of its pairing time, and pairs with the
+    difference. A bet that was waiting already pairs with new slips only.
     """
-    reach = f"INTERVAL {PAIRING_HOURS} HOURS"
-    rows = stack(waiting.selectExpr("*", "false AS is_new"), arrived.selectExpr("*", "true AS is_new"))
-    events = rows.selectExpr("*", "explode(IF(is_slip, array(0), array(-1, 1))) AS sign").selectExpr(
-        "bet_id",
-        "report_date",
-        "total_games",
-        "is_new",
-        "sign",
-        f"CASE sign WHEN 0 THEN loaded_at WHEN 1 THEN loaded_at + {reach}"
-        f" ELSE loaded_at - {reach} END AS moment",
+    measures = ("slips", "valued_slips", "games")
+    events = (
+        stack(waiting.drop("load_day"), arrived.selectExpr("*", "true AS is_new"))
+        .selectExpr("*", "explode(IF(bets > 0, array(-1, 1), array(0))) AS sign")
+        .selectExpr("*", f"loaded_at + INTERVAL {PAIRING_HOURS} HOURS * sign AS moment")
     )
-    of_slip = {"slips": "int(sign = 0)", "valued": "int(total_games IS NOT NULL)", "games": "total_games"}
     summed = with_running(
-        events,
+        in_time_blocks(events, ["bet_id"], "moment"),
         ["bet_id"],
         ["moment", "sign"],
-        hour_block("moment"),
-        **{f"all_{name}": Running("sum", value) for name, value in of_slip.items()},
-        **{f"new_{name}": Running("sum", f"IF(is_new, {v}, 0)") for name, v in of_slip.items()},
+        "time_block",
+        **{f"all_{name}": Running("sum", name) for name in measures},
+        **{f"new_{name}": Running("sum", f"IF(is_new, {name}, 0)") for name in measures},
     )
+    paired = {name: f"sum(sign * bets * IF(is_new, all_{name}, new_{name}))" for name in measures}
     return (
         summed.where("sign != 0")
         .groupBy("report_date")
-        .agg(*named(**{name: f"sum(sign * IF(is_new, all_{name}, new_{name}))" for name in of_slip}))
+        .agg(*named(**paired))
         .where("slips > 0")
-        .selectExpr("report_date", "slips AS pair_cnt", "IF(valued > 0, games, NULL) AS games_played_cnt")
+        .select(
+            "report_date",
+            *named(pair_cnt="slips", games_played_cnt="IF(valued_slips > 0, games, NULL)"),
+        )
     )

@@ -10,8 +10,9 @@ from stakefile.streaming.job import StreamJob, add_to_totals, first_sightings
 
 
 class CasinoSummary(StreamJob):
-    """Adds each batch's amounts, and the players it brings for the first time, to a stored summary."""
+    """Adds each batch's amounts, and the players it is the first to bring, to a stored summary."""
 
+    sources = ("casino_kpi",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:

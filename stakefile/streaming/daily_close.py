@@ -22,6 +22,8 @@ class DailyClose(StreamJob):
     A watermark would do the same, but it discards late rows, which here must be kept.
     """
 
+    sources = ("sports_kpi",)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.closed = self.table("closed", f"report_date date, player_cnt bigint, {_AMOUNTS}")
@@ -29,11 +31,11 @@ class DailyClose(StreamJob):
         self.open = self.table("open", f"report_date date, profile_id bigint, {_AMOUNTS}")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.open, batch_id):
-            return
         closed_through = self._closed_through(self.open.progress)
         # A row that is delivered after its day closed is late too, whatever its load time says.
-        is_late = f"loaded_at > {filing_time('report_date')} OR report_date <= DATE '{closed_through}'"
+        is_late = (
+            f"loaded_at > {filing_time('report_date')} OR report_date <= DATE '{closed_through}'"
+        )
         rows = by_report_date(batch)
         if lacks(self.late, batch_id):
             self.late.append(rows.where(is_late), batch_id=batch_id)
@@ -72,7 +74,8 @@ class DailyClose(StreamJob):
             days = per_player.where(is_due).groupBy("report_date")
             totals = days.agg(*named(player_cnt="count(profile_id)", **_SUMS))
             self.closed.append(totals, closed_through=str(through))
-        self.open.replace(per_player.where(f"NOT {is_due}"), closed_through=str(through), **progress)
+        still_open = per_player.where(f"NOT {is_due}")
+        self.open.replace(still_open, closed_through=str(through), **progress)
 
     @staticmethod
     def _closed_through(progress: dict[str, Any]) -> date:

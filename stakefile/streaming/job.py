@@ -32,21 +32,24 @@ def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A stream into stored tables under `root`, where its progress is saved too.
+    """Streams of the tables in `sources`, kept in stored tables under `root` with their progress.
 
     After a stop Spark delivers the unfinished batch again. Every table stores the id of its last
-    batch with its rows and skips one that it has. A job writes a table that it also reads from
-    last of all, so that a repeated batch finds it as it was.
+    batch with its rows, so that it can skip one that it has. The table that a job declares last is
+    written last and marks the batch as done, so a repeated batch finds that one as it was.
     """
 
+    sources: tuple[str, ...]
+    arrival = "loaded_at"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._tables: list[Table] = []
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job, over one stream per source."""
         return stack(*streams)
 
     @abstractmethod
@@ -57,8 +60,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The figures as they stand."""
 
+    def inbox(self, source: str) -> str:
+        """Where a source's deliveries land, each in a subfolder of its own."""
+        return f"{self.root}/inbox/{source}"
+
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume the job with a trigger such as `processingTime="1 minute"`."""
+        """Start or resume the job, on its inboxes unless `streams` are given.
+
+        `trigger` is as for Spark's own writer, for example `processingTime="1 minute"`.
+        """
+        streams = streams or [read_stream(self.spark, f"{self.inbox(s)}/*", s) for s in self.sources]
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -74,17 +85,15 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+        self._tables.append(Table(self.spark, f"{self.root}/{name}", schema, partition_by))
+        return self._tables[-1]
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        if lacks(self._tables[-1], batch_id):
             self.store(batch, batch_id)
-            if self.output_mode == "update":
-                # State advances only as the batch is read, even if every table had it already.
-                batch.write.format("noop").mode("append").save()
-        finally:
-            batch.unpersist()
+        else:
+            # Spark's own state advances only as the batch is read.
+            batch.write.format("noop").mode("append").save()
 
 
 def lacks(table: Table, batch_id: int) -> bool:

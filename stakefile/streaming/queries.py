@@ -6,7 +6,7 @@ A job keeps its tables under `root`, or else under a new folder within the sessi
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.runtime import new_folder
-from stakefile.sources.warehouse import read_table, read_tables
+from stakefile.sources.warehouse import Warehouse, read_table
 from stakefile.streaming.archive import ArchiveMonitor
 from stakefile.streaming.balances import AccountBalances
 from stakefile.streaming.bets import GamesPlayed, HourlyBets
@@ -21,14 +21,14 @@ def stream_casino_game_summary(
 ) -> DataFrame:
     """Each day's game summary, kept current while casino rows stream in."""
     job = CasinoSummary(spark, root or new_folder(spark, "casino-stream"))
-    replay(job, _history(spark, data_dir, "casino_kpi"))
+    replay(job, Warehouse.from_parquet(spark, data_dir))
     return job.result()
 
 
 def stream_games_played(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each day's games played, from bets and slips matched as they arrive."""
     job = GamesPlayed(spark, root or new_folder(spark, "games-stream"))
-    replay(job, _history(spark, data_dir, "bet", "bet_slip"))
+    replay(job, Warehouse.from_parquet(spark, data_dir))
     return job.result()
 
 
@@ -37,7 +37,7 @@ def stream_account_balances(
 ) -> DataFrame:
     """Every account's balance, its lowest point and when it first fell below zero."""
     job = AccountBalances(spark, root or new_folder(spark, "balance-stream"))
-    replay(job, _history(spark, data_dir, "cashier"))
+    replay(job, Warehouse.from_parquet(spark, data_dir))
     return job.result()
 
 
@@ -45,31 +45,29 @@ def stream_registrations(spark: SparkSession, data_dir: str, root: str | None =
     """Each registration once, with the phone number known at the moment it arrived."""
     profiles = read_table(spark, data_dir, "player_profile")
     job = Registrations(spark, root or new_folder(spark, "registration-stream"), lambda: profiles)
-    replay(job, _history(spark, data_dir, "player_dim"))
+    replay(job, Warehouse.from_parquet(spark, data_dir))
     return job.result()
 
 
 def stream_hourly_bets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bets per hour without redelivered rows, in which an outage shows before the report is due."""
     job = HourlyBets(spark, root or new_folder(spark, "bet-stream"))
-    replay(job, _history(spark, data_dir, "bet"))
+    replay(job, Warehouse.from_parquet(spark, data_dir))
     return job.result()
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each sportsbook day's totals at its filing time, beside what arrived later."""
     job = DailyClose(spark, root or new_folder(spark, "close-stream"))
-    replay(job, _history(spark, data_dir, "sports_kpi"))
+    replay(job, Warehouse.from_parquet(spark, data_dir))
     job.close_remaining()
     return job.result()
 
 
-def stream_archive_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_archive_monitor(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Readable files, broken files and records per report and day, counted as files land."""
     job = ArchiveMonitor(spark, root or new_folder(spark, "archive-stream"))
-    replay(job, _history(spark, data_dir, "report_archive"), arrival="modified_at")
+    replay(job, Warehouse.from_parquet(spark, data_dir))
     return job.result()
-
-
-def _history(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    return dict(zip(tables, read_tables(spark, data_dir, *tables)))

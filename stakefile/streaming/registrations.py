@@ -4,19 +4,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakefile.functions.sql import named
 from stakefile.functions.text import phone_prefix
 from stakefile.operators.grouping import stack
 from stakefile.operators.joins import narrowed_to
-from stakefile.operators.running import Running, hour_block, with_running
-from stakefile.streaming.job import StreamJob, first_sightings, lacks
+from stakefile.operators.running import Running, in_time_blocks, with_running
+from stakefile.runtime import cached
+from stakefile.streaming.job import StreamJob, first_sightings
+
+_IDENTITY = ("profile_id", "registration_date")
 
 
 class Registrations(StreamJob):
     """`read_profiles` gives `player_profile` as it stands, and is called for every batch."""
 
+    sources = ("player_dim",)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, read_profiles: Callable[[], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, read_profiles: Callable[[], DataFrame]
+    ) -> None:
         super().__init__(spark, root)
         self.read_profiles = read_profiles
         self.registrations = self.table(
@@ -26,12 +33,12 @@ class Registrations(StreamJob):
         )
 
     def transform(self, player_dim: DataFrame) -> DataFrame:
-        identity = ["profile_id", "registration_date"]
-        return first_sightings(player_dim.dropna(subset=identity), identity, loaded_at="min(loaded_at)")
+        complete = player_dim.dropna(subset=_IDENTITY)
+        return first_sightings(complete, _IDENTITY, loaded_at="min(loaded_at)")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.registrations, batch_id):
-            profiles = narrowed_to(self.read_profiles(), batch, "profile_id", batch.count())
+        with cached(batch):
+            profiles = narrowed_to(self.read_profiles(), batch, "profile_id")
             self.registrations.append(_with_known_phone(batch, profiles), batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -40,12 +47,14 @@ class Registrations(StreamJob):
 
 def _with_known_phone(registered: DataFrame, player_profile: DataFrame) -> DataFrame:
     """An as-of join, as a running maximum over both tables in load order with phones first."""
-    phones = player_profile.selectExpr("profile_id", "loaded_at", "struct(loaded_at, msisdn) AS phone")
+    phones = player_profile.groupBy("profile_id", "loaded_at").agg(
+        *named(phone="struct(loaded_at, max(msisdn) AS msisdn)")
+    )
     known = with_running(
-        stack(phones, registered),
+        in_time_blocks(stack(phones, registered), ["profile_id"], "loaded_at"),
         ["profile_id"],
         ["loaded_at", "registration_date"],
-        hour_block("loaded_at"),
+        "time_block",
         latest=Running("max", "phone"),
     )
     return known.where("registration_date IS NOT NULL").selectExpr(

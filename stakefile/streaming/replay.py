@@ -2,44 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import local_time, named
 from stakefile.operators.grouping import stack
+from stakefile.runtime import all_of
+from stakefile.sources.warehouse import Warehouse
 from stakefile.storage import SharedPath
-from stakefile.streaming.job import StreamJob, read_stream
+from stakefile.streaming.job import StreamJob
 
 
-def replay(
-    job: StreamJob, tables: Mapping[str, DataFrame], arrival: str = "loaded_at", deliveries: int = 3
-) -> None:
-    """Land all rows of `tables`, unchanged and in order of `arrival`, in `<job root>/inbox/<table>`.
+def replay(job: StreamJob, warehouse: Warehouse, deliveries: int = 3) -> None:
+    """Land all rows of the job's sources in its inboxes, unchanged and in order of arrival.
 
     They land in `deliveries` of similar size. After each the job resumes from its saved progress,
-    catches up and stops. Later deliveries can land in subfolders of the same inbox.
+    catches up and stops. A replay that was stopped goes on where it was, and lands no row twice.
     """
-    root = SharedPath(job.spark, job.root)
-    times = stack(*(rows.select(arrival) for rows in tables.values()))
-    passed = [f"int({arrival} > {local_time(b)})" for b in _bounds(times, arrival, deliveries)]
-    for name, rows in tables.items():
-        numbered = rows.selectExpr("*", f"{' + '.join(['0', *passed])} AS delivery")
-        numbered.write.partitionBy("delivery").parquet(f"{root.uri}/history/{name}")
-
-    streams = [read_stream(job.spark, f"{root.uri}/inbox/{name}/*", name) for name in tables]
-    for delivery in range(deliveries):
-        for name in tables:
-            held = root / f"history/{name}/delivery={delivery}"
-            if held.exists():
-                held.move_to(root / f"inbox/{name}/history-{delivery}")
-        job.catch_up(*streams)
-
-
-def _bounds(times: DataFrame, arrival: str, deliveries: int) -> list[datetime]:
-    if deliveries < 2:
+    history = SharedPath(job.spark, job.root) / "history"
+    if not history.exists():
+        draft = history.draft()
+        _cut_into_deliveries(job, warehouse.open(*job.sources), deliveries, draft.uri)
+        draft.move_to(history)
+
+    held = history.glob("*/delivery=*")
+    for delivery in sorted({int(path.rpartition("=")[2]) for path in held}):
+        for source in job.sources:
+            if (path := f"{source}/delivery={delivery}") in held:
+                inbox = SharedPath(job.spark, job.inbox(source))
+                (history / path).move_to(inbox / f"history-{delivery}")
+        job.catch_up()
+    if not held:
+        job.catch_up()
+
+
+def _cut_into_deliveries(
+    job: StreamJob, tables: list[DataFrame], deliveries: int, folder: str
+) -> None:
+    bounds = _quantiles(stack(*tables), job.arrival, deliveries)
+    delivery = " + ".join(["0", *(f"int({job.arrival} > {local_time(b)})" for b in bounds)])
+
+    def write(source: str, rows: DataFrame) -> None:
+        numbered = rows.selectExpr("*", f"{delivery} AS delivery")
+        numbered.write.partitionBy("delivery").parquet(f"{folder}/{source}")
+
+    all_of(job.spark, *(partial(write, *table) for table in zip(job.sources, tables)))
+
+
+def _quantiles(rows: DataFrame, time: str, parts: int) -> list[datetime]:
+    if parts < 2:
         return []
-    shares = ", ".join(str(n / deliveries) for n in range(1, deliveries))
-    quantiles = times.agg(*named(bounds=f"percentile_approx({arrival}, array({shares}), 100)"))
+    shares = ", ".join(str(n / parts) for n in range(1, parts))
+    quantiles = rows.agg(*named(bounds=f"percentile_approx({time}, array({shares}), 100)"))
     return quantiles.first().bounds or []
