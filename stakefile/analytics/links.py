@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
 from stakefile.operators.components import connected_components
-from stakefile.operators.grouping import with_group_totals
-from stakefile.operators.joins import salted_left_join
+from stakefile.operators.grouping import stack
+from stakefile.operators.joins import look_up
 from stakefile.runtime import checkpointed
 
 _DIGITS = "trim(LEADING '0' FROM regexp_replace(msisdn, '[^0-9]+', ''))"
@@ -20,29 +20,30 @@ def linked_players(player_profile: DataFrame) -> DataFrame:
     smallest of its hubs. Only players with several hubs add edges, so the graph that has to be
     searched stays small even when one number is held by a large share of all players.
     """
-    holdings = (
+    holdings = checkpointed(
         player_profile.where("profile_id IS NOT NULL")
         .selectExpr("profile_id", f"{_DIGITS} AS digits")
-        .selectExpr("*", f"coalesce({_IS_USABLE}, false) AS usable")
-        # An unusable number becomes a stand-in that nobody else holds.
-        .selectExpr("profile_id", "usable", "IF(usable, digits, concat('#', profile_id)) AS number")
-        .distinct()
+        .selectExpr("profile_id", f"IF({_IS_USABLE}, digits, NULL) AS number")
     )
-    hubs = checkpointed(with_group_totals(holdings, "number", hub=("min", "profile_id")))
-    per_player = named(
-        home="min(hub)",
-        is_bridge="min(hub) < max(hub)",
-        own_numbers="count_if(usable AND hub = profile_id)",
+    usable = holdings.where("number IS NOT NULL")
+    hubs = usable.groupBy("number").agg(*named(hub="min(profile_id)", holders="count(*)"))
+    shared = checkpointed(
+        look_up(usable, hubs.where("holders > 1"), "number").where("hub IS NOT NULL")
     )
-    players = checkpointed(hubs.groupBy("profile_id").agg(*per_player))
-    bridges = salted_left_join(hubs, players.where("is_bridge"), "profile_id", skewed=["left"])
-    merged = connected_components(bridges.selectExpr("hub AS a", "home AS b"))
-    homes = merged.withColumnRenamed("node", "home")
-    grouped = salted_left_join(players, homes, "home", skewed=["left"])
-    return with_group_totals(
-        grouped.selectExpr("profile_id", "own_numbers", "coalesce(component, home) AS component"),
-        "component",
-        group_id=("min", "profile_id"),
-        group_size=("sum", "1"),
-        number_cnt=("sum", "own_numbers"),
-    ).drop("own_numbers", "component")
+    # Each number is counted once, for its hub.
+    players = checkpointed(
+        stack(holdings, shared, hubs.selectExpr("hub AS profile_id", "true AS is_hub"))
+        .groupBy("profile_id")
+        .agg(*named(home="coalesce(min(hub), profile_id)", own_numbers="count(is_hub)"))
+    )
+    bridges = look_up(shared, players, "profile_id").selectExpr("hub AS a", "home AS b")
+    merged = connected_components(bridges).withColumnRenamed("node", "home")
+    grouped = checkpointed(
+        look_up(players, merged, "home").selectExpr(
+            "profile_id", "own_numbers", "coalesce(component, home) AS component"
+        )
+    )
+    groups = grouped.groupBy("component").agg(
+        *named(group_id="min(profile_id)", group_size="count(*)", number_cnt="sum(own_numbers)")
+    )
+    return look_up(grouped, groups, "component").drop("own_numbers", "component")

@@ -20,7 +20,7 @@ from stakefile.sources.xml_files import REPORT_COLUMNS, read_report, scan_report
 from stakefile.storage import SharedPath
 
 # Serials have at most nine digits, so blocks of this many bound both levels of a running count.
-SERIAL_BLOCK = "serial DIV 10000"
+SERIAL_BLOCK = "serial DIV 10000 AS block"
 
 _ATTRIBUTE = re.compile(rb"""\s+([^\s=>]+)\s*=\s*("[^"]*"|'[^']*')""")
 _PROLOG_BYTES = 1024
@@ -42,10 +42,8 @@ def resequence(archive: DataFrame, root: str) -> DataFrame:
     unreadable = scanned.where("status != 'readable'")
     Table(spark, f"{root}/unreadable", "path string, status string").replace(unreadable)
 
-    readable = scanned.where("status = 'readable'")
-    numbers = with_running(
-        readable, REPORT, ["serial"], SERIAL_BLOCK, new_serial=Running("sum", "1")
-    ).selectExpr(
+    readable = scanned.where("status = 'readable'").selectExpr("*", SERIAL_BLOCK)
+    numbers = with_running(readable, REPORT, ["serial"], new_serial=Running("sum", "1")).selectExpr(
         "path",
         f"{layout.xml_path('new_serial')} AS new_path",
         "old_seq_number",

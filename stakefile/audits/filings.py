@@ -25,10 +25,9 @@ def refiling_differences(archive: DataFrame) -> DataFrame:
         filed.readable_files(archive, [layout.CASINO], "gameSummary", filed.GAME_FIELDS)
     )
     comparisons = with_running(
-        files.select("report_date", "serial"),
+        files.selectExpr("report_date", "serial", SERIAL_BLOCK),
         ["report_date"],
         ["serial"],
-        SERIAL_BLOCK,
         previous_serial=Running("max", "serial", include_own_row=False),
     ).where("previous_serial IS NOT NULL")
     sides = comparisons.selectExpr(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
-from stakefile.operators.running import in_time_blocks
-from stakefile.runtime import checkpointed
+from stakefile.operators.running import large_ones_in_blocks
+from stakefile.operators.skew import large_groups
 
 SCHEMA = """
     profile_id bigint, version_no bigint, msisdn string, valid_from timestamp_ntz,
@@ -18,23 +18,24 @@ def phone_history(player_profile: DataFrame) -> DataFrame:
     A shared id may hold a large part of the table, so no window spans all of its rows. Changes are
     found within blocks of time, and the blocks are then stitched from one summary row each.
     """
-    loads = checkpointed(
+    is_large = large_groups(player_profile, ["profile_id"])
+    loads = (
         player_profile.where("profile_id IS NOT NULL")
         .groupBy("profile_id", "loaded_at")
         .agg(*named(msisdn="max(msisdn)"))
     )
-    in_block = "OVER (PARTITION BY profile_id, time_block ORDER BY loaded_at)"
+    in_block = "OVER (PARTITION BY profile_id, block ORDER BY loaded_at)"
     # A block's first row stays for now: whether it is a change depends on the block before.
     starts = (
-        in_time_blocks(loads, ["profile_id"], "loaded_at")
-        .fillna(0, "time_block")
+        large_ones_in_blocks(loads, is_large, ["profile_id", "loaded_at"])
+        .fillna(0, "block")
         .select("*", *named(before=f"lag(struct(msisdn)) {in_block}"))
         .where("before IS NULL OR NOT before.msisdn <=> msisdn")
         .select("*", *named(place=f"row_number() {in_block}"))
         .select("*", *named(next_at=f"lead(loaded_at) {in_block}"))
     )
     return (
-        starts.join(_stitched_blocks(starts), ["profile_id", "time_block"])
+        starts.join(_stitched_blocks(starts), ["profile_id", "block"])
         .where("place > carried_over")
         .selectExpr(
             "profile_id",
@@ -49,10 +50,10 @@ def phone_history(player_profile: DataFrame) -> DataFrame:
 
 def _stitched_blocks(starts: DataFrame) -> DataFrame:
     """Per block: whether its first row is `carried_over` (1), and the versions around it."""
-    forwards = "PARTITION BY profile_id ORDER BY time_block"
+    forwards = "PARTITION BY profile_id ORDER BY block"
     excluding_own = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        starts.groupBy("profile_id", "time_block")
+        starts.groupBy("profile_id", "block")
         .agg(
             *named(
                 start_cnt="count(*)",
@@ -65,7 +66,7 @@ def _stitched_blocks(starts: DataFrame) -> DataFrame:
         .select("*", *named(carried_over=f"int(lag(closes_with) OVER ({forwards}) <=> opens_with)"))
         .selectExpr(
             "profile_id",
-            "time_block",
+            "block",
             "carried_over",
             f"coalesce(sum(start_cnt - carried_over) OVER ({forwards} {excluding_own}), 0)"
             " AS earlier_versions",

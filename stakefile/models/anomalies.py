@@ -45,7 +45,7 @@ def judged_figures(play: DataFrame, threshold: float) -> DataFrame:
     return (
         _with_quiet_days(by_series, _SERIES, last_day)
         # Two rows per calendar day, so the broadcast does not grow with players or games.
-        .join(_weekday_factors(daily).hint("broadcast"), ["product", "report_date"])
+        .join(_weekday_factors(daily, last_day).hint("broadcast"), ["product", "report_date"])
         .selectExpr("*", f"stack({len(FIGURES)}, {pairs}) AS (figure, actual)")
         .selectExpr("*", "cbrt(actual / factor) AS level")
         .selectExpr("*", f"sort_array(collect_list(level) {earlier}) AS baseline")

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
+from stakefile.operators.joins import look_up
 from stakefile.runtime import checkpointed
 
-# Contraction goes on until the remaining edges are counted to be this few (16 MB).
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+# Contraction goes on until the remaining edges are counted to be this few (4 MB).
+MAX_EDGES_IN_ONE_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
@@ -33,13 +34,13 @@ def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_IN_ONE_TAS
         merges.append(merge)
         for end in ("a", "b"):
             renamed = merge.withColumnRenamed("node", end)
-            graph = graph.join(renamed, end).drop(end).withColumnRenamed("merged", end)
+            graph = look_up(graph, renamed, end).drop(end).withColumnRenamed("merged", end)
         graph = checkpointed(_undirected(graph))
 
     labels = graph.repartition(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
     for merge in reversed(merges):
         labels = checkpointed(
-            merge.join(labels.withColumnRenamed("node", "merged"), "merged", "left").selectExpr(
+            look_up(merge, labels.withColumnRenamed("node", "merged"), "merged").selectExpr(
                 "node", "coalesce(component, merged) AS component"
             )
         )

@@ -8,9 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
-
-# Into how many shares a group is dealt where all its rows have to be shuffled.
-SALTS = 1024
+from stakefile.runtime import task_count
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -46,30 +44,16 @@ def first_known(column: str, order: str) -> str:
     return f"min(IF({column} IS NOT NULL, {pair}, NULL)).value"
 
 
-def with_group_totals(rows: DataFrame, key: str, **totals: tuple[str, str]) -> DataFrame:
-    """Put its group's totals on every row, as a window over `key` would. No key may be null.
-
-    Each total is `sum`, `min` or `max` with a SQL expression. Groups are salted, the shares'
-    subtotals are combined, and the result goes back to each share.
-    """
-    salted = _salted(rows)
-    subtotals = {name: f"{function}({value})" for name, (function, value) in totals.items()}
-    combined = {name: f"{how[0]}({name}) OVER (PARTITION BY {key})" for name, how in totals.items()}
-    shares = salted.groupBy(key, "_salt").agg(*named(**subtotals))
-    whole = shares.select(key, "_salt", *named(**combined))
-    return salted.join(whole, [key, "_salt"]).select(*rows.columns, *totals)
-
-
 def leaders(rows: DataFrame, keys: Sequence[str], order: str, limit: int, weight: str) -> DataFrame:
     """Each group's first `limit` rows, with their `place` and the whole group's `group_weight`.
 
     Groups are salted, each share keeps its own leaders and its sum of `weight`, and only those
     survivors meet in one task. `order` is a SQL sort specification without ties.
     """
-    group = ", ".join(keys)
+    group, shares = ", ".join(keys), 4 * task_count(rows.sparkSession)
     share = f"PARTITION BY {group}, _salt"
     return (
-        _salted(rows)
+        rows.selectExpr("*", f"pmod(xxhash64(*), {shares}) AS _salt")
         .selectExpr(
             "*",
             f"row_number() OVER ({share} ORDER BY {order}) AS _share_place",
@@ -84,7 +68,3 @@ def leaders(rows: DataFrame, keys: Sequence[str], order: str, limit: int, weight
         )
         .where(f"place <= {limit}")
     )
-
-
-def _salted(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"pmod(xxhash64(*), {SALTS}) AS _salt")

@@ -1,33 +1,21 @@
-"""Joins for keys that may be null, repeated or very frequent."""
+"""Joins in which one side is much larger than the other, or one key is very frequent."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
 from stakefile.operators.grouping import stack
+from stakefile.operators.skew import large_groups, max_group_rows
+from stakefile.runtime import checkpointed
 
-Side = Literal["left", "right"]
-
-# A key with more rows than this on either side is split.
-ROWS_PER_SHARE = 50_000
 # Bounds the broadcast list of split keys. Keys beyond it are the lighter ones, and join unsplit.
 MAX_SPLIT_KEYS = 10_000
 # Bounds the broadcast filter that narrows a table: this many 64-bit words, however many keys.
 FILTER_WORDS = 1 << 20
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left or semi join in which null matches null, giving the key columns once."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """All `rows` whose `keys` are in `wanted`, and few others, without shuffling `rows`.
 
@@ -48,44 +36,54 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add the columns of `table`, which has one row per `key`, however many `rows` share one."""
+    return salted_left_join(rows, table, key, large_groups(rows, [key]))
+
+
 def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    skewed: Sequence[Side] = ("left", "right"),
-    rows_per_share: int = ROWS_PER_SHARE,
+    left: DataFrame, right: DataFrame, key: str, is_large: str | None
 ) -> DataFrame:
-    """`left.join(right, key, "left")`, with the frequent keys of the `skewed` sides spread out.
+    """`left.join(right, key, "left")`, spreading out the keys that `large_groups` found.
 
     Adaptive execution can split neither the right side of a left join nor a join to an aggregate.
-    Here a frequent key's rows are dealt into shares, and each left share meets each right share.
+    Here a large key's rows are dealt into shares, and each left share meets each right share.
     """
-    sides = {"left": left, "right": right.where(f"{key} IS NOT NULL")}
-    shares = {f"_{side}_shares": f"ceil(count_if(side = '{side}') / {rows_per_share})" for side in sides}
-    frequent = (
-        stack(*(sides[side].selectExpr(key, f"'{side}' AS side") for side in skewed))
-        .groupBy(key)
-        .agg(*named(**shares))
+    right = right.where(f"{key} IS NOT NULL")
+    right_only = [column for column in right.columns if column != key]
+    if is_large is None:
+        return left.join(right, key, "left").select(*left.columns, *right_only)
+
+    per_share = max_group_rows(left)
+    split_keys = checkpointed(
+        stack(left.selectExpr(key, "1 AS on_left"), right.selectExpr(key, "1 AS on_right"))
+        .where(is_large)
+        .groupBy(*named(_split_key=key))
+        .agg(
+            *named(
+                _left_shares=f"ceil(count(on_left) / {per_share})",
+                _right_shares=f"ceil(count(on_right) / {per_share})",
+            )
+        )
         .where("_left_shares > 1 OR _right_shares > 1")
-        .orderBy(F.expr("_left_shares + _right_shares").desc(), key)
+        .orderBy(F.expr("_left_shares + _right_shares").desc(), "_split_key")
         .limit(MAX_SPLIT_KEYS)
     )
 
-    def dealt(own: Side, other: Side) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition id parts exact copies, and unlike a random number it survives a retry.
-        share = f"xxhash64({', '.join(sides[own].columns)}, spark_partition_id())"
+        share = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
         every_other_share = f"explode(sequence(0, greatest(_{other}_shares, 1) - 1))"
         return (
-            null_safe_join(sides[own], F.broadcast(frequent), [key], "left")
+            rows.join(F.broadcast(split_keys), F.expr(f"{key} <=> _split_key"), "left")
             .selectExpr("*", f"pmod({share}, greatest(_{own}_shares, 1)) AS _{own}_share")
             .selectExpr("*", f"{every_other_share} AS _{other}_share")
         )
 
     cell = [key, "_left_share", "_right_share"]
-    right_only = [column for column in right.columns if column != key]
-    partners = dealt("right", "left").selectExpr(*cell, *right_only, "true AS _matched")
+    partners = dealt(right, "right", "left").selectExpr(*cell, *right_only, "true AS _matched")
     return (
-        dealt("left", "right")
+        dealt(left, "left", "right")
         .join(partners, cell, "left")
         # A key split on the right has partners, even if chance left one of its shares empty.
         .where("_matched OR coalesce(_right_shares, 0) <= 1")

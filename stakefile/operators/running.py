@@ -1,7 +1,7 @@
 """Running aggregates over groups of any size.
 
-A plain window gives a whole group to one task. Here a group is cut into consecutive blocks. Each
-block is summed up, the summaries give what every block inherits from those before it, and the
+A plain window gives a whole group to one task. Here a large group is cut into consecutive blocks.
+Each block is summed up, the summaries give what every block inherits from those before it, and the
 window then runs within single blocks.
 """
 
@@ -17,13 +17,6 @@ from stakefile.functions.sql import named
 from stakefile.operators.grouping import stack
 from stakefile.runtime import checkpointed, task_count
 
-# A group with more rows than this is cut into blocks of time.
-LARGE_GROUP_ROWS = 10_000
-_BUCKETS = 65_536
-# Bounds the broadcast. A group outside this many fullest buckets holds less than 1/8192 of all
-# rows, and is left in one piece.
-_MAX_LARGE_BUCKETS = 8_192
-
 
 class Running(NamedTuple):
     """An aggregate of the SQL expression `value` over a row and those before it in its group."""
@@ -33,23 +26,40 @@ class Running(NamedTuple):
     include_own_row: bool = True
 
 
+def in_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """Add `block`, which cuts the rows in `order` into runs of similar length.
+
+    Rows that tie are cut apart too, by the partition they came from. The bounds are sampled and
+    could move on a retry, so the result is checkpointed.
+    """
+    ranged = rows.withColumn("block", F.spark_partition_id()).repartitionByRange(
+        blocks or task_count(rows.sparkSession), *order, "block"
+    )
+    return checkpointed(ranged.withColumn("block", F.spark_partition_id()))
+
+
+def large_ones_in_blocks(rows: DataFrame, is_large: str | None, order: Sequence[str]) -> DataFrame:
+    """Add `block` for the groups that `large_groups` found. It is null for all others."""
+    if is_large is None:
+        return rows.withColumn("block", F.lit(None).cast("int"))
+    return stack(rows.where(f"NOT ({is_large})"), in_blocks(rows.where(is_large), order))
+
+
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, **columns: Running
+    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates per `keys`, in ascending `order` with nulls first.
+    """Add running aggregates per `keys`, in ascending `order` with nulls first, and drop `block`.
 
-    `block` is a SQL expression that never falls as the order rises, or is null throughout a group
-    that needs no cutting. `in_time_blocks` and `in_range_blocks` supply one.
+    `block` never falls as the order rises, or else is null throughout a group. If it is null in all
+    groups, the plan comes down to one ordinary window.
     """
-    group = [*keys, "_block"]
-    inputs = rows.select(
-        "*", *named(_block=block, **{f"_{name}": of.value for name, of in columns.items()})
-    )
+    group = [*keys, "block"]
+    inputs = blocked.select("*", *named(**{f"_{name}": of.value for name, of in columns.items()}))
     aggregates = {f"_{name}": f"{of.function}(_{name})" for name, of in columns.items()}
 
-    earlier_blocks = _frame(keys, ["_block"], include_own_row=False)
+    earlier_blocks = _frame(keys, ["block"], include_own_row=False)
     inherited = (
-        inputs.where("_block IS NOT NULL")
+        inputs.where("block IS NOT NULL")
         .groupBy(*group)
         .agg(*named(**aggregates))
         .select(*group, *named(**{c: f"{of} {earlier_blocks}" for c, of in aggregates.items()}))
@@ -63,59 +73,19 @@ def with_running(
     }
     return (
         stack(inputs.withColumn("_given", F.lit(True)), inherited)
-        .select(*rows.columns, "_given", *named(**results))
+        .select(*blocked.columns, "_given", *named(**results))
         .where("_given")
-        .drop("_given")
-    )
-
-
-def in_time_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add `time_block`, which cuts the span of `time` in each large group into equal steps.
-
-    Most groups are small, and cutting them would only multiply the shuffles, so theirs is null.
-    Large ones are found by counting hash buckets, which shuffles little whatever the keys.
-    """
-    marked = rows.select(
-        "*",
-        *named(
-            _bucket=f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})",
-            _moment=f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01 00:00:00', {time})",
-        ),
-    )
-    large = (
-        marked.groupBy("_bucket")
-        .agg(*named(_rows="count(*)", _start="min(_moment)", _end="max(_moment) + 1"))
-        .where(f"_rows > {LARGE_GROUP_ROWS}")
-        .orderBy(F.desc("_rows"), "_bucket")
-        .limit(_MAX_LARGE_BUCKETS)
-    )
-    # Rows come in bursts, so there are many more steps than an even spread would need.
-    step = "floor((_moment - _start) / (_end - _start) * 16 * sqrt(_rows))"
-    return marked.join(F.broadcast(large), "_bucket", "left").selectExpr(
-        *rows.columns, f"{step} AS time_block"
-    )
-
-
-def in_range_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
-    """Add `range_block`, which cuts the rows in `order` into runs of similar length.
-
-    Rows that tie are cut apart too, by the partition they came from. The bounds are sampled and
-    could move on a retry, so the result is checkpointed.
-    """
-    ranged = rows.withColumn("range_block", F.spark_partition_id()).repartitionByRange(
-        blocks or task_count(rows.sparkSession), *order, "range_block"
+        .drop("_given", "block")
     )
-    return checkpointed(ranged.withColumn("range_block", F.spark_partition_id()))
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in `order` without bringing them into one task."""
-    blocked = in_range_blocks(rows, order)
-    counted = with_running(blocked, [], order, "range_block", **{name: Running("sum", "1")})
-    return counted.drop("range_block")
+    return with_running(in_blocks(rows, order), [], order, **{name: Running("sum", "1")})
 
 
 def _frame(keys: Sequence[str], order: Sequence[str], include_own_row: bool) -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
     end = "CURRENT ROW" if include_own_row else "1 PRECEDING"
-    return f"OVER ({partition}ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+    return f"OVER ({partition}ORDER BY {', '.join(order)} {frame})"

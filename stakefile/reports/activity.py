@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from stakefile.functions.markup import Element, Markup, free_text, plain
 from stakefile.functions.sql import money, named, total
 from stakefile.operators.joins import salted_left_join
+from stakefile.operators.skew import large_groups
 from stakefile.reports.movements import DEPOSIT, REAL_MONEY, WITHDRAWAL, Movement
 from stakefile.runtime import task_count
 from stakefile.settings import Days, Profile
@@ -133,7 +134,8 @@ def legacy_balances(cashier: DataFrame, player_dim: DataFrame, day: date) -> Dat
     registrations = player_dim.groupBy("profile_id", "registration_date").agg(
         *named(copies="count(*)")
     )
-    return salted_left_join(accounts, registrations, "profile_id", skewed=["right"]).selectExpr(
+    is_large = large_groups(player_dim, ["profile_id"])
+    return salted_left_join(accounts, registrations, "profile_id", is_large).selectExpr(
         f"{literal} AS report_date",
         "profile_id",
         "registration_date",

@@ -6,12 +6,12 @@ order. The state is therefore a table, and each batch advances it with ordinary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakefile.functions.sql import TOTAL, named, net, total
+from stakefile.functions.sql import TOTAL, named, net
 from stakefile.operators.grouping import stack
 from stakefile.operators.joins import narrowed_to
-from stakefile.operators.running import Running, in_time_blocks, with_running
+from stakefile.operators.running import Running, large_ones_in_blocks, with_running
+from stakefile.operators.skew import large_groups
 from stakefile.reports.activity import ACCOUNT
-from stakefile.runtime import cached
 from stakefile.streaming.job import StreamJob
 
 
@@ -41,8 +41,7 @@ class AccountBalances(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stored = _latest(narrowed_to(self.changes.read(), batch, *ACCOUNT))
-        with cached(_steps(stored, batch)) as steps:
-            self.changes.append(_after(steps), batch_id=batch_id)
+        self.changes.append(_advanced(stored, batch), batch_id=batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.changes.replace(_latest(self.changes.read()))
 
@@ -62,41 +61,24 @@ def _latest(changes: DataFrame) -> DataFrame:
     return changes.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")
 
 
-def _steps(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """One change per account and load time. A stored balance is simply the first of them."""
-    return (
-        stack(stored.withColumnRenamed("balance_amt", "change_amt"), batch)
-        .groupBy(*ACCOUNT, "loaded_at")
-        .agg(
-            *named(
-                is_new="bool_or(is_new)",
-                row_cnt="sum(row_cnt)",
-                change_amt=total("change_amt"),
-                settled_low="min(settled_low)",
-                settled_negative_at="min(settled_negative_at)",
-            )
-        )
-    )
-
-
-def _after(steps: DataFrame) -> DataFrame:
-    """The new state of each account that has new rows."""
+def _advanced(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The next state of the batch's accounts. A stored balance is simply their first change."""
+    changes = stack(stored.withColumnRenamed("balance_amt", "change_amt"), batch)
     with_previous = with_running(
-        in_time_blocks(steps, ACCOUNT, "loaded_at"),
+        large_ones_in_blocks(changes, large_groups(batch, ACCOUNT), [*ACCOUNT, "loaded_at"]),
         ACCOUNT,
         ["loaded_at"],
-        "time_block",
         previous_amt=Running("sum", "change_amt", include_own_row=False),
         previous_at=Running("max", "loaded_at", include_own_row=False),
-    )
-    negative_at = "IF(previous_amt < 0, previous_at, NULL)"
+    ).selectExpr("*", "IF(previous_at < loaded_at, previous_amt, NULL) AS settled_amt")
+    negative_at = "IF(settled_amt < 0, previous_at, NULL)"
     states = with_previous.groupBy(*ACCOUNT).agg(
         *named(
             is_new="bool_or(is_new)",
             row_cnt="sum(row_cnt)",
             balance_amt="sum(change_amt)",
             loaded_at="max(loaded_at)",
-            settled_low="min(least(settled_low, previous_amt))",
+            settled_low="min(least(settled_low, settled_amt))",
             settled_negative_at=f"min(least(settled_negative_at, {negative_at}))",
         )
     )

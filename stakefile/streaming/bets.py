@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stakefile.functions.sql import local_time, named
 from stakefile.operators.grouping import stack
 from stakefile.operators.joins import narrowed_to
-from stakefile.operators.running import Running, in_time_blocks, with_running
-from stakefile.runtime import cached
+from stakefile.operators.running import Running, large_ones_in_blocks, with_running
+from stakefile.operators.skew import large_groups
 from stakefile.sources.warehouse import by_report_date
 from stakefile.streaming.job import StreamJob, add_to_totals, first_sightings
 
 # A bet and a slip pair if they are loaded at most this far apart, in either order.
 PAIRING_HOURS = 168
+_IS_SLIP = "isnull(report_date)"
 
 
 class HourlyBets(StreamJob):
@@ -65,8 +66,8 @@ class GamesPlayed(StreamJob):
         self.days = self.table("days", "report_date date, pair_cnt bigint, games_played_cnt bigint")
         self.waiting = self.table(
             "waiting",
-            "bet_id bigint, loaded_at timestamp_ntz, report_date date,"
-            " bets bigint, slips bigint, valued_slips bigint, games bigint, load_day date",
+            "bet_id bigint, loaded_at timestamp_ntz, report_date date, total_games bigint,"
+            " load_day date",
             ["load_day"],
         )
 
@@ -75,25 +76,16 @@ class GamesPlayed(StreamJob):
         return stack(by_report_date(bet, column="created"), bet_slip).where("bet_id IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy("bet_id", "loaded_at", "report_date").agg(
-            *named(
-                bets="count(report_date)",
-                slips="count_if(report_date IS NULL)",
-                valued_slips="count(total_games)",
-                games="coalesce(sum(total_games), 0)",
-            )
-        )
-        with cached(counted) as arrived:
-            waiting = narrowed_to(self.waiting.read(), arrived, "bet_id")
-            add_to_totals(self.days, _new_pairs(waiting, arrived), batch_id, ["report_date"])
-            self._keep_waiting(arrived, batch_id)
+        add_to_totals(self.days, _new_pairs(self.waiting.read(), batch), batch_id, ["report_date"])
+        self._keep_waiting(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
     def _keep_waiting(self, arrived: DataFrame, batch_id: int) -> None:
         """A row waits until both streams have moved a whole pairing time past it."""
-        latest = {side: f"max(loaded_at) FILTER (WHERE {side} > 0)" for side in ("bets", "slips")}
+        sides = {"bets": f"NOT {_IS_SLIP}", "slips": _IS_SLIP}
+        latest = {side: f"max(loaded_at) FILTER (WHERE {rows})" for side, rows in sides.items()}
         seen = arrived.agg(*named(**latest)).first().asDict()
         reached = self.waiting.progress.get("reached", {})
         reached = reached | {side: str(time) for side, time in seen.items() if time}
@@ -116,21 +108,26 @@ def _new_pairs(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
     the start (sign -1) and just after the end (sign 1) of its pairing time, and pairs with the
     difference. A bet that was waiting already pairs with new slips only.
     """
-    measures = ("slips", "valued_slips", "games")
+    order, is_large = ["moment", "sign"], large_groups(stack(waiting, arrived), ["bet_id"])
     events = (
-        stack(waiting.drop("load_day"), arrived.selectExpr("*", "true AS is_new"))
-        .selectExpr("*", "explode(IF(bets > 0, array(-1, 1), array(0))) AS sign")
+        stack(narrowed_to(waiting, arrived, "bet_id"), arrived.selectExpr("*", "true AS is_new"))
+        .selectExpr("*", f"explode(IF({_IS_SLIP}, array(0), array(-1, 1))) AS sign")
         .selectExpr("*", f"loaded_at + INTERVAL {PAIRING_HOURS} HOURS * sign AS moment")
+        .select("bet_id", *order, "report_date", "total_games", "is_new")
     )
+    measures = {
+        "slips": "int(sign = 0)",
+        "valued_slips": "int(total_games IS NOT NULL)",
+        "games": "total_games",
+    }
     summed = with_running(
-        in_time_blocks(events, ["bet_id"], "moment"),
+        large_ones_in_blocks(events, is_large, ["bet_id", *order]),
         ["bet_id"],
-        ["moment", "sign"],
-        "time_block",
-        **{f"all_{name}": Running("sum", name) for name in measures},
-        **{f"new_{name}": Running("sum", f"IF(is_new, {name}, 0)") for name in measures},
+        order,
+        **{f"all_{name}": Running("sum", value) for name, value in measures.items()},
+        **{f"new_{name}": Running("sum", f"IF(is_new, {v}, 0)") for name, v in measures.items()},
     )
-    paired = {name: f"sum(sign * bets * IF(is_new, all_{name}, new_{name}))" for name in measures}
+    paired = {name: f"sum(sign * IF(is_new, all_{name}, new_{name}))" for name in measures}
     return (
         summed.where("sign != 0")
         .groupBy("report_date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -77,7 +79,7 @@ class StreamJob(ABC):
             .foreachBatch(self._take)
         )
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with _unless_set(self.spark, defaults):
+        with _STARTING, _unless_set(self.spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:

@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakefile.functions.sql import named
 from stakefile.functions.text import phone_prefix
 from stakefile.operators.grouping import stack
 from stakefile.operators.joins import narrowed_to
-from stakefile.operators.running import Running, in_time_blocks, with_running
+from stakefile.operators.running import Running, large_ones_in_blocks, with_running
+from stakefile.operators.skew import large_groups
 from stakefile.runtime import cached
 from stakefile.streaming.job import StreamJob, first_sightings
 
@@ -38,8 +38,8 @@ class Registrations(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            profiles = narrowed_to(self.read_profiles(), batch, "profile_id")
-            self.registrations.append(_with_known_phone(batch, profiles), batch_id=batch_id)
+            with_phones = _with_known_phone(batch, self.read_profiles())
+            self.registrations.append(with_phones, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.registrations.read()
@@ -47,14 +47,15 @@ class Registrations(StreamJob):
 
 def _with_known_phone(registered: DataFrame, player_profile: DataFrame) -> DataFrame:
     """An as-of join, as a running maximum over both tables in load order with phones first."""
-    phones = player_profile.groupBy("profile_id", "loaded_at").agg(
-        *named(phone="struct(loaded_at, max(msisdn) AS msisdn)")
+    player, order = ["profile_id"], ["loaded_at", "registration_date"]
+    is_large = large_groups(stack(player_profile, registered), player)
+    phones = narrowed_to(player_profile, registered, *player).selectExpr(
+        *player, "loaded_at", "struct(loaded_at, msisdn) AS phone"
     )
     known = with_running(
-        in_time_blocks(stack(phones, registered), ["profile_id"], "loaded_at"),
-        ["profile_id"],
-        ["loaded_at", "registration_date"],
-        "time_block",
+        large_ones_in_blocks(stack(phones, registered), is_large, [*player, *order]),
+        player,
+        order,
         latest=Running("max", "phone"),
     )
     return known.where("registration_date IS NOT NULL").selectExpr(

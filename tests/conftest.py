@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from stakefile.operators.skew import MAX_GROUP_ROWS
 from stakefile.runtime import build_session
 from tests.support.odd_archive import odd_archive
 from tests.support.odd_tables import odd_warehouse
@@ -52,10 +53,23 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir):
+    return {"sample": sample_dir, "odd": odd_dir}
+
+
 @pytest.fixture(params=["sample", "odd"])
-def data_dir(request):
+def data_dir(request, data_dirs):
     """Each test that takes this runs on the sample warehouse and on the odd rows built here."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    return data_dirs[request.param]
+
+
+@pytest.fixture
+def tiny_groups(spark):
+    """Make a group of a few rows count as too large for one task."""
+    spark.conf.set(MAX_GROUP_ROWS, "3")
+    yield
+    spark.conf.unset(MAX_GROUP_ROWS)
 
 
 @pytest.fixture

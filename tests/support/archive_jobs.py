@@ -226,6 +226,18 @@ def registration_filing_audit(data_dir):
             yield *pair, status if pair in due else "unexpected", filed[pair], first
 
 
+def stream_archive_monitor(data_dir):
+    for report, group in groupby(report_files(data_dir), key=lambda file: (file.folder, file.day)):
+        files = list(group)
+        yield (
+            *(*report, len(files), sum(not file.envelope for file in files)),
+            sum(len(file.content) for file in files),
+            sum(len(children(file.envelope)) for file in files if file.envelope),
+            files[-1].serial,
+            max(file.modified_at for file in files),
+        )
+
+
 def as_filed(name):
     """A text less the characters that XML forbids."""
     return name and re.sub(f"[^\t\n\r -{chr(0xFFFD)}{chr(0x10000)}-{chr(0x10FFFF)}]", "", name)

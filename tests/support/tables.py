@@ -6,7 +6,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Row
+from pyspark.sql.types import StructType
 
+from stakefile.runtime import small_frame
 from stakefile.sources.warehouse import SCHEMAS
 
 _ARROW_TYPES = {
@@ -51,7 +54,15 @@ def run_duckdb(data_dir, statement):
 
 
 def sql_rows(data_dir, statement):
-    return run_duckdb(data_dir, statement)[1]
+    columns, rows = run_duckdb(data_dir, statement)
+    as_row = Row(*(name for name, _ in columns))
+    return [as_row(*row) for row in rows]
+
+
+def frame(spark, schema, rows):
+    """Tuples as a DataFrame."""
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, [dict(zip(names, row)) for row in rows], schema)
 
 
 def assert_same_rows(actual, expected):

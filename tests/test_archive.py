@@ -20,9 +20,11 @@ from stakefile.sources.xml_files import attribute, read_report
 from tests.support import archive_jobs
 from tests.support.by_hand import DECLARATION, archive, children, parse, report_files, shape
 from tests.support.odd_archive import report
+from tests.support.parallel import in_parallel, on_both_warehouses
 from tests.support.tables import assert_same_rows, files_under, write_tables
 
 
+@on_both_warehouses
 @pytest.mark.parametrize(
     "name",
     [
@@ -40,10 +42,11 @@ from tests.support.tables import assert_same_rows, files_under, write_tables
         "registration_filing_audit",
     ],
 )
-def test_query_matches_brute_force(spark, name, data_dir):
-    expected = list(getattr(archive_jobs, name)(data_dir))
+@in_parallel
+def test_query_matches_brute_force(spark, data_dirs, name, kind):
+    expected = list(getattr(archive_jobs, name)(data_dirs[kind]))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir).collect(), expected)
+    assert_same_rows(QUERIES[name](spark, data_dirs[kind]).collect(), expected)
 
 
 def test_scan_restores_and_lists_every_file(spark, data_dir, root):

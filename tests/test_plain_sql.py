@@ -4,10 +4,48 @@ import pytest
 
 from stakefile.plain_sql import plain_sql
 from stakefile.queries import QUERIES
+from tests.support.parallel import in_parallel, on_both_warehouses
 from tests.support.tables import assert_matches_sql
 
+SPLITTING_QUERIES = [
+    "linked_players",
+    "player_balances_legacy",
+    "player_phone_history",
+    "player_registrations",
+    "stream_account_balances",
+    "stream_games_played",
+    "stream_registrations",
+]
+# Results that have a row per report or day, whatever the tables hold.
+ROWS_WITHOUT_INPUT = {
+    "daily_filing_run": 4,
+    "filing_calendar": 364,
+    "late_data_refiling": 4,
+    "nightly_delivery": 4,
+    "report_fingerprints": 120,
+}
 
+
+@on_both_warehouses
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if plain_sql(query)])
-def test_query_matches_its_statement(spark, name, data_dir):
+@in_parallel
+def test_query_matches_its_statement(spark, data_dirs, name, kind):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(query))
+    assert_matches_sql(query(spark, data_dirs[kind]), data_dirs[kind], plain_sql(query))
+
+
+@pytest.mark.usefixtures("tiny_groups")
+@pytest.mark.parametrize("name", SPLITTING_QUERIES)
+@in_parallel
+def test_splitting_large_groups_changes_no_result(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, plain_sql(QUERIES[name]))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@in_parallel
+def test_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if statement := plain_sql(QUERIES[name]):
+        assert_matches_sql(result, empty_dir, statement)
+    else:
+        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
