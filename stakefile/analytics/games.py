@@ -48,7 +48,8 @@ def top_winners(casino_kpi: DataFrame, places: int) -> DataFrame:
         .agg(*named(net_win_amt=money(f"-sum({lost})"), tax_amt=total("withheld_tax_amt")))
         .where("net_win_amt > 0")
     )
-    return leaders(winners, table, "net_win_amt DESC, profile_id", places, "net_win_amt").selectExpr(
+    best = leaders(winners, table, "net_win_amt DESC, profile_id", places, weight="net_win_amt")
+    return best.selectExpr(
         *table,
         "place",
         "profile_id",

@@ -13,7 +13,7 @@ from stakefile.sources.warehouse import MONEY, by_report_date
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _PLAYERS = "hll_sketch_agg(profile_id, 14)"
 # A KLL sketch of this size misplaces a value by about 0.1% of the rows at most.
-_QUANTILE_SKETCH_SIZE = 2048
+_STAKES_IN_CENTS = "kll_sketch_agg_bigint(bigint(total_bet_amt * 100), 2048)"
 
 SPANS = {"day_players": 1, "week_players": 7, "month_players": 30}
 QUANTILES = {"p50_amt": 0.5, "p90_amt": 0.9, "p99_amt": 0.99}
@@ -49,7 +49,7 @@ def stake_quantiles(casino_kpi: DataFrame) -> DataFrame:
                 row_cnt="count(*)",
                 min_amt="min(total_bet_amt)",
                 max_amt="max(total_bet_amt)",
-                cents=f"kll_sketch_agg_bigint(bigint(total_bet_amt * 100), {_QUANTILE_SKETCH_SIZE})",
+                cents=_STAKES_IN_CENTS,
             )
         )
         .select("game_name", "row_cnt", "min_amt", *named(**quantiles), "max_amt")
@@ -66,7 +66,8 @@ def game_overlap(casino_kpi: DataFrame) -> DataFrame:
         casino_kpi.where("game_name IS NOT NULL AND profile_id IS NOT NULL")
         .groupBy("game_name")
         .agg(*named(players=_PLAYERS))
-        .selectExpr("struct(game_name AS name, players, hll_sketch_estimate(players) AS size) AS game")
+        .selectExpr("game_name AS name", "players", "hll_sketch_estimate(players) AS size")
+        .selectExpr("struct(*) AS game")
     )
     tasks = task_count(casino_kpi.sparkSession)
     side = int(tasks**0.5) + 2

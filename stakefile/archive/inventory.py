@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stakefile.functions import layout
 from stakefile.functions.sql import named
-from stakefile.reports.fingerprints import calendar
+from stakefile.reports.calendar import calendar
 from stakefile.settings import Days
 
 IDENTITY = ("folder", "report_date", "serial")

@@ -4,26 +4,25 @@ from __future__ import annotations
 
 import re
 from typing import Any
-from xml.parsers import expat
 
 from pyspark.sql import DataFrame
 
 from stakefile.archive.inventory import IDENTITY, REPORT, report_files
 from stakefile.functions import layout
+from stakefile.functions.sql import named
 from stakefile.operators.per_file import map_files, spread_files
 from stakefile.operators.running import Running, with_running
 from stakefile.reports.envelope import ROOT_TAG
 from stakefile.runtime import checkpointed
 from stakefile.sinks.files import FileTree
 from stakefile.sinks.tables import Table
-from stakefile.sources.xml_files import REPORT_COLUMNS, read_report, scan_reports
+from stakefile.sources.xml_files import ENVELOPE_COLUMNS, REPORT_COLUMNS, read_envelope, read_report
 from stakefile.storage import SharedPath
 
 # Serials have at most nine digits, so blocks of this many bound both levels of a running count.
 SERIAL_BLOCK = "serial DIV 10000 AS block"
 
 _ATTRIBUTE = re.compile(rb"""\s+([^\s=>]+)\s*=\s*("[^"]*"|'[^']*')""")
-_PROLOG_BYTES = 1024
 
 
 def resequence(archive: DataFrame, root: str) -> DataFrame:
@@ -35,57 +34,44 @@ def resequence(archive: DataFrame, root: str) -> DataFrame:
     tree = FileTree(SharedPath(spark, root))
     files = spread_files(report_files(archive, layout.PLAYER_FOLDERS))
     scanned = checkpointed(
-        scan_reports(files, ["path", *IDENTITY]).selectExpr(
-            "path", *IDENTITY, "status", "envelope.seqNumber AS old_seq_number"
-        )
+        map_files(files, read_envelope, ["content"], ENVELOPE_COLUMNS, keep=["path", *IDENTITY])
     )
     unreadable = scanned.where("status != 'readable'")
     Table(spark, f"{root}/unreadable", "path string, status string").replace(unreadable)
 
     readable = scanned.where("status = 'readable'").selectExpr("*", SERIAL_BLOCK)
-    numbers = with_running(readable, REPORT, ["serial"], new_serial=Running("sum", "1")).selectExpr(
-        "path",
-        f"{layout.xml_path('new_serial')} AS new_path",
-        "old_seq_number",
-        f"{layout.padded('new_serial')} AS new_seq_number",
+    names = {
+        "new_path": layout.xml_path("new_serial"),
+        "old_seq_number": "envelope.seqNumber",
+        "new_seq_number": layout.padded("new_serial"),
+    }
+    numbers = with_running(readable, REPORT, ["serial"], new_serial=Running("sum", "1")).select(
+        "path", "envelope_offset", *named(**names)
     )
 
-    def rewrite(content: bytes, new_path: str, new_seq_number: str) -> dict[str, Any]:
-        rewritten = with_seq_number(content, new_seq_number)
+    def rewrite(content: bytes, offset: int, new_path: str, seq_number: str) -> dict[str, Any]:
+        rewritten = _with_seq_number(content, offset, seq_number)
         tree.write(new_path, rewritten)
         return read_report(rewritten)
 
     rewritten = map_files(
         files.select("path", "content").join(numbers, "path"),
         rewrite,
-        ["content", "new_path", "new_seq_number"],
+        ["content", "envelope_offset", "new_path", "new_seq_number"],
         REPORT_COLUMNS,
-        keep=numbers.columns,
+        keep=["path", *names],
     )
     return checkpointed(
-        rewritten.selectExpr(*numbers.columns, "envelope.reportId AS report_id", "record_cnt")
+        rewritten.selectExpr("path", *names, "envelope.reportId AS report_id", "record_cnt")
     )
 
 
-def with_seq_number(content: bytes, seq_number: str) -> bytes:
+def _with_seq_number(content: bytes, envelope_offset: int, seq_number: str) -> bytes:
     """A readable report with its envelope's `seqNumber` set, and every other byte as it was."""
     value = f'"{seq_number}"'.encode()
-    position = _root_offset(content) + len(f"<{ROOT_TAG}")
+    position = envelope_offset + len(f"<{ROOT_TAG}")
     while attribute := _ATTRIBUTE.match(content, position):
         if attribute[1] == b"seqNumber":
             return content[: attribute.start(2)] + value + content[attribute.end(2) :]
         position = attribute.end()
     return content[:position] + b" seqNumber=" + value + content[position:]
-
-
-def _root_offset(content: bytes) -> int:
-    """Where the envelope starts. A text search could be misled by a comment before it."""
-    offsets: list[int] = []
-    parser = expat.ParserCreate("utf-8")
-    parser.StartElementHandler = lambda tag, attributes: offsets.append(parser.CurrentByteIndex)
-    for start in range(0, len(content), _PROLOG_BYTES):
-        end = start + _PROLOG_BYTES
-        parser.Parse(content[start:end], end >= len(content))
-        if offsets:
-            break
-    return offsets[0]

@@ -14,7 +14,8 @@ WITH reports AS (
            report_date,
            count(path) AS xml_file_cnt,
            printf('%03d', xml_file_cnt + 1) AS next_serial,
-           directory || 'RRI_gameSummary_' || next_serial || strftime(report_date, '_%Y%m%d') AS stem
+           directory || 'RRI_gameSummary_' || next_serial || strftime(report_date, '_%Y%m%d')
+               AS stem
     FROM directories LEFT JOIN files USING (directory)
     GROUP BY folder, report_date, directory
 )

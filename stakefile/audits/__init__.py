@@ -1 +1 @@
-"""Checks of the warehouse before filing, and of the filings against each other and the warehouse."""
+"""Checks of the warehouse before filing, and of what was filed."""

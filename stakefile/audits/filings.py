@@ -37,7 +37,9 @@ def refiling_differences(archive: DataFrame) -> DataFrame:
     first = "min(struct(record_no, stake_amt, base_win_amt))"
     return (
         one_row_per_record(sides, [*comparisons.columns, "is_new"])
-        .selectExpr("* EXCEPT (stake_amt, base_win_amt)", *filed.amounts("stake_amt", "base_win_amt"))
+        .selectExpr(
+            "* EXCEPT (stake_amt, base_win_amt)", *filed.amounts("stake_amt", "base_win_amt")
+        )
         .groupBy(*comparisons.columns, "game_name")
         .agg(*named(old=f"{first} FILTER (WHERE NOT is_new)", new=f"{first} FILTER (WHERE is_new)"))
         .selectExpr(
@@ -92,7 +94,8 @@ def balance_continuity(records: DataFrame) -> DataFrame:
     account = "player_id, payment_method"
     figures = "opening_balance, deposit_amt, withdrawal_amt, closing_balance"
     by_day = f"OVER (PARTITION BY {account} ORDER BY report_date)"
-    carried = f"IF(lag(report_date) {by_day} = report_date - 1, lag(closing_balance) {by_day}, NULL)"
+    follows_on = f"lag(report_date) {by_day} = report_date - 1"
+    carried = f"IF({follows_on}, lag(closing_balance) {by_day}, NULL)"
     added_up = f"try_cast(opening_balance + deposit_amt - withdrawal_amt AS {TOTAL})"
     keys = ["report_date", "player_id", "payment_method"]
     return (

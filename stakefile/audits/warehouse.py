@@ -33,7 +33,9 @@ LINKS = {
 }
 
 # Each rule's stated column, and the amount that it should equal.
-CASINO_RULES = {"casino_revenue": ("ggr", net("total_bet_amt", "total_payout", "cancelled_bet_amt"))}
+CASINO_RULES = {
+    "casino_revenue": ("ggr", net("total_bet_amt", "total_payout", "cancelled_bet_amt")),
+}
 SPORTS_RULES = {
     "sports_revenue": ("ggr", net("total_to", "total_payout", "cancelled_to")),
     "sports_stake": ("total_to", "coalesce(cash_to, 0) + coalesce(total_bonus_to, 0)"),
@@ -108,10 +110,12 @@ def identity_breaks(casino_kpi: DataFrame, sports_kpi: DataFrame) -> DataFrame:
 
 def _breaks(rows: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFrame:
     sides = ", ".join(
-        f"'{name}', {money(stated)}, {money(computed)}" for name, (stated, computed) in rules.items()
+        f"'{name}', {money(stated)}, {money(computed)}"
+        for name, (stated, computed) in rules.items()
     )
+    per_rule = f"stack({len(rules)}, {sides}) AS (rule_name, stated_amt, computed_amt)"
     return (
-        rows.selectExpr("*", f"stack({len(rules)}, {sides}) AS (rule_name, stated_amt, computed_amt)")
+        rows.selectExpr("*", per_rule)
         .where("stated_amt != computed_amt")
         .selectExpr(
             "rule_name",

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import TOTAL, local_time, named, net, total
 from stakefile.operators.grouping import stack
+from stakefile.operators.running import Running, large_ones_in_blocks, with_running
+from stakefile.operators.skew import large_groups
 from stakefile.reports.activity import ACCOUNT
 from stakefile.runtime import all_of, checkpointed
 from stakefile.sinks.tables import Table
@@ -18,25 +20,16 @@ from stakefile.sources.warehouse import schema_of
 def with_status(cashier: DataFrame) -> DataFrame:
     """Mark each row as missing_key, no_amount, duplicate or accepted.
 
-    Of rows that differ in load time only, one with the earliest is accepted. Copies are first
-    ranked among those from the same input partition, and only the winners of these meet, so a
-    large set of copies never lands in one task.
+    Of rows that differ in load time only, one with the earliest is accepted.
     """
-    content = ", ".join(column for column in cashier.columns if column != "loaded_at")
-
-    def earliest_of(share: str) -> str:
-        return f"row_number() OVER (PARTITION BY {content}, {share} ORDER BY loaded_at) = 1"
-
-    return (
-        cashier.selectExpr("*", "spark_partition_id() AS origin")
-        .selectExpr("*", f"IF({earliest_of('origin')}, NULL, origin) AS lost_in")
-        .selectExpr(
-            *cashier.columns,
-            f"""CASE WHEN summary_date IS NULL OR profile_id IS NULL THEN 'missing_key'
-                     WHEN deposit_amt IS NULL AND withdrawal_amt IS NULL THEN 'no_amount'
-                     WHEN lost_in IS NULL AND {earliest_of("lost_in")} THEN 'accepted'
-                     ELSE 'duplicate' END AS status""",
-        )
+    content = [column for column in cashier.columns if column != "loaded_at"]
+    blocked = large_ones_in_blocks(cashier, large_groups(cashier, content), [*content, "loaded_at"])
+    return with_running(blocked, content, ["loaded_at"], copy_no=Running("sum", "1")).selectExpr(
+        *cashier.columns,
+        """CASE WHEN summary_date IS NULL OR profile_id IS NULL THEN 'missing_key'
+                WHEN deposit_amt IS NULL AND withdrawal_amt IS NULL THEN 'no_amount'
+                WHEN copy_no > 1 THEN 'duplicate'
+                ELSE 'accepted' END AS status""",
     )
 
 
@@ -72,7 +65,9 @@ class BalanceSnapshot:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, self.SCHEMA)
 
-    def roll_forward(self, cashier: DataFrame, run_no: int, through: datetime | None = None) -> None:
+    def roll_forward(
+        self, cashier: DataFrame, run_no: int, through: datetime | None = None
+    ) -> None:
         """Add the rows loaded since the last run, up to `through` or else up to the latest.
 
         The load time reached is stored with the balances, and a run already stored does nothing.

@@ -47,7 +47,7 @@ class StoredCasinoSummary:
     FOLDERS = ("year", "month", "day")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, self.SCHEMA, self.FOLDERS)
+        self.table = Table(spark, path, self.SCHEMA, self.FOLDERS, small_partitions=True)
 
     def refresh(self, casino_kpi: DataFrame, run_no: int) -> None:
         """Recompute each day that has a row loaded since the last run.

@@ -23,7 +23,9 @@ MONTH_STARTS = (datetime(2024, 1, 1), datetime(2024, 2, 1))
 TWO_NIGHTS = (RUN_TIME - timedelta(days=1), RUN_TIME)
 
 
-def cashier_validated_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def cashier_validated_load(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load the ledger into a clean dated table and a quarantine; give every row with its status."""
     tables = ValidatedCashier(spark, root or new_folder(spark, "cashier"))
     tables.load(read_table(spark, data_dir, "cashier"))

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named, total
-from stakefile.operators.grouping import stack
 from stakefile.runtime import checkpointed, task_count
 from stakefile.sources.warehouse import by_report_date
 

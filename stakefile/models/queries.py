@@ -10,7 +10,9 @@ from stakefile.models import anomalies, forecast, lapse, segments
 from stakefile.sources.warehouse import read_table, read_tables
 
 
-def player_lapse_model(spark: SparkSession, data_dir: str, cutoff: date = LAPSE_CUTOFF) -> DataFrame:
+def player_lapse_model(
+    spark: SparkSession, data_dir: str, cutoff: date = LAPSE_CUTOFF
+) -> DataFrame:
     """How likely each active player is to stay away for the four weeks after `cutoff`."""
     return lapse.lapse_probabilities(*read_with_play(spark, data_dir, "cashier"), cutoff)
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
 from stakefile.operators.grouping import stack
 from stakefile.operators.skew import large_groups, max_group_rows
-from stakefile.runtime import checkpointed
+from stakefile.runtime import checkpointed, task_count
 
 # Bounds the broadcast list of split keys. Keys beyond it are the lighter ones, and join unsplit.
 MAX_SPLIT_KEYS = 10_000
 # Bounds the broadcast filter that narrows a table: this many 64-bit words, however many keys.
 FILTER_WORDS = 1 << 20
+# A task may write this many pairs of a key for each row of it that it may be given.
+_PAIRS_PER_ROW = 10
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
@@ -41,10 +45,16 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return salted_left_join(rows, table, key, large_groups(rows, [key]))
 
 
+def large_join_keys(left: DataFrame, right: DataFrame, key: str) -> str | None:
+    """As `large_groups`, for a join in which a key may be large by its rows or by its pairs."""
+    pairs = f"count(on_left) / {_PAIRS_PER_ROW} * count(on_right)"
+    return large_groups(_sides(left, right, key), [key], f"greatest(count(*), {pairs})")
+
+
 def salted_left_join(
     left: DataFrame, right: DataFrame, key: str, is_large: str | None
 ) -> DataFrame:
-    """`left.join(right, key, "left")`, spreading out the keys that `large_groups` found.
+    """`left.join(right, key, "left")`, spreading out the keys for which `is_large` holds.
 
     Adaptive execution can split neither the right side of a left join nor a join to an aggregate.
     Here a large key's rows are dealt into shares, and each left share meets each right share.
@@ -53,22 +63,7 @@ def salted_left_join(
     right_only = [column for column in right.columns if column != key]
     if is_large is None:
         return left.join(right, key, "left").select(*left.columns, *right_only)
-
-    per_share = max_group_rows(left)
-    split_keys = checkpointed(
-        stack(left.selectExpr(key, "1 AS on_left"), right.selectExpr(key, "1 AS on_right"))
-        .where(is_large)
-        .groupBy(*named(_split_key=key))
-        .agg(
-            *named(
-                _left_shares=f"ceil(count(on_left) / {per_share})",
-                _right_shares=f"ceil(count(on_right) / {per_share})",
-            )
-        )
-        .where("_left_shares > 1 OR _right_shares > 1")
-        .orderBy(F.expr("_left_shares + _right_shares").desc(), "_split_key")
-        .limit(MAX_SPLIT_KEYS)
-    )
+    split_keys = _share_counts(_sides(left, right, key).where(is_large), key)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition id parts exact copies, and unlike a random number it survives a retry.
@@ -84,8 +79,33 @@ def salted_left_join(
     partners = dealt(right, "right", "left").selectExpr(*cell, *right_only, "true AS _matched")
     return (
         dealt(left, "left", "right")
+        # Adaptive execution would merge cells that are small to read but large to write.
+        .repartition(task_count(left.sparkSession), *cell)
         .join(partners, cell, "left")
         # A key split on the right has partners, even if chance left one of its shares empty.
         .where("_matched OR coalesce(_right_shares, 0) <= 1")
         .select(*left.columns, *right_only)
     )
+
+
+def _sides(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    partners = right.where(f"{key} IS NOT NULL").selectExpr(key, "true AS on_right")
+    return stack(left.selectExpr(key, "true AS on_left"), partners)
+
+
+def _share_counts(sides: DataFrame, key: str) -> DataFrame:
+    """Enough shares per key and side that neither the rows nor the pairs of a cell are too many."""
+    most_rows = max_group_rows(sides)
+    most_pairs = most_rows * _PAIRS_PER_ROW
+
+    def shares(own: str, other: str) -> str:
+        partners = f"least(count(on_{other}) + 1, {math.isqrt(most_pairs)})"
+        return f"ceil(count(on_{own}) / least({most_rows}, {most_pairs} / {partners}))"
+
+    return checkpointed(
+        sides.groupBy(*named(_split_key=key))
+        .agg(*named(_left_shares=shares("left", "right"), _right_shares=shares("right", "left")))
+        .where("_left_shares > 1 OR _right_shares > 1")
+        .orderBy(F.expr("_left_shares + _right_shares").desc(), "_split_key")
+        .limit(MAX_SPLIT_KEYS)
+    )

@@ -58,5 +58,5 @@ def spread_files(files: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if len(stored) >= cores:
         return files
-    is_small = sum(SharedPath.from_uri(spark, uri).size() for uri in stored) < cores * _MIN_BYTES_PER_CORE
-    return files.repartition(cores, "path") if is_small else files
+    size = sum(SharedPath.from_uri(spark, uri).size() for uri in stored)
+    return files.repartition(cores, "path") if size < cores * _MIN_BYTES_PER_CORE else files

@@ -19,15 +19,15 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> str | None:
+def large_groups(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> str | None:
     """SQL that holds for all rows of large groups and for few others, or None if there is none.
 
-    Rows are counted by hash bucket, so what is shuffled and collected has a fixed bound. A group
-    is large if it exceeds the setting and its bucket holds over twice as much as the usual one.
+    Rows are measured by hash bucket, so what is shuffled and collected has a fixed bound. A group
+    is large if its bucket's `size` exceeds the setting and is over twice that of the usual bucket.
     """
     bucket = f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
-    counts = rows.groupBy(*named(bucket=bucket)).count()
-    full = dict(counts.where(f"count > {max_group_rows(rows)}").collect())
+    sizes = rows.groupBy(*named(bucket=bucket)).agg(*named(size=size))
+    full = dict(sizes.where(f"size > {max_group_rows(rows)}").collect())
     usual = median([*full.values(), *[0] * (_BUCKETS - len(full))])
-    large = sorted(number for number, count in full.items() if count > 2 * usual)
+    large = sorted(number for number, found in full.items() if found > 2 * usual)
     return f"{bucket} IN ({', '.join(map(str, large))})" if large else None

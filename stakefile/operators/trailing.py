@@ -29,11 +29,8 @@ def trailing_players(rows: DataFrame, keys: Sequence[str], days: int) -> DataFra
     per_day = ", ".join(f"sum(getbit(bits, {place}))" for place in range(_BLOCK_DAYS))
     return (
         rows.where("profile_id IS NOT NULL")
-        .select(
-            *keys,
-            "profile_id",
-            *named(first_day=f"report_date - {offset}", reach=f"shiftleft({2**days - 1}L, {offset})"),
-        )
+        .selectExpr("*", f"report_date - {offset} AS first_day")
+        .selectExpr("*", f"shiftleft({2**days - 1}L, {offset}) AS reach")
         .selectExpr(*keys, "profile_id", f"stack(2, {own_block}, {next_block}) AS (block, bits)")
         .where("bits != 0")
         .groupBy(*keys, "block", "profile_id")

@@ -100,7 +100,9 @@ def report_backfill(
     """File past days in a run that is stopped part way and started again; give the manifest."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
     restarted, steps = Filer(warehouse, root or new_folder(spark, "backfill"), run_time), count()
-    stopping = replace(restarted, reports_at_once=1, should_stop=lambda: next(steps) > len(days))
+    # The stop comes when the first report is staged in full but published only in half.
+    half = (len(days) + 1) // 2
+    stopping = replace(restarted, reports_at_once=1, should_stop=lambda: next(steps) > half)
     try:
         stopping.file_all(days, refile=Refile.NEVER)
     except* Stopped:

@@ -13,6 +13,7 @@ from stakefile.functions.markup import Element, Markup, free_text, plain
 from stakefile.functions.sql import money, named, total
 from stakefile.operators.joins import salted_left_join
 from stakefile.operators.skew import large_groups
+from stakefile.reports.calendar import day_by_day
 from stakefile.reports.movements import DEPOSIT, REAL_MONEY, WITHDRAWAL, Movement
 from stakefile.runtime import task_count
 from stakefile.settings import Days, Profile
@@ -27,12 +28,12 @@ MOVEMENTS = (
 
 def balances(cashier: DataFrame, player_dim: DataFrame, days: Days) -> DataFrame:
     """One row per day and account, with the player's earliest registration."""
-    registrations = first_registrations(player_dim)
-    if len(days) == 1:
-        rows = day_balances(cashier, days.first).join(registrations, "profile_id", "left")
-    else:
-        rows = _balances_over_days(cashier, registrations, days)
-    return rows.selectExpr("report_date", *ACCOUNT, "registration_date", "active", *FIGURES)
+    if len(days) > 1:
+        return day_by_day(balance_spans(cashier, player_dim, days))
+    accounts = day_balances(cashier, days.first)
+    return accounts.join(first_registrations(player_dim), "profile_id", "left").selectExpr(
+        "report_date", *ACCOUNT, "registration_date", "active", *FIGURES
+    )
 
 
 def day_balances(cashier: DataFrame, day: date) -> DataFrame:
@@ -67,47 +68,38 @@ def first_registrations(player_dim: DataFrame) -> DataFrame:
     )
 
 
-def _balances_over_days(cashier: DataFrame, registrations: DataFrame, days: Days) -> DataFrame:
-    """Balances run over the days on which something moved; quiet days are filled in last.
+def balance_spans(cashier: DataFrame, player_dim: DataFrame, days: Days) -> DataFrame:
+    """The balances, with one row for each span of days on which an account's figures are the same.
 
     All earlier history folds into the eve of the range, and rows that add nothing into the day
     after it. However busy an account is, it thus shuffles at most one row per day, and the full
     grid of accounts and days is never shuffled at all.
     """
     first, last = f"DATE '{days.first}'", f"DATE '{days.last}'"
+    day = f"IF(summary_date <= {last}, greatest(summary_date, {first} - 1), {last} + 1)"
     by_day = "OVER (PARTITION BY profile_id, payment_method ORDER BY day)"
     moved = (
-        cashier.groupBy(
-            *ACCOUNT,
-            *named(
-                day=f"IF(summary_date <= {last}, greatest(summary_date, {first} - 1), {last} + 1)"
-            ),
-        )
+        cashier.groupBy(*ACCOUNT, *named(day=day))
         .agg(*named(paid_in=total("deposit_amt"), taken_out=total("withdrawal_amt")))
         .repartition(task_count(cashier.sparkSession), "profile_id")
-        .join(registrations, "profile_id", "left")
+        .join(first_registrations(player_dim), "profile_id", "left")
         .select(
             "*",
             *named(
                 balance=money(f"sum(paid_in - taken_out) {by_day}"),
-                holds_from=f"IF(row_number() {by_day} = 1, {first}, day)",
-                holds_to=f"coalesce(lead(day) {by_day} - 1, {last})",
+                unused_from=f"IF(row_number() {by_day} = 1, {first}, NULL)",
+                quiet_until=f"coalesce(lead(day) {by_day} - 1, {last})",
             ),
         )
-        .where("holds_from <= holds_to")
     )
-    return moved.selectExpr("*", "explode(sequence(holds_from, holds_to)) AS report_date").select(
-        "*",
-        *named(
-            active="report_date = day",
-            opening_balance=money(
-                "CASE WHEN report_date > day THEN balance"
-                " WHEN report_date = day THEN balance - paid_in + taken_out END"
-            ),
-            deposit_amt=money("CASE WHEN report_date = day THEN paid_in END"),
-            withdrawal_amt=money("CASE WHEN report_date = day THEN taken_out END"),
-            closing_balance=money("CASE WHEN report_date >= day THEN balance END"),
-        ),
+    zero, before = money("0"), money("balance - paid_in + taken_out")
+    spans = f"""stack(3,
+        unused_from, day - 1,     false, {zero},   {zero},  {zero},    {zero},
+        day,         day,         true,  {before}, paid_in, taken_out, balance,
+        day + 1,     quiet_until, false, balance,  {zero},  {zero},    balance
+    ) AS (first_day, last_day, active, {", ".join(FIGURES)})"""
+    return moved.selectExpr(*ACCOUNT, "registration_date", spans).where(
+        f"first_day >= {first} AND last_day BETWEEN first_day AND {last}"
     )
 
 

@@ -42,7 +42,8 @@ def summary(
     """One row per day with KPI rows. `games_played_cnt` is null on a day without slips."""
     rows = stack(by_report_date(sports_kpi, days), bets_with_slips(bet, bet_slip, days))
     # A repeated bet counts its slips again.
-    counts = {"games_played_cnt": "sum(bet_row_cnt * total_games)", "kpi_cnt": "count(summary_date)"}
+    games = "sum(bet_row_cnt * total_games)"
+    counts = {"games_played_cnt": games, "kpi_cnt": "count(summary_date)"}
     return (
         totals_with_players(rows, ["report_date"], {"player_cnt": "true"}, {**TOTALS, **counts})
         .where("kpi_cnt > 0")

@@ -99,7 +99,7 @@ def report_fingerprints(spark: SparkSession, data_dir: str, days: Days = REPORT_
     warehouse = Warehouse.from_parquet(spark, data_dir)
     warehouse.open(*WAREHOUSE_SCHEMAS)
     return stack(
-        *(fingerprints.report_ids(r.folder, r.rows(warehouse, days), days) for r in REPORTS)
+        *(fingerprints.report_ids(r.folder, r.spans(warehouse, days), days) for r in REPORTS)
     )
 
 

@@ -61,7 +61,8 @@ class FileTree:
             stream.write(content)
 
     def _clashes(self, name: str) -> bool:
-        own, *above = self.storage.get_file_info([name, *map(str, PurePosixPath(name).parents[:-1])])
+        folders = map(str, PurePosixPath(name).parents[:-1])
+        own, *above = self.storage.get_file_info([name, *folders])
         return own.type == fs.FileType.Directory or any(entry.is_file for entry in above)
 
 

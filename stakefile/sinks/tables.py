@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stakefile.runtime import small_frame
+from stakefile.runtime import small_frame, task_count
 from stakefile.storage import SharedPath
 
 
@@ -34,16 +34,25 @@ class Version:
 
 
 class Table:
-    """A stored table with a declared schema, optionally laid out in partition folders."""
+    """A stored table with a declared schema, optionally laid out in partition folders.
+
+    `small_partitions` promises that one task can write a whole partition, as for aggregates.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        small_partitions: bool = False,
     ) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._schema = schema
         self._fields = StructType.fromDDL(schema).fields
         self._partition_by = list(partition_by)
+        self._small_partitions = small_partitions
         self._version = Version()
 
     @property
@@ -76,6 +85,11 @@ class Table:
         added = {p: kept.get(p, []) + writes for p, writes in self._write(rows).items()}
         self._commit(base, {**kept, **added}, progress)
 
+    def unused_folders(self) -> list[str]:
+        """The writes that the latest version no longer needs, for a retention job to remove."""
+        used = {f"data/write={w}" for writes in self._latest().partitions.values() for w in writes}
+        return [f"{self._root.uri}/{w}" for w in self._root.glob("data/write=*") if w not in used]
+
     def _read(self, partitions: dict[str, list[str]]) -> DataFrame:
         if not partitions:
             return small_frame(self._spark, [], self._schema)
@@ -90,7 +104,9 @@ class Table:
         rows = rows.selectExpr(
             *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self._fields)
         )
-        if self._partition_by:
+        if self._small_partitions:
+            rows = rows.repartition(task_count(self._spark), *self._partition_by)
+        elif self._partition_by:
             # Gives small partitions one file each, and splits a heavy one among several tasks.
             rows = rows.hint("rebalance", *self._partition_by)
         rows.write.partitionBy(*self._partition_by).parquet(target.uri)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from stakefile.sources.warehouse import SCHEMAS, Warehouse
 
 
-def run_sql(warehouse: Warehouse, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def run_sql(
+    warehouse: Warehouse, text: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Run Spark SQL with `:name` parameters, which are bound as values and never spliced in.
 
     The tables that the text names become temporary views with their declared schemas.

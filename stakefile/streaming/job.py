@@ -71,7 +71,8 @@ class StreamJob(ABC):
 
         `trigger` is as for Spark's own writer, for example `processingTime="1 minute"`.
         """
-        streams = streams or [read_stream(self.spark, f"{self.inbox(s)}/*", s) for s in self.sources]
+        if not streams:
+            streams = tuple(read_stream(self.spark, f"{self.inbox(s)}/*", s) for s in self.sources)
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -22,19 +22,17 @@ def replay(job: StreamJob, warehouse: Warehouse, deliveries: int = 3) -> None:
     catches up and stops. A replay that was stopped goes on where it was, and lands no row twice.
     """
     history = SharedPath(job.spark, job.root) / "history"
-    if not history.exists():
+    if history.exists():
+        job.catch_up()
+    else:
         draft = history.draft()
         _cut_into_deliveries(job, warehouse.open(*job.sources), deliveries, draft.uri)
         draft.move_to(history)
 
-    held = history.glob("*/delivery=*")
-    for delivery in sorted({int(path.rpartition("=")[2]) for path in held}):
-        for source in job.sources:
-            if (path := f"{source}/delivery={delivery}") in held:
-                inbox = SharedPath(job.spark, job.inbox(source))
-                (history / path).move_to(inbox / f"history-{delivery}")
-        job.catch_up()
-    if not held:
+    for number in sorted({int(path.partition("/")[0]) for path in history.glob("*/*")}):
+        for source in (history / str(number)).glob("*"):
+            inbox = SharedPath(job.spark, job.inbox(source))
+            (history / f"{number}/{source}").move_to(inbox / f"history-{number}")
         job.catch_up()
 
 
@@ -42,18 +40,19 @@ def _cut_into_deliveries(
     job: StreamJob, tables: list[DataFrame], deliveries: int, folder: str
 ) -> None:
     bounds = _quantiles(stack(*tables), job.arrival, deliveries)
-    delivery = " + ".join(["0", *(f"int({job.arrival} > {local_time(b)})" for b in bounds)])
-
-    def write(source: str, rows: DataFrame) -> None:
-        numbered = rows.selectExpr("*", f"{delivery} AS delivery")
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/{source}")
-
-    all_of(job.spark, *(partial(write, *table) for table in zip(job.sources, tables)))
+    is_later = ["true", *(f"{job.arrival} > {bound}" for bound in bounds), "false"]
+    writes = (
+        partial(rows.where(f"{after} AND NOT {beyond}").write.parquet, f"{folder}/{n}/{source}")
+        for n, (after, beyond) in enumerate(pairwise(is_later))
+        for source, rows in zip(job.sources, tables)
+    )
+    all_of(job.spark, *writes)
 
 
-def _quantiles(rows: DataFrame, time: str, parts: int) -> list[datetime]:
+def _quantiles(rows: DataFrame, time: str, parts: int) -> list[str]:
+    """Literals for the times that cut the rows into `parts` of similar size."""
     if parts < 2:
         return []
     shares = ", ".join(str(n / parts) for n in range(1, parts))
     quantiles = rows.agg(*named(bounds=f"percentile_approx({time}, array({shares}), 100)"))
-    return quantiles.first().bounds or []
+    return [local_time(bound) for bound in quantiles.first().bounds or []]

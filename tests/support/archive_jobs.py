@@ -259,7 +259,7 @@ def _phone(record):
 
 def _movement(record, kind):
     movements = record.getElementsByTagName("playerMovement")
-    amounts = [text(element, "transAmt") for element in movements if text(element, "transType") == kind]
+    amounts = [text(e, "transAmt") for e in movements if text(e, "transType") == kind]
     return as_amount(amounts[0]) if amounts else None
 
 

@@ -120,9 +120,10 @@ def _activity_files():
     return {
         xml_path(ACTIVITY, DAY, 2): report(*map(_activity, first_day), envelope="reportId='a>b'"),
         xml_path(ACTIVITY, DAY, 3): _legacy(_legacy_envelope(), _legacy_envelope(flat)),
-        xml_path(ACTIVITY, DAY, 4): _legacy(_legacy_envelope(flat.replace("</playerActivity>", ""))),
+        xml_path(ACTIVITY, DAY, 4): _legacy(_legacy_envelope(flat.rpartition("</")[0])),
         xml_path(ACTIVITY, DAY, 999): report(
-            _activity((1, "card", 0, 0, 0, 77)), envelope="note=' seqNumber=\"5\"' seqNumber = '999'"
+            _activity((1, "card", 0, 0, 0, 77)),
+            envelope="note=' seqNumber=\"5\"' seqNumber = '999'",
         ).replace("\n", decoy, 1),
         xml_path(ACTIVITY, DAY, 20_000): report(_activity(("None", "card", 0, 0, 0, 1))),
         xml_path(ACTIVITY, MORROW, 1): report(*map(_activity, second_day), "<playerActivity/>"),

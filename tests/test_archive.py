@@ -16,7 +16,7 @@ from stakefile.functions.layout import GAME_FOLDERS, PLAYER_FOLDERS
 from stakefile.queries import QUERIES
 from stakefile.sinks.tables import Table
 from stakefile.sources.folders import read_archive
-from stakefile.sources.xml_files import attribute, read_report
+from stakefile.sources.xml_files import attribute, read_envelope, read_report
 from tests.support import archive_jobs
 from tests.support.by_hand import DECLARATION, archive, children, parse, report_files, shape
 from tests.support.odd_archive import report
@@ -82,7 +82,8 @@ def test_repair_keeps_every_known_value_and_lists_the_rest(spark, data_dir, root
     for row in repaired:
         before, after = children(legacy.pop(row.path).legacy_body)[0], parse(row.xml.encode())
         assert row.xml.startswith(DECLARATION)
-        assert _values(after) == [(SPELLINGS.get(n, n), v) for n, v in _values(before) if v != "nan"]
+        known = [(SPELLINGS.get(n, n), value) for n, value in _values(before) if value != "nan"]
+        assert _values(after) == known
         assert all(len(e.getElementsByTagName("gameMovementList")) == 1 for e in children(after))
     unrepaired = Table(spark, f"{root}/unrepaired", "path string").read().collect()
     assert_same_rows(unrepaired, [[path] for path in legacy])
@@ -130,8 +131,9 @@ def test_a_file_of_many_chunks_gives_every_record_once():
 @given(st.integers(0, 300), st.binary(max_size=8), st.integers(0, 300))
 def test_no_damage_makes_the_reader_fail(start, noise, end):
     sound = report("<r/>", '<r a="1"/>').encode()
-    status = read_report(sound[:start] + noise + sound[end:])["status"]
-    assert status in ("readable", "damaged", "empty")
+    content = sound[:start] + noise + sound[end:]
+    assert read_report(content)["status"] in ("readable", "damaged", "empty")
+    assert read_envelope(content)["status"] == read_report(content)["status"]
 
 
 def _values(envelope):

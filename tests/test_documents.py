@@ -1,6 +1,6 @@
 """Records and documents parse back to the values they were made from."""
 
-from datetime import date
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -80,16 +80,16 @@ def test_every_report_and_day_has_its_own_id(spark, data_dir):
     assert len({row.report_id for row in ids}) == len(ids) == 120
     assert {len(bytes.fromhex(row.report_id)) for row in ids} == {32}
     for folder, statement in ROWS.items():
-        counts = dict(sql_rows(data_dir, f"SELECT report_date, count(*) FROM ({statement}) GROUP BY 1"))
+        counts = Counter(row.report_date for row in sql_rows(data_dir, statement))
         stated = {row.report_date: row.record_cnt for row in ids if row.folder == folder}
-        assert stated == {day: counts.get(day, 0) for day in REPORT_DAYS}
+        assert stated == {day: counts[day] for day in REPORT_DAYS}
 
 
 def test_an_id_follows_the_values_but_not_their_order(spark):
     def id_of(*rows, parts=1):
-        schema = "report_date date, a string, b string, amount decimal(28,2)"
-        dated = frame(spark, schema, [(date(2024, 1, 1), *row) for row in rows])
-        return report_ids("f", dated.coalesce(parts), [date(2024, 1, 1)]).first().report_id
+        schema = "first_day date, last_day date, a string, b string, amount decimal(28,2)"
+        dated = frame(spark, schema, [(REPORT_DAY, REPORT_DAY, *row) for row in rows])
+        return report_ids("f", dated.coalesce(parts), [REPORT_DAY]).first().report_id
 
     one, two = ("a", None, None), ("b", "c", Decimal(1))
     assert id_of(one, two) == id_of(two, one, parts=2)

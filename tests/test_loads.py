@@ -25,6 +25,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, root):
         table.replace(spark.range(5), expected_rows=6, step=2)
     reopened = Table(spark, root, "id bigint")
     assert (reopened.read().count(), reopened.progress) == (3, {"step": 1})
+    assert len(reopened.unused_folders()) == 2
 
 
 def test_a_reader_keeps_its_version_while_others_follow(spark, root):

@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 import pytest
 
 from stakefile.operators.components import connected_components
-from stakefile.operators.joins import narrowed_to, salted_left_join
+from stakefile.operators.joins import large_join_keys, narrowed_to, salted_left_join
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
 from stakefile.operators.splitting import split_by_size
@@ -46,11 +46,9 @@ def test_many_even_keys_are_not_taken_for_a_large_group(spark):
 @pytest.mark.usefixtures("tiny_groups")
 def test_a_salted_join_equals_a_plain_one(spark):
     sizes = {1: (40, 2), 2: (2, 40), 3: (20, 20), 4: (30, 0), 5: (0, 9), 6: (1, 1), None: (20, 20)}
-    left, right = (
-        frame(spark, f"key int, {name} int", [(k, n % 7) for k in sizes for n in range(sizes[k][side])])
-        for side, name in enumerate("ab")
-    )
-    salted = salted_left_join(left, right, "key", large_groups(left.union(right), ["key"]))
+    left = frame(spark, "key int, a int", [(k, n % 7) for k in sizes for n in range(sizes[k][0])])
+    right = frame(spark, "key int, b int", [(k, n % 7) for k in sizes for n in range(sizes[k][1])])
+    salted = salted_left_join(left, right, "key", large_join_keys(left, right, "key"))
     assert_same_rows(salted.collect(), left.join(right, "key", "left").collect())
 
 
@@ -65,8 +63,8 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, finish_at):
     chain = random.Random(1).sample(range(150), 150)
     star, ring = range(200, 230), [300, 301, 302]
     edges = [*pairwise(chain), *((200, n) for n in star), *pairwise([*ring, 300]), (400, 400)]
-    found = {}
-    for node, name in connected_components(frame(spark, "a long, b long", edges), finish_at).collect():
+    graph, found = frame(spark, "a long, b long", edges), {}
+    for node, name in connected_components(graph, finish_at).collect():
         found.setdefault(name, []).append(node)
     assert sorted(map(sorted, found.values())) == [sorted(chain), list(star), ring]
 

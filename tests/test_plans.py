@@ -35,14 +35,20 @@ def test_the_report_day_reaches_the_scan(plan, name, column):
 
 @pytest.mark.parametrize(
     "name",
-    ["game_report_documents", "player_activity_xml", "player_registration_xml", "report_fingerprints"],
+    [
+        "game_report_documents",
+        "player_activity_xml",
+        "player_registration_xml",
+        "report_fingerprints",
+    ],
 )
 def test_figures_xml_and_ids_stay_in_the_jvm_and_pair_no_rows(plan, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan(name))
 
 
 def test_serials_are_found_without_reading_any_content(plan):
-    assert set(re.findall("ReadSchema: (.*)", plan("next_report_serials"))) == {"struct<path:string>"}
+    scanned = re.findall("ReadSchema: (.*)", plan("next_report_serials"))
+    assert set(scanned) == {"struct<path:string>"}
 
 
 def test_exact_player_counts_do_not_copy_the_rows(plan):
