@@ -1,5 +1,7 @@
 """The archive's ZIP packages: pack them anew, list them for delivery and audit their content."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stakefile.archive.inventory import report_files
@@ -29,11 +31,11 @@ def repack(archive: DataFrame, root: str) -> DataFrame:
     return read_back.selectExpr("package_path", "member.*", "file_cnt AS member_cnt")
 
 
-def manifest(archive: DataFrame) -> DataFrame:
+def manifest(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every ZIP with its upload fields. It is deliverable if it unpacks and holds an XML file."""
     sized = _zip_files(archive).selectExpr("*", "CAST(length(content) AS bigint) AS size")
     return (
-        scan_packages(sized, ["path", "size"])
+        scan_packages(sized, ["path", "size", *keep])
         .selectExpr("*", "filter(members, m -> endswith(m.member_name, '.xml')) AS xml")
         .selectExpr(
             "path",
@@ -44,16 +46,16 @@ def manifest(archive: DataFrame) -> DataFrame:
             "CAST(array_size(xml) AS bigint) AS xml_file_cnt",
             "aggregate(xml, 0L, (bytes, m) -> bytes + m.member_bytes) AS xml_bytes",
             "coalesce(array_size(xml) > 0, false) AS deliverable",
+            *keep,
         )
     )
 
 
 def deliverable_packages(archive: DataFrame) -> DataFrame:
     """The packages that are fit to send, with their `content`, as `upload_packages` takes them."""
-    fit = checkpointed(manifest(archive).where("deliverable"))
     return (
-        archive.where("endswith(path, '.zip')")
-        .join(fit, "path")
+        manifest(archive, keep=["content"])
+        .where("deliverable")
         .selectExpr("*", "sha2(concat(CAST(path AS binary), content), 256) AS package_id")
         .withColumnRenamed("path", "package_path")
     )

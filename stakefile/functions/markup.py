@@ -59,6 +59,7 @@ class Markup:
 
     def __init__(self, pieces: Iterable[str | Computed]) -> None:
         self._pieces = list(pieces)
+        self._computed = [piece.sql for piece in self._pieces if isinstance(piece, Computed)]
 
     @property
     def text(self) -> Column:
@@ -69,15 +70,15 @@ class Markup:
 
     @property
     def values(self) -> str:
-        """SQL for all of the text that can differ between rows."""
-        computed = (piece.sql for piece in self._pieces if isinstance(piece, Computed))
-        return f"concat({', '.join(computed)})"
+        """SQL for all of the text that can differ between rows, parted by a sign none holds."""
+        return f"concat_ws('<', {', '.join(self._computed)})"
 
     @property
     def size(self) -> str:
         """SQL for the length of the text in UTF-8 bytes."""
         fixed = sum(len(piece.encode()) for piece in self._pieces if isinstance(piece, str))
-        return f"({fixed}L + octet_length({self.values}))"
+        separators = len(self._computed) - 1
+        return f"(octet_length({self.values}) + {fixed - separators}L)"
 
 
 class Element:

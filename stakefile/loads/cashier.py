@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import TOTAL, local_time, named, net, total
+from stakefile.loads.progress import loaded_through, next_run_no, unseen_rows
 from stakefile.operators.grouping import stack
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
@@ -57,6 +58,7 @@ class ValidatedCashier:
 class BalanceSnapshot:
     """Every account's balance, kept current from newly loaded rows alone."""
 
+    source = "cashier"
     SCHEMA = f"""
         run_no int, profile_id bigint, payment_method string, change_kind string,
         change_amt {TOTAL}, balance_amt {TOTAL}, last_summary_date date
@@ -65,18 +67,18 @@ class BalanceSnapshot:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, self.SCHEMA)
 
-    def roll_forward(
-        self, cashier: DataFrame, run_no: int, through: datetime | None = None
+    def update(
+        self, cashier: DataFrame, run_no: int | None = None, through: datetime | None = None
     ) -> None:
         """Add the rows loaded since the last run, up to `through` or else up to the latest.
 
         The load time reached is stored with the balances, and a run already stored does nothing.
         """
-        progress = self.table.progress
-        if run_no <= progress.get("run_no", 0):
+        run_no = run_no or next_run_no(self.table)
+        if run_no < next_run_no(self.table):
             return
-        reached = datetime.fromisoformat(progress.get("loaded_through", str(datetime.min)))
-        arrived = cashier.where(f"loaded_at > {local_time(reached)}") if progress else cashier
+        reached = loaded_through(self.table) or datetime.min
+        arrived = unseen_rows(cashier, self.table)
         through = through or arrived.agg(*named(latest="max(loaded_at)")).first().latest or reached
 
         new = arrived.where(f"loaded_at <= {local_time(through)} AND summary_date IS NOT NULL")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakefile.functions.sql import TOTAL, local_time, named
+from stakefile.functions.sql import TOTAL, named
+from stakefile.loads.progress import loaded_through, next_run_no, unseen_rows
 from stakefile.reports import casino
 from stakefile.sinks.tables import Table
 from stakefile.sources.warehouse import SCHEMAS, schema_of
@@ -16,10 +17,15 @@ from stakefile.sources.warehouse import SCHEMAS, schema_of
 class CurrentCasinoKpi:
     """One row per day, player and game: the one loaded last."""
 
+    source = "casino_kpi"
     KEY = ("summary_date", "profile_id", "game_name")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, schema_of("casino_kpi"), ["summary_date"])
+        self.table = Table(spark, path, schema_of(self.source), ["summary_date"])
+
+    def update(self, casino_kpi: DataFrame) -> None:
+        """Merge the rows that were loaded later than all merged so far."""
+        self.merge(unseen_rows(casino_kpi, self.table))
 
     def merge(self, batch: DataFrame) -> None:
         """Insert or update each key. Ties in load time go to the greatest figures, in table order.
@@ -27,19 +33,23 @@ class CurrentCasinoKpi:
         The winner is a maximum, so neither the order of batches nor repeating one matters. Spark
         picks each key's first row within every map task before it shuffles.
         """
-        days = [row.summary_date for row in batch.select("summary_date").distinct().collect()]
-        if not days:
+        touched = _latest_load_per_day(batch)
+        if not touched:
             return
-        figures = [c for c in SCHEMAS["casino_kpi"] if c not in (*self.KEY, "loaded_at")]
+        figures = [c for c in SCHEMAS[self.source] if c not in (*self.KEY, "loaded_at")]
         precedence = ", ".join(f"{column} DESC NULLS LAST" for column in ("loaded_at", *figures))
         place = f"row_number() OVER (PARTITION BY {', '.join(self.KEY)} ORDER BY {precedence})"
-        candidates = self.table.read().where(_on_days(days)).unionByName(batch)
-        self.table.replace_partitions(candidates.selectExpr("*", f"{place} AS n").where("n = 1"))
+        candidates = self.table.read().where(_on_days(touched)).unionByName(batch)
+        self.table.replace_partitions(
+            candidates.selectExpr("*", f"{place} AS place").where("place = 1"),
+            loaded_through=str(max(*touched.values(), loaded_through(self.table) or datetime.min)),
+        )
 
 
 class StoredCasinoSummary:
     """The game summary in folders by year, month and day."""
 
+    source = "casino_kpi"
     SCHEMA = f"""
         report_date date, game_name string, player_cnt bigint, stake_amt {TOTAL},
         base_win_amt {TOTAL}, revenue_amt {TOTAL}, run_no int, year int, month int, day int
@@ -49,29 +59,34 @@ class StoredCasinoSummary:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, self.SCHEMA, self.FOLDERS, small_partitions=True)
 
-    def refresh(self, casino_kpi: DataFrame, run_no: int) -> None:
+    def update(self, casino_kpi: DataFrame, run_no: int | None = None) -> None:
         """Recompute each day that has a row loaded since the last run.
 
         Whole days are recomputed because distinct players cannot be added up across runs.
         """
-        arrived = casino_kpi.where("summary_date IS NOT NULL")
-        if reached := self.table.progress.get("loaded_through"):
-            arrived = arrived.where(f"loaded_at > {local_time(datetime.fromisoformat(reached))}")
-        touched = arrived.groupBy("summary_date").agg(*named(latest="max(loaded_at)")).collect()
+        dated = casino_kpi.where("summary_date IS NOT NULL")
+        touched = _latest_load_per_day(unseen_rows(dated, self.table))
         if not touched:
             return
-        summary = casino.summary(casino_kpi.where(_on_days([day.summary_date for day in touched])))
+        run_no = run_no or next_run_no(self.table)
+        summary = casino.summary(dated.where(_on_days(touched)))
         folders = {part: f"{part}(report_date)" for part in self.FOLDERS}
         self.table.replace_partitions(
             summary.select("*", *named(run_no=str(run_no), **folders)),
-            loaded_through=str(max(day.latest for day in touched)),
+            run_no=run_no,
+            loaded_through=str(max(touched.values())),
         )
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*self.FOLDERS)
 
 
-def _on_days(days: Sequence[date | None]) -> str:
+def _latest_load_per_day(rows: DataFrame) -> dict[date | None, datetime]:
+    """At most one entry per calendar day, however many rows there are."""
+    return dict(rows.groupBy("summary_date").agg(*named(latest="max(loaded_at)")).collect())
+
+
+def _on_days(days: Collection[date | None]) -> str:
     """A literal filter on `summary_date`, which prunes partitions. None stands for undated rows."""
     dated = ", ".join(f"DATE '{day}'" for day in days if day)
     conditions = [f"summary_date IN ({dated})"] if dated else []

@@ -58,7 +58,7 @@ def incremental_balance_snapshot(
     snapshot = BalanceSnapshot(spark, root or new_folder(spark, "balances"))
     after_each_run = []
     for run_no, through in enumerate([*run_times, None], start=1):
-        snapshot.roll_forward(cashier, run_no, through)
+        snapshot.update(cashier, run_no, through)
         after_each_run.append(snapshot.table.read().where(f"run_no = {run_no}"))
     return stack(*after_each_run)
 
@@ -69,8 +69,8 @@ def incremental_casino_summary(
     """Store the game summary as of one night, refresh it with all later rows, and give it."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
     summary = StoredCasinoSummary(spark, root or new_folder(spark, "casino-summary"))
-    summary.refresh(warehouse.as_of(first_run)["casino_kpi"], run_no=1)
-    summary.refresh(warehouse["casino_kpi"], run_no=2)
+    summary.update(warehouse.as_of(first_run)["casino_kpi"], run_no=1)
+    summary.update(warehouse["casino_kpi"], run_no=2)
     return summary.read()
 
 

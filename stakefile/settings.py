@@ -44,6 +44,12 @@ class Days:
     def single(cls, day: date) -> Days:
         return cls(day, day)
 
+    @classmethod
+    def parse(cls, text: str) -> Days:
+        """From `2024-01-15` or `2024-01-09..2024-01-15`."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last or first))
+
     @classmethod
     def yesterday(cls, run_time: datetime) -> Days:
         """The day that a nightly run at `run_time` reports on."""

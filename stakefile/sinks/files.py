@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from stakefile.operators.per_file import map_files
 from stakefile.storage import SharedPath
 
-# Marks a file still being written. One stays behind only where an executor was lost.
-DRAFT_SUFFIX = ".stakefile-draft"
+# Files are written here first, so that what a lost executor leaves behind lies among no reports.
+DRAFT_FOLDER = ".stakefile-drafts"
 _BUFFER_BYTES = 1 << 16
 _NO_FILE = "cannot name a file inside the tree"
 
@@ -43,9 +43,10 @@ class FileTree:
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Write under a name of this attempt's own, and take the final name only when complete."""
         final = self.locate(path)
-        draft = f"{posixpath.dirname(final)}/{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+        draft = f"{self.base}/{DRAFT_FOLDER}/{uuid.uuid4().hex}"
         try:
-            self.storage.create_dir(posixpath.dirname(final))
+            for name in (draft, final):
+                self.storage.create_dir(posixpath.dirname(name))
             with self.storage.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
                 yield stream
             self.storage.move(draft, final)

@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from stakefile.runtime import small_frame, task_count
 from stakefile.storage import SharedPath
 
+_VERSION_FILE = "versions/{:010d}.json"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -55,6 +57,10 @@ class Table:
         self._small_partitions = small_partitions
         self._version = Version()
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return SharedPath(spark, f"{path}/{_VERSION_FILE.format(1)}").exists()
+
     @property
     def progress(self) -> dict[str, Any]:
         """What the last write recorded with its rows. It is empty before the first."""
@@ -135,4 +141,4 @@ class Table:
         return self._version
 
     def _version_file(self, number: int) -> SharedPath:
-        return self._root / f"versions/{number:010d}.json"
+        return self._root / _VERSION_FILE.format(number)

@@ -14,11 +14,20 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from stakefile.functions.layout import MIB
 from stakefile.operators.per_file import map_files
 from stakefile.runtime import small_frame, task_count
-from stakefile.sinks.files import DRAFT_SUFFIX, FileTree
+from stakefile.sinks.files import DRAFT_FOLDER, FileTree
 from stakefile.storage import SharedPath
 
+# For storing files as Parquet. Readers take a row group at once, and by default one may hold a
+# hundred full report files before the writer first looks at its size.
+ARCHIVE_WRITE_OPTIONS = {
+    "parquet.block.size": 16 * MIB,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
+
 _ENTRY = "path string, bytes bigint, modified_ns bigint"
 # The depth of a day's directory. Above it a report tree has only folders, as many as the calendar.
 _FAN_OUT_DEPTH = 5
@@ -30,7 +39,7 @@ def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     tree = FileTree(SharedPath(spark, root))
     top = _expanded(small_frame(spark, [{"path": folder}], _ENTRY), tree, _FAN_OUT_DEPTH)
     files = _expanded(top.repartition(task_count(spark), "path"), tree, None)
-    return files.where(f"NOT endswith(path, '{DRAFT_SUFFIX}')").selectExpr(
+    return files.where(f"NOT startswith(path, '{DRAFT_FOLDER}/')").selectExpr(
         "path",
         "bytes",
         "CAST(timestamp_micros(modified_ns DIV 1000) AS timestamp_ntz) AS modified_at",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakefile.functions.sql import local_time
 from stakefile.runtime import all_of
 from stakefile.settings import Days
+from stakefile.sinks.tables import Table
 from stakefile.storage import SharedPath
 
 MONEY = "decimal(18,2)"
@@ -91,12 +92,16 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<table>.parquet`."""
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    """The Parquet file or folder `<data_dir>/<table>.parquet`, or what an extract stored there."""
+    path = f"{data_dir}/{table}"
+    if Table.exists(spark, path):
+        return Table(spark, path, schema_of(table)).read()
+    return conform(spark.read.parquet(f"{path}.parquet"), table)
 
 
 def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return SharedPath(spark, f"{data_dir}/{table}.parquet").exists()
+    path = f"{data_dir}/{table}"
+    return Table.exists(spark, path) or SharedPath(spark, f"{path}.parquet").exists()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -16,17 +16,19 @@ def spark(tmp_path_factory):
     # Jobs here are too short for the optimising compiler to pay off.
     java_options = (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        f" -Dderby.stream.error.file={scratch}/derby.log"
+        f" -Duser.timezone=UTC -Dderby.stream.error.file={scratch}/derby.log"
     )
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "UTC",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": java_options,
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.checkpoint.dir": f"{scratch}/shared",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

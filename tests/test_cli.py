@@ -1,11 +1,14 @@
 """The command line, run inside the tests' own session."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from stakefile.cli import main
-from tests.support.tables import files_under, read_rows, write_times
+from stakefile.loads.cashier import BalanceSnapshot
+from stakefile.streaming.balances import AccountBalances
+from tests.support.tables import files_under, read_rows, write_rows, write_tables, write_times
 
 NIGHT = ["--run-time", "2024-01-16T02:00:00"]
 
@@ -67,10 +70,27 @@ def test_a_finished_backfill_writes_nothing_more(places, root):
     assert write_times(root) == everything and len(files_under(f"{root}/Reports", "*.zip")) == 3
 
 
+def test_stored_tables_and_streams_take_in_only_what_is_new(spark, tmp_path, root):
+    rows = [(date(2024, 1, day), 1, "card", 10, None, datetime(2024, 1, day)) for day in (1, 2)]
+    data = ["--input", write_tables(tmp_path / "data", cashier=rows[:1])]
+    update = ["update", "balances", *data, "--output", f"{root}/table"]
+    stream = ["stream", "account-balances", *data, "--output", f"{root}/stream"]
+    assert main(update) == main(stream) == 0
+
+    write_tables(tmp_path / "data", cashier=rows)
+    write_rows(f"{root}/stream/inbox/cashier/next/rows.parquet", "cashier", rows[1:])
+    assert main(update) == main(stream) == 0
+    assert BalanceSnapshot(spark, f"{root}/table").table.read().first().balance_amt == 20
+    assert AccountBalances(spark, f"{root}/stream").result().first().balance_amt == 20
+
+
 def test_queries_and_sql_text(odd_dir, tmp_path, capsys):
     output = ["--output", f"{tmp_path}/serials.parquet"]
-    assert main(["query", "next_report_serials", "--input", odd_dir, *output]) == 0
-    assert len(read_rows(tmp_path, "serials")) == 182
+    query = ["query", "next_report_serials", "--input", odd_dir, *output]
+    with pytest.raises(SystemExit):
+        main([*query, "--set", "colour", "red"])
+    assert main([*query, "--set", "days", "2025-03-01..2025-03-07"]) == 0
+    assert len(read_rows(tmp_path, "serials")) == 14
     text = "SELECT max(summary_date) FROM cashier WHERE summary_date < :day"
-    assert main(["sql", text, "--parameter", "day", "2024-01-16", "--input", odd_dir]) == 0
+    assert main(["sql", text, "--set", "day", "2024-01-16", "--input", odd_dir]) == 0
     assert "2024-01-15" in capsys.readouterr().out

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from stakefile.defaults import PERIOD_RUN_TIME, PROFILE, REPORT_DAY, REPORT_DAYS, RUN_TIME
+from stakefile.defaults import PERIOD_RUN_TIME, REPORT_DAY, REPORT_DAYS, RUN_TIME
 from stakefile.functions import layout
+from stakefile.functions.markup import Element, plain
 from stakefile.plain_sql import plain_sql
 from stakefile.reports import casino, queries
 from stakefile.reports.fingerprints import report_ids
@@ -72,7 +73,13 @@ def test_records_are_measured_right_without_being_rendered(spark, odd_dir):
     totals = casino.totals(read_table(spark, odd_dir, "casino_kpi"))
     for xml, size in totals.withColumn("xml", record.text).selectExpr("xml", record.size).collect():
         assert size == len(xml.encode())
-        assert parse(xml.encode()).getAttribute("brandId") == 'Zo\xeb & "Co"' != PROFILE.brand
+        assert parse(xml.encode()).getAttribute("brandId") == 'Zo\xeb & "Co"'
+
+
+def test_values_tell_which_of_two_like_attributes_is_missing(spark):
+    pair = Element("list", Element("item", amount=plain("a")), Element("item", amount=plain("b")))
+    rows = frame(spark, "a int, b int", [(5, None), (None, 5)])
+    assert rows.selectExpr(pair.compact().values).distinct().count() == 2
 
 
 def test_every_report_and_day_has_its_own_id(spark, data_dir):

@@ -52,11 +52,11 @@ def test_upserts_in_any_order_and_repeated_give_the_same_table(spark, odd_dir, r
 
 def test_balances_roll_forward_from_new_rows_alone(spark, odd_dir, root):
     cashier, (first, second) = read_table(spark, odd_dir, "cashier"), queries.TWO_NIGHTS
-    BalanceSnapshot(spark, root).roll_forward(cashier, 1, first)
+    BalanceSnapshot(spark, root).update(cashier, 1, first)
     for _ in range(2):
-        BalanceSnapshot(spark, root).roll_forward(cashier, 2, second)
+        BalanceSnapshot(spark, root).update(cashier, 2, second)
     snapshot = BalanceSnapshot(spark, root)
-    snapshot.roll_forward(cashier.where(f"loaded_at > '{second}'"), 3)
+    snapshot.update(cashier.where(f"loaded_at > '{second}'"), 3)
     statement = f"FROM ({plain_sql(queries.incremental_balance_snapshot)}) WHERE run_no = 3"
     assert_matches_sql(snapshot.table.read(), odd_dir, statement)
 
@@ -68,14 +68,14 @@ def test_a_refresh_rewrites_only_the_days_that_new_rows_touch(spark, tmp_path, r
     rows = [row(13, RUN_TIME), row(14, RUN_TIME), row(14, datetime(2024, 2, 1))]
     warehouse = Warehouse.from_parquet(spark, write_tables(tmp_path / "data", casino_kpi=rows))
     summary = StoredCasinoSummary(spark, root)
-    summary.refresh(warehouse.as_of(RUN_TIME)["casino_kpi"], run_no=1)
+    summary.update(warehouse.as_of(RUN_TIME)["casino_kpi"], run_no=1)
     before = set(summary.read().inputFiles())
-    summary.refresh(warehouse["casino_kpi"], run_no=2)
+    summary.update(warehouse["casino_kpi"], run_no=2)
 
     (kept,) = before & set(summary.read().inputFiles())
     assert "/year=2024/month=1/day=13/" in kept
     stored = summary.read().selectExpr("day(report_date)", "player_cnt", "stake_amt", "run_no")
     assert_same_rows(stored.collect(), [(13, 1, 2, 1), (14, 1, 4, 2)])
     everything = write_times(root)
-    summary.refresh(warehouse["casino_kpi"], run_no=2)
+    summary.update(warehouse["casino_kpi"], run_no=2)
     assert write_times(root) == everything

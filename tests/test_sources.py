@@ -42,8 +42,9 @@ def test_a_parameter_is_never_taken_as_sql(spark, odd_dir):
 
 
 def test_an_extract_is_exact_and_a_rerun_doubles_nothing(spark, database, odd_dir, root):
-    extract_table(spark, database, "cashier", root)
-    stored = extract_table(spark, database, "cashier", root).read()
+    for _ in range(2):
+        extract_table(spark, database, "cashier", f"{root}/cashier")
+    stored = read_table(spark, root, "cashier")
     assert_matches_sql(stored, odd_dir, "FROM cashier")
     assert all("/summary_date=" in path for path in stored.inputFiles())
 
