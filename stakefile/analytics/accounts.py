@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from stakefile.analytics.play import PLAYER_DAY, of_known_player_and_day
 from stakefile.functions.sql import money, named, net, total
-from stakefile.operators.grouping import leaders, stack
+from stakefile.operators.grouping import leaders, union_all
 from stakefile.operators.trailing import trailing_days
 from stakefile.reports.activity import ACCOUNT, day_balances
 
 
 def milestones(player_dim: DataFrame, cashier: DataFrame, play: DataFrame) -> DataFrame:
     """Each player's registration, first and last deposit, and first, last and all play days."""
-    events = stack(
+    events = union_all(
         player_dim.selectExpr("profile_id", "to_date(registration_date) AS registered"),
         cashier.selectExpr("profile_id", "IF(deposit_amt > 0, summary_date, NULL) AS deposited"),
         play.selectExpr("profile_id", "summary_date AS played"),
@@ -56,7 +56,7 @@ def dormant_accounts(cashier: DataFrame, play: DataFrame, day: date, idle_days:
     """Accounts in credit on `day` whose player has neither paid nor played for `idle_days`."""
     known = f"profile_id IS NOT NULL AND summary_date <= DATE '{day}'"
     idle_players = (
-        stack(cashier, play)
+        union_all(cashier, play)
         .where(known)
         .groupBy("profile_id")
         .agg(*named(last_active_date="max(summary_date)"))
@@ -108,7 +108,7 @@ def pass_through_withdrawals(cashier: DataFrame, play: DataFrame) -> DataFrame:
     )
     sums = named(deposit_amt=total("deposit_amt"), stake_amt=total("stake_amt"))
     return (
-        of_known_player_and_day(stack(cashier, play))
+        of_known_player_and_day(union_all(cashier, play))
         .groupBy(*PLAYER_DAY)
         .agg(*sums, *named(withdrawn=total("withdrawal_amt")))
         .selectExpr("*", "IF(withdrawn > 0, summary_date, NULL) AS withdrawn_on")

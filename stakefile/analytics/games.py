@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stakefile.analytics.play import MONTH, of_known_player_and_day
 from stakefile.functions.sql import money, named, net, total
-from stakefile.operators.grouping import leaders, stack
+from stakefile.operators.grouping import leaders, union_all
 from stakefile.operators.trailing import trailing_days, trailing_players
 from stakefile.reports.casino import KEYS
 from stakefile.sources.warehouse import by_report_date
@@ -14,7 +14,7 @@ def payout_ratios(casino_kpi: DataFrame, days: int) -> DataFrame:
     """Per game and day with play, the share of net stakes paid back over the trailing `days`."""
     rows, window = by_report_date(casino_kpi), trailing_days(["game_name"], days)
     return (
-        stack(rows, trailing_players(rows, ["game_name"], days))
+        union_all(rows, trailing_players(rows, ["game_name"], days))
         .groupBy(*KEYS)
         .agg(
             *named(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
 from stakefile.operators.components import connected_components
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.operators.joins import look_up
 from stakefile.runtime import checkpointed
 
@@ -32,7 +32,7 @@ def linked_players(player_profile: DataFrame) -> DataFrame:
     )
     # Each number is counted once, for its hub.
     players = checkpointed(
-        stack(holdings, shared, hubs.selectExpr("hub AS profile_id", "true AS is_hub"))
+        union_all(holdings, shared, hubs.selectExpr("hub AS profile_id", "true AS is_hub"))
         .groupBy("profile_id")
         .agg(*named(home="coalesce(min(hub), profile_id)", own_numbers="count(is_hub)"))
     )

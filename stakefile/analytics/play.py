@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.sources.warehouse import read_tables
 
 PLAY_TABLES = ("casino_kpi", "sports_kpi")
@@ -25,7 +25,7 @@ def all_play(casino_kpi: DataFrame, sports_kpi: DataFrame) -> DataFrame:
     shared = [*PLAYER_DAY, "total_bet_qty"]
     casino = {name: columns[0] for name, columns in AMOUNTS.items()}
     sports = {name: columns[1] for name, columns in AMOUNTS.items()}
-    return stack(
+    return union_all(
         casino_kpi.select(*shared, "game_name", *named(product="'casino'", **casino)),
         sports_kpi.select(*shared, *named(product="'sports'", **sports)),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stakefile.analytics.play import AMOUNTS, MONTH, of_known_player_and_day
 from stakefile.functions.sql import money, named, total
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.reports.activity import first_registrations
 
 
@@ -19,7 +19,7 @@ def period_return(play: DataFrame) -> DataFrame:
     amounts = _with_totals(rows.groupBy(*cell).agg(*sums))
     players = _with_totals(rows.select(*cell, "profile_id").distinct()).distinct()
     return (
-        stack(amounts, players)
+        union_all(amounts, players)
         .groupBy(*cell)
         .agg(*named(player_cnt="count(profile_id)"), *sums)
         .selectExpr("coalesce(date_format(month, 'yyyy-MM'), 'all') AS period", "* EXCEPT (month)")
@@ -37,7 +37,7 @@ def monthly_statements(cashier: DataFrame, play: DataFrame) -> DataFrame:
     change = "deposit_amt - withdrawal_amt - stake_amt + win_amt + refund_amt - tax_amt"
     so_far = "sum(change_amt) OVER (PARTITION BY profile_id ORDER BY month_start)"
     return (
-        of_known_player_and_day(stack(cashier, play))
+        of_known_player_and_day(union_all(cashier, play))
         .groupBy("profile_id", *named(month_start=MONTH))
         .agg(*named(**{amount: total(amount) for amount in amounts}))
         .selectExpr("*", f"{change} AS change_amt")

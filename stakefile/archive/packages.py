@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stakefile.archive.inventory import report_files
 from stakefile.functions import layout
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.operators.per_file import spread_files
 from stakefile.runtime import checkpointed
 from stakefile.sinks.files import FileTree
@@ -72,7 +72,7 @@ def content_audit(archive: DataFrame) -> DataFrame:
         "sha2(content, 256) AS file_sha256",
     )
     members = (
-        stack(expected, packages.selectExpr("package_path", "inline(members)"))
+        union_all(expected, packages.selectExpr("package_path", "inline(members)"))
         .groupBy("package_path", "member_name")
         .agg(
             *named(

@@ -8,7 +8,7 @@ from stakefile.functions import layout
 from stakefile.functions.markup import without_forbidden
 from stakefile.functions.sql import TOTAL, money, named, net
 from stakefile.functions.text import valid_amount, valid_integer
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.operators.running import Running, with_running
 from stakefile.reports import casino
 from stakefile.runtime import checkpointed
@@ -71,7 +71,7 @@ def stakes_against_warehouse(archive: DataFrame, casino_kpi: DataFrame) -> DataF
         f"{money('stake_amt')} AS stored_amt",
     )
     return (
-        stack(in_files, in_warehouse)
+        union_all(in_files, in_warehouse)
         .groupBy(*casino.KEYS)
         .agg(*named(filed_amt="sum(filed_amt)", stored_amt="sum(stored_amt)"))
         .join(latest.select("report_date", "serial"), "report_date")
@@ -129,7 +129,7 @@ def registration_filings(archive: DataFrame, player_dim: DataFrame) -> DataFrame
         "to_date(registration_date) AS report_date", "profile_id AS player_id", "true AS is_due"
     ).join(filed_days, "report_date", "left_semi")
     return (
-        stack(in_files, due)
+        union_all(in_files, due)
         .where("player_id IS NOT NULL")
         .groupBy("report_date", "player_id")
         .agg(*named(is_due="bool_or(is_due)", filed_cnt="count_if(NOT is_due)"))

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.archive import filed
 from stakefile.audits import filings, warehouse
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.sources.warehouse import WAREHOUSE_SCHEMAS, Warehouse, read_table, read_tables
 
 
 def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing keys, repeats and negative values in each warehouse table, after a schema check."""
     tables = zip(read_tables(spark, data_dir, *WAREHOUSE_SCHEMAS), WAREHOUSE_SCHEMAS)
-    return stack(*(warehouse.table_quality(rows, name) for rows, name in tables))
+    return union_all(*(warehouse.table_quality(rows, name) for rows, name in tables))
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players and bets for which the reports' lookups find nothing."""
     tables = Warehouse.from_parquet(spark, data_dir)
     tables.open(*WAREHOUSE_SCHEMAS)
-    return stack(*(warehouse.orphan_keys(tables, key) for key in warehouse.LINKS))
+    return union_all(*(warehouse.orphan_keys(tables, key) for key in warehouse.LINKS))
 
 
 def kpi_identity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

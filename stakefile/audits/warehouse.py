@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import filing_time, money, named, net, total
-from stakefile.operators.grouping import stack, totals_with_players
+from stakefile.operators.grouping import totals_with_players, union_all
 from stakefile.reports import casino
 from stakefile.reports.fixed_odds import bets_with_slips
 from stakefile.sources.warehouse import MONEY, WAREHOUSE_SCHEMAS, Warehouse, by_report_date
@@ -79,7 +79,7 @@ def orphan_keys(warehouse: Warehouse, key: str) -> DataFrame:
     """The values of `key` that a lookup does not find. All its links share one shuffle."""
     links = LINKS[key]
     tables = sorted({*links, *links.values()})
-    sightings = stack(
+    sightings = union_all(
         *(warehouse[table].selectExpr(key, f"loaded_at AS in_{table}") for table in tables)
     )
     per_value = (
@@ -105,7 +105,7 @@ def orphan_keys(warehouse: Warehouse, key: str) -> DataFrame:
 def identity_breaks(casino_kpi: DataFrame, sports_kpi: DataFrame) -> DataFrame:
     """One row per source row and rule that it breaks, found in one scan and without a shuffle."""
     sports = sports_kpi.selectExpr("*", "CAST(NULL AS string) AS game_name")
-    return stack(_breaks(casino_kpi, CASINO_RULES), _breaks(sports, SPORTS_RULES))
+    return union_all(_breaks(casino_kpi, CASINO_RULES), _breaks(sports, SPORTS_RULES))
 
 
 def _breaks(rows: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -132,7 +132,7 @@ def _breaks(rows: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFrame:
 def bet_counts(sports_kpi: DataFrame, bet: DataFrame, bet_slip: DataFrame) -> DataFrame:
     """Each day's reported number of bets beside the bets and slips that are stored."""
     return (
-        stack(by_report_date(sports_kpi), bets_with_slips(bet, bet_slip))
+        union_all(by_report_date(sports_kpi), bets_with_slips(bet, bet_slip))
         .groupBy("report_date")
         .agg(
             *named(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import TOTAL, local_time, named, net, total
 from stakefile.loads.progress import loaded_through, next_run_no, unseen_rows
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
 from stakefile.reports.activity import ACCOUNT
@@ -52,7 +52,7 @@ class ValidatedCashier:
 
     def read(self) -> DataFrame:
         accepted = self.accepted.read().selectExpr("*", "'accepted' AS status")
-        return stack(accepted, self.quarantine.read())
+        return union_all(accepted, self.quarantine.read())
 
 
 class BalanceSnapshot:
@@ -85,7 +85,7 @@ class BalanceSnapshot:
         stored = self.table.read().select(*ACCOUNT, "balance_amt", "last_summary_date")
         change = net("sum(deposit_amt)", "sum(withdrawal_amt)")
         merged = (
-            stack(stored, new)
+            union_all(stored, new)
             .groupBy(*ACCOUNT)
             .agg(
                 *named(

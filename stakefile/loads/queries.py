@@ -14,7 +14,7 @@ from stakefile.functions.sql import local_time
 from stakefile.loads import phones
 from stakefile.loads.cashier import BalanceSnapshot, ValidatedCashier
 from stakefile.loads.casino import CurrentCasinoKpi, StoredCasinoSummary
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.runtime import new_folder
 from stakefile.sinks.tables import Table
 from stakefile.sources.warehouse import Warehouse, read_table
@@ -60,7 +60,7 @@ def incremental_balance_snapshot(
     for run_no, through in enumerate([*run_times, None], start=1):
         snapshot.update(cashier, run_no, through)
         after_each_run.append(snapshot.table.read().where(f"run_no = {run_no}"))
-    return stack(*after_each_run)
+    return union_all(*after_each_run)
 
 
 def incremental_casino_summary(

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.runtime import checkpointed
 from stakefile.settings import Days
 
@@ -37,7 +37,7 @@ _DECIMALS = 6
 
 def lapse_probabilities(cashier: DataFrame, play: DataFrame, cutoff: date) -> DataFrame:
     """Each player of the present with a `lapse_probability`, and whether the player `lapsed`."""
-    players = checkpointed(_activity_days(stack(play, cashier), cutoff))
+    players = checkpointed(_activity_days(union_all(play, cashier), cutoff))
     formula = _learn(_examples(players, "past", outcome="present"))
     return _examples(players, "present", outcome="future").selectExpr(
         "profile_id", f"{formula} AS lapse_probability", "lapsed"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named, total
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.runtime import checkpointed
 
 # Each total and the source column that it sums.
@@ -35,7 +35,7 @@ _SETTLED_SHARE, _MAX_PASSES = 0.01, 50
 
 def player_totals(casino_kpi: DataFrame, sports_kpi: DataFrame, cashier: DataFrame) -> DataFrame:
     return (
-        stack(casino_kpi, sports_kpi, cashier)
+        union_all(casino_kpi, sports_kpi, cashier)
         .where("profile_id IS NOT NULL")
         .groupBy("profile_id")
         .agg(*named(**{name: total(column) for name, column in TOTALS.items()}))

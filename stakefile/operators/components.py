@@ -52,7 +52,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    ends = [np.union_all([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return
     nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)

@@ -11,7 +11,7 @@ from stakefile.functions.sql import named
 from stakefile.runtime import task_count
 
 
-def stack(*frames: DataFrame) -> DataFrame:
+def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls for columns that one lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
@@ -35,7 +35,7 @@ def totals_with_players(
         .drop("profile_id")
     )
     counts = {name: f"count_if({name})" for name in players}
-    return stack(rows, per_player).groupBy(*keys).agg(*named(**counts, **totals))
+    return union_all(rows, per_player).groupBy(*keys).agg(*named(**counts, **totals))
 
 
 def first_known(column: str, order: str) -> str:

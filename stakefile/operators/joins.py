@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.operators.skew import large_groups, max_group_rows
 from stakefile.runtime import checkpointed, task_count
 
@@ -90,7 +90,7 @@ def salted_left_join(
 
 def _sides(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     partners = right.where(f"{key} IS NOT NULL").selectExpr(key, "true AS on_right")
-    return stack(left.selectExpr(key, "true AS on_left"), partners)
+    return union_all(left.selectExpr(key, "true AS on_left"), partners)
 
 
 def _share_counts(sides: DataFrame, key: str) -> DataFrame:

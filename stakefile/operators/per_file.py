@@ -56,7 +56,7 @@ def spread_files(files: DataFrame) -> DataFrame:
     """Deal rows out by `path` if their table is too small for its scan to occupy every core."""
     spark, stored = files.sparkSession, files.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(stored) >= cores:
+    if not stored or len(stored) >= cores:
         return files
     size = sum(SharedPath.from_uri(spark, uri).size() for uri in stored)
     return files.repartition(cores, "path") if size < cores * _MIN_BYTES_PER_CORE else files

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.runtime import checkpointed, task_count
 
 
@@ -42,7 +42,7 @@ def large_ones_in_blocks(rows: DataFrame, is_large: str | None, order: Sequence[
     """Add `block` for the groups that `large_groups` found. It is null for all others."""
     if is_large is None:
         return rows.withColumn("block", F.lit(None).cast("int"))
-    return stack(rows.where(f"NOT ({is_large})"), in_blocks(rows.where(is_large), order))
+    return union_all(rows.where(f"NOT ({is_large})"), in_blocks(rows.where(is_large), order))
 
 
 def with_running(
@@ -72,7 +72,7 @@ def with_running(
         for name, of in columns.items()
     }
     return (
-        stack(inputs.withColumn("_given", F.lit(True)), inherited)
+        union_all(inputs.withColumn("_given", F.lit(True)), inherited)
         .select(*blocked.columns, "_given", *named(**results))
         .where("_given")
         .drop("_given", "block")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stakefile.functions.markup import Element, Markup, plain
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import stack, totals_with_players
+from stakefile.operators.grouping import totals_with_players, union_all
 from stakefile.operators.joins import narrowed_to
 from stakefile.reports.envelope import PERIOD
 from stakefile.reports.movements import BONUS_MONEY, REAL_MONEY, REFUND, WAGER, WIN, Movement
@@ -40,7 +40,7 @@ def summary(
     sports_kpi: DataFrame, bet: DataFrame, bet_slip: DataFrame, days: Days | None = None
 ) -> DataFrame:
     """One row per day with KPI rows. `games_played_cnt` is null on a day without slips."""
-    rows = stack(by_report_date(sports_kpi, days), bets_with_slips(bet, bet_slip, days))
+    rows = union_all(by_report_date(sports_kpi, days), bets_with_slips(bet, bet_slip, days))
     # A repeated bet counts its slips again.
     games = "sum(bet_row_cnt * total_games)"
     counts = {"games_played_cnt": games, "kpi_cnt": "count(summary_date)"}

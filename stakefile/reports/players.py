@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import first_known, stack
+from stakefile.operators.grouping import first_known, union_all
 from stakefile.reports.activity import ACCOUNT
 
 
 def master_records(player_dim: DataFrame, player_profile: DataFrame) -> DataFrame:
     """One record per player, with the first registration date and phone number ever loaded."""
     return (
-        stack(
+        union_all(
             player_dim.selectExpr("*", "true AS in_dim"),
             player_profile.selectExpr("*", "false AS in_dim"),
         )

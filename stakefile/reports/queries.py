@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.defaults import PERIOD_RUN_TIME, PROFILE, REPORT_DAY, REPORT_DAYS, RUN_TIME
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.reports import activity, casino, fingerprints, fixed_odds, players, registration
 from stakefile.reports.catalog import CASINO, FIXED_ODDS, REPORTS
 from stakefile.reports.documents import Composer
@@ -50,7 +50,7 @@ def game_movements(spark: SparkSession, data_dir: str, profile: Profile = PROFIL
     casino_kpi, sports_kpi = read_tables(spark, data_dir, "casino_kpi", "sports_kpi")
     games = ["report_date", f"'{casino.CATEGORY}' AS game_category", "game_name"]
     book = ["report_date", f"'{fixed_odds.CATEGORY}' AS game_category"]
-    return stack(
+    return union_all(
         as_movements(casino.totals(casino_kpi), games, casino.MOVEMENTS, profile),
         as_movements(fixed_odds.totals(sports_kpi), book, fixed_odds.MOVEMENTS, profile),
     )
@@ -98,7 +98,7 @@ def report_fingerprints(spark: SparkSession, data_dir: str, days: Days = REPORT_
     """The content id that each of the four reports would carry on each day."""
     warehouse = Warehouse.from_parquet(spark, data_dir)
     warehouse.open(*WAREHOUSE_SCHEMAS)
-    return stack(
+    return union_all(
         *(fingerprints.report_ids(r.folder, r.spans(warehouse, days), days) for r in REPORTS)
     )
 
@@ -111,7 +111,7 @@ def game_report_documents(
 ) -> DataFrame:
     """Every day's casino and fixed-odds report as a complete XML document."""
     casino_kpi, sports_kpi = read_tables(spark, data_dir, "casino_kpi", "sports_kpi")
-    return stack(
+    return union_all(
         Composer(CASINO, profile, run_time).whole_documents(casino.totals(casino_kpi)),
         Composer(FIXED_ODDS, profile, run_time).whole_documents(fixed_odds.totals(sports_kpi)),
     )

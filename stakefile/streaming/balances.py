@@ -7,7 +7,7 @@ order. The state is therefore a table, and each batch advances it with ordinary
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import TOTAL, named, net
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.operators.joins import narrowed_to
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
@@ -63,7 +63,7 @@ def _latest(changes: DataFrame) -> DataFrame:
 
 def _advanced(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The next state of the batch's accounts. A stored balance is simply their first change."""
-    changes = stack(stored.withColumnRenamed("balance_amt", "change_amt"), batch)
+    changes = union_all(stored.withColumnRenamed("balance_amt", "change_amt"), batch)
     with_previous = with_running(
         large_ones_in_blocks(changes, large_groups(batch, ACCOUNT), [*ACCOUNT, "loaded_at"]),
         ACCOUNT,

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import local_time, named
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.operators.joins import narrowed_to
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
@@ -73,7 +73,8 @@ class GamesPlayed(StreamJob):
 
     def transform(self, bet: DataFrame, bet_slip: DataFrame) -> DataFrame:
         """Both streams as one, in which only bets have a `report_date`."""
-        return stack(by_report_date(bet, column="created"), bet_slip).where("bet_id IS NOT NULL")
+        dated_bets = by_report_date(bet, column="created")
+        return union_all(dated_bets, bet_slip).where("bet_id IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         add_to_totals(self.days, _new_pairs(self.waiting.read(), batch), batch_id, ["report_date"])
@@ -108,9 +109,10 @@ def _new_pairs(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
     the start (sign -1) and just after the end (sign 1) of its pairing time, and pairs with the
     difference. A bet that was waiting already pairs with new slips only.
     """
-    order, is_large = ["moment", "sign"], large_groups(stack(waiting, arrived), ["bet_id"])
+    is_large = large_groups(union_all(waiting, arrived), ["bet_id"])
+    partners, order = narrowed_to(waiting, arrived, "bet_id"), ["moment", "sign"]
     events = (
-        stack(narrowed_to(waiting, arrived, "bet_id"), arrived.selectExpr("*", "true AS is_new"))
+        union_all(partners, arrived.selectExpr("*", "true AS is_new"))
         .selectExpr("*", f"explode(IF({_IS_SLIP}, array(0), array(-1, 1))) AS sign")
         .selectExpr("*", f"loaded_at + INTERVAL {PAIRING_HOURS} HOURS * sign AS moment")
         .select("bet_id", *order, "report_date", "total_games", "is_new")

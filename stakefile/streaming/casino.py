@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import TOTAL
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.reports.casino import KEYS
 from stakefile.sources.warehouse import by_report_date
 from stakefile.streaming.job import StreamJob, add_to_totals, first_sightings
@@ -34,7 +34,7 @@ class CasinoSummary(StreamJob):
             "total_payout AS base_win_amt",
             "ggr AS revenue_amt",
         )
-        return stack(amounts, new_players.selectExpr(*KEYS, "1L AS player_cnt"))
+        return union_all(amounts, new_players.selectExpr(*KEYS, "1L AS player_cnt"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         add_to_totals(self.summary, batch, batch_id, KEYS)

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import FILING_DELAY, TOTAL, filing_time, named, total
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.sources.warehouse import by_report_date, schema_of
 from stakefile.streaming.job import StreamJob, lacks
 
@@ -28,7 +28,9 @@ class DailyClose(StreamJob):
         super().__init__(spark, root)
         self.closed = self.table("closed", f"report_date date, player_cnt bigint, {_AMOUNTS}")
         self.late = self.table("late", schema_of("sports_kpi"))
-        self.open = self.table("open", f"report_date date, profile_id bigint, {_AMOUNTS}")
+        self.open = self.table(
+            "open", f"report_date date, profile_id bigint, {_AMOUNTS}", ["report_date"]
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         closed_through = self._closed_through(self.open.progress)
@@ -45,17 +47,17 @@ class DailyClose(StreamJob):
         )
         last_day_past = f"to_date(max(loaded_at) - {FILING_DELAY} - INTERVAL 1 MICROSECOND)"
         due = batch.agg(*named(day=last_day_past)).first().day or date.min
-        self._close(stack(self.open.read(), on_time), max(due, closed_through), batch_id=batch_id)
+        self._close(on_time, max(due, closed_through), batch_id=batch_id)
 
     def close_remaining(self) -> None:
         """Close the days that are still open, once the stream has ended."""
         pending = self.open.read()
         if last_day := pending.agg(*named(day="max(report_date)")).first().day:
-            self._close(pending, last_day)
+            self._close(arrived=pending.where("false"), through=last_day)
 
     def result(self) -> DataFrame:
         return (
-            stack(self.closed.read(), by_report_date(self.late.read()))
+            union_all(self.closed.read(), by_report_date(self.late.read()))
             .groupBy("report_date")
             .agg(
                 *named(
@@ -67,15 +69,19 @@ class DailyClose(StreamJob):
             )
         )
 
-    def _close(self, pending: DataFrame, through: date, **progress: Any) -> None:
-        per_player = pending.groupBy("report_date", "profile_id").agg(*named(**_SUMS))
+    def _close(self, arrived: DataFrame, through: date, **progress: Any) -> None:
+        """Total the days `through` this one. Rows of later days are added to those that wait."""
         is_due = f"report_date <= DATE '{through}'"
         if through > self._closed_through(self.closed.progress):
-            days = per_player.where(is_due).groupBy("report_date")
-            totals = days.agg(*named(player_cnt="count(profile_id)", **_SUMS))
+            days = union_all(self.open.read(), arrived).where(is_due).groupBy("report_date")
+            totals = days.agg(*named(player_cnt="count(DISTINCT profile_id)", **_SUMS))
             self.closed.append(totals, closed_through=str(through))
-        still_open = per_player.where(f"NOT {is_due}")
-        self.open.replace(still_open, closed_through=str(through), **progress)
+        self.open.append(
+            arrived.where(f"NOT {is_due}"),
+            expired=lambda partition: partition <= f"report_date={through}",
+            closed_through=str(through),
+            **progress,
+        )
 
     @staticmethod
     def _closed_through(progress: dict[str, Any]) -> date:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stakefile.functions.sql import named
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.runtime import task_count
 from stakefile.sinks.tables import Table
 from stakefile.sources.warehouse import schema_of
@@ -52,7 +52,7 @@ class StreamJob(ABC):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, over one stream per source."""
-        return stack(*streams)
+        return union_all(*streams)
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +110,8 @@ def add_to_totals(
     if lacks(table, batch_id):
         stored = table.read()
         folds = {c: f"{functions.get(c, 'sum')}({c})" for c in stored.columns if c not in keys}
-        table.replace(stack(stored, rows).groupBy(*keys).agg(*named(**folds)), batch_id=batch_id)
+        totals = union_all(stored, rows).groupBy(*keys).agg(*named(**folds))
+        table.replace(totals, batch_id=batch_id)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

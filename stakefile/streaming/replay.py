@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import local_time, named
-from stakefile.operators.grouping import stack
+from stakefile.operators.grouping import union_all
 from stakefile.runtime import all_of
 from stakefile.sources.warehouse import Warehouse
 from stakefile.storage import SharedPath
@@ -39,7 +39,7 @@ def replay(job: StreamJob, warehouse: Warehouse, deliveries: int = 3) -> None:
 def _cut_into_deliveries(
     job: StreamJob, tables: list[DataFrame], deliveries: int, folder: str
 ) -> None:
-    bounds = _quantiles(stack(*tables), job.arrival, deliveries)
+    bounds = _quantiles(union_all(*tables), job.arrival, deliveries)
     is_later = ["true", *(f"{job.arrival} > {bound}" for bound in bounds), "false"]
     writes = (
         partial(rows.where(f"{after} AND NOT {beyond}").write.parquet, f"{folder}/{n}/{source}")

@@ -14,9 +14,12 @@ from stakefile.archive.legacy import SPELLINGS
 from stakefile.archive.resequence import resequence
 from stakefile.functions.layout import GAME_FOLDERS, PLAYER_FOLDERS
 from stakefile.queries import QUERIES
+from stakefile.sinks.files import FileTree
+from stakefile.sinks.packages import deflate_files, write_packages
 from stakefile.sinks.tables import Table
 from stakefile.sources.folders import read_archive
 from stakefile.sources.xml_files import attribute, read_envelope, read_report
+from stakefile.storage import SharedPath
 from tests.support import archive_jobs
 from tests.support.by_hand import DECLARATION, archive, children, parse, report_files, shape
 from tests.support.odd_archive import report
@@ -122,6 +125,16 @@ def test_packing_twice_gives_each_file_in_one_deflated_zip(spark, data_dir, root
             assert {entry.compress_type for entry in package.infolist()} == {zipfile.ZIP_DEFLATED}
 
 
+def test_a_package_may_hold_more_members_than_a_plain_zip_can(spark, root):
+    files = spark.range(70_000).selectExpr(
+        "'all.zip' AS package_path", "concat(id, '.xml') AS path", "binary(string(id)) AS content"
+    )
+    write_packages(deflate_files(files), FileTree(SharedPath(spark, root))).collect()
+    with zipfile.ZipFile(f"{root}/all.zip") as package:
+        assert package.namelist() == [f"{n}.xml" for n in range(70_000)]
+        assert package.read("69999.xml") == b"69999"
+
+
 def test_a_file_of_many_chunks_gives_every_record_once():
     content = report(*(f'<r><player playerId="{n}"/></r>' for n in range(100_000))).encode()
     parsed = read_report(content, "r", {"player_id": attribute("player", "playerId")})
