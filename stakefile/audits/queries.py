@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.archive import filed
-from stakefile.audits import filings, warehouse
+from stakefile.audits import filings, staleness, warehouse
 from stakefile.operators.grouping import union_all
 from stakefile.sources.warehouse import WAREHOUSE_SCHEMAS, Warehouse, read_table, read_tables
 
@@ -41,6 +41,11 @@ def refiling_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.refiling_differences(read_table(spark, data_dir, "report_archive"))
 
 
+def refiling_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filed reports and days that later rows touch, and that are worth a refiling run."""
+    return staleness.stale_filings(Warehouse.from_parquet(spark, data_dir))
+
+
 def filed_vs_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stakes in each day's latest casino filing against the warehouse as it stands."""
     tables = read_tables(spark, data_dir, "report_archive", "casino_kpi")

@@ -1,0 +1,29 @@
+WITH named_files AS (
+    SELECT path,
+           modified_at,
+           split_part(path, '/', 2) AS folder,
+           try_strptime(path[-12:-5], '%Y%m%d')::DATE AS report_date,
+           try_cast(regexp_extract(path, '_([0-9]{3,9})_[0-9]{8}', 1) AS BIGINT) AS serial
+    FROM report_archive
+), filings AS (
+    SELECT folder, report_date, max(modified_at) AS last_filed_at
+    FROM named_files
+    WHERE serial > 0
+      AND path = 'Reports/' || folder || strftime(report_date, '/%Y/%m_%B/%Y%m%d/')
+                 || if(folder LIKE 'online%', 'RRI_gameSummary', folder)
+                 || printf('_%03d', serial) || strftime(report_date, '_%Y%m%d.xml')
+    GROUP BY ALL
+), loads (folder, day, loaded_at) AS (
+    SELECT 'onlineCasinoGames', summary_date, loaded_at FROM casino_kpi
+    UNION ALL SELECT 'onlineFixedOddsBetting', summary_date, loaded_at FROM sports_kpi
+    UNION ALL SELECT 'playerActivity', summary_date, loaded_at FROM cashier
+    UNION ALL
+    SELECT 'playerRegistration', registration_date::DATE,
+           greatest(player_dim.loaded_at, player_profile.loaded_at)
+    FROM player_dim LEFT JOIN player_profile USING (profile_id)
+)
+SELECT folder, report_date, last_filed_at, max(loaded_at) AS last_loaded_at
+FROM filings JOIN loads USING (folder)
+WHERE loaded_at > last_filed_at
+  AND (day = report_date OR folder = 'playerActivity' AND day < report_date)
+GROUP BY ALL

@@ -27,8 +27,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.checkpoint.dir": f"{scratch}/shared",
     }
-    # Four cores, and a second attempt for a task that fails.
-    session = build_session("local[4,2]", settings)
+    # All cores, and a second attempt for a task that fails.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,8 +1,18 @@
 """The regulator's XML layout, written out for rows in the nested form that `shape` gives."""
 
 from stakefile.functions import layout
+from stakefile.plain_sql import plain_sql
+from stakefile.reports import queries
 from tests.support.archive_jobs import as_filed
 
+# SQL for the rows of each report.
+ROWS = {
+    layout.CASINO: plain_sql(queries.casino_game_summary),
+    layout.FIXED_ODDS: plain_sql(queries.fixed_odds_summary),
+    layout.ACTIVITY: plain_sql(queries.player_balances),
+    layout.REGISTRATION: plain_sql(queries.player_registrations),
+}
+
 
 def element(tag, *children, **attributes):
     stated = [(name, as_filed(str(v))) for name, v in attributes.items() if v is not None]

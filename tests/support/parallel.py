@@ -20,7 +20,7 @@ def in_parallel(test):
         if not outcomes:
             shared = set(inspect.signature(test).parameters) - set(request.node.callspec.params)
             fixtures = {name: request.getfixturevalue(name) for name in shared}
-            with ThreadPoolExecutor(4) as pool:
+            with ThreadPoolExecutor(7) as pool:
                 for item in request.session.items:
                     if item.function is request.function:
                         outcomes[item] = pool.submit(test, **fixtures, **item.callspec.params)

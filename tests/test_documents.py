@@ -8,22 +8,15 @@ import pytest
 from stakefile.defaults import PERIOD_RUN_TIME, REPORT_DAY, REPORT_DAYS, RUN_TIME
 from stakefile.functions import layout
 from stakefile.functions.markup import Element, plain
-from stakefile.plain_sql import plain_sql
 from stakefile.reports import casino, queries
 from stakefile.reports.fingerprints import report_ids
 from stakefile.settings import Profile
 from stakefile.sources.warehouse import read_table
 from tests.support.by_hand import DECLARATION, parse, shape, xml_path
-from tests.support.layout import RECORDS, envelope
+from tests.support.layout import RECORDS, ROWS, envelope
 from tests.support.parallel import in_parallel, on_both_warehouses
 from tests.support.tables import assert_same_rows, frame, sql_rows
 
-ROWS = {
-    layout.CASINO: plain_sql(queries.casino_game_summary),
-    layout.FIXED_ODDS: plain_sql(queries.fixed_odds_summary),
-    layout.ACTIVITY: plain_sql(queries.player_balances),
-    layout.REGISTRATION: plain_sql(queries.player_registrations),
-}
 RENDERED = {
     layout.CASINO: queries.casino_xml,
     layout.FIXED_ODDS: queries.fixed_odds_xml,
