@@ -23,9 +23,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Four reports side by side generate more classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every start of a stream compiles its code and starts its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MIN_CLUSTER_TASKS = 200
 
 
 def build_session(
@@ -43,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stakefile-")
     if not context.getCheckpointDir():
@@ -74,7 +79,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def task_count(spark: SparkSession) -> int:
     """Partitions for steps that adaptive execution cannot size: those set, or one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    if configured.isdigit():
+        return int(configured)
+    # A cluster that grows on demand may have next to no cores yet.
+    return max(spark.sparkContext.defaultParallelism, 1 if _is_local(spark) else _MIN_CLUSTER_TASKS)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -96,3 +104,7 @@ def all_of(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     if len(jobs) == 1:
         return [jobs[0]()]
     return [job.result() for job in side_by_side(spark, jobs)]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -9,21 +9,26 @@ from tests.support.odd_archive import odd_archive
 from tests.support.odd_tables import odd_warehouse
 from tests.support.tables import write_tables
 
+# Jobs this short spend most of their time compiling, describing plans and listing folders.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+QUICK_JOBS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.default.parallelism": "4",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # Jobs here are too short for the optimising compiler to pay off.
-    java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        f" -Duser.timezone=UTC -Dderby.stream.error.file={scratch}/derby.log"
-    )
+    java_options = f"{QUICK_JVM} -Duser.timezone=UTC -Dderby.stream.error.file={scratch}/derby.log"
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        **QUICK_JOBS,
         "spark.sql.session.timeZone": "UTC",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": java_options,
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.checkpoint.dir": f"{scratch}/shared",
     }

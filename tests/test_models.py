@@ -2,9 +2,11 @@
 
 import math
 import random
+import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -90,13 +92,15 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir, tmp_path):
 def test_planted_faults_are_flagged_and_little_else(spark, sample_root, tmp_path):
     # A lost load, a load taken three times and stakes in the wrong unit, made up for the test.
     lost, tripled, misread = date(2024, 2, 1), date(2024, 2, 7), date(2024, 2, 20)
-    game, data_dir, casino_kpi = "Zorvane Climb", sample_root / "sf0.1", []
-    for row in read_rows(data_dir, "casino_kpi"):
-        day = row["summary_date"] if row["game_name"] == game else None
-        if day == misread:
-            row["total_bet_amt"] = (row["total_bet_amt"] or 0) * 100
-        casino_kpi += [row] * {lost: 0, tripled: 3}.get(day, 1)
-    write_tables(tmp_path, casino_kpi=casino_kpi, sports_kpi=read_rows(data_dir, "sports_kpi"))
+    game, data_dir = "Zorvane Climb", sample_root / "sf0.1"
+    on = f"game_name IS NOT DISTINCT FROM '{game}' AND summary_date IS NOT DISTINCT FROM"
+    faulty = f"""
+        SELECT * REPLACE (total_bet_amt * if({on} '{misread}', 100, 1) AS total_bet_amt),
+               unnest(range(CASE WHEN {on} '{lost}' THEN 0 WHEN {on} '{tripled}' THEN 3 ELSE 1 END))
+                   AS copy_no
+        FROM '{data_dir}/casino_kpi.parquet'"""
+    duckdb.sql(faulty).write_parquet(f"{tmp_path}/casino_kpi.parquet")
+    shutil.copyfile(data_dir / "sports_kpi.parquet", tmp_path / "sports_kpi.parquet")
 
     judged = queries.report_figure_anomalies(spark, str(tmp_path)).where("verdict != 'unjudged'")
     suspects = judged.where("verdict = 'suspect'").select("game_name", "report_date", "figure")
