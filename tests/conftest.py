@@ -14,6 +14,7 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePara
 QUICK_JOBS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.default.parallelism": "4",
+    "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -1,11 +1,13 @@
 """Schema checks, SQL parameters and reading a database over several connections."""
 
+import json
 import uuid
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import Row
 
+from stakefile.cli import main
 from stakefile.defaults import REPORT_DAY
 from stakefile.loads.extract import extract_table
 from stakefile.reports.catalog import REGISTRATION
@@ -41,9 +43,12 @@ def test_a_parameter_is_never_taken_as_sql(spark, odd_dir):
     assert accounts("Reel") == sql_rows(odd_dir, "SELECT sum(payment_method = 'Reel') FROM cashier")
 
 
-def test_an_extract_is_exact_and_a_rerun_doubles_nothing(spark, database, odd_dir, root):
-    for _ in range(2):
-        extract_table(spark, database, "cashier", f"{root}/cashier")
+def test_an_extract_is_exact_and_a_rerun_doubles_nothing(spark, database, odd_dir, tmp_path, root):
+    extract_table(spark, database, "cashier", f"{root}/cashier")
+    settings = tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": database.url, "connections": 3}))
+    rerun = ["extract", "--database", str(settings), "--tables", "cashier", "--output", root]
+    assert main(rerun) == 0
     stored = read_table(spark, root, "cashier")
     assert_matches_sql(stored, odd_dir, "FROM cashier")
     assert all("/summary_date=" in path for path in stored.inputFiles())
