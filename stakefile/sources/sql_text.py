@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from stakefile.sources.warehouse import SCHEMAS, Warehouse
 
+# Views belong to the whole session, so a text must be bound to them before the next replaces them.
+_BINDING_VIEWS = Lock()
+
 
 def run_sql(
     warehouse: Warehouse, text: str, parameters: Mapping[str, Any] | None = None
@@ -18,6 +22,9 @@ def run_sql(
 
     The tables that the text names become temporary views with their declared schemas.
     """
-    for table in SCHEMAS.keys() & set(re.findall(r"\w+", text.lower())):
-        warehouse[table].createOrReplaceTempView(table)
-    return warehouse.spark.sql(text, args=dict(parameters or {}))
+    tables = sorted(SCHEMAS.keys() & set(re.findall(r"\w+", text.lower())))
+    frames = warehouse.open(*tables)
+    with _BINDING_VIEWS:
+        for table, rows in zip(tables, frames):
+            rows.createOrReplaceTempView(table)
+        return warehouse.spark.sql(text, args=dict(parameters or {}))

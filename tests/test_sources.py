@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -14,6 +15,7 @@ from stakefile.reports.catalog import REGISTRATION
 from stakefile.settings import Days, Profile
 from stakefile.sources.jdbc import Database, slice_predicates
 from stakefile.sources.queries import sql_query_source
+from stakefile.sources.sql_text import run_sql
 from stakefile.sources.warehouse import SchemaError, Warehouse, conform, read_table
 from tests.support.tables import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -43,6 +45,15 @@ def test_a_parameter_is_never_taken_as_sql(spark, odd_dir):
     assert accounts("Reel") == sql_rows(odd_dir, "SELECT sum(payment_method = 'Reel') FROM cashier")
 
 
+def test_texts_that_run_at_once_each_see_their_own_warehouse(spark):
+    def rows_seen(row_cnt):
+        warehouse = Warehouse(spark, lambda table: spark.range(row_cnt))
+        return len(run_sql(warehouse, "SELECT * FROM cashier").collect())
+
+    with ThreadPoolExecutor(8) as pool:
+        assert list(pool.map(rows_seen, range(16))) == list(range(16))
+
+
 def test_an_extract_is_exact_and_a_rerun_doubles_nothing(spark, database, odd_dir, tmp_path, root):
     extract_table(spark, database, "cashier", f"{root}/cashier")
     settings = tmp_path / "database.json"
