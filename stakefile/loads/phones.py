@@ -18,7 +18,7 @@ def phone_history(player_profile: DataFrame) -> DataFrame:
     A shared id may hold a large part of the table, so no window spans all of its rows. Changes are
     found within blocks of time, and the blocks are then stitched from one summary row each.
     """
-    is_large = large_groups(player_profile, ["profile_id"])
+    large = large_groups(player_profile, ["profile_id"])
     loads = (
         player_profile.where("profile_id IS NOT NULL")
         .groupBy("profile_id", "loaded_at")
@@ -27,7 +27,7 @@ def phone_history(player_profile: DataFrame) -> DataFrame:
     in_block = "OVER (PARTITION BY profile_id, block ORDER BY loaded_at)"
     # A block's first row stays for now: whether it is a change depends on the block before.
     starts = (
-        large_ones_in_blocks(loads, is_large, ["profile_id", "loaded_at"])
+        large_ones_in_blocks(loads, large, ["profile_id", "loaded_at"])
         .fillna(0, "block")
         .select("*", *named(before=f"lag(struct(msisdn)) {in_block}"))
         .where("before IS NULL OR NOT before.msisdn <=> msisdn")

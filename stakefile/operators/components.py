@@ -2,64 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stakefile.functions.sql import named
-from stakefile.operators.joins import look_up
+from stakefile.operators.joins import join_in_shares, row_shares
 from stakefile.runtime import checkpointed
 
-# Contraction goes on until the remaining edges are counted to be this few (4 MB).
-MAX_EDGES_IN_ONE_TASK = 250_000
-
 
-def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every bigint node that the edges `a`, `b` join to another.
 
-    A component is named by one of its nodes. In each pass every node merges into the neighbour
-    with the lowest hash, which removes a constant share of the nodes even from long chains.
+    A component is named by one of its nodes. In each pass every node merges into its lowest-ranked
+    neighbour, which removes a constant share of the nodes even from long chains. The passes go on
+    until no edge is left, and are then undone in turn to carry the names back.
     """
     graph = checkpointed(_undirected(edges))
-    merges: list[DataFrame] = []
-    while graph.count() > finish_at:
-        lowest = f"min_by(near, struct(xxhash64(near, {len(merges)}), near))"
-        merge = checkpointed(
+    passes: list[tuple[DataFrame, DataFrame | None]] = []
+    while graph.count():
+        lowest = f"min_by(near, {_rank('near', len(passes))})"
+        merges = checkpointed(
             graph.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
             .groupBy("node")
-            .agg(*named(merged=lowest))
+            .agg(*named(merged=lowest, degree="count(*) DIV 2"))
         )
-        merges.append(merge)
+        hubs = row_shares(merges, "node", "degree")
+        passes.append((merges.drop("degree"), hubs))
         for end in ("a", "b"):
-            renamed = merge.withColumnRenamed("node", end)
-            graph = look_up(graph, renamed, end).drop(end).withColumnRenamed("merged", end)
+            joined = join_in_shares(graph, merges.selectExpr(f"node AS {end}", "merged"), end, hubs)
+            graph = joined.drop(end).withColumnRenamed("merged", end)
         graph = checkpointed(_undirected(graph))
 
-    labels = graph.repartition(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
-    for merge in reversed(merges):
-        labels = checkpointed(
-            look_up(merge, labels.withColumnRenamed("node", "merged"), "merged").selectExpr(
-                "node", "coalesce(component, merged) AS component"
-            )
-        )
-    return labels
+    labels = graph.toDF("node", "component")
+    for merges, hubs in reversed(passes):
+        joined = join_in_shares(merges, labels.withColumnRenamed("node", "merged"), "merged", hubs)
+        labels = joined.selectExpr("node", "coalesce(component, merged) AS component")
+    return checkpointed(labels)
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _rank(node: str, passes_done: int) -> str:
+    """An order of the nodes without ties. Each lasts two passes, which dissolve any star.
+
+    The first is that of the ids themselves, as stars are mostly centred on their smallest.
+    """
+    return node if passes_done < 2 else f"xxhash64({passes_done // 2}, {node})"
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    a, b = places.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

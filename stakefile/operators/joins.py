@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
 from stakefile.operators.grouping import union_all
-from stakefile.operators.skew import large_groups, max_group_rows
+from stakefile.operators.skew import max_group_rows, measured
 from stakefile.runtime import checkpointed, task_count
 
-# Bounds the broadcast list of split keys. Keys beyond it are the lighter ones, and join unsplit.
-MAX_SPLIT_KEYS = 10_000
 # Bounds the broadcast filter that narrows a table: this many 64-bit words, however many keys.
 FILTER_WORDS = 1 << 20
 # A task may write this many pairs of a key for each row of it that it may be given.
@@ -40,37 +38,72 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add the columns of `table`, which has one row per `key`, however many `rows` share one."""
-    return salted_left_join(rows, table, key, large_groups(rows, [key]))
+def look_up(rows: DataFrame, table: DataFrame, key: str, row_cnt: str | None = None) -> DataFrame:
+    """Add the columns of `table`, which has one row per `key`, however many `rows` share one.
 
+    If `table` is checkpointed and has the number of `rows` per key in the column `row_cnt`, they
+    are not counted again.
+    """
+    counts = table
+    if row_cnt is None:
+        large = rows.groupBy(key).count().where(f"count > {max_group_rows(rows)}")
+        counts, row_cnt = checkpointed(large), "count"
+    return join_in_shares(rows, table, key, row_shares(counts, key, row_cnt))
+
+
+def row_shares(counts: DataFrame, key: str, row_cnt: str) -> DataFrame | None:
+    """The shares for a join to one row per key, given the number of left rows per key."""
+    shares = counts.selectExpr(
+        f"{key} AS _split_key",
+        f"ceil({row_cnt} / {max_group_rows(counts)}) AS _left_shares",
+        "1L AS _right_shares",
+    )
+    return measured(shares.where("_left_shares > 1"))
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """`left.join(right, key, "left")`, spreading out every key with too many rows or pairs."""
+    return join_in_shares(left, right, key, pair_shares(left, right, key))
 
-def large_join_keys(left: DataFrame, right: DataFrame, key: str) -> str | None:
-    """As `large_groups`, for a join in which a key may be large by its rows or by its pairs."""
-    pairs = f"count(on_left) / {_PAIRS_PER_ROW} * count(on_right)"
-    return large_groups(_sides(left, right, key), [key], f"greatest(count(*), {pairs})")
 
+def pair_shares(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+    """Enough shares per key and side that neither the rows nor the pairs of a cell are too many."""
+    most_rows = max_group_rows(left)
+    most_pairs = most_rows * _PAIRS_PER_ROW
+
+    def shares(own: str, other: str) -> str:
+        partners = f"least(count(on_{other}) + 1, {math.isqrt(most_pairs)})"
+        return f"ceil(count(on_{own}) / least({most_rows}, {most_pairs} / {partners}))"
+
+    partners = right.where(f"{key} IS NOT NULL").selectExpr(key, "true AS on_right")
+    large = (
+        union_all(left.selectExpr(key, "true AS on_left"), partners)
+        .groupBy(*named(_split_key=key))
+        .agg(*named(_left_shares=shares("left", "right"), _right_shares=shares("right", "left")))
+        .where("_left_shares > 1 OR _right_shares > 1")
+    )
+    return measured(checkpointed(large))
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, is_large: str | None
+
+def join_in_shares(
+    left: DataFrame, right: DataFrame, key: str, shares: DataFrame | None
 ) -> DataFrame:
-    """`left.join(right, key, "left")`, spreading out the keys for which `is_large` holds.
+    """`left.join(right, key, "left")`, with the keys of `row_shares` or `pair_shares` spread out.
 
     Adaptive execution can split neither the right side of a left join nor a join to an aggregate.
     Here a large key's rows are dealt into shares, and each left share meets each right share.
     """
     right = right.where(f"{key} IS NOT NULL")
     right_only = [column for column in right.columns if column != key]
-    if is_large is None:
+    if shares is None:
         return left.join(right, key, "left").select(*left.columns, *right_only)
-    split_keys = _share_counts(_sides(left, right, key).where(is_large), key)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition id parts exact copies, and unlike a random number it survives a retry.
-        share = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
+        share = f"xxhash64({', '.join(_hashable(rows))}, spark_partition_id())"
         every_other_share = f"explode(sequence(0, greatest(_{other}_shares, 1) - 1))"
         return (
-            rows.join(F.broadcast(split_keys), F.expr(f"{key} <=> _split_key"), "left")
+            rows.join(shares, F.expr(f"{key} <=> _split_key"), "left")
             .selectExpr("*", f"pmod({share}, greatest(_{own}_shares, 1)) AS _{own}_share")
             .selectExpr("*", f"{every_other_share} AS _{other}_share")
         )
@@ -88,24 +121,5 @@ def salted_left_join(
     )
 
 
-def _sides(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    partners = right.where(f"{key} IS NOT NULL").selectExpr(key, "true AS on_right")
-    return union_all(left.selectExpr(key, "true AS on_left"), partners)
-
-
-def _share_counts(sides: DataFrame, key: str) -> DataFrame:
-    """Enough shares per key and side that neither the rows nor the pairs of a cell are too many."""
-    most_rows = max_group_rows(sides)
-    most_pairs = most_rows * _PAIRS_PER_ROW
-
-    def shares(own: str, other: str) -> str:
-        partners = f"least(count(on_{other}) + 1, {math.isqrt(most_pairs)})"
-        return f"ceil(count(on_{own}) / least({most_rows}, {most_pairs} / {partners}))"
-
-    return checkpointed(
-        sides.groupBy(*named(_split_key=key))
-        .agg(*named(_left_shares=shares("left", "right"), _right_shares=shares("right", "left")))
-        .where("_left_shares > 1 OR _right_shares > 1")
-        .orderBy(F.expr("_left_shares + _right_shares").desc(), "_split_key")
-        .limit(MAX_SPLIT_KEYS)
-    )
+def _hashable(rows: DataFrame) -> list[str]:
+    return [column for column, kind in rows.dtypes if "map<" not in kind]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
 from stakefile.operators.grouping import union_all
+from stakefile.operators.skew import parted
 from stakefile.runtime import checkpointed, task_count
 
 
@@ -38,11 +39,14 @@ def in_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None = None)
     return checkpointed(ranged.withColumn("block", F.spark_partition_id()))
 
 
-def large_ones_in_blocks(rows: DataFrame, is_large: str | None, order: Sequence[str]) -> DataFrame:
+def large_ones_in_blocks(
+    rows: DataFrame, large: DataFrame | None, order: Sequence[str]
+) -> DataFrame:
     """Add `block` for the groups that `large_groups` found. It is null for all others."""
-    if is_large is None:
+    if large is None:
         return rows.withColumn("block", F.lit(None).cast("int"))
-    return union_all(rows.where(f"NOT ({is_large})"), in_blocks(rows.where(is_large), order))
+    ordinary_rows, large_rows = parted(rows, large)
+    return union_all(ordinary_rows, in_blocks(large_rows, order))
 
 
 def with_running(

@@ -3,31 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stakefile.functions.sql import named
+from stakefile.runtime import checkpointed
 
 # The session setting for how many rows of one group a task may be given.
 MAX_GROUP_ROWS = "spark.stakefile.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 25_000
-_BUCKETS = 16_384
 
 
 def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> str | None:
-    """SQL that holds for all rows of large groups and for few others, or None if there is none.
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `keys` of all groups with more rows than the setting, or None if there is none."""
+    large = rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows)}")
+    return measured(checkpointed(large.select(*keys)))
 
-    Rows are measured by hash bucket, so what is shuffled and collected has a fixed bound. A group
-    is large if its bucket's `size` exceeds the setting and is over twice that of the usual bucket.
+
+def measured(table: DataFrame) -> DataFrame | None:
+    """`table`, marked for broadcast if it fits the session's limit for that, or None if empty.
+
+    Spark does not know the size of a checkpoint until it has shuffled both sides of the join. A
+    table over the limit is joined by shuffle, whose full partitions adaptive execution splits.
     """
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
-    sizes = rows.groupBy(*named(bucket=bucket)).agg(*named(size=size))
-    full = dict(sizes.where(f"size > {max_group_rows(rows)}").collect())
-    usual = median([*full.values(), *[0] * (_BUCKETS - len(full))])
-    large = sorted(number for number, found in full.items() if found > 2 * usual)
-    return f"{bucket} IN ({', '.join(map(str, large))})" if large else None
+    size = size_of(table)
+    if not size:
+        return None
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table
+
+
+def size_of(table: DataFrame) -> int:
+    """The bytes of a table's rows, generously reckoned."""
+    return table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def parted(rows: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups, and those of the groups that `large_groups` found."""
+    same_group = F.expr(" AND ".join(f"{key} <=> _large_{key}" for key in large.columns))
+    keys = large.toDF(*(f"_large_{key}" for key in large.columns))
+    return rows.join(keys, same_group, "left_anti"), rows.join(keys, same_group, "left_semi")

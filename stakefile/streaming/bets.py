@@ -109,7 +109,7 @@ def _new_pairs(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
     the start (sign -1) and just after the end (sign 1) of its pairing time, and pairs with the
     difference. A bet that was waiting already pairs with new slips only.
     """
-    is_large = large_groups(union_all(waiting, arrived), ["bet_id"])
+    large = large_groups(union_all(waiting, arrived), ["bet_id"])
     partners, order = narrowed_to(waiting, arrived, "bet_id"), ["moment", "sign"]
     events = (
         union_all(partners, arrived.selectExpr("*", "true AS is_new"))
@@ -123,7 +123,7 @@ def _new_pairs(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
         "games": "total_games",
     }
     summed = with_running(
-        large_ones_in_blocks(events, is_large, ["bet_id", *order]),
+        large_ones_in_blocks(events, large, ["bet_id", *order]),
         ["bet_id"],
         order,
         **{f"all_{name}": Running("sum", value) for name, value in measures.items()},

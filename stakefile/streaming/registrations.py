@@ -48,12 +48,12 @@ class Registrations(StreamJob):
 def _with_known_phone(registered: DataFrame, player_profile: DataFrame) -> DataFrame:
     """An as-of join, as a running maximum over both tables in load order with phones first."""
     player, order = ["profile_id"], ["loaded_at", "registration_date"]
-    is_large = large_groups(union_all(player_profile, registered), player)
+    large = large_groups(union_all(player_profile, registered), player)
     phones = narrowed_to(player_profile, registered, *player).selectExpr(
         *player, "loaded_at", "struct(loaded_at, msisdn) AS phone"
     )
     known = with_running(
-        large_ones_in_blocks(union_all(phones, registered), is_large, [*player, *order]),
+        large_ones_in_blocks(union_all(phones, registered), large, [*player, *order]),
         player,
         order,
         latest=Running("max", "phone"),

@@ -73,11 +73,26 @@ def data_dir(request, data_dirs):
 
 
 @pytest.fixture
-def tiny_groups(spark):
+def setting(spark):
+    """A function that changes a session setting until the test ends."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def tiny_groups(setting):
     """Make a group of a few rows count as too large for one task."""
-    spark.conf.set(MAX_GROUP_ROWS, "3")
-    yield
-    spark.conf.unset(MAX_GROUP_ROWS)
+    setting(MAX_GROUP_ROWS, "3")
 
 
 @pytest.fixture

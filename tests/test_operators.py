@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 import pytest
 
 from stakefile.operators.components import connected_components
-from stakefile.operators.joins import large_join_keys, narrowed_to, salted_left_join
+from stakefile.operators.joins import look_up, narrowed_to, pair_shares, salted_left_join
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
 from stakefile.operators.splitting import split_by_size
@@ -40,7 +40,27 @@ def test_many_even_keys_are_not_taken_for_a_large_group(spark):
     even = spark.range(2_000_000)
     assert large_groups(even, ["id"]) is None
     skewed = even.selectExpr("IF(id % 3 = 0, -1, id) AS id")
-    assert 666_667 <= skewed.where(large_groups(skewed, ["id"])).count() < 667_000
+    assert large_groups(skewed, ["id"]).collect() == [(-1,)]
+
+
+@pytest.mark.usefixtures("tiny_groups")
+def test_a_barely_large_key_is_found_among_millions_of_ordinary_ones(spark):
+    rows = spark.range(2_000_000).selectExpr("greatest(id, 3) AS key")
+    assert large_groups(rows, ["key"]).collect() == [(3,)]
+    assert pair_shares(rows, rows, "key").collect() == [(3, 2, 2)]
+
+
+@pytest.mark.usefixtures("tiny_groups")
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1k"])
+def test_all_of_very_many_large_keys_are_split(spark, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    left = spark.range(12_000 * 7).selectExpr("id DIV 7 AS key", "id AS a")
+    right = spark.range(12_000).selectExpr("id AS key", "-id AS b")
+    assert_same_rows(pair_shares(left, right, "key").collect(), [(n, 3, 1) for n in range(12_000)])
+    joined = look_up(left, right, "key")
+    assert_same_rows(joined.collect(), [(n // 7, n, -(n // 7)) for n in range(12_000 * 7)])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert ("Broadcast" in plan) == (broadcast_limit == "10m")
 
 
 @pytest.mark.usefixtures("tiny_groups")
@@ -48,7 +68,7 @@ def test_a_salted_join_equals_a_plain_one(spark):
     sizes = {1: (40, 2), 2: (2, 40), 3: (20, 20), 4: (30, 0), 5: (0, 9), 6: (1, 1), None: (20, 20)}
     left = frame(spark, "key int, a int", [(k, n % 7) for k in sizes for n in range(sizes[k][0])])
     right = frame(spark, "key int, b int", [(k, n % 7) for k in sizes for n in range(sizes[k][1])])
-    salted = salted_left_join(left, right, "key", large_join_keys(left, right, "key"))
+    salted = salted_left_join(left, right, "key")
     assert_same_rows(salted.collect(), left.join(right, "key", "left").collect())
 
 
@@ -58,13 +78,12 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
     assert set(range(0, 100_000, 50)) <= set(ids) and len(ids) < 2_020
 
 
-@pytest.mark.parametrize("finish_at", [20, 1_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, finish_at):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(150), 150)
     star, ring = range(200, 230), [300, 301, 302]
     edges = [*pairwise(chain), *((200, n) for n in star), *pairwise([*ring, 300]), (400, 400)]
     graph, found = frame(spark, "a long, b long", edges), {}
-    for node, name in connected_components(graph, finish_at).collect():
+    for node, name in connected_components(graph).collect():
         found.setdefault(name, []).append(node)
     assert sorted(map(sorted, found.values())) == [sorted(chain), list(star), ring]
 
