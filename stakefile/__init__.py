@@ -4,9 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
+from stakefile.conventions import Conventions
 from stakefile.settings import Days, Profile
 
-__all__ = ["Days", "Profile"]
+__all__ = ["Conventions", "Days", "Profile"]
 __version__ = "0.1.0"
 
 # The few functions that run inside tasks travel with the job, so executors need no install.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stakefile.conventions import Conventions
 from stakefile.functions import layout
 from stakefile.functions.sql import named
 from stakefile.reports.calendar import calendar
@@ -25,11 +26,12 @@ _IS_REPORT_FILE = (
 )
 
 
-def with_identity(files: DataFrame) -> DataFrame:
+def with_identity(files: DataFrame, conventions: Conventions = Conventions()) -> DataFrame:
     """Add the `folder`, `report_date` and `serial` of report files. They are null for strays."""
-    judged = _read_paths(files).selectExpr("*", f"{_IS_REPORT_FILE} AS is_report")
+    usual = files.select(*named(file="struct(*)", path=conventions.usual_path()))
+    judged = _read_paths(usual).selectExpr("*", f"{_IS_REPORT_FILE} AS is_report")
     return judged.selectExpr(
-        *files.columns, *(f"IF(is_report, {column}, NULL) AS {column}" for column in IDENTITY)
+        "file.*", *(f"IF(is_report, {column}, NULL) AS {column}" for column in IDENTITY)
     )
 
 

@@ -3,6 +3,7 @@
 Each writes under `root`, or else under a new folder within the session's shared folder.
 """
 
+import posixpath
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
@@ -19,6 +20,7 @@ from stakefile.runtime import checkpointed, new_folder
 from stakefile.settings import Days
 from stakefile.sinks.files import FileTree
 from stakefile.sinks.packages import write_documents
+from stakefile.sinks.staging import Staging
 from stakefile.sinks.upload import DropFolder
 from stakefile.sources.warehouse import SCHEMAS, Warehouse, read_table
 from stakefile.storage import SharedPath
@@ -139,12 +141,13 @@ def size_capped_split(
 ) -> DataFrame:
     """Write a day's activity records into files under a byte cap, and say where each one went."""
     composer = Composer(ACTIVITY, PROFILE, RUN_TIME, max_file_bytes)
-    rows = checkpointed(activity.day_balances(read_table(spark, data_dir, "cashier"), day))
+    rows = composer.arranged(activity.day_balances(read_table(spark, data_dir, "cashier"), day))
     drafts = composer.drafts(rows, [day])
     placed = composer.split(rows, drafts)
-    tree = FileTree(SharedPath(spark, root or new_folder(spark, "split")))
-    written = write_documents(composer.pieces(placed, drafts), tree)
+    staging = Staging(spark, root or new_folder(spark, "split"), RUN_TIME)
+    written = write_documents(composer.pieces(placed, drafts), staging.tree)
     sizes = checkpointed(written.selectExpr("path AS xml_path", "member_bytes AS file_bytes"))
+    staging.publish(posixpath.dirname(sizes.first().xml_path))
     return (
         composer.address(placed, drafts)
         .join(sizes, "xml_path")

@@ -9,12 +9,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from stakefile.functions.markup import Element, Markup, free_text, plain
+from stakefile.functions.markup import Computed, Element, Markup, free_text, plain
 from stakefile.functions.sql import money, named, total
 from stakefile.operators.joins import salted_left_join
 from stakefile.reports.calendar import day_by_day
 from stakefile.reports.movements import DEPOSIT, REAL_MONEY, WITHDRAWAL, Movement
-from stakefile.runtime import task_count
+from stakefile.runtime import checkpointed, task_count
 from stakefile.settings import Days, Profile
 
 ACCOUNT = ("profile_id", "payment_method")
@@ -75,10 +75,9 @@ def balance_spans(cashier: DataFrame, player_dim: DataFrame, days: Days) -> Data
     grid of accounts and days is never shuffled at all.
     """
     first, last = f"DATE '{days.first}'", f"DATE '{days.last}'"
-    day = f"IF(summary_date <= {last}, greatest(summary_date, {first} - 1), {last} + 1)"
     by_day = "OVER (PARTITION BY profile_id, payment_method ORDER BY day)"
     moved = (
-        cashier.groupBy(*ACCOUNT, *named(day=day))
+        cashier.groupBy(*ACCOUNT, *named(day=_folded_day(days)))
         .agg(*named(paid_in=total("deposit_amt"), taken_out=total("withdrawal_amt")))
         .repartition(task_count(cashier.sparkSession), "profile_id")
         .join(first_registrations(player_dim), "profile_id", "left")
@@ -102,39 +101,58 @@ def balance_spans(cashier: DataFrame, player_dim: DataFrame, days: Days) -> Data
     )
 
 
-def legacy_balances(cashier: DataFrame, player_dim: DataFrame, day: date) -> DataFrame:
-    """A day's balances with the two faults of legacy filings, to explain figures already filed.
+def legacy_balances(cashier: DataFrame, player_dim: DataFrame, days: Days) -> DataFrame:
+    """Balances with the two faults of legacy filings, to explain or continue figures already filed.
 
     Amounts count once per `player_dim` row of their player, and a balance is zero for as long as
     the account has no deposit or no withdrawal at all.
     """
-    literal = f"DATE '{day}'"
-
-    def summed(amount: str, comparison: str) -> str:
-        return f"sum({amount}) FILTER (WHERE summary_date {comparison} {literal})"
-
-    accounts = cashier.groupBy(*ACCOUNT).agg(
-        *named(
-            active=f"count_if(summary_date = {literal}) > 0",
-            opening_balance=f"{summed('deposit_amt', '<')} - {summed('withdrawal_amt', '<')}",
-            closing_balance=f"{summed('deposit_amt', '<=')} - {summed('withdrawal_amt', '<=')}",
-            deposit_amt=summed("deposit_amt", "="),
-            withdrawal_amt=summed("withdrawal_amt", "="),
+    by_day = "PARTITION BY profile_id, payment_method ORDER BY day"
+
+    def balance(through: str) -> str:
+        frame = f"OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND {through})"
+        return f"sum(paid_in) {frame} - sum(taken_out) {frame}"
+
+    spans = (
+        cashier.groupBy(*ACCOUNT, *named(day=_folded_day(days)))
+        .agg(*named(paid_in="sum(deposit_amt)", taken_out="sum(withdrawal_amt)"))
+        .select(
+            "*",
+            *named(
+                before=balance("1 PRECEDING"),
+                after=balance("CURRENT ROW"),
+                first_day=f"IF(row_number() OVER ({by_day}) = 1, DATE '{days.first}', day)",
+                last_day=f"coalesce(lead(day) OVER ({by_day}) - 1, DATE '{days.last}')",
+            ),
         )
+        .where("first_day <= last_day")
     )
     registrations = player_dim.groupBy("profile_id", "registration_date").agg(
         *named(copies="count(*)")
     )
-    return salted_left_join(accounts, registrations, "profile_id").selectExpr(
-        f"{literal} AS report_date",
+    figures = {
+        "opening_balance": "IF(report_date <= day, before, after)",
+        "deposit_amt": "IF(report_date = day, paid_in, NULL)",
+        "withdrawal_amt": "IF(report_date = day, taken_out, NULL)",
+        "closing_balance": "IF(report_date < day, before, after)",
+    }
+    joined = salted_left_join(checkpointed(spans), registrations, "profile_id")
+    return day_by_day(joined).selectExpr(
+        "report_date",
         "profile_id",
         "registration_date",
         "payment_method",
-        f"IF(active, {literal}, to_date(registration_date)) AS summary_date",
-        *(f"{money(f'{figure} * coalesce(copies, 1)')} AS {figure}" for figure in FIGURES),
+        "IF(report_date = day, day, to_date(registration_date)) AS summary_date",
+        *(f"{money(f'{sql} * coalesce(copies, 1)')} AS {name}" for name, sql in figures.items()),
     )
 
 
+def _folded_day(days: Days) -> str:
+    """A ledger row's day; the eve for all before the range, and the day after for all others."""
+    first, last = f"DATE '{days.first}'", f"DATE '{days.last}'"
+    return f"IF(summary_date <= {last}, greatest(summary_date, {first} - 1), {last} + 1)"
+
+
 def repeated_player_ids(player_dim: DataFrame) -> DataFrame:
     """The ids that `player_dim` holds more than once, for which the report had to choose a date."""
     return (
@@ -145,7 +163,7 @@ def repeated_player_ids(player_dim: DataFrame) -> DataFrame:
     )
 
 
-def record(profile: Profile, run_time: datetime) -> Markup:
+def record(profile: Profile, run_time: datetime | Computed) -> Markup:
     """An account's day as a `playerActivity` element: its deposit, then its withdrawal."""
 
     def balance_list(tag: str, amount: str) -> Element:

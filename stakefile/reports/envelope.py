@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from stakefile.conventions import Conventions
 from stakefile.functions import layout
 from stakefile.functions.markup import Element, Markup, plain
 from stakefile.settings import Profile
@@ -22,19 +23,25 @@ def time_stamp(run_time: datetime) -> str:
     return run_time.isoformat(timespec="seconds")
 
 
-def opening(profile: Profile, run_time: datetime, indented: bool, serial: str = "serial") -> Markup:
+def opening(
+    profile: Profile,
+    run_time: datetime,
+    indented: bool,
+    serial: str = "serial",
+    conventions: Conventions = Conventions(),
+) -> Markup:
     """Declaration and envelope, from the columns `folder`, `report_date` and `report_id`."""
-    envelope = Element(
-        ROOT_TAG,
-        **NAMESPACES,
-        version="1.0",
-        operatorId=profile.operator,
-        partitionId="1",
+    attributes = {
+        "version": "1.0",
+        "operatorId": profile.operator,
+        "partitionId": "1",
         **PERIOD,
-        reportType=plain(layout.REPORT_TYPE),
-        reportId=plain("report_id"),
-        seqNumber=plain(layout.padded(serial)),
-        dateTime=time_stamp(run_time),
-    )
+        "reportType": plain(layout.REPORT_TYPE),
+        "reportId": plain("report_id"),
+        "seqNumber": plain(layout.padded(serial)),
+        "dateTime": time_stamp(run_time),
+    }
+    spelled = {conventions.spelling(name): value for name, value in attributes.items()}
+    envelope = Element(ROOT_TAG, **NAMESPACES, **spelled)
     line_end = "\n" if indented else ""
     return envelope.start_tag(before=DECLARATION + line_end, after=line_end)

@@ -63,8 +63,11 @@ def bets_with_slips(bet: DataFrame, bet_slip: DataFrame, days: Days | None = Non
     """
     placed = by_report_date(bet, days, "created")
     if days:
-        # Slips carry no day, and all their history would be shuffled for one day's report.
-        bet_slip = narrowed_to(bet_slip, placed, "bet_id")
+        # Slips carry no day, and all their history would be shuffled for one day's report. Ids
+        # mostly rise with time, so their range spares most of the scan as well.
+        lowest, highest = placed.selectExpr("min(bet_id)", "max(bet_id)").first()
+        in_range = bet_slip.where(bet_slip.bet_id.between(lowest, highest))
+        bet_slip = narrowed_to(in_range, placed, "bet_id")
     bets = placed.groupBy("report_date", "bet_id").agg(*named(bet_row_cnt="count(*)"))
     slips = bet_slip.groupBy("bet_id").agg(
         *named(slip_cnt="count(*)", total_games="sum(total_games)")

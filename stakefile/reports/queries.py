@@ -36,7 +36,8 @@ def player_balances(spark: SparkSession, data_dir: str, days: Days = REPORT_DAYS
 
 def player_balances_legacy(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's balances as legacy filings stated them."""
-    return activity.legacy_balances(*read_tables(spark, data_dir, "cashier", "player_dim"), day)
+    cashier, player_dim = read_tables(spark, data_dir, "cashier", "player_dim")
+    return activity.legacy_balances(cashier, player_dim, Days.single(day))
 
 
 def player_registrations(spark: SparkSession, data_dir: str, days: Days | None = None) -> DataFrame:
@@ -112,7 +113,7 @@ def game_report_documents(
     """Every day's casino and fixed-odds report as a complete XML document."""
     casino_kpi, sports_kpi = read_tables(spark, data_dir, "casino_kpi", "sports_kpi")
     return union_all(
-        Composer(CASINO, profile, run_time).whole_documents(casino.totals(casino_kpi)),
+        Composer(CASINO, profile, run_time).whole_documents(casino.summary(casino_kpi)),
         Composer(FIXED_ODDS, profile, run_time).whole_documents(fixed_odds.totals(sports_kpi)),
     )
 

@@ -9,7 +9,7 @@ import pytest
 
 from stakefile.operators.components import connected_components
 from stakefile.operators.joins import look_up, narrowed_to, pair_shares, salted_left_join
-from stakefile.operators.running import Running, large_ones_in_blocks, with_running
+from stakefile.operators.running import Running, in_blocks, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
 from stakefile.operators.splitting import split_by_size
 from stakefile.operators.trailing import trailing_players
@@ -88,14 +88,15 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
     assert sorted(map(sorted, found.values())) == [sorted(chain), list(star), ring]
 
 
-@pytest.mark.parametrize("sizes", [[10, 11, 12], [1, 240, 250], [1, 2, 300, 999, 1000]])
+@pytest.mark.parametrize("sizes", [[10, 11, 12], [1, 240, 250], [1, 2, 300, 999, 1000], [330, 340]])
 def test_cuts_fill_files_and_do_not_depend_on_the_storage(spark, sizes):
     cap, overhead = 1_400, 400
     records = list(enumerate(random.Random(2).choices(sizes, k=300)))
 
     def serials(rows, blocks):
         stored = frame(spark, "day int, n int, record_bytes long", [(1, *row) for row in rows])
-        placed = split_by_size(stored, ["day"], ["n"], cap - overhead, max(sizes), blocks)
+        blocked = in_blocks(stored, ["day", "n"], blocks)
+        placed = split_by_size(blocked, "day", ["n"], cap - overhead, {"1": max(sizes)})
         return [row.serial for row in sorted(placed.collect())]
 
     cut = serials(records, blocks=1)
