@@ -14,14 +14,20 @@ from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakefile.archive.filed import ACTIVITY_FIELDS, GAME_FIELDS, REGISTRATION_FIELDS, amounts
 from stakefile.archive.inventory import report_files
+from stakefile.conventions import LEGACY
 from stakefile.functions import layout
-from stakefile.functions.sql import TOTAL
+from stakefile.functions.markup import ESCAPES, Markup, free_text
+from stakefile.functions.sql import TOTAL, named
 from stakefile.functions.text import valid_amount, valid_integer
-from stakefile.operators.per_file import map_files, spread_files
-from stakefile.reports.envelope import DECLARATION, NAMESPACES, ROOT_TAG
+from stakefile.operators.grouping import union_all
+from stakefile.operators.per_file import map_files
+from stakefile.reports import activity, registration
+from stakefile.reports.envelope import CLOSING, DECLARATION, NAMESPACES, ROOT_TAG
+from stakefile.settings import Profile
 from stakefile.sources import xml_files
 from stakefile.sources.xml_files import Field, anywhere
 
@@ -29,9 +35,7 @@ from stakefile.sources.xml_files import Field, anywhere
 SPELLINGS = {
     "xmlnsrri": "xmlns:rri",
     "xmlnsxsi": "xmlns:xsi",
-    "operatiorId": "operatorId",
-    "partionId": "partitionId",
-    "reportid": "reportId",
+    **{misspelt: name for name, misspelt in LEGACY.spellings.items()},
 }
 MISSING = "nan"
 
@@ -99,10 +103,42 @@ def repaired_game_reports(archive: DataFrame) -> DataFrame:
     )
 
 
+def rewritten_reports(archive: DataFrame, profile: Profile) -> DataFrame:
+    """The `path` and well-formed `xml` of every legacy file that can be repaired."""
+    accounts = recovered_activity(archive).withColumnRenamed("player_id", "profile_id")
+    players, stamp = recovered_registrations(archive), free_text("date_time")
+    return union_all(
+        repaired_game_reports(archive).where("xml IS NOT NULL").select("path", "xml"),
+        _refilled(archive, layout.ACTIVITY, accounts, activity.record(profile, stamp)),
+        _refilled(archive, layout.REGISTRATION, players, registration.record(profile, stamp)),
+    )
+
+
+def _refilled(archive: DataFrame, folder: str, records: DataFrame, markup: Markup) -> DataFrame:
+    """Each legacy player file's first envelope, repaired, around its recovered records."""
+    file = ["report_date", "serial"]
+    envelopes = map_files(
+        _likely_legacy(archive, folder).selectExpr("*", f"{layout.padded()} AS seq_number"),
+        _first_envelope,
+        ["content", "seq_number"],
+        "opening string, date_time string",
+        keep=["path", *file],
+    )
+    in_order = "sort_array(collect_list(IF(record_no > 0, struct(record_no, text), NULL))).text"
+    return (
+        envelopes.where("opening IS NOT NULL")
+        .join(records, file, "left")
+        .withColumn("text", markup.text)
+        .groupBy(*file, "path", "opening")
+        .agg(*named(body=f"array_join({in_order}, '')"))
+        .select("path", F.concat("opening", "body", F.lit(CLOSING)).alias("xml"))
+    )
+
+
 def _likely_legacy(archive: DataFrame, *folders: str) -> DataFrame:
     """Report files that hold the legacy closing tag anywhere. The rest never reach Python."""
     holds_tag = f"contains(content, X'{xml_files.LEGACY_END.hex()}')"
-    return spread_files(report_files(archive.where(holds_tag), folders))
+    return report_files(archive.where(holds_tag), folders)
 
 
 def _player_records(archive: DataFrame, folder: str, fields: Mapping[str, Field]) -> DataFrame:
@@ -148,21 +184,14 @@ def _repair(content: bytes, seq_number: str) -> dict[str, Any]:
     outer = _outer_element(content)
     if outer is None or [child.tag for child in outer] != [ROOT_TAG]:
         return unrepaired
-    root, dropped_cnt = outer[0], 0
+    root = outer[0]
 
-    for element in root.iter():
-        kept = [(name, value) for name, value in element.items() if value != MISSING]
-        dropped_cnt += len(element.attrib) - len(kept)
-        element.attrib = {SPELLINGS.get(name, name): value for name, value in kept}
+    dropped_cnt = sum(_mend_attributes(element) for element in root.iter())
+    _mend_envelope(root, seq_number)
     for record in root:
         for surplus in record.findall("gameMovementList")[1:]:
             record.find("gameMovementList").extend(surplus)
             record.remove(surplus)
-    root.attrib.setdefault("xmlns:rri", NAMESPACES["xmlns:rri"])
-    root.set("seqNumber", seq_number)
-    if stamp := root.get("dateTime"):
-        # Legacy stamps read yyyy-MM-ddTmm:ss.HH:mm:ss.
-        root.set("dateTime", stamp[:11] + stamp[-8:])
 
     root.tail = "\n"
     try:
@@ -179,3 +208,31 @@ def _repair(content: bytes, seq_number: str) -> dict[str, Any]:
         "dropped_cnt": dropped_cnt,
         "xml": xml,
     }
+
+
+def _first_envelope(content: bytes, seq_number: str) -> dict[str, Any]:
+    outer = _outer_element(content)
+    root = None if outer is None else next(outer.iter(ROOT_TAG), None)
+    if root is None:
+        return {}
+    _mend_attributes(root)
+    _mend_envelope(root, seq_number)
+    escapes = str.maketrans(ESCAPES)
+    attributes = "".join(f' {name}="{value.translate(escapes)}"' for name, value in root.items())
+    return {"opening": f"{DECLARATION}<{ROOT_TAG}{attributes}>", "date_time": root.get("dateTime")}
+
+
+def _mend_attributes(element: Element) -> int:
+    """Correct the spellings and drop the missing values. Gives the number dropped."""
+    kept = [(name, value) for name, value in element.items() if value != MISSING]
+    dropped_cnt = len(element.attrib) - len(kept)
+    element.attrib = {SPELLINGS.get(name, name): value for name, value in kept}
+    return dropped_cnt
+
+
+def _mend_envelope(root: Element, seq_number: str) -> None:
+    root.attrib.setdefault("xmlns:rri", NAMESPACES["xmlns:rri"])
+    root.set("seqNumber", seq_number)
+    if stamp := root.get("dateTime"):
+        # Legacy stamps read yyyy-MM-ddTmm:ss.HH:mm:ss.
+        root.set("dateTime", stamp[:11] + stamp[-8:])

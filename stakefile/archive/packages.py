@@ -1,41 +1,49 @@
 """The archive's ZIP packages: pack them anew, list them for delivery and audit their content."""
 
-from collections.abc import Sequence
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
 from stakefile.archive.inventory import report_files
+from stakefile.archive.validation import layout_schema, validated
 from stakefile.functions import layout
 from stakefile.functions.sql import named
 from stakefile.operators.grouping import union_all
-from stakefile.operators.per_file import spread_files
 from stakefile.runtime import checkpointed
 from stakefile.sinks.files import FileTree
 from stakefile.sinks.packages import deflate_files, write_packages
-from stakefile.sources.zip_files import SIZE_AND_HASH, read_members, scan_packages, size_and_hash
+from stakefile.sources.zip_files import (
+    SIZE_AND_HASH,
+    read_members,
+    scan_packages,
+    size_and_hash,
+    unpack_members,
+)
 from stakefile.storage import SharedPath
 
 MANIFEST_SCHEMA = """
     path string, package_name string, size bigint, chunk_size bigint, off_set bigint,
     xml_file_cnt bigint, xml_bytes bigint, deliverable boolean
 """
+# Twice the regulator's cap on a file. A longer member is refused without being unpacked in full.
+_MAX_MEMBER_BYTES = 128 * layout.MIB
 
 
 def repack(archive: DataFrame, root: str) -> DataFrame:
     """Pack every report file into its ZIP under `root`, and give the members as read back."""
     tree = FileTree(SharedPath(archive.sparkSession, root))
-    files = spread_files(report_files(archive))
+    files = report_files(archive)
     members = deflate_files(files.selectExpr("*", f"{layout.package_path()} AS package_path"))
     packages = checkpointed(write_packages(members, tree))
     read_back = read_members(packages, tree, size_and_hash, SIZE_AND_HASH)
     return read_back.selectExpr("package_path", "member.*", "file_cnt AS member_cnt")
 
 
-def manifest(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def manifest(archive: DataFrame) -> DataFrame:
     """Every ZIP with its upload fields. It is deliverable if it unpacks and holds an XML file."""
     sized = _zip_files(archive).selectExpr("*", "CAST(length(content) AS bigint) AS size")
     return (
-        scan_packages(sized, ["path", "size", *keep])
+        scan_packages(sized, ["path", "size"])
         .selectExpr("*", "filter(members, m -> endswith(m.member_name, '.xml')) AS xml")
         .selectExpr(
             "path",
@@ -46,18 +54,46 @@ def manifest(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             "CAST(array_size(xml) AS bigint) AS xml_file_cnt",
             "aggregate(xml, 0L, (bytes, m) -> bytes + m.member_bytes) AS xml_bytes",
             "coalesce(array_size(xml) > 0, false) AS deliverable",
-            *keep,
         )
     )
 
 
-def deliverable_packages(archive: DataFrame) -> DataFrame:
-    """The packages that are fit to send, with their `content`, as `upload_packages` takes them."""
-    return (
-        manifest(archive, keep=["content"])
+def vetted_packages(archive: DataFrame, xsd_path: str | None = None) -> DataFrame:
+    """The ZIPs that `manifest` calls deliverable, as `upload_packages` takes them.
+
+    `reason` is null if all XML members match the schema, and otherwise names the first that does
+    not. Each ZIP is unpacked once, and only a row per member is shuffled.
+    """
+
+    def read(member: BinaryIO) -> dict[str, bytes]:
+        return {"content": member.read(_MAX_MEMBER_BYTES + 1)}
+
+    package = {
+        "package_path": "path",
+        "package_id": "sha2(concat(CAST(path AS binary), content), 256)",
+        "package_name": layout.file_name(),
+        "size": "CAST(length(content) AS bigint)",
+    }
+    zips = _zip_files(archive).select("content", *named(**package))
+    members = unpack_members(zips, read, "content binary", list(package)).selectExpr(
+        *package, "member.*", f"length(member.content) > {_MAX_MEMBER_BYTES} AS is_too_long"
+    )
+    schema = xsd_path or layout_schema(archive.sparkSession)
+    is_xml = "endswith(member_name, '.xml')"
+    fault = "IF(is_too_long, 'the file is too long', reason)"
+    return checkpointed(
+        validated(members, [*package, "member_name", "is_too_long"], schema)
+        .groupBy(*package)
+        .agg(
+            *named(
+                chunk_size="size",
+                off_set="0L",
+                reason=f"min(concat(member_name, ': ', {fault})) FILTER (WHERE {is_xml})",
+                deliverable=f"every(member_name IS NOT NULL) AND any({is_xml})",
+            )
+        )
         .where("deliverable")
-        .selectExpr("*", "sha2(concat(CAST(path AS binary), content), 256) AS package_id")
-        .withColumnRenamed("path", "package_path")
+        .drop("deliverable")
     )
 
 
@@ -66,7 +102,7 @@ def content_audit(archive: DataFrame) -> DataFrame:
     packages = checkpointed(
         scan_packages(_zip_files(archive), ["path"]).withColumnRenamed("path", "package_path")
     )
-    expected = spread_files(report_files(archive)).selectExpr(
+    expected = report_files(archive).selectExpr(
         f"{layout.package_path()} AS package_path",
         f"{layout.file_name()} AS member_name",
         "sha2(content, 256) AS file_sha256",
@@ -94,4 +130,4 @@ def content_audit(archive: DataFrame) -> DataFrame:
 
 
 def _zip_files(archive: DataFrame) -> DataFrame:
-    return spread_files(archive.where("endswith(path, '.zip')"))
+    return archive.where("endswith(path, '.zip')")

@@ -6,12 +6,14 @@ Those that write do so under `root`, or else under a new folder within the sessi
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.archive import filed, inventory, legacy, packages, validation
+from stakefile.archive.migration import migrate
 from stakefile.archive.resequence import resequence
-from stakefile.defaults import PERIOD
+from stakefile.conventions import Conventions
+from stakefile.defaults import PERIOD, PROFILE
 from stakefile.functions import layout
-from stakefile.operators.per_file import spread_files
+from stakefile.operators.grouping import union_all
 from stakefile.runtime import checkpointed, new_folder
-from stakefile.settings import Days
+from stakefile.settings import Days, Profile
 from stakefile.sinks.files import FileTree, write_files
 from stakefile.sinks.tables import Table
 from stakefile.sinks.upload import DropFolder, Transport, upload_packages
@@ -20,11 +22,16 @@ from stakefile.sources.warehouse import read_table
 from stakefile.storage import SharedPath
 
 
-def report_file_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def report_file_scan(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    conventions: Conventions = Conventions(),
+) -> DataFrame:
     """Restore the archive to a folder tree and list it, telling report files from strays."""
     root = root or new_folder(spark, "restored-archive")
-    write_files(spread_files(_archive(spark, data_dir)), root)
-    return inventory.with_identity(list_files(spark, root)).selectExpr(
+    write_files(_archive(spark, data_dir), root)
+    return inventory.with_identity(list_files(spark, root), conventions).selectExpr(
         "path",
         f"{layout.file_name()} AS file_name",
         "bytes",
@@ -113,13 +120,32 @@ def package_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def package_upload(
-    spark: SparkSession, data_dir: str, root: str | None = None, send: Transport | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    send: Transport | None = None,
+    xsd_path: str | None = None,
+    connections: int | None = None,
 ) -> DataFrame:
-    """Hand over every deliverable package, by default into `<root>/outbox`; give the receipts."""
-    root = root or new_folder(spark, "upload")
+    """Hand over every deliverable package, by default into `<root>/outbox`; give the receipts.
+
+    A package with a file that the schema refuses is `held_back`, with the reason as its `reply`.
+    """
+    root, archive = root or new_folder(spark, "upload"), _archive(spark, data_dir)
     send = send or DropFolder(FileTree(SharedPath(spark, f"{root}/outbox")))
-    fit = packages.deliverable_packages(_archive(spark, data_dir))
-    return upload_packages(fit, send, f"{root}/receipts")
+    vetted = packages.vetted_packages(archive, xsd_path)
+    valid, refused = vetted.where("reason IS NULL"), vetted.where("reason IS NOT NULL")
+    return union_all(
+        upload_packages(valid, archive, send, f"{root}/receipts", connections),
+        refused.selectExpr("* EXCEPT (reason)", "'held_back' AS status", "reason AS reply"),
+    )
+
+
+def archive_migration(
+    spark: SparkSession, data_dir: str, root: str | None = None, profile: Profile = PROFILE
+) -> DataFrame:
+    """Move all reports to a new root, repaired and packed anew; say what became of every file."""
+    return migrate(_archive(spark, data_dir), root or new_folder(spark, "migrated"), profile)
 
 
 def regulator_schema_validation(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from stakefile.archive.inventory import IDENTITY, REPORT, report_files
 from stakefile.functions import layout
 from stakefile.functions.sql import named
-from stakefile.operators.per_file import map_files, spread_files
+from stakefile.operators.per_file import map_files
 from stakefile.operators.running import Running, with_running
 from stakefile.reports.envelope import ROOT_TAG
 from stakefile.runtime import checkpointed
@@ -32,7 +32,7 @@ def resequence(archive: DataFrame, root: str) -> DataFrame:
     """
     spark = archive.sparkSession
     tree = FileTree(SharedPath(spark, root))
-    files = spread_files(report_files(archive, layout.PLAYER_FOLDERS))
+    files = report_files(archive, layout.PLAYER_FOLDERS)
     scanned = checkpointed(
         map_files(files, read_envelope, ["content"], ENVELOPE_COLUMNS, keep=["path", *IDENTITY])
     )

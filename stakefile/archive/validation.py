@@ -1,45 +1,110 @@
 """Validate report files against an XML schema, with the validator built into Spark."""
 
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
 from importlib import resources
+from itertools import pairwise
+from typing import Any
+from xml.parsers import expat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakefile.archive.inventory import IDENTITY, report_files
-from stakefile.operators.per_file import spread_files
+from stakefile.conventions import Conventions
+from stakefile.operators.per_file import map_files
 from stakefile.runtime import new_folder
 from stakefile.storage import SharedPath
 
 
-def layout_schema() -> str:
-    """An XSD of the layout that this library writes. It is not the regulator's official one."""
-    return resources.files(__package__).joinpath("report_layout.xsd").read_text("utf-8")
+def layout_schema(spark: SparkSession, conventions: Conventions = Conventions()) -> str:
+    """The path of an XSD of the layout that this library writes. It is not the official one."""
+    text = resources.files(__package__).joinpath("report_layout.xsd").read_text("utf-8")
+    # The envelope is declared first, and some of its attributes recur in records.
+    envelope, end, rest = text.partition("</xs:element>")
+    envelope = re.sub(r'(?<=attribute name=")\w+', lambda m: conventions.spelling(m[0]), envelope)
+    copy = SharedPath(spark, new_folder(spark, "schema")) / "report_layout.xsd"
+    copy.write_text(envelope + end + rest)
+    return copy.uri
 
 
 def validate(archive: DataFrame, xsd_path: str | None = None) -> DataFrame:
-    """Every report file with a `verdict`: valid, invalid, not_utf8, empty or has_doctype.
+    """Every report file with its `verdict` and `reason`, as `validated` gives them.
 
     `xsd_path` is the regulator's schema on shared storage. Without it `layout_schema` stands in,
-    as the column `checked_against` shows. A document type declaration could make the validator
-    open other files, so a report that has one is refused unread.
+    as the column `checked_against` shows.
     """
-    spark = archive.sparkSession
-    checked_against = xsd_path or "bundled layout schema"
-    if xsd_path is None:
-        copy = SharedPath(spark, new_folder(spark, "schema")) / "report_layout.xsd"
-        copy.write_text(layout_schema())
-        xsd_path = copy.uri
+    schema = xsd_path or layout_schema(archive.sparkSession)
+    return validated(report_files(archive), ["path", *IDENTITY], schema).withColumn(
+        "checked_against", F.lit(xsd_path or "bundled layout schema")
+    )
 
-    text = F.expr("CAST(IF(startswith(content, X'EFBBBF'), substr(content, 4), content) AS string)")
+
+def validated(files: DataFrame, keep: Sequence[str], xsd_path: str) -> DataFrame:
+    """The `keep` columns, a `verdict` on `content`, and unless that is valid a `reason`.
+
+    The other verdicts are invalid, not_utf8, empty and has_doctype. A document type declaration
+    could make the validator open other files, so a report that has one is refused unread.
+
+    Spark's validator says only yes or no. A file that it refuses is therefore tried again with one
+    record at a time, which finds the first that is at fault.
+    """
     options = {"rowValidationXSDPath": xsd_path, "columnNameOfCorruptRecord": "rejected"}
-    rejected = F.from_xml(text, "_version string, rejected string", options)["rejected"]
+
+    def is_refused(xml: Column) -> Column:
+        return F.from_xml(xml, "_version string, rejected string", options)["rejected"].isNotNull()
+
+    text = F.expr("CAST(IF(startswith(content, X'EFBBBF'), substr(content, 4), content) AS string)")
     verdict = (
-        F.when(F.length("content") == 0, "empty")
+        F.when(F.expr("coalesce(length(content), 0) = 0"), "empty")
         .when(~F.is_valid_utf8(text), "not_utf8")
         .when(text.contains("<!DOCTYPE"), "has_doctype")
-        .when(rejected.isNotNull(), "invalid")
+        .when(is_refused(text), "invalid")
         .otherwise("valid")
     )
-    return spread_files(report_files(archive)).select(
-        "path", *IDENTITY, verdict.alias("verdict"), F.lit(checked_against).alias("checked_against")
+    judged = files.withColumn("verdict", verdict).withColumn(
+        "refused", F.when(F.col("verdict") == "invalid", text.cast("binary"))
     )
+    returns = "fault string, trials array<string>"
+    explained = map_files(judged, _taken_apart, ["refused"], returns, [*keep, "verdict"])
+    failed = F.array_position(F.transform("trials", is_refused), True) - 1
+    return explained.withColumn("failed", failed).selectExpr(
+        *keep,
+        "verdict",
+        """CASE WHEN verdict = 'valid' THEN NULL
+                WHEN verdict = 'empty' THEN 'the file is empty'
+                WHEN verdict = 'not_utf8' THEN 'the file is not UTF-8'
+                WHEN verdict = 'has_doctype' THEN 'the file declares a document type'
+                WHEN fault IS NOT NULL THEN concat('not well-formed XML: ', fault)
+                WHEN failed = 0 THEN 'the envelope does not match the schema'
+                WHEN failed > 0 THEN concat('record ', failed, ' does not match the schema')
+                ELSE 'the records do not match the schema together' END AS reason""",
+    )
+
+
+def _taken_apart(content: bytes | None) -> dict[str, Any]:
+    """The `fault` in a file's syntax, or else its bare envelope and that with each record alone."""
+    if content is None:
+        return {}
+    parser, open_tags, cuts = expat.ParserCreate("utf-8"), [], []
+
+    def on_start(tag: str, _: dict[str, str]) -> None:
+        if len(open_tags) == 1:
+            cuts.append(parser.CurrentByteIndex)
+        open_tags.append(tag)
+
+    def on_end(_: str) -> None:
+        open_tags.pop()
+        if not open_tags:
+            cuts.append(parser.CurrentByteIndex)
+
+    parser.StartElementHandler, parser.EndElementHandler = on_start, on_end
+    try:
+        parser.Parse(content, True)
+    except expat.ExpatError as error:
+        return {"fault": str(error)}
+    head, tail = content[: cuts[0]], content[cuts[-1] :]
+    records = [b"", *(content[start:end] for start, end in pairwise(cuts))]
+    return {"trials": [head + record + tail for record in records]}

@@ -14,6 +14,12 @@ def valid_amount(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {TOTAL}) END"
 
 
+def amounts_total(texts: str) -> str:
+    """The total of the valid amounts in an array of texts. It is null if it does not fit."""
+    add = f"try_cast(so_far + coalesce({valid_amount('amount')}, 0) AS {TOTAL})"
+    return f"aggregate({texts}, CAST(0 AS {TOTAL}), (so_far, amount) -> {add})"
+
+
 def valid_date(text: str) -> str:
     """A real day written as yyyy-MM-dd. Anything else is null."""
     pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

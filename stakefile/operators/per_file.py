@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -11,13 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stakefile.functions.layout import MIB
-from stakefile.storage import SharedPath
 
 # Results are handed back in batches of about this size, whether files are tiny or huge.
 _RESULT_BYTES = 4 * MIB
-_MAX_FILES_PER_BATCH = 256
-# Spark gives a core no share of a scan that is much smaller than this.
-_MIN_BYTES_PER_CORE = 2 * MIB
+_MAX_RESULTS_PER_BATCH = 256
 
 
 def map_files(
@@ -32,31 +30,51 @@ def map_files(
     Columns that `work` leaves out are null. Unlike a scalar UDF, this runs exactly once per row
     however the result is filtered, and file contents never travel back to the JVM unless asked.
     """
+    return expand_files(files, lambda *call: [work(*call)], arguments, returns, keep)
+
+
+def expand_files(
+    files: DataFrame,
+    work: Callable[..., Iterable[Mapping[str, Any]]],
+    arguments: Sequence[str],
+    returns: str,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """As `map_files`, for work that yields any number of results per row, one at a time."""
     added = StructType.fromDDL(returns)
     added_arrow = to_arrow_schema(added)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = 1
-        for rest in batches:
-            while rest.num_rows:
-                part, rest = rest.slice(0, step), rest.slice(step)
-                calls = zip(*(part[name].to_pylist() for name in arguments))
-                results = pa.RecordBatch.from_pylist([work(*call) for call in calls], added_arrow)
+        for batch in batches:
+            results = (
+                (place, result)
+                for place, call in enumerate(zip(*(batch[name] for name in arguments)))
+                for result in work(*(value.as_py() for value in call))
+            )
+            while some := list(_until_full(islice(results, step))):
+                places, rows = zip(*some)
+                found = pa.RecordBatch.from_pylist(rows, added_arrow)
                 yield pa.record_batch(
-                    [*(part[name] for name in keep), *results.columns],
+                    [*(batch[name].take(list(places)) for name in keep), *found.columns],
                     names=[*keep, *added_arrow.names],
                 )
-                step = min(step * 4, _MAX_FILES_PER_BATCH) if results.nbytes < _RESULT_BYTES else 1
+                step = min(step * 4, _MAX_RESULTS_PER_BATCH) if found.nbytes < _RESULT_BYTES else 1
 
     needed = files.select(*dict.fromkeys([*keep, *arguments]))
     return needed.mapInArrow(apply, StructType([*(needed.schema[name] for name in keep), *added]))
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal rows out by `path` if their table is too small for its scan to occupy every core."""
-    spark, stored = files.sparkSession, files.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not stored or len(stored) >= cores:
-        return files
-    size = sum(SharedPath.from_uri(spark, uri).size() for uri in stored)
-    return files.repartition(cores, "path") if size < cores * _MIN_BYTES_PER_CORE else files
+def _until_full(results: Iterable[tuple[int, Mapping]]) -> Iterator[tuple[int, Mapping]]:
+    """Stop early where results that hold whole files follow a run of small ones."""
+    held = 0
+    for place, result in results:
+        yield place, result
+        if (held := held + _content_bytes(result)) >= _RESULT_BYTES:
+            return
+
+
+def _content_bytes(value: Any) -> int:
+    if isinstance(value, dict):
+        return sum(map(_content_bytes, value.values()))
+    return len(value) if isinstance(value, bytes) else 0

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from stakefile.functions.layout import MIB
 from stakefile.operators.per_file import map_files
+from stakefile.operators.skew import measured
+from stakefile.runtime import checkpointed, task_count
 from stakefile.sinks.files import FileTree
 from stakefile.sinks.tables import Table
 
@@ -41,9 +43,19 @@ RECEIPT_SCHEMA = """
 """
 
 
+class _RefuseRedirects(urllib.request.HTTPRedirectHandler):
+    """A redirect would be followed without the package, but with the credentials."""
+
+    def redirect_request(self, *_: Any) -> None:
+        return None
+
+
 @dataclass(frozen=True)
 class HttpEndpoint:
-    """Posts a package as a multipart form, streaming it so that its size does not matter."""
+    """Posts a package as a multipart form, streaming it so that its size does not matter.
+
+    Only a 2xx reply from `url` itself counts as arrival.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -76,7 +88,8 @@ class HttpEndpoint:
             "Idempotency-Key": package.package_id,
         }
         request = urllib.request.Request(self.url, body(), headers, method="POST")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+        opener = urllib.request.build_opener(_RefuseRedirects)
+        with opener.open(request, timeout=self.timeout_seconds) as response:
             return response.read().decode(errors="replace")
 
 
@@ -96,37 +109,45 @@ class DropFolder:
 
 def upload_packages(
     packages: DataFrame,
+    stored_in: FileTree | DataFrame,
     send: Transport,
     receipts_path: str,
-    stored_in: FileTree | None = None,
-    connections: int = 8,
+    connections: int | None = None,
 ) -> DataFrame:
     """Send the packages that have no receipt for success yet, and give each one's last receipt.
 
-    `packages` has the columns of `Package`. Their bytes are files in `stored_in`, or else the
-    column `content`. A package that fails is marked so and tried again by the next run. A lost
-    task sends its packages again, so the receiver must take a repeated `package_id` as one.
+    `packages` is checkpointed and has the columns of `Package`. Their bytes are `stored_in` a tree,
+    or in a table of `path` and `content`. At most `connections` tasks send at the same time.
+
+    `status` is `handed_over`, `in_drop_folder`, which does not keep a later run from really
+    sending, or `failed`, which the next run tries again. A lost task sends its packages again, so
+    the receiver must take a repeated `package_id` as one.
     """
     receipts = Table(packages.sparkSession, receipts_path, RECEIPT_SCHEMA)
     identity = ["package_path", "package_id"]
     attempt_no = receipts.progress.get("attempt_no", 0) + 1
+    success = "in_drop_folder" if isinstance(send, DropFolder) else "handed_over"
+    tree = stored_in if isinstance(stored_in, FileTree) else None
 
-    def deliver(fields: dict[str, Any], content: bytes | None = None) -> dict[str, Any]:
+    def deliver(fields: dict[str, Any], content: bytes | None) -> dict[str, Any]:
         package = Package(**fields)
         try:
-            with stored_in.open(package.package_path) if stored_in else io.BytesIO(content) as data:
-                return {"status": "handed_over", "reply": send(package, data)}
+            with tree.open(package.package_path) if tree else io.BytesIO(content) as data:
+                return {"status": success, "reply": send(package, data)}
         except (OSError, HTTPException) as error:
             return {"status": "failed", "reply": str(error)}
 
-    done = receipts.read().where("status = 'handed_over'")
-    due = (
-        packages.join(done, identity, "left_anti")
-        .withColumn("fields", F.struct(*Package._fields))
-        .repartition(connections, "package_path")
-    )
-    arguments = ["fields"] if stored_in else ["fields", "content"]
-    outcomes = map_files(due, deliver, arguments, "status string, reply string", Package._fields)
+    done = receipts.read().where(f"status IN ('handed_over', '{success}')")
+    due = packages.join(done, identity, "left_anti").select(*Package._fields)
+    if tree:
+        tasks = connections or task_count(packages.sparkSession)
+        due = due.repartition(tasks, "package_path").selectExpr("*", "binary(NULL) AS content")
+    else:
+        due = _with_content(due, stored_in)
+        due = due.coalesce(connections) if connections else due
+    due = due.withColumn("fields", F.struct(*Package._fields))
+    returns = "status string, reply string"
+    outcomes = map_files(due, deliver, ["fields", "content"], returns, Package._fields)
     receipts.append(outcomes.withColumn("attempt_no", F.lit(attempt_no)), attempt_no=attempt_no)
     return (
         receipts.read()
@@ -135,3 +156,9 @@ def upload_packages(
         .where("attempt_no = last_no")
         .drop("last_no")
     )
+
+
+def _with_content(due: DataFrame, files: DataFrame) -> DataFrame:
+    """A list that is measured to be small goes to the bytes, which are then not shuffled."""
+    listed = measured(checkpointed(due)) or due.limit(0)
+    return files.selectExpr("path AS package_path", "content").join(listed, "package_path")

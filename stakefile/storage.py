@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +17,6 @@ class SharedPath:
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
-        """From a percent-encoded name, such as Spark lists its input files with."""
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, child: str) -> SharedPath:
         return SharedPath(self._spark, f"{self.uri}/{child}")
 

@@ -1,33 +1,66 @@
 """Checking packages and handing them over. No test here opens a connection."""
 
 import io
+import re
 import urllib.request
 from email import message_from_bytes
 from pathlib import Path
+from urllib.response import addinfourl
+
+import pytest
 
 from stakefile.archive import queries as archive_queries
-from stakefile.archive.validation import validate
+from stakefile.archive.validation import layout_schema, validate, validated
 from stakefile.defaults import REPORT_DAY, RUN_TIME
 from stakefile.functions.layout import ACTIVITY, CASINO, FIXED_ODDS, FOLDERS, REGISTRATION
-from stakefile.plans.delivery import deliver
+from stakefile.plans.delivery import deliver, verify
 from stakefile.plans.filing import Filer
 from stakefile.plans.queries import nightly_delivery
+from stakefile.reports.catalog import REPORTS
 from stakefile.settings import Days
 from stakefile.sinks.upload import HttpEndpoint, Package
 from stakefile.sources.folders import read_archive
 from stakefile.sources.warehouse import Warehouse
 from tests.support import archive_jobs
-from tests.support.by_hand import archive, report_files, unzipped, zip_path
+from tests.support.by_hand import archive, parse, report_files, unzipped, zip_path
 from tests.support.odd_archive import zipped
-from tests.support.tables import files_under
+from tests.support.tables import files_under, frame
 
 DAY = Days.single(REPORT_DAY)
+PACKAGE = Package("a/b.zip", "id", "b.zip", size=3, chunk_size=3, off_set=0)
+
+
+def schema_file(folder, content_model):
+    path = folder / "made-up.xsd"
+    path.write_text(
+        '<schema xmlns="http://www.w3.org/2001/XMLSchema" targetNamespace="urn:GSA:RRI:1.0:GSA:rri"'
+        f'><element name="gamingReport">{content_model}</element></schema>'
+    )
+    return str(path)
+
+
+@pytest.fixture
+def anything(tmp_path):
+    """A schema that takes any well-formed report."""
+    return schema_file(tmp_path, "")
+
+
+def answer_with(monkeypatch, receive):
+    """Let `receive` stand in for the network. It gives a request's status, headers and reply."""
+
+    def https_open(_, request):
+        status, headers, reply = receive(request)
+        response = addinfourl(io.BytesIO(reply), message_from_bytes(headers), request.full_url)
+        response.code, response.msg = status, "made up for the test"
+        return response
+
+    monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", https_open)
 
 
 def test_sound_packages_are_valid_and_reach_the_outbox(spark, odd_dir, root):
     states = nightly_delivery(spark, odd_dir, root).collect()
     assert {(row.folder, row.verdict, row.status) for row in states} == {
-        (folder, "sound", "handed_over") for folder in FOLDERS
+        (folder, "sound", "in_drop_folder") for folder in FOLDERS
     }
     assert files_under(f"{root}/outbox/Reports") == files_under(f"{root}/Reports", "*.zip")
     assert [row.verdict for row in validate(read_archive(spark, root)).collect()] == ["valid"] * 4
@@ -59,45 +92,114 @@ def test_packages_that_differ_from_the_manifest_are_held_back(spark, odd_dir, ro
     }
 
 
-def test_only_fit_packages_are_handed_over(spark, data_dir, root):
+def test_any_one_changed_attribute_holds_a_package_back(spark, odd_dir, root):
+    Filer(Warehouse.from_parquet(spark, odd_dir), root, RUN_TIME).file_all(DAY)
+    # Damage, made up for the test, that leaves every count, total and length as it was.
+    for folder, name in zip(FOLDERS, (b"baseWinAmt", b"transAmt", b"playerId", b"phoneNumber")):
+        package = Path(root, zip_path(folder, REPORT_DAY, 1))
+        ((member, xml),) = unzipped(package.read_bytes())
+        at = re.search(name + rb'="-?[0-8]', xml).end()
+        package.write_bytes(zipped((member, xml[: at - 1] + b"9" + xml[at:])))
+    states = deliver(spark, root, DAY, send=None).collect()
+    assert [(row.verdict, row.status) for row in states] == [("altered", "held_back")] * 4
+
+
+def test_a_package_that_the_schema_refuses_is_held_back(spark, odd_dir, tmp_path, root):
+    Filer(Warehouse.from_parquet(spark, odd_dir), root, RUN_TIME).file_all(DAY, REPORTS[:1])
+    no_records = '<complexType mixed="true"><anyAttribute processContents="skip"/></complexType>'
+    (state,) = deliver(spark, root, DAY, None, xsd_path=schema_file(tmp_path, no_records)).collect()
+    assert (state.verdict, state.status) == ("invalid", "held_back")
+    assert state.reason == "RRI_gameSummary_001_20240115.xml: record 1 does not match the schema"
+
+    with Path(root, zip_path(CASINO, REPORT_DAY, 1)).open("ab") as package:
+        package.write(b"made up for the test")
+    assert verify(spark, root, DAY).first().verdict == "altered"
+
+
+def test_only_fit_packages_are_handed_over(spark, data_dir, root, anything):
     fit = {row[0] for row in archive_jobs.delivery_manifest(data_dir) if row[-1]}
-    receipts = archive_queries.package_upload(spark, data_dir, root).collect()
+    receipts = archive_queries.package_upload(spark, data_dir, root, xsd_path=anything).collect()
     assert sorted(row.package_path for row in receipts) == sorted(fit)
-    expected = {file.path: file.content for file in archive(data_dir) if file.path in fit}
+    expected = {
+        file.path: file.content
+        for file in archive(data_dir)
+        if file.path in fit
+        and all(parse(xml) for name, xml in unzipped(file.content) if name.endswith(".xml"))
+    }
     assert files_under(f"{root}/outbox") == expected
+    held_back = {row.package_path: row.reply for row in receipts if row.status == "held_back"}
+    assert held_back.keys() == fit - expected.keys() != set()
+    assert all(".xml: " in reason for reason in held_back.values())
 
 
-def test_a_second_run_sends_only_what_failed(spark, odd_dir, root):
-    def refuse_activity(package, content):
-        if "Activity" in package.package_name:
+def test_a_second_run_sends_only_what_failed(spark, odd_dir, root, anything):
+    def refuse_reruns(package, content):
+        if "_002_" in package.package_name:
             raise OSError("refused")
         return "first"
 
-    first = archive_queries.package_upload(spark, odd_dir, root, refuse_activity).collect()
-    failed = {row.package_path for row in first if row.status == "failed"}
-    second = archive_queries.package_upload(spark, odd_dir, root, lambda *_: "second").collect()
-    assert failed == {zip_path(ACTIVITY, REPORT_DAY, 1)}
-    assert [row.status for row in second] == ["handed_over"] * len(first)
-    assert {row.package_path for row in second if row.reply == "second"} == failed
+    def outcomes(send):
+        receipts = archive_queries.package_upload(spark, odd_dir, root, send, anything, 1)
+        sent = sorted(receipts.where("status != 'held_back'").collect())
+        return [(row.status, row.reply) for row in sent]
+
+    assert [status for status, _ in outcomes(None)] == ["in_drop_folder"] * 2
+    assert outcomes(refuse_reruns) == [("handed_over", "first"), ("failed", "refused")]
+    assert outcomes(lambda *_: "second") == [("handed_over", "first"), ("handed_over", "second")]
 
 
 def test_the_request_carries_the_manifest_fields_and_the_package(monkeypatch):
-    def echo(request, timeout):
+    def echo(request):
         body = b"".join(request.data)
         assert len(body) == int(request.get_header("Content-length"))
         head = f"Content-Type: {request.get_header('Content-type')}\r\n\r\n".encode()
         for part in message_from_bytes(head + body).get_payload():
             form[part.get_param("name", header="content-disposition")] = part.get_payload()
-        return io.BytesIO(b"thanks")
+        return 200, b"", b"thanks"
 
     form = {}
-    monkeypatch.setattr(urllib.request, "urlopen", echo)
-    package = Package("a/b.zip", "id", "b.zip", size=3, chunk_size=3, off_set=0)
-    assert HttpEndpoint("https://example.invalid/")(package, io.BytesIO(b"PK!")) == "thanks"
+    answer_with(monkeypatch, echo)
+    assert HttpEndpoint("https://example.invalid/")(PACKAGE, io.BytesIO(b"PK!")) == "thanks"
     fields = {"packageName": "b.zip", "size": "3", "chunkSize": "3", "offSet": "0"}
     assert form == {**fields, "file": "PK!"}
 
 
+@pytest.mark.parametrize("status", [301, 302, 303, 307, 308])
+def test_a_redirect_fails_and_takes_no_header_elsewhere(monkeypatch, status):
+    def redirect(request):
+        hosts.append(request.host)
+        return status, b"Location: https://elsewhere.invalid/", b""
+
+    hosts = []
+    answer_with(monkeypatch, redirect)
+    # The credential is made up for the test.
+    endpoint = HttpEndpoint("https://example.invalid/", {"Authorization": "Bearer sesame"})
+    with pytest.raises(OSError, match=str(status)):
+        endpoint(PACKAGE, io.BytesIO(b"PK!"))
+    assert hosts == ["example.invalid"]
+
+
+def test_an_invalid_file_is_told_where_it_goes_wrong(spark, sample_dir):
+    files = (file for file in report_files(sample_dir, CASINO) if file.records("gameSummary")[1:])
+    sound = next(file for file in files if b'"None"' not in file.content)
+    last = sound.content.rindex(b"stakeAmt")
+    # The damage is made up for the test.
+    contents = [
+        sound.content,
+        sound.content.replace(b"partitionId", b"partionId"),
+        sound.content[:last] + b"x" + sound.content[last:],
+        b"<a>\n<b></a>",
+    ]
+    rows = frame(spark, "n int, content binary", enumerate(contents))
+    judged = validated(rows, ["n"], layout_schema(spark))
+    assert [row.reason for row in sorted(judged.collect())] == [
+        None,
+        "the envelope does not match the schema",
+        f"record {len(sound.records('gameSummary'))} does not match the schema",
+        "not well-formed XML: mismatched tag: line 2, column 5",
+    ]
+
+
 def test_validation_rejects_broken_files_and_invalid_numbers(spark, sample_dir):
     rows = archive_queries.regulator_schema_validation(spark, sample_dir).collect()
     assert {row.path: row.verdict == "valid" for row in rows} == {
@@ -106,13 +208,8 @@ def test_validation_rejects_broken_files_and_invalid_numbers(spark, sample_dir):
     }
 
 
-def test_validation_uses_the_schema_that_the_caller_names(spark, odd_dir, tmp_path):
-    anything = tmp_path / "anything.xsd"
-    anything.write_text(
-        '<schema xmlns="http://www.w3.org/2001/XMLSchema"'
-        ' targetNamespace="urn:GSA:RRI:1.0:GSA:rri"><element name="gamingReport"/></schema>'
-    )
-    rows = archive_queries.regulator_schema_validation(spark, odd_dir, str(anything)).collect()
-    assert {row.checked_against for row in rows} == {str(anything)}
+def test_validation_uses_the_schema_that_the_caller_names(spark, odd_dir, anything):
+    rows = archive_queries.regulator_schema_validation(spark, odd_dir, anything).collect()
+    assert {row.checked_against for row in rows} == {anything}
     valid = {row.path for row in rows if row.verdict == "valid"}
     assert valid == {file.path for file in report_files(odd_dir) if file.envelope}
