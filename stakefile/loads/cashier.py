@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import TOTAL, local_time, named, net, total
-from stakefile.loads.progress import loaded_through, next_run_no, unseen_rows
+from stakefile.loads.progress import Mark, next_run_no
 from stakefile.operators.grouping import union_all
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
@@ -56,12 +56,16 @@ class ValidatedCashier:
 
 
 class BalanceSnapshot:
-    """Every account's balance, kept current from newly loaded rows alone."""
+    """Every account's balance, kept current from newly loaded rows alone.
+
+    `open_cnt` and `open_amt` are what an account has from the rows that the next run reads again.
+    """
 
     source = "cashier"
     SCHEMA = f"""
         run_no int, profile_id bigint, payment_method string, change_kind string,
-        change_amt {TOTAL}, balance_amt {TOTAL}, last_summary_date date
+        change_amt {TOTAL}, balance_amt {TOTAL}, last_summary_date date,
+        open_cnt bigint, open_amt {TOTAL}
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -77,26 +81,34 @@ class BalanceSnapshot:
         run_no = run_no or next_run_no(self.table)
         if run_no < next_run_no(self.table):
             return
-        reached = loaded_through(self.table) or datetime.min
-        arrived = unseen_rows(cashier, self.table)
-        through = through or arrived.agg(*named(latest="max(loaded_at)")).first().latest or reached
+        reached = Mark.of(self.table)
+        mark = reached.advanced(cashier, through)
 
-        new = arrived.where(f"loaded_at <= {local_time(through)} AND summary_date IS NOT NULL")
-        stored = self.table.read().select(*ACCOUNT, "balance_amt", "last_summary_date")
-        change = net("sum(deposit_amt)", "sum(withdrawal_amt)")
+        read = reached.rows_up_to(mark, cashier).where("summary_date IS NOT NULL")
+        moved = net("deposit_amt", "withdrawal_amt")
+        change = f"{total(moved)} - {total('open_amt')}"
+        is_open = f"loaded_at = {local_time(mark.time)}" if mark.open_cnt else "false"
         merged = (
-            union_all(stored, new)
+            union_all(self.table.read(), read)
             .groupBy(*ACCOUNT)
             .agg(
                 *named(
                     run_no=str(run_no),
-                    change_kind="""CASE WHEN count(summary_date) = 0 THEN 'keep'
-                                        WHEN count(balance_amt) = 0 THEN 'insert'
-                                        ELSE 'update' END""",
+                    change_kind="""CASE
+                        WHEN count(summary_date) = coalesce(sum(open_cnt), 0) THEN 'keep'
+                        WHEN count(balance_amt) = 0 THEN 'insert'
+                        ELSE 'update' END""",
                     change_amt=change,
                     balance_amt=f"{total('balance_amt')} + {change}",
                     last_summary_date="max(coalesce(summary_date, last_summary_date))",
+                    open_cnt=f"count_if({is_open})",
+                    open_amt=total(moved, is_open),
                 )
             )
         )
-        self.table.replace(merged, run_no=run_no, loaded_through=str(max(through, reached)))
+        self.table.replace(merged, run_no=run_no, **mark.progress)
+
+    def read(self, run_no: int | None = None) -> DataFrame:
+        """The balances as they stood after a run, by default the last."""
+        stored = self.table.read(run_no=run_no) if run_no else self.table.read()
+        return stored.drop("open_cnt", "open_amt")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import TOTAL, named
-from stakefile.loads.progress import loaded_through, next_run_no, unseen_rows
+from stakefile.loads.progress import Mark, next_run_no
 from stakefile.reports import casino
 from stakefile.sinks.tables import Table
 from stakefile.sources.warehouse import SCHEMAS, schema_of
@@ -24,16 +25,19 @@ class CurrentCasinoKpi:
         self.table = Table(spark, path, schema_of(self.source), ["summary_date"])
 
     def update(self, casino_kpi: DataFrame) -> None:
-        """Merge the rows that were loaded later than all merged so far."""
-        self.merge(unseen_rows(casino_kpi, self.table))
+        """Merge the rows that were loaded since the last update."""
+        reached = Mark.of(self.table)
+        if (mark := reached.advanced(casino_kpi)) != reached:
+            batch = reached.closed_if_complete(casino_kpi).rows_up_to(mark, casino_kpi)
+            self.merge(batch, **mark.progress)
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame, **progress: Any) -> None:
         """Insert or update each key. Ties in load time go to the greatest figures, in table order.
 
         The winner is a maximum, so neither the order of batches nor repeating one matters. Spark
         picks each key's first row within every map task before it shuffles.
         """
-        touched = _latest_load_per_day(batch)
+        touched = _days_of(batch)
         if not touched:
             return
         figures = [c for c in SCHEMAS[self.source] if c not in (*self.KEY, "loaded_at")]
@@ -41,8 +45,7 @@ class CurrentCasinoKpi:
         place = f"row_number() OVER (PARTITION BY {', '.join(self.KEY)} ORDER BY {precedence})"
         candidates = self.table.read().where(_on_days(touched)).unionByName(batch)
         self.table.replace_partitions(
-            candidates.selectExpr("*", f"{place} AS place").where("place = 1"),
-            loaded_through=str(max(*touched.values(), loaded_through(self.table) or datetime.min)),
+            candidates.selectExpr("*", f"{place} AS place").where("place = 1"), **progress
         )
 
 
@@ -59,31 +62,35 @@ class StoredCasinoSummary:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, self.SCHEMA, self.FOLDERS, small_partitions=True)
 
-    def update(self, casino_kpi: DataFrame, run_no: int | None = None) -> None:
-        """Recompute each day that has a row loaded since the last run.
+    def update(
+        self, casino_kpi: DataFrame, run_no: int | None = None, through: datetime | None = None
+    ) -> None:
+        """Recompute each day that has a row loaded since the last run, up to `through` if given.
 
         Whole days are recomputed because distinct players cannot be added up across runs.
         """
         dated = casino_kpi.where("summary_date IS NOT NULL")
-        touched = _latest_load_per_day(unseen_rows(dated, self.table))
+        reached = Mark.of(self.table)
+        mark = reached.advanced(dated, through)
+        touched = _days_of(reached.closed_if_complete(dated).rows_up_to(mark, dated))
         if not touched:
             return
         run_no = run_no or next_run_no(self.table)
-        summary = casino.summary(dated.where(_on_days(touched)))
+        summary = casino.summary(Mark().rows_up_to(mark, dated).where(_on_days(touched)))
         folders = {part: f"{part}(report_date)" for part in self.FOLDERS}
         self.table.replace_partitions(
             summary.select("*", *named(run_no=str(run_no), **folders)),
             run_no=run_no,
-            loaded_through=str(max(touched.values())),
+            **mark.progress,
         )
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*self.FOLDERS)
 
 
-def _latest_load_per_day(rows: DataFrame) -> dict[date | None, datetime]:
+def _days_of(rows: DataFrame) -> set[date | None]:
     """At most one entry per calendar day, however many rows there are."""
-    return dict(rows.groupBy("summary_date").agg(*named(latest="max(loaded_at)")).collect())
+    return {day for (day,) in rows.select("summary_date").distinct().collect()}
 
 
 def _on_days(days: Collection[date | None]) -> str:

@@ -3,21 +3,54 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stakefile.functions.sql import local_time
+from stakefile.functions.sql import local_time, named
 from stakefile.sinks.tables import Table
 
 
-def loaded_through(table: Table) -> datetime | None:
-    reached = table.progress.get("loaded_through")
-    return datetime.fromisoformat(reached) if reached else None
+class Mark(NamedTuple):
+    """The load time that a table has reached.
 
+    A cutoff that the caller names is closed: all its rows are there. The latest time that happens
+    to be in the source is not, as more rows with that time may still land. `open_cnt` then counts
+    those seen so far, and the next run reads them again.
+    """
 
-def unseen_rows(source: DataFrame, table: Table) -> DataFrame:
-    reached = loaded_through(table)
-    return source.where(f"loaded_at > {local_time(reached)}") if reached else source
+    time: datetime = datetime.min
+    open_cnt: int = 0
+
+    @classmethod
+    def of(cls, table: Table) -> Mark:
+        reached = table.progress.get("loaded_through", str(datetime.min))
+        return cls(datetime.fromisoformat(reached), table.progress.get("open_cnt", 0))
+
+    @property
+    def progress(self) -> dict[str, Any]:
+        return {"loaded_through": str(self.time), "open_cnt": self.open_cnt}
+
+    def advanced(self, source: DataFrame, through: datetime | None = None) -> Mark:
+        """The mark after a run up to `through`, or else to the latest row. It never goes back."""
+        if through:
+            return self if through < self.time else Mark(through)
+        per_time = self._unsettled(source).groupBy("loaded_at").count()
+        (latest,) = per_time.agg(*named(latest="max(struct(loaded_at, count))")).first()
+        return Mark(*latest) if latest else self
+
+    def rows_up_to(self, later: Mark, source: DataFrame) -> DataFrame:
+        """What a run from here to `later` has to read."""
+        return self._unsettled(source).where(f"loaded_at <= {local_time(later.time)}")
+
+    def closed_if_complete(self, source: DataFrame) -> Mark:
+        """Spares reading the rows of an open time again if no further one has landed."""
+        at_mark = source.where(f"loaded_at = {local_time(self.time)}")
+        return self if self.open_cnt and at_mark.count() != self.open_cnt else Mark(self.time)
+
+    def _unsettled(self, source: DataFrame) -> DataFrame:
+        comparison = ">=" if self.open_cnt or self == Mark() else ">"
+        return source.where(f"loaded_at {comparison} {local_time(self.time)}")
 
 
 def next_run_no(table: Table) -> int:

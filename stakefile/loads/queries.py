@@ -17,7 +17,7 @@ from stakefile.loads.casino import CurrentCasinoKpi, StoredCasinoSummary
 from stakefile.operators.grouping import union_all
 from stakefile.runtime import new_folder
 from stakefile.sinks.tables import Table
-from stakefile.sources.warehouse import Warehouse, read_table
+from stakefile.sources.warehouse import read_table
 
 MONTH_STARTS = (datetime(2024, 1, 1), datetime(2024, 2, 1))
 TWO_NIGHTS = (RUN_TIME - timedelta(days=1), RUN_TIME)
@@ -59,7 +59,7 @@ def incremental_balance_snapshot(
     after_each_run = []
     for run_no, through in enumerate([*run_times, None], start=1):
         snapshot.update(cashier, run_no, through)
-        after_each_run.append(snapshot.table.read().where(f"run_no = {run_no}"))
+        after_each_run.append(snapshot.read(run_no))
     return union_all(*after_each_run)
 
 
@@ -67,10 +67,10 @@ def incremental_casino_summary(
     spark: SparkSession, data_dir: str, root: str | None = None, first_run: datetime = RUN_TIME
 ) -> DataFrame:
     """Store the game summary as of one night, refresh it with all later rows, and give it."""
-    warehouse = Warehouse.from_parquet(spark, data_dir)
+    casino_kpi = read_table(spark, data_dir, "casino_kpi")
     summary = StoredCasinoSummary(spark, root or new_folder(spark, "casino-summary"))
-    summary.update(warehouse.as_of(first_run)["casino_kpi"], run_no=1)
-    summary.update(warehouse["casino_kpi"], run_no=2)
+    summary.update(casino_kpi, run_no=1, through=first_run)
+    summary.update(casino_kpi, run_no=2)
     return summary.read()
 
 

@@ -1,6 +1,6 @@
 """Parquet tables that a job can stop writing at any moment.
 
-    <table>/data/write=<id>/<partition folders>/*.parquet
+    <table>/data/write=<version>-<id>/<partition folders>/*.parquet
     <table>/versions/<number>.json
 
 Every write goes to a new folder. It counts only once a version file, created last, lists it
@@ -20,10 +20,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stakefile.operators.grouping import union_all
 from stakefile.runtime import small_frame, task_count
 from stakefile.storage import SharedPath
 
 _VERSION_FILE = "versions/{:010d}.json"
+_WRITES_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,15 @@ class Table:
         """What the last write recorded with its rows. It is empty before the first."""
         return self._latest().progress
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version. Later writes do not disturb the returned frame."""
-        return self._read(self._latest().partitions)
+    def read(self, **progress: Any) -> DataFrame:
+        """The rows of the latest version, or of the latest that recorded `progress`.
+
+        Later writes do not disturb the returned frame.
+        """
+        version = self._latest()
+        while version.number and not progress.items() <= version.progress.items():
+            version = self._stored(version.number - 1)
+        return self._read(version.partitions)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None, **progress: Any) -> None:
         """Make `rows` the whole table, unless another number than `expected_rows` was stored."""
@@ -85,10 +93,20 @@ class Table:
     def append(
         self, rows: DataFrame, expired: Callable[[str], bool] | None = None, **progress: Any
     ) -> None:
-        """Add `rows`, and let go of the stored partitions whose folder name is `expired`."""
-        base = self._latest()
-        kept = {p: writes for p, writes in base.partitions.items() if not (expired and expired(p))}
-        added = {p: kept.get(p, []) + writes for p, writes in self._write(rows).items()}
+        """Add `rows`, and let go of the stored partitions whose folder name is `expired`.
+
+        Every 8th version takes in the writes of the 7 before it, every 64th those of 63, and so
+        on. The folders to list thus grow with the logarithm of the appends.
+        """
+        base, reach = self._latest(), 1
+        while (base.number + 1) % (reach * _WRITES_PER_MERGE) == 0:
+            reach *= _WRITES_PER_MERGE
+        first_merged, kept, merged = f"{base.number + 2 - reach:010d}", {}, {}
+        for partition, writes in base.partitions.items():
+            for write in writes if not (expired and expired(partition)) else ():
+                (kept if write < first_merged else merged).setdefault(partition, []).append(write)
+        written = self._write(union_all(rows, self._read(merged)) if merged else rows)
+        added = {p: kept.get(p, []) + writes for p, writes in written.items()}
         self._commit(base, {**kept, **added}, progress)
 
     def unused_folders(self) -> list[str]:
@@ -105,7 +123,7 @@ class Table:
         return reader.parquet(*folders).selectExpr(*(column.name for column in self._fields))
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        write = uuid.uuid4().hex
+        write = f"{self._version.number + 1:010d}-{uuid.uuid4().hex}"
         target = self._root / f"data/write={write}"
         rows = rows.selectExpr(
             *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self._fields)
@@ -137,8 +155,11 @@ class Table:
             else:
                 step //= 2
         if number != self._version.number:
-            self._version = Version(**json.loads(self._version_file(number).read_text()))
+            self._version = self._stored(number)
         return self._version
 
+    def _stored(self, number: int) -> Version:
+        return Version(**json.loads(self._version_file(number).read_text()) if number else {})
+
     def _version_file(self, number: int) -> SharedPath:
         return self._root / _VERSION_FILE.format(number)

@@ -12,8 +12,14 @@ from stakefile.loads.cashier import BalanceSnapshot
 from stakefile.loads.casino import CurrentCasinoKpi, StoredCasinoSummary
 from stakefile.plain_sql import plain_sql
 from stakefile.sinks.tables import Table
-from stakefile.sources.warehouse import Warehouse, read_table
-from tests.support.tables import assert_matches_sql, assert_same_rows, write_tables, write_times
+from stakefile.sources.warehouse import Warehouse, read_table, schema_of
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    write_tables,
+    write_times,
+)
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, root):
@@ -37,6 +43,15 @@ def test_a_reader_keeps_its_version_while_others_follow(spark, root):
     assert (early.count(), Table(spark, root, "id bigint").read().count()) == (2, 6)
 
 
+def test_appends_merge_their_folders_and_keep_every_row(spark, root):
+    table = Table(spark, root, "id bigint, part int", ["part"])
+    for n in range(18):
+        rows = frame(spark, "id bigint, part int", [(n, int(n == 0))])
+        table.append(rows, expired=lambda partition: n >= 7 and partition == "part=1")
+    assert_same_rows(table.read().collect(), [(n, 0) for n in range(1, 18)])
+    assert len(table.read().inputFiles()) == 4
+
+
 @pytest.mark.parametrize("load", [queries.cashier_validated_load, queries.player_phone_history])
 def test_a_rerun_doubles_nothing(spark, odd_dir, root, load):
     load(spark, odd_dir, root)
@@ -58,7 +73,42 @@ def test_balances_roll_forward_from_new_rows_alone(spark, odd_dir, root):
     snapshot = BalanceSnapshot(spark, root)
     snapshot.update(cashier.where(f"loaded_at > '{second}'"), 3)
     statement = f"FROM ({plain_sql(queries.incremental_balance_snapshot)}) WHERE run_no = 3"
-    assert_matches_sql(snapshot.table.read(), odd_dir, statement)
+    assert_matches_sql(snapshot.read(), odd_dir, statement)
+
+
+@pytest.mark.parametrize("runs_done", [1, 2, 3])
+def test_a_restart_after_any_run_gives_all_three_runs(spark, odd_dir, root, runs_done):
+    cashier, load = read_table(spark, odd_dir, "cashier"), queries.incremental_balance_snapshot
+    for through in [*queries.TWO_NIGHTS, None][:runs_done]:
+        BalanceSnapshot(spark, root).update(cashier, through=through)
+    assert_matches_sql(load(spark, odd_dir, root), odd_dir, plain_sql(load))
+
+
+def test_a_row_that_lands_late_with_the_same_load_time_counts_once(spark, root):
+    day, later = date(2024, 1, 15), datetime(2024, 2, 1)
+    ledger = [(day, 1, "a", 10, None, RUN_TIME), (day, 2, "a", 7, None, RUN_TIME)]
+    ledger += [(day, 1, "a", 5, None, RUN_TIME), (day, 1, "a", 1, None, RUN_TIME)]
+    ledger += [(day, 1, "a", None, 4, later)]
+
+    def after_landing(count):
+        snapshot = BalanceSnapshot(spark, root)
+        snapshot.update(frame(spark, schema_of("cashier"), ledger[:count]))
+        return [row[3:6] for row in sorted(snapshot.read().collect())]
+
+    assert after_landing(2) == [("insert", 10, 10), ("insert", 7, 7)]
+    assert after_landing(3) == [("update", 5, 15), ("keep", 0, 7)]
+    assert after_landing(3) == [("keep", 0, 15), ("keep", 0, 7)]
+    assert after_landing(5) == [("update", -3, 12), ("keep", 0, 7)]
+
+
+def test_play_that_lands_late_with_the_same_load_time_reaches_both_tables(spark, root):
+    play = [(date(2024, 1, 15), n, "Reel", 0, 1, *[Decimal(2)] * 5, RUN_TIME) for n in (1, 2)]
+    current, summary = CurrentCasinoKpi(spark, f"{root}/a"), StoredCasinoSummary(spark, f"{root}/b")
+    for count in (1, 2, 2):
+        for table in (current, summary):
+            table.update(frame(spark, schema_of("casino_kpi"), play[:count]))
+    assert_same_rows(current.table.read().collect(), play)
+    assert summary.read().select("player_cnt", "stake_amt", "run_no").collect() == [(2, 4, 2)]
 
 
 def test_a_refresh_rewrites_only_the_days_that_new_rows_touch(spark, tmp_path, root):
