@@ -12,12 +12,14 @@ from types import UnionType
 from typing import Any, get_args, get_type_hints
 
 from stakefile.cli import commands
+from stakefile.conventions import Conventions
 from stakefile.functions.layout import FOLDERS
 from stakefile.plans.filing import Refile
 from stakefile.queries import QUERIES
 from stakefile.reports.documents import MAX_FILE_BYTES
 from stakefile.settings import Days, Profile
 from stakefile.sources.warehouse import WAREHOUSE_SCHEMAS
+from stakefile.streaming.replay import MAX_BATCH_ROWS
 
 _FILING_COMMANDS = {
     "file": (Refile.ALWAYS, "file reports, by default all four for yesterday"),
@@ -40,11 +42,13 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     try:
         if "day" in arguments:
             arguments.days = _report_days(arguments)
+        if "conventions" in arguments:
+            arguments.conventions = Conventions(**arguments.conventions)
         if arguments.command is commands.file_reports:
             arguments.profile = Profile(*(getattr(arguments, name) for name in asdict(Profile())))
         if arguments.command is commands.run_query:
             arguments.settings = _typed_settings(arguments.name, arguments.settings)
-    except ValueError as error:
+    except (TypeError, ValueError) as error:
         parser.error(str(error))
     return arguments
 
@@ -68,6 +72,9 @@ def _parser() -> ArgumentParser:
     receiver.add_argument("--url", help="address of the regulator's receiving service")
     receiver.add_argument("--drop-folder", help="folder that a transfer gateway collects from")
     options.add_argument("--headers", type=_json_file, help="JSON file of HTTP headers")
+    options.add_argument("--schema", help="the regulator's XSD; default: this library's layout")
+    options.add_argument("--connections", type=_positive, help="most packages sent at once")
+    _add_conventions_option(options)
     _add_day_options(options)
 
     options = add("archive", commands.archive_reports, "store filed reports as a table of files")
@@ -90,6 +97,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--input", required=True, help="tables with the history to start from")
     options.add_argument("--output", required=True, help="folder of the job's inbox and tables")
     options.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    options.add_argument("--max-batch-rows", type=_positive, default=MAX_BATCH_ROWS)
 
     options = add("query", commands.run_query, "run a ready-made query")
     options.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
@@ -112,6 +120,12 @@ def _add_filing_options(options: ArgumentParser) -> None:
         options.add_argument(f"--{setting}", default=default, help="default: %(default)s")
     options.add_argument("--max-file-bytes", type=_positive, default=MAX_FILE_BYTES)
     options.add_argument("--reports-at-once", type=_positive, default=len(FOLDERS))
+    _add_conventions_option(options)
+
+
+def _add_conventions_option(options: ArgumentParser) -> None:
+    summary = "JSON file of folders, currencies, spellings and legacy_balances"
+    options.add_argument("--conventions", type=_json_file, default={}, help=summary)
 
 
 def _add_source_options(options: ArgumentParser) -> None:

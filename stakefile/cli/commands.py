@@ -66,6 +66,7 @@ def file_reports(spark: SparkSession, arguments: Namespace) -> None:
             max_file_bytes=arguments.max_file_bytes,
             reports_at_once=arguments.reports_at_once,
             should_stop=terminated.is_set,
+            conventions=arguments.conventions,
         )
         filer.file_all(arguments.days, reports, arguments.refile)
 
@@ -75,12 +76,22 @@ def deliver_packages(spark: SparkSession, arguments: Namespace) -> None:
         send = HttpEndpoint(arguments.url, arguments.headers or {})
     else:
         send = DropFolder(FileTree(SharedPath(spark, arguments.drop_folder)))
-    packages = deliver(spark, arguments.root, arguments.days, send).collect()
+    packages = deliver(
+        spark,
+        arguments.root,
+        arguments.days,
+        send,
+        arguments.conventions,
+        arguments.schema,
+        arguments.connections,
+    ).collect()
     for package in packages:
         log.info("%(folder)s %(package_name)s: %(verdict)s, %(status)s", package.asDict())
+        if package.reason:
+            log.warning("%s", package.reason)
     if not packages:
         raise RuntimeError("the manifest lists no package for these days")
-    if any(package.status != "handed_over" for package in packages):
+    if any(package.status in ("held_back", "failed") for package in packages):
         raise RuntimeError("some packages were not handed over")
 
 
@@ -106,7 +117,8 @@ def run_stream(spark: SparkSession, arguments: Namespace) -> None:
         job = Registrations(spark, arguments.output, profiles)
     else:
         job = kind(spark, arguments.output)
-    replay(job, Warehouse.from_parquet(spark, arguments.input), deliveries=1)
+    history = Warehouse.from_parquet(spark, arguments.input)
+    replay(job, history, deliveries=1, max_batch_rows=arguments.max_batch_rows)
     if arguments.every:
         job.start(processingTime=arguments.every).awaitTermination()
 

@@ -5,6 +5,7 @@ order. The state is therefore a table, and each batch advances it with ordinary
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakefile.functions.sql import TOTAL, named, net
 from stakefile.operators.grouping import union_all
@@ -12,8 +13,13 @@ from stakefile.operators.joins import narrowed_to
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
 from stakefile.reports.activity import ACCOUNT
+from stakefile.runtime import cached
 from stakefile.streaming.job import StreamJob
 
+# The state lies in this many folders by a hash of the account. It must not change for a stored job.
+_BUCKETS = 32
+_BUCKET = f"int(pmod(xxhash64({', '.join(ACCOUNT)}), {_BUCKETS}))"
+
 
 class AccountBalances(StreamJob):
     """Appends the accounts that each batch changes, and now and then drops their older states.
@@ -30,7 +36,9 @@ class AccountBalances(StreamJob):
         self.changes = self.table(
             "changes",
             f"profile_id bigint, payment_method string, row_cnt bigint, balance_amt {TOTAL},"
-            f" loaded_at timestamp_ntz, settled_low {TOTAL}, settled_negative_at timestamp_ntz",
+            f" loaded_at timestamp_ntz, settled_low {TOTAL}, settled_negative_at timestamp_ntz,"
+            " bucket int",
+            ["bucket"],
         )
 
     def transform(self, cashier: DataFrame) -> DataFrame:
@@ -40,8 +48,11 @@ class AccountBalances(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = _latest(narrowed_to(self.changes.read(), batch, *ACCOUNT))
-        self.changes.append(_advanced(stored, batch), batch_id=batch_id)
+        with cached(batch):
+            touched = [bucket for (bucket,) in batch.selectExpr(_BUCKET).distinct().collect()]
+            nearby = self.changes.read().where(F.col("bucket").isin(touched))
+            states = _advanced(_latest(narrowed_to(nearby, batch, *ACCOUNT)), batch)
+            self.changes.append(states.selectExpr("*", f"{_BUCKET} AS bucket"), batch_id=batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.changes.replace(_latest(self.changes.read()))
 

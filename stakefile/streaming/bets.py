@@ -11,6 +11,7 @@ from stakefile.operators.grouping import union_all
 from stakefile.operators.joins import narrowed_to
 from stakefile.operators.running import Running, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
+from stakefile.runtime import cached
 from stakefile.sources.warehouse import by_report_date
 from stakefile.streaming.job import StreamJob, add_to_totals, first_sightings
 
@@ -77,8 +78,10 @@ class GamesPlayed(StreamJob):
         return union_all(dated_bets, bet_slip).where("bet_id IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        add_to_totals(self.days, _new_pairs(self.waiting.read(), batch), batch_id, ["report_date"])
-        self._keep_waiting(batch, batch_id)
+        with cached(batch):
+            with cached(narrowed_to(self.waiting.read(), batch, "bet_id")) as partners:
+                add_to_totals(self.days, _new_pairs(partners, batch), batch_id, ["report_date"])
+            self._keep_waiting(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -102,15 +105,14 @@ class GamesPlayed(StreamJob):
         )
 
 
-def _new_pairs(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
+def _new_pairs(partners: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per day, the pairs in which the bet or the slip has just arrived.
 
     The slips of a bet id are summed along load time. Every bet reads those running sums just before
     the start (sign -1) and just after the end (sign 1) of its pairing time, and pairs with the
     difference. A bet that was waiting already pairs with new slips only.
     """
-    large = large_groups(union_all(waiting, arrived), ["bet_id"])
-    partners, order = narrowed_to(waiting, arrived, "bet_id"), ["moment", "sign"]
+    large, order = large_groups(union_all(partners, arrived), ["bet_id"]), ["moment", "sign"]
     events = (
         union_all(partners, arrived.selectExpr("*", "true AS is_new"))
         .selectExpr("*", f"explode(IF({_IS_SLIP}, array(0), array(-1, 1))) AS sign")

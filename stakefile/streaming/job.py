@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +18,7 @@ from stakefile.operators.grouping import union_all
 from stakefile.runtime import task_count
 from stakefile.sinks.tables import Table
 from stakefile.sources.warehouse import schema_of
+from stakefile.storage import SharedPath
 
 # Late rows are never dropped, so the keys seen only grow. They belong on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -80,6 +83,9 @@ class StreamJob(ABC):
             .foreachBatch(self._take)
         )
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        begun = SharedPath(self.spark, f"{self.root}/progress/offsets").glob("[0-9]*")
+        if begun:
+            self._outwait(max(map(int, begun)))
         with _STARTING, _unless_set(self.spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -97,6 +103,14 @@ class StreamJob(ABC):
         else:
             # Spark's own state advances only as the batch is read.
             batch.write.format("noop").mode("append").save()
+        self._outwait(batch_id)
+
+    def _outwait(self, batch_id: int) -> None:
+        """Make sure that the next batch starts later than this one, even if the clock went back."""
+        saved = SharedPath(self.spark, f"{self.root}/progress/offsets/{batch_id}").read_text()
+        started_ms = int(re.search(r'"batchTimestampMs":(\d+)', saved)[1])
+        while (ahead := (started_ms + 1) / 1000 - time.time()) > 0:
+            time.sleep(ahead)
 
 
 def lacks(table: Table, batch_id: int) -> bool:
@@ -119,7 +133,7 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: str) -
 
     `dropDuplicates` would send all copies of a frequent key to one task, whereas an aggregation
     combines them on the map side. In a stream `current_timestamp()` is the batch's saved start
-    time, so a key is new exactly as long as it has seen one such time only.
+    time, which `StreamJob` keeps rising, so a key is new as long as it has seen one such time only.
     """
     return (
         stream.selectExpr("*", "current_timestamp() AS batch_time")

@@ -37,9 +37,8 @@ class Registrations(StreamJob):
         return first_sightings(complete, _IDENTITY, loaded_at="min(loaded_at)")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            with_phones = _with_known_phone(batch, self.read_profiles())
-            self.registrations.append(with_phones, batch_id=batch_id)
+        with cached(batch), cached(narrowed_to(self.read_profiles(), batch, "profile_id")) as own:
+            self.registrations.append(_with_known_phone(batch, own), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.registrations.read()
@@ -49,9 +48,7 @@ def _with_known_phone(registered: DataFrame, player_profile: DataFrame) -> DataF
     """An as-of join, as a running maximum over both tables in load order with phones first."""
     player, order = ["profile_id"], ["loaded_at", "registration_date"]
     large = large_groups(union_all(player_profile, registered), player)
-    phones = narrowed_to(player_profile, registered, *player).selectExpr(
-        *player, "loaded_at", "struct(loaded_at, msisdn) AS phone"
-    )
+    phones = player_profile.selectExpr(*player, "loaded_at", "struct(loaded_at, msisdn) AS phone")
     known = with_running(
         large_ones_in_blocks(union_all(phones, registered), large, [*player, *order]),
         player,

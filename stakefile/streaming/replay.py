@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -14,39 +14,46 @@ from stakefile.sources.warehouse import Warehouse
 from stakefile.storage import SharedPath
 from stakefile.streaming.job import StreamJob
 
+MAX_BATCH_ROWS = 100_000_000
 
-def replay(job: StreamJob, warehouse: Warehouse, deliveries: int = 3) -> None:
+
+def replay(
+    job: StreamJob, warehouse: Warehouse, deliveries: int = 3, max_batch_rows: int = MAX_BATCH_ROWS
+) -> None:
     """Land all rows of the job's sources in its inboxes, unchanged and in order of arrival.
 
-    They land in `deliveries` of similar size. After each the job resumes from its saved progress,
-    catches up and stops. A replay that was stopped goes on where it was, and lands no row twice.
+    They land in `deliveries` of similar size, or in as many as keep each near `max_batch_rows`.
+    After each the job resumes from its saved progress, catches up and stops. A replay that was
+    stopped goes on where it was, and lands no row twice.
     """
     history = SharedPath(job.spark, job.root) / "history"
     if history.exists():
         job.catch_up()
     else:
-        draft = history.draft()
-        _cut_into_deliveries(job, warehouse.open(*job.sources), deliveries, draft.uri)
+        tables, draft = warehouse.open(*job.sources), history.draft()
+        deliveries = max(deliveries, math.ceil(union_all(*tables).count() / max_batch_rows))
+        _cut_into_deliveries(job, tables, deliveries, draft.uri)
         draft.move_to(history)
 
-    for number in sorted({int(path.partition("/")[0]) for path in history.glob("*/*")}):
-        for source in (history / str(number)).glob("*"):
-            inbox = SharedPath(job.spark, job.inbox(source))
-            (history / f"{number}/{source}").move_to(inbox / f"history-{number}")
+    for number in sorted({int(path.rpartition("=")[2]) for path in history.glob("*/delivery=*")}):
+        for path in history.glob(f"*/delivery={number}"):
+            inbox = SharedPath(job.spark, job.inbox(path.partition("/")[0]))
+            (history / path).move_to(inbox / f"history-{number}")
         job.catch_up()
 
 
 def _cut_into_deliveries(
     job: StreamJob, tables: list[DataFrame], deliveries: int, folder: str
 ) -> None:
+    """Copy each table in one pass, into a subfolder per delivery."""
     bounds = _quantiles(union_all(*tables), job.arrival, deliveries)
-    is_later = ["true", *(f"{job.arrival} > {bound}" for bound in bounds), "false"]
-    writes = (
-        partial(rows.where(f"{after} AND NOT {beyond}").write.parquet, f"{folder}/{n}/{source}")
-        for n, (after, beyond) in enumerate(pairwise(is_later))
-        for source, rows in zip(job.sources, tables)
-    )
-    all_of(job.spark, *writes)
+    passed = f"size(filter(array({', '.join(bounds)}), bound -> {job.arrival} > bound))"
+
+    def copy(source: str, rows: DataFrame) -> None:
+        numbered = rows.selectExpr("*", f"{passed} AS delivery")
+        numbered.write.partitionBy("delivery").parquet(f"{folder}/{source}")
+
+    all_of(job.spark, *(partial(copy, *table) for table in zip(job.sources, tables)))
 
 
 def _quantiles(rows: DataFrame, time: str, parts: int) -> list[str]:
@@ -54,5 +61,5 @@ def _quantiles(rows: DataFrame, time: str, parts: int) -> list[str]:
     if parts < 2:
         return []
     shares = ", ".join(str(n / parts) for n in range(1, parts))
-    quantiles = rows.agg(*named(bounds=f"percentile_approx({time}, array({shares}), 100)"))
-    return [local_time(bound) for bound in quantiles.first().bounds or []]
+    quantiles = f"percentile_approx({time}, array({shares}), {30 * parts})"
+    return [local_time(bound) for bound in rows.agg(*named(bounds=quantiles)).first().bounds or []]
