@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
@@ -78,17 +78,18 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, optional: Collection[str] = ()) -> DataFrame:
     """Exactly the declared columns. Reading would otherwise fill a missing one with nulls."""
     found = {name.lower(): kind for name, kind in rows.dtypes}
+    wanted = {c: kind for c, kind in SCHEMAS[table].items() if c in found or c not in optional}
     faults = [
         f"{name} is {found[name]}, not {kind}" if name in found else f"{name} is missing"
-        for name, kind in SCHEMAS[table].items()
+        for name, kind in wanted.items()
         if found.get(name) != kind
     ]
     if faults:
         raise SchemaError(f"{table} does not match its schema: {'; '.join(faults)}")
-    return rows.selectExpr(*SCHEMAS[table])
+    return rows.selectExpr(*wanted)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -9,15 +9,22 @@ import pytest
 from pyspark.sql import Row
 
 from stakefile.cli import main
-from stakefile.defaults import REPORT_DAY
+from stakefile.defaults import REPORT_DAY, RUN_TIME
 from stakefile.loads.extract import extract_table
+from stakefile.plans.filing import Filer
 from stakefile.reports.catalog import REGISTRATION
 from stakefile.settings import Days, Profile
 from stakefile.sources.jdbc import Database, slice_predicates
 from stakefile.sources.queries import sql_query_source
 from stakefile.sources.sql_text import run_sql
-from stakefile.sources.warehouse import SchemaError, Warehouse, conform, read_table
-from tests.support.tables import assert_matches_sql, assert_same_rows, sql_rows
+from stakefile.sources.warehouse import (
+    WAREHOUSE_SCHEMAS,
+    SchemaError,
+    Warehouse,
+    conform,
+    read_table,
+)
+from tests.support.tables import assert_matches_sql, assert_same_rows, files_under, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +78,22 @@ def test_a_report_from_the_database_equals_one_from_files(spark, database, odd_d
     assert_same_rows(REGISTRATION.rows(database.warehouse(spark), day).collect(), from_files)
 
 
+def test_all_reports_file_from_a_database_without_load_times(spark, odd_dir, root):
+    files, url = Warehouse.from_parquet(spark, odd_dir), f"jdbc:derby:memory:t{uuid.uuid4().hex}"
+    for table in WAREHOUSE_SCHEMAS:
+        rows = files[table].drop("loaded_at")
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", table)
+    for name, source in {"a": files, "b": Database(url, connections=3).warehouse(spark)}.items():
+        Filer(source, f"{root}/{name}", RUN_TIME).file_all(Days.single(REPORT_DAY))
+    filed = files_under(f"{root}/a/Reports")
+    assert len(filed) == 8 and files_under(f"{root}/b/Reports") == filed
+
+
+def test_a_single_day_is_shared_among_the_connections(spark, database):
+    day = database.read(spark, "cashier").where(Days.single(REPORT_DAY).cover("summary_date"))
+    assert day.selectExpr("spark_partition_id()").distinct().count() == database.connections
+
+
 def test_a_busy_load_day_is_shared_among_connections():
     quiet = Row(row_cnt=10, earliest=datetime(2021, 1, 1), latest=datetime(2021, 1, 1, 5))
     busy = Row(row_cnt=990, earliest=datetime(2024, 1, 1), latest=datetime(2024, 1, 1, 20))
