@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame
 
 from stakefile.archive.inventory import REPORT, report_files
 from stakefile.functions import layout
-from stakefile.functions.sql import named
+from stakefile.functions.sql import local_time, named
 from stakefile.operators.grouping import union_all
+from stakefile.operators.per_file import map_files
+from stakefile.reports.activity import ACCOUNT
 from stakefile.sources.warehouse import Warehouse, by_report_date
+from stakefile.sources.xml_files import read_envelope
 
 _TABLES = ("casino_kpi", "sports_kpi", "cashier", "player_dim", "player_profile", "report_archive")
 
 
 def stale_filings(warehouse: Warehouse) -> DataFrame:
-    """The filed reports and days for which a source row was loaded after the last file was written.
+    """The filed reports and days that may have to be filed again, with the first `reason` of these:
 
-    Balances carry forward, so a late cashier row also touches the activity reports of later days.
+    - `no_whole_file`: all of the day's files are damaged or empty. Such files are no filings.
+    - `late_rows`: a source row was loaded after the last whole file was written. Balances carry
+      forward, so a late cashier row also touches the activity reports of later days.
+    - `new_account`: an account was first loaded since. Every activity report lists all accounts,
+      whatever the dates of their rows.
     """
     casino_kpi, sports_kpi, cashier, player_dim, player_profile, archive = warehouse.open(*_TABLES)
     sources = {
@@ -28,19 +35,42 @@ def stale_filings(warehouse: Warehouse) -> DataFrame:
         for folder, rows in sources.items()
     )
     so_far = "max(own_load) OVER (PARTITION BY folder ORDER BY report_date)"
+    files = map_files(
+        report_files(archive), read_envelope, ["content"], "status string", [*REPORT, "modified_at"]
+    )
+    filed_at = "max(modified_at) FILTER (WHERE status IN ('readable', 'legacy'))"
+    is_activity = f"folder = '{layout.ACTIVITY}'"
     return (
-        union_all(report_files(archive), *loads)
+        union_all(files, *loads)
         .groupBy(*REPORT)
-        .agg(*named(last_filed_at="max(modified_at)", own_load="max(loaded_at)"))
+        .agg(*named(file_cnt="count(status)", last_filed_at=filed_at, own_load="max(loaded_at)"))
+        .select(
+            "*",
+            *named(
+                row_load=f"IF({is_activity}, {so_far}, own_load)",
+                account_load=f"IF({is_activity}, {_newest_account_load(cashier)}, NULL)",
+            ),
+        )
+        .where("file_cnt > 0")
         .selectExpr(
             *REPORT,
             "last_filed_at",
-            f"IF(folder = '{layout.ACTIVITY}', {so_far}, own_load) AS last_loaded_at",
+            "greatest(row_load, account_load) AS last_loaded_at",
+            """CASE WHEN last_filed_at IS NULL THEN 'no_whole_file'
+                    WHEN row_load > last_filed_at THEN 'late_rows'
+                    WHEN account_load > last_filed_at THEN 'new_account' END AS reason""",
         )
-        .where("last_loaded_at > last_filed_at")
+        .where("reason IS NOT NULL")
     )
 
 
+def _newest_account_load(cashier: DataFrame) -> str:
+    """A literal for when the ledger last got the first row of an account."""
+    accounts = cashier.groupBy(*ACCOUNT).agg(*named(first_load="min(loaded_at)"))
+    (newest,) = accounts.selectExpr("max(first_load)").first()
+    return local_time(newest) if newest else "NULL"
+
+
 def _registration_loads(player_dim: DataFrame, player_profile: DataFrame) -> DataFrame:
     """Per day and new player, when the registration or one of its phone rows was last loaded."""
     phones = player_profile.groupBy("profile_id").agg(*named(phone_load="max(loaded_at)"))

@@ -283,3 +283,30 @@ def _due_members(data_dir):
     for file in report_files(data_dir):
         packages[zip_path(file.folder, file.day, file.serial)][file.name] = file.content
     return packages
+
+
+def refiling_worklist(data_dir):
+    phones, first_loads, loads = defaultdict(list), defaultdict(list), defaultdict(list)
+    for row in read_rows(data_dir, "player_profile"):
+        phones[row["profile_id"]].append(row["loaded_at"])
+    phones[None] = []
+    for row in read_rows(data_dir, "player_dim"):
+        if row["registration_date"]:
+            loaded_at = max([row["loaded_at"], *phones[row["profile_id"]]])
+            loads[REGISTRATION].append((row["registration_date"].date(), loaded_at))
+    for folder, table in zip(layout.FOLDERS, ("casino_kpi", "sports_kpi", "cashier")):
+        dated = (row for row in read_rows(data_dir, table) if row["summary_date"])
+        loads[folder] = [(row["summary_date"], row["loaded_at"]) for row in dated]
+    for row in read_rows(data_dir, "cashier"):
+        first_loads[row["profile_id"], row["payment_method"]].append(row["loaded_at"])
+
+    for (folder, day), files in groupby(report_files(data_dir), lambda f: (f.folder, f.day)):
+        filed = [file.modified_at for file in files if file.status in ("readable", "legacy")]
+        rows = [time for on, time in loads[folder] if on == day or folder == ACTIVITY and on < day]
+        accounts = list(map(min, first_loads.values())) if folder == ACTIVITY else []
+        latest = max(rows + accounts, default=None)
+        if not filed:
+            yield folder, day, None, latest, "no_whole_file"
+        elif latest and latest > max(filed):
+            is_late = any(time > max(filed) for time in rows)
+            yield folder, day, max(filed), latest, "late_rows" if is_late else "new_account"

@@ -40,6 +40,7 @@ from tests.support.tables import assert_same_rows, files_under, write_tables
         "delivery_manifest",
         "package_content_audit",
         "refiling_differences",
+        "refiling_worklist",
         "filed_vs_warehouse",
         "balance_continuity_audit",
         "registration_filing_audit",
