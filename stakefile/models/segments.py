@@ -1,13 +1,12 @@
 """Groups of players who stake, pay in and take out alike: k-means on the logarithms of the totals.
 
 MLlib's k-means draws its start from the partitions, so its result moves with the way rows are
-stored, and a poor start costs many passes. Here the start comes from a coarse histogram of the
-players, after which a few passes over all of them settle the groups.
+stored. Here the start is drawn from all players by their hashes, and passes over all of them then
+settle the groups.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -26,9 +25,8 @@ TOTALS = {
 _AXES = {f"log_{name}": f"log1p(greatest(double({name}), 0))" for name in TOTALS}
 # Twelve decimals hide the order in which tasks summed their rows.
 _MEAN = f"array({', '.join(f'round(avg({axis}), 12)' for axis in _AXES)})"
-# The histogram's cells are this wide, and only the fullest guide the start.
-_CELL_WIDTH, _GUIDING_CELLS = 2, 2000
-_STARTS, _STEPS_PER_START = 12, 30
+# Each starting centre is the best of this many draws.
+_DRAWS = 6
 # Groups have settled once another pass would move no more than this share of the players.
 _SETTLED_SHARE, _MAX_PASSES = 0.01, 50
 
@@ -45,49 +43,37 @@ def player_totals(casino_kpi: DataFrame, sports_kpi: DataFrame, cashier: DataFra
 def with_segments(totals: DataFrame, segments: int) -> DataFrame:
     """Add `segment`, numbered from 1 by falling size; ties go to the one with the smallest id."""
     players = checkpointed(totals.select("*", *named(**_AXES)))
-    cells = _histogram(players)
-    if not cells:
+    centres = _starting_centres(players, segments)
+    if not centres:
         return players.selectExpr(*totals.columns, "1 AS segment")
-    if len(cells) < segments:
-        segments = players.select(*_AXES).distinct().limit(segments).count()
-    centres, groups = _settle(players, _starting_centres(cells, segments), segments)
+    centres, groups = _settle(players, centres, len(centres))
     ranked = sorted(groups, key=lambda group: (-group.size, group.first_id))
     numbers = " ".join(f"WHEN {group.centre} THEN {n}" for n, group in enumerate(ranked, start=1))
     return players.selectExpr(*totals.columns, f"CASE {_nearest(centres)} {numbers} END AS segment")
 
 
-def _histogram(players: DataFrame) -> list[Row]:
-    return (
-        players.groupBy(*(F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES))
-        .agg(*named(size="count(*)", mean=_MEAN))
-        .orderBy(F.desc("size"), "mean")
-        .take(_GUIDING_CELLS)
-    )
-
-
-def _starting_centres(cells: list[Row], segments: int) -> list[list[float]]:
-    """The best of several seeded k-means++ runs over the histogram."""
-    points = np.array([cell.mean for cell in cells])
-    weights = np.array([cell.size for cell in cells], dtype=float)
-    generator = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        chosen, odds = [], weights
-        while len(chosen) < segments and odds.any():
-            chosen.append(generator.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[chosen]).min(axis=1)
-        centres = points[chosen]
-        for _ in range(_STEPS_PER_START):
-            nearest = distances(centres).argmin(axis=1)
-            shares = (nearest == np.unique(nearest)[:, None]) * weights
-            centres = shares @ points / shares.sum(axis=1, keepdims=True)
-        return centres
-
-    runs = (run() for _ in range(_STARTS))
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1)).tolist()
+def _starting_centres(players: DataFrame, segments: int) -> list[list[float]]:
+    """Greedy k-means++, which stops early if every player stands on a centre.
+
+    A draw is a race that each player wins with a chance proportional to its squared distance from
+    the centres so far. The times come from hashes, and the winner is a map-side minimum.
+    """
+    centres: list[list[float]] = []
+    while len(centres) < segments:
+        gap = f"array_min({_distances(centres)})" if centres else "1D"
+        apart = players.selectExpr("*", f"{gap} AS gap").where("gap > 0")
+        luck = f"(pmod(xxhash64(profile_id, {len(centres)}, draw), {2**52}) + 0.5D) / {2**52}"
+        winners = (
+            apart.selectExpr("*", f"explode(sequence(1, {_DRAWS if centres else 1})) AS draw")
+            .groupBy("draw")
+            .agg(*named(**{axis: f"min_by({axis}, -ln({luck}) / gap)" for axis in _AXES}))
+        )
+        drawn = [list(point) for _, *point in sorted(winners.collect())]
+        if not drawn:
+            break
+        left = (f"float(sum(least(gap, {_distances([point])}[0])))" for point in drawn)
+        centres.append(min(zip(apart.selectExpr(*left).first(), drawn))[1])
+    return centres
 
 
 def _settle(
@@ -103,9 +89,9 @@ def _settle(
         regrouped = _assign(players, means, centres)
         moved = sum(group.moved for group in regrouped) / sum(group.size for group in regrouped)
         if len(groups) == segments and moved <= _SETTLED_SHARE:
-            break
+            return centres, groups
         centres, groups = means, regrouped
-    return centres, groups
+    raise RuntimeError(f"the segments have not settled after {_MAX_PASSES} passes")
 
 
 def _assign(players: DataFrame, centres: list[list[float]], before: list[list[float]]) -> list[Row]:
