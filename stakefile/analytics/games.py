@@ -57,3 +57,33 @@ def top_winners(casino_kpi: DataFrame, places: int) -> DataFrame:
         "tax_amt",
         "double(net_win_amt) / group_weight AS win_share",
     )
+
+
+def shared_players(casino_kpi: DataFrame) -> DataFrame:
+    """Per game and `period`, a day or "all": its players, and those who also play another game.
+
+    The shared ones are all less those whose only game it is, so no two games are ever paired.
+    """
+    played = (
+        casino_kpi.where("profile_id IS NOT NULL")
+        .selectExpr("explode(array(string(summary_date), 'all')) period", "game_name", "profile_id")
+        .where("period IS NOT NULL")
+        .distinct()
+    )
+    loyal = (
+        played.groupBy("period", "profile_id")
+        .agg(*named(game_name="max(game_name)", is_loyal="count(*) = 1"))
+        .where("is_loyal")
+        .drop("profile_id")
+    )
+    counts = named(player_cnt="count(profile_id)", loyal_cnt="count(is_loyal)")
+    return (
+        union_all(played, loyal)
+        .groupBy("period", "game_name")
+        .agg(*counts)
+        .selectExpr(
+            "* EXCEPT (loyal_cnt)",
+            "player_cnt - loyal_cnt AS shared_player_cnt",
+            "(player_cnt - loyal_cnt) / player_cnt AS shared_ratio",
+        )
+    )

@@ -69,6 +69,11 @@ def top_winners(spark: SparkSession, data_dir: str, places: int = 10) -> DataFra
     return games.top_winners(read_table(spark, data_dir, "casino_kpi"), places)
 
 
+def game_shared_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each casino game's players who also play another: how far player counts double-count."""
+    return games.shared_players(read_table(spark, data_dir, "casino_kpi"))
+
+
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated players per day, week and thirty days, which daily counts cannot be added up to."""
     return sketches.active_players(*read_with_play(spark, data_dir))

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
-from stakefile.runtime import task_count
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -47,24 +47,17 @@ def first_known(column: str, order: str) -> str:
 def leaders(rows: DataFrame, keys: Sequence[str], order: str, limit: int, weight: str) -> DataFrame:
     """Each group's first `limit` rows, with their `place` and the whole group's `group_weight`.
 
-    Groups are salted, each share keeps its own leaders and its sum of `weight`, and only those
-    survivors meet in one task. `order` is a SQL sort specification without ties.
+    Spark keeps only each map task's own leaders before it shuffles, so no task sees a whole group.
+    `order` is a SQL sort specification without ties.
     """
-    group, shares = ", ".join(keys), 4 * task_count(rows.sparkSession)
-    share = f"PARTITION BY {group}, _salt"
+    group = ", ".join(keys)
+    weights = rows.groupBy(*keys).agg(*named(group_weight=f"sum({weight})"))
     return (
-        rows.selectExpr("*", f"pmod(xxhash64(*), {shares}) AS _salt")
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({share} ORDER BY {order}) AS _share_place",
-            f"sum({weight}) OVER ({share}) AS _share_weight",
-        )
-        .where(f"_share_place <= {limit}")
-        .selectExpr(
-            *rows.columns,
-            f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place",
-            f"sum(IF(_share_place = 1, _share_weight, 0)) OVER (PARTITION BY {group})"
-            " AS group_weight",
-        )
+        rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place")
         .where(f"place <= {limit}")
+        .join(
+            weights.toDF(*(f"_{key}" for key in keys), "group_weight"),
+            F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys)),
+        )
+        .select(*rows.columns, "place", "group_weight")
     )

@@ -58,3 +58,13 @@ def test_exact_player_counts_do_not_copy_the_rows(plan):
 def test_the_grid_of_accounts_and_days_is_never_shuffled(plan):
     operators_from_the_top = plan("player_balances")
     assert operators_from_the_top.index("Generate") < operators_from_the_top.index("Exchange")
+
+
+@pytest.mark.parametrize("name", ["top_winners", "audit_sample"])
+def test_each_task_keeps_only_its_own_top_rows(plan, name):
+    assert re.search(r"WindowGroupLimit\nInput.*\nArguments.*Partial", plan(name))
+
+
+def test_the_range_of_a_days_bets_reaches_the_scan_of_the_slips(plan):
+    pushed = plan("fixed_odds_summary", days=Days.single(REPORT_DAY))
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(bet_id.*LessThanOrEqual\(bet_id", pushed)
