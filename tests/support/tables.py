@@ -45,8 +45,9 @@ def read_rows(data_dir, table):
 def run_duckdb(data_dir, statement):
     """The columns of a statement's result as Spark would name their types, and its rows."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         kinds = [str(kind).lower() for kind in result.types]
         columns = [(name, _SPARK_TYPES.get(k, k)) for name, k in zip(result.columns, kinds)]
