@@ -53,6 +53,7 @@ _MOD_97 = """aggregate(
     regexp_extract_all(substring(value, 5) || left(value, 4), '[A-Z0-9]', 0), 0,
     (rest, sign) -> int(rest || conv(sign, 36, 10)) % 97) = 1"""
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
+_TITLE = _any_of("Mr Mrs Ms Dr Prof")
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 
 KINDS = (
@@ -129,7 +130,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++ {_CAPITALISED}(?! {_CAPITALISED})",
+        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++ (?!{_TITLE}\b){_CAPITALISED}(?! {_CAPITALISED})",
         known=f"^{_any_of(_GIVEN_NAMES)} ",
         public=rf"\b{_any_of(_NOT_PERSONS)}\b",
         cues="mr mrs ms dr prof dear name signed herr frau monsieur madame señor señora",
