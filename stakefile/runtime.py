@@ -75,6 +75,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Supply settings that the session leaves open, just for a block of code."""
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for steps that adaptive execution cannot size: those set, or one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""

@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from threading import Lock
 from typing import Any
 
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakefile.functions.sql import named
 from stakefile.operators.grouping import union_all
-from stakefile.runtime import task_count
+from stakefile.runtime import task_count, unless_set
 from stakefile.sinks.tables import Table
 from stakefile.sources.warehouse import schema_of
 from stakefile.storage import SharedPath
@@ -86,7 +85,7 @@ class StreamJob(ABC):
         begun = SharedPath(self.spark, f"{self.root}/progress/offsets").glob("[0-9]*")
         if begun:
             self._outwait(max(map(int, begun)))
-        with _STARTING, _unless_set(self.spark, defaults):
+        with _STARTING, unless_set(self.spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -142,16 +141,3 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: str) -
         .where("is_new")
         .drop("is_new")
     )
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Supply settings that the session leaves open, just while a query copies them."""
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
