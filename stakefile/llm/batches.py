@@ -23,11 +23,11 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts, each of a few megabytes plus at most one text."""
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts, each of `size` bytes plus at most one text."""
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _ROW_BYTES)
     before = np.cumsum(sizes, dtype=np.int64) - sizes
-    starts = np.flatnonzero(np.diff(before // _SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(before // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 

@@ -22,6 +22,8 @@ _STEMS = (None, 4, 5, 6)
 _SPACE_FOR_PUNCTUATION = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
 )
+# The windows and responses of a text take some forty times its own size.
+_SLICE_BYTES = 2 << 20
 # A marker is a hash whose texts are this often positive. These are its log-odds before any text.
 _MARKER_PRECISION = 0.98
 _MARKER_LOG_ODDS = -9.0
@@ -55,7 +57,7 @@ class ConvNet:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for every text. Null counts as empty."""
         scores = np.empty(len(texts))
-        for part in slices(texts):
+        for part in slices(texts, _SLICE_BYTES):
             hashes, words, offsets = _hashed_words(texts[part])
             vectors = self.embeddings[_rows(self.hashes, hashes)].sum(axis=1)
             responses, starts = self._convolve(vectors.take(words, axis=0), offsets)
@@ -160,7 +162,7 @@ def _rows(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _encode(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """The hashes that occur in more than one text, and every text as rows of their embeddings."""
-    parts = [_hashed_words(texts[part]) for part in slices(texts)]
+    parts = [_hashed_words(texts[part]) for part in slices(texts, _SLICE_BYTES)]
     in_texts = [np.empty(0, np.uint32)]
     for hashes, words, offsets in parts:
         in_texts += [np.unique(hashes[text]) for text in np.split(words, offsets[1:-1])]
