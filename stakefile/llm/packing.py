@@ -8,6 +8,7 @@ multiple of the sequence length, so only the very last sequence is not full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from stakefile.llm.frames import range_block, range_bounds, written
 from stakefile.llm.hilbert import hilbert_keys
 from stakefile.llm.tokens import Encoder, Vocabulary
 from stakefile.operators.running import Running, with_running
+from stakefile.runtime import unless_set
 
 _FEATURE_BITS = 10
 _DIMENSIONS = 5
@@ -26,6 +28,8 @@ _BITS_PER_DIMENSION = 9
 # Below the curve's key, a hash of the document orders those that share a cell, such as copies.
 _TIE_BITS = 63 - _DIMENSIONS * _BITS_PER_DIMENSION
 _ENCODED = "doc_id bigint, curve_key bigint, ticket bigint, doc_tokens bigint, ids binary"
+# Both the JVM and Python hold a batch off the heap, beside the tokenizer and what it remembers.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def pack_documents(
@@ -42,9 +46,9 @@ def pack_documents(
     and copies come to lie side by side.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(doc_id, text) AS ticket")
-    encoded = written(
-        texts.mapInArrow(lambda batches: _encoded(batches, vocabulary, end_id), _ENCODED), "tokens"
-    )
+    with unless_set(docs.sparkSession, _SMALL_BATCHES):
+        encode = partial(_encoded, vocabulary=vocabulary, end_id=end_id)
+        encoded = written(texts.mapInArrow(encode, _ENCODED), "tokens")
     block = range_block("curve_key", range_bounds(encoded, "curve_key"))
     placed = with_running(
         encoded.withColumn("block", block),
