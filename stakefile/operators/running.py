@@ -75,9 +75,12 @@ def with_running(
         name: f"{aggregates[f'_{name}']} {_frame(group, ['_given', *order], of.include_own_row)}"
         for name, of in columns.items()
     }
+    rows = union_all(inputs.withColumn("_given", F.lit(True)), inherited)
+    if not keys:
+        # Blocks are dealt to tasks in turn. Hashing would give some tasks several and others none.
+        rows = rows.repartitionById(task_count(rows.sparkSession), "block")
     return (
-        union_all(inputs.withColumn("_given", F.lit(True)), inherited)
-        .select(*blocked.columns, "_given", *named(**results))
+        rows.select(*blocked.columns, "_given", *named(**results))
         .where("_given")
         .drop("_given", "block")
     )
