@@ -1,7 +1,8 @@
 """Exact copies, found by digest, with the most frequent ones settled before the shuffle.
 
 Texts are equal if they are identical once A to Z are in lower case, and null counts as empty. Of
-equal texts the row with the largest `doc_id` stays; a null id is smaller than any other.
+equal texts the row with the largest `doc_id` stays; a null id is smaller than any other. Texts of
+any length are compared whole, further columns play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations

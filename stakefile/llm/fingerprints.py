@@ -27,6 +27,7 @@ def fingerprint_texts(
 
     Terms are runs of letters and digits, in lower case. Null, empty and other texts without a term
     share one fingerprint that is like no other. Keys may be null, and repeated rows stay repeated.
+    Other columns are ignored, and an empty table gives no rows.
 
     Terms are counted within their row and sampled on the map side, so only signatures are shuffled.
     """

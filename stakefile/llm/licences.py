@@ -35,7 +35,8 @@ def scan_licences(
     name, and then to the first passage by its text.
 
     A document without a notice, such as a null or empty one, has nulls and an empty list. Ids may
-    be null, and repeated rows are each scanned.
+    be null, and repeated rows are each scanned. Other columns are ignored, and an empty table gives
+    no rows.
     """
     entries = [_entry(licence, text, Fraction(str(min_dice))) for licence, text in templates]
     catalogue = F.from_json(F.lit(json.dumps(entries)), _CATALOGUE)

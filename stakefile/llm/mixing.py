@@ -77,7 +77,9 @@ def plan_mix(
     rows have one ticket and count as one document for that.
 
     A null text has no words, and null is a source like any other. A source without a positive
-    weight is left out, and one with several rows in `weights` has their sum.
+    weight is left out, and one with several rows in `weights` has their sum. A document that would
+    overshoot by just as much as is missing without it is taken. Other columns play no part, and an
+    empty table gives an empty mix.
     """
     sizes = checkpointed(
         docs.select("doc_id", word_count(or_empty("text")).alias("size"), *_origin_and_ticket(seed))

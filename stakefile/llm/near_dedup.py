@@ -43,7 +43,8 @@ def mark_near_copies(
 
     Words are runs of anything but ASCII white space, and texts of any length are compared whole.
     A text that is null or has no word is linked with nothing. Nor is a row with a null id, which
-    is kept. Rows that share an id are one document, linked through any of its texts.
+    is kept. Rows that share an id are one document, linked through any of its texts, and a pair
+    just at the limit is linked. Other columns are ignored, and an empty table gives no rows.
     """
     sketches = _sketches(docs, likeness)
     classes = _classes(docs, sketches, likeness, block_docs)

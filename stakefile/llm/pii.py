@@ -78,6 +78,7 @@ def find_personal_data(docs: DataFrame) -> PersonalData:
     """Scan every whole text once, and learn from all its candidates.
 
     A null or empty text has no span. Ids may be null, and repeated rows each get their own spans.
+    Other columns are ignored, and an empty table gives no rows.
     """
     matches = ", ".join(_matches(place, kind) for place, kind in enumerate(KINDS))
     candidates = checkpointed(

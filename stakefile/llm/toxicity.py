@@ -44,7 +44,8 @@ class ToxicityFilter:
 
         Texts of any length are read whole, and a null text scores as an empty one. Null is a
         language like any other; one without labels has the default threshold. A score equal to the
-        threshold is rejected. Repeated rows are each judged.
+        threshold is rejected. Repeated rows are each judged. Other columns are ignored, and an
+        empty table gives no rows.
         """
         judged = self._judged(docs.select("doc_id", "text", "lang"))
         return judged.select("row.doc_id", "score", "threshold", "rejected")

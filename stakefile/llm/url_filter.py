@@ -40,7 +40,8 @@ def judge_urls(
     or a verdict is ignored.
 
     A null URL, or one without "://", has an empty host and path and is allowed. Ids may be null,
-    and repeated rows are each judged.
+    URLs of any length are read whole, and repeated rows are each judged. Other columns are ignored,
+    and an empty table gives no rows.
     """
     urls = _parsed(pages)
     entries = checkpointed(
