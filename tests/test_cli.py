@@ -1,11 +1,14 @@
 """The command line, run inside the tests' own session."""
 
+import json
+from dataclasses import asdict
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from stakefile.cli import main
+from stakefile.conventions import LEGACY
 from stakefile.loads.cashier import BalanceSnapshot
 from stakefile.streaming.balances import AccountBalances
 from tests.support.tables import files_under, read_rows, write_rows, write_tables, write_times
@@ -55,6 +58,22 @@ def test_a_night_from_filing_to_delivery_and_archive(places, root, tmp_path):
     assert stored == files_under(f"{root}/Reports")
 
 
+def test_conventions_from_a_file_serve_filing_and_delivery(places, root, tmp_path):
+    file = tmp_path / "conventions.json"
+    file.write_text(json.dumps(asdict(LEGACY)))
+    conventions = ["--conventions", str(file)]
+    assert main(["file", *places, "--reports", "onlineCasinoGames", *conventions]) == 0
+    ((path, xml),) = files_under(f"{root}/Reports", "*.xml").items()
+    assert path.startswith("Online_Casino_Games/") and b"operatiorId=" in xml and b'"KES"' in xml
+
+    deliver = ["deliver", "--root", root, "--drop-folder", f"{tmp_path}/drop", *NIGHT]
+    assert main(deliver) == 1 and main([*deliver, *conventions, "--connections", "1"]) == 0
+
+    file.write_text('{"colours": {}}')
+    with pytest.raises(SystemExit):
+        main(["file", *places, *conventions])
+
+
 def test_a_failed_report_fails_the_run_and_spares_the_others(places, root):
     reports = ["--reports", "onlineCasinoGames", "playerActivity"]
     assert main(["file", *places, *reports, "--max-file-bytes", "600"]) == 1
