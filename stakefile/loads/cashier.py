@@ -58,7 +58,7 @@ class ValidatedCashier:
 class BalanceSnapshot:
     """Every account's balance, kept current from newly loaded rows alone.
 
-    `open_cnt` and `open_amt` are what an account has from the rows that the next run reads again.
+    `open_cnt` and `open_amt` are what an account has from the rows that a run may read again.
     """
 
     source = "cashier"
@@ -82,27 +82,31 @@ class BalanceSnapshot:
         if run_no < next_run_no(self.table):
             return
         reached = Mark.of(self.table)
-        mark = reached.advanced(cashier, through)
-
-        read = reached.rows_up_to(mark, cashier).where("summary_date IS NOT NULL")
+        start, mark = reached.closed_if_complete(cashier), reached.advanced(cashier, through)
+        read = start.rows_up_to(mark, cashier).where("summary_date IS NOT NULL")
         moved = net("deposit_amt", "withdrawal_amt")
-        change = f"{total(moved)} - {total('open_amt')}"
-        is_open = f"loaded_at = {local_time(mark.time)}" if mark.open_cnt else "false"
+
+        # Open rows that are read again must not count twice.
+        seen_cnt, seen_amt = ("sum(open_cnt)", total("open_amt")) if start.open_cnt else ("0", "0")
+        change = f"{total(moved)} - {seen_amt}"
+        is_open = f"loaded_at = {local_time(mark.time)}"
+        still_open = {"open_cnt": f"count_if({is_open})", "open_amt": total(moved, is_open)}
+        if mark == reached and not start.open_cnt:
+            still_open = {column: f"sum({column})" for column in still_open}
         merged = (
             union_all(self.table.read(), read)
             .groupBy(*ACCOUNT)
             .agg(
                 *named(
                     run_no=str(run_no),
-                    change_kind="""CASE
-                        WHEN count(summary_date) = coalesce(sum(open_cnt), 0) THEN 'keep'
+                    change_kind=f"""CASE
+                        WHEN count(summary_date) = coalesce({seen_cnt}, 0) THEN 'keep'
                         WHEN count(balance_amt) = 0 THEN 'insert'
                         ELSE 'update' END""",
                     change_amt=change,
                     balance_amt=f"{total('balance_amt')} + {change}",
                     last_summary_date="max(coalesce(summary_date, last_summary_date))",
-                    open_cnt=f"count_if({is_open})",
-                    open_amt=total(moved, is_open),
+                    **still_open,
                 )
             )
         )

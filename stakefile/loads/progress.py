@@ -16,7 +16,7 @@ class Mark(NamedTuple):
 
     A cutoff that the caller names is closed: all its rows are there. The latest time that happens
     to be in the source is not, as more rows with that time may still land. `open_cnt` then counts
-    those seen so far, and the next run reads them again.
+    those seen so far, and a run that finds more reads them all again.
     """
 
     time: datetime = datetime.min
@@ -37,7 +37,7 @@ class Mark(NamedTuple):
             return self if through < self.time else Mark(through)
         per_time = self._unsettled(source).groupBy("loaded_at").count()
         (latest,) = per_time.agg(*named(latest="max(struct(loaded_at, count))")).first()
-        return Mark(*latest) if latest else self
+        return max(self, Mark(*latest)) if latest else self
 
     def rows_up_to(self, later: Mark, source: DataFrame) -> DataFrame:
         """What a run from here to `later` has to read."""
@@ -46,7 +46,7 @@ class Mark(NamedTuple):
     def closed_if_complete(self, source: DataFrame) -> Mark:
         """Spares reading the rows of an open time again if no further one has landed."""
         at_mark = source.where(f"loaded_at = {local_time(self.time)}")
-        return self if self.open_cnt and at_mark.count() != self.open_cnt else Mark(self.time)
+        return self if self.open_cnt and at_mark.count() > self.open_cnt else Mark(self.time)
 
     def _unsettled(self, source: DataFrame) -> DataFrame:
         comparison = ">=" if self.open_cnt or self == Mark() else ">"

@@ -88,17 +88,18 @@ def test_a_row_that_lands_late_with_the_same_load_time_counts_once(spark, root):
     day, later = date(2024, 1, 15), datetime(2024, 2, 1)
     ledger = [(day, 1, "a", 10, None, RUN_TIME), (day, 2, "a", 7, None, RUN_TIME)]
     ledger += [(day, 1, "a", 5, None, RUN_TIME), (day, 1, "a", 1, None, RUN_TIME)]
-    ledger += [(day, 1, "a", None, 4, later)]
+    ledger += [(day, 1, "a", None, 4, later), (day, 2, "a", 2, None, datetime(2024, 3, 1))]
 
-    def after_landing(count):
+    def after_landing(count, purged=0):
         snapshot = BalanceSnapshot(spark, root)
-        snapshot.update(frame(spark, schema_of("cashier"), ledger[:count]))
+        snapshot.update(frame(spark, schema_of("cashier"), ledger[purged:count]))
         return [row[3:6] for row in sorted(snapshot.read().collect())]
 
     assert after_landing(2) == [("insert", 10, 10), ("insert", 7, 7)]
     assert after_landing(3) == [("update", 5, 15), ("keep", 0, 7)]
     assert after_landing(3) == [("keep", 0, 15), ("keep", 0, 7)]
     assert after_landing(5) == [("update", -3, 12), ("keep", 0, 7)]
+    assert after_landing(6, purged=5) == [("keep", 0, 12), ("update", 2, 9)]
 
 
 def test_play_that_lands_late_with_the_same_load_time_reaches_both_tables(spark, root):
