@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +113,17 @@ class ConvNet:
         return pooled, _sigmoid(pooled @ self.output + self.output_bias)
 
 
+class _Text(NamedTuple):
+    """A training text. Its words point into a table of embedding rows that many texts share."""
+
+    table: np.ndarray
+    words: np.ndarray
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.table[self.words]
+
+
 def train(texts: pa.Array, labels: np.ndarray, how: Training = Training()) -> ConvNet:
     """Fit a network to texts with labels of 0 or 1. The same input gives the same network."""
     chance = np.random.default_rng(how.seed)
@@ -133,7 +145,7 @@ def train(texts: pa.Array, labels: np.ndarray, how: Training = Training()) -> Co
     squares: dict[str, np.ndarray] = {}
     for _ in range(how.steps if encoded else 0):
         batch = chance.integers(len(encoded), size=how.batch_size)
-        gradients = net.gradients([encoded[n] for n in batch], labels[batch])
+        gradients = net.gradients([encoded[n].rows for n in batch], labels[batch])
         net.embeddings -= how.embedding_rate * gradients.pop("embeddings")
         gradients["filters"] *= mask
         for name, gradient in gradients.items():
@@ -160,20 +172,23 @@ def _rows(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places.reshape(hashes.shape) + 1
 
 
-def _encode(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The hashes that occur in more than one text, and every text as rows of their embeddings."""
+def _encode(texts: pa.Array) -> tuple[np.ndarray, list[_Text]]:
+    """The hashes that occur in more than one text, and the texts in terms of those."""
     parts = [_hashed_words(texts[part]) for part in slices(texts, _SLICE_BYTES)]
-    in_texts = [np.empty(0, np.uint32)]
+    sightings = [np.empty(0, np.uint32)]
     for hashes, words, offsets in parts:
-        in_texts += [np.unique(hashes[text]) for text in np.split(words, offsets[1:-1])]
-    seen, counts = np.unique(np.concatenate(in_texts), return_counts=True)
+        in_texts = [np.unique(hashes[text]) for text in np.split(words, offsets[1:-1])]
+        seen, counts = np.unique(np.concatenate(in_texts), return_counts=True)
+        sightings.append(seen.repeat(counts.clip(max=2)))
+    seen, counts = np.unique(np.concatenate(sightings), return_counts=True)
     known, encoded = seen[counts > 1], []
     for hashes, words, offsets in parts:
-        encoded += np.split(_rows(known, hashes)[words], offsets[1:-1])
+        table = _rows(known, hashes)
+        encoded += [_Text(table, text) for text in np.split(words, offsets[1:-1])]
     return known, encoded
 
 
-def _marker_chances(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+def _marker_chances(texts: Sequence[_Text], labels: np.ndarray, size: int) -> np.ndarray:
     """For every hash, how likely it is a marker rather than unrelated to the label.
 
     Near copies of a positive text make markers of all its rare words. The evidence is therefore
@@ -184,12 +199,12 @@ def _marker_chances(texts: Sequence[np.ndarray], labels: np.ndarray, size: int)
 
     def chances(weights: np.ndarray | float) -> np.ndarray:
         log_odds = np.r_[-np.inf, np.full(size, _MARKER_LOG_ODDS)]
-        for rows, step in zip(texts, evidence * weights):
-            log_odds[rows] += step
+        for text, step in zip(texts, evidence * weights):
+            log_odds[text.rows] += step
         return _sigmoid(log_odds)
 
     unweighted = chances(1.0)
-    held = np.array([1 + unweighted[np.unique(rows)].sum() for rows in texts])
+    held = np.array([1 + unweighted[np.unique(text.rows)].sum() for text in texts])
     usual = np.median(held[labels == 1]) if labels.any() else 1
     return chances(np.minimum(2 * usual / held, 1) ** 2)[1:]
 
