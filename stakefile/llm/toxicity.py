@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from stakefile.functions.sql import named
 from stakefile.llm.convnet import ConvNet, Training, train
 from stakefile.llm.frames import with_settings
-from stakefile.llm.text import or_empty
-from stakefile.operators.joins import look_up, narrowed_to
+from stakefile.operators.joins import narrowed_to
 from stakefile.runtime import checkpointed
 
 DEFAULT_THRESHOLD = 0.3
 # Thresholds are whole percentages. Each point away from the default must save this many errors.
 _ERRORS_PER_POINT = 0.1
-_TICKET = "xxhash64(coalesce(text, ''))"
 
 
 @dataclass(frozen=True)
@@ -79,16 +77,10 @@ def fit_toxicity_filter(
         .groupBy("doc_id")
         .agg(*named(toxic="max(int(toxic != 0))"))
     )
-    docs = narrowed_to(docs.select("doc_id", "text", "lang"), labels, "bigint(doc_id)")
-
-    def labelled(*columns: Column) -> DataFrame:
-        return look_up(checkpointed(docs.select("doc_id", *columns)), labels, "doc_id").dropna(
-            subset="toxic"
-        )
-
-    examples = labelled(*named(ticket=_TICKET, text_bytes="coalesce(octet_length(text), 0)"))
-    network = _fitted_network(docs, examples, bound, how)
-    scored = labelled(*named(language="struct(lang)"), _score(network))
+    likely = narrowed_to(docs.select("doc_id", "text", "lang"), labels, "bigint(doc_id)")
+    labelled = checkpointed(likely.join(labels, "doc_id"))
+    network = _fitted_network(labelled, bound, how)
+    scored = labelled.select("toxic", *named(language="struct(lang)"), _score(network))
     return ToxicityFilter(network, checkpointed(calibrated_thresholds(scored)))
 
 
@@ -110,12 +102,13 @@ def calibrated_thresholds(scored: DataFrame) -> DataFrame:
     )
 
 
-def _fitted_network(
-    docs: DataFrame, examples: DataFrame, bound: SampleBound, how: Training
-) -> ConvNet:
+def _fitted_network(labelled: DataFrame, bound: SampleBound, how: Training) -> ConvNet:
     """Each label's distinct texts are drawn in hash order, so copies cannot flood the sample."""
+    examples = labelled.fillna("", "text").selectExpr("xxhash64(text) AS ticket", "text", "toxic")
     distinct = checkpointed(
-        examples.groupBy("ticket").agg(*named(toxic="max(toxic)", text_bytes="max(text_bytes)"))
+        examples.groupBy("ticket").agg(
+            *named(toxic="max(toxic)", text_bytes="max(octet_length(text))")
+        )
     )
     drawn: dict[int, int] = {}
     for label in (0, 1):
@@ -125,15 +118,10 @@ def _fitted_network(
         drawn |= {row.ticket: label for row, n in zip(first, so_far) if n <= bound.text_bytes}
 
     tickets = ", ".join(f"{ticket}L" for ticket in drawn) or "NULL"
-    sample = (
-        docs.select(*named(ticket=_TICKET), or_empty("text").alias("text"))
-        .where(f"ticket IN ({tickets})")
-        .distinct()
-        .toArrow()
-        .sort_by("ticket")
-    )
-    toxic = np.array([drawn[ticket] for ticket in sample["ticket"].to_pylist()], int)
-    network = train(sample["text"].combine_chunks(), toxic, how)
+    sample = examples.drop("toxic").where(f"ticket IN ({tickets})").distinct()
+    texts = sample.toArrow().sort_by("ticket")["text"].combine_chunks()
+    toxic = np.array([label for _, label in sorted(drawn.items())], int)
+    network = train(texts, toxic, how)
 
     # The sample holds a larger share of the rarer label than the corpus does.
     totals = dict(distinct.groupBy("toxic").count().collect())
