@@ -60,7 +60,7 @@ def drop_near_copies(
     docs: DataFrame, likeness: Likeness = Likeness(), block_docs: int = BLOCK_DOCS
 ) -> DataFrame:
     """The rows that `mark_near_copies` keeps, with all their columns."""
-    classes = checkpointed(_classes(docs, _sketches(docs, likeness), likeness, block_docs))
+    classes = _classes(docs, _sketches(docs, likeness), likeness, block_docs)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
     return rows.join(classes, "doc_id", "left_anti").select("row.*")
 
@@ -161,18 +161,15 @@ def _in_blocks(memberships: DataFrame, texts: DataFrame, block_docs: int) -> Dat
 
     The leader is in every block, so that its near copies need not meet to be connected.
     """
-    wanted = checkpointed(narrowed_to(texts, memberships, "doc_id").distinct())
-    weights = wanted.selectExpr("doc_id", f"1 + octet_length(text) DIV {_BYTES_PER_DOC} AS weight")
-    sizes = checkpointed(
-        memberships.join(weights, "doc_id")
-        .groupBy("leader")
-        .agg(*named(members="count(*)", blocks=f"ceil(sum(weight) / {block_docs})"))
-    )
-    home = "IF(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
+    likely = narrowed_to(texts, memberships, "doc_id").distinct()
+    members = checkpointed(memberships.join(likely, "doc_id"))
+    blocks = f"ceil(sum(1 + octet_length(text) DIV {_BYTES_PER_DOC}) / {block_docs})"
+    sizes = checkpointed(members.groupBy("leader").agg(*named(size="count(*)", blocks=blocks)))
+    home = "IF(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(text), blocks)))"
     return checkpointed(
-        look_up(memberships, sizes, "leader", row_cnt="members")
-        .join(wanted, "doc_id")
-        .selectExpr("leader", "doc_id", "prefix", "text", "blocks", f"explode({home}) AS block")
+        look_up(members, sizes, "leader", row_cnt="size").selectExpr(
+            "leader", "doc_id", "prefix", "text", "blocks", f"explode({home}) AS block"
+        )
     )
 
 
@@ -181,14 +178,14 @@ def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
     at_home = members.selectExpr("*", "doc_id AS root", "false AS is_guest")
     roots = checkpointed(_per_block(at_home, partial(roots_within_blocks, likeness=likeness)))
 
-    hosts = members.where("blocks > 1 AND doc_id != leader").join(roots, ["leader", "doc_id"])
-    guests = (
-        hosts.where("root != leader")
+    visited = "IF(root = leader, array(home), sequence(0, blocks - 1))"
+    visits = (
+        members.where("blocks > 1 AND doc_id != leader")
         .withColumnRenamed("block", "home")
-        .selectExpr("*", "true AS is_guest", "explode(sequence(0, blocks - 1)) AS block")
-        .where("block != home")
+        .join(roots, ["leader", "doc_id"])
+        .selectExpr("*", f"explode({visited}) AS block")
+        .selectExpr("*", "block != home AS is_guest")
     )
-    visits = union_all(hosts.selectExpr("*", "false AS is_guest"), guests)
     return roots.union(_per_block(visits, partial(roots_of_guests, likeness=likeness)))
 
 
