@@ -65,14 +65,9 @@ class Likeness:
         The token is made from the whole shingle and not from its lowest hash, as those crowd near
         zero and would collide by chance in a large corpus. An empty set has no token.
         """
-        if not len(shingles):
-            return np.empty(0, np.int64)
-        if len(shingles) > max(_SHINGLES_AT_ONCE, 4 * self.coordinates):
-            halves = np.array_split(shingles, 2)
-            shingles = np.concatenate([self.signature(half) - self._offsets for half in halves])
-        hashes = self._multipliers[:, None] * (shingles >> 32).astype(np.uint32)
-        return shingles[hashes.argmin(axis=1)].view(np.int64) + self._offsets
-
-    @cached_property
-    def _offsets(self) -> np.ndarray:
-        return np.arange(self.coordinates)
+        lowest = shingles[:0]
+        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
+            rivals = np.append(lowest, shingles[start : start + _SHINGLES_AT_ONCE])
+            hashes = self._multipliers[:, None] * (rivals >> 32).astype(np.uint32)
+            lowest = rivals[hashes.argmin(axis=1)]
+        return lowest.view(np.int64) + np.arange(len(lowest))
