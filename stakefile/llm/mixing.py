@@ -21,9 +21,8 @@ from stakefile.operators.joins import narrowed_to
 from stakefile.operators.running import numbered
 from stakefile.runtime import checkpointed
 
-# Each histogram splits a bucket into 2^10. A ticket has as many bits as all levels together.
-_BUCKET_BITS = 10
-_LEVELS = 4
+# The bits of a ticket that each histogram settles. Only the first, coarse one sees all documents.
+_LEVEL_BITS = (10, 15, 15)
 
 
 @dataclass(frozen=True)
@@ -111,7 +110,7 @@ def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def _origin_and_ticket(seed: int) -> list[Column]:
     """A struct, unlike the bare source, is equal to itself when the source is null."""
-    ticket = f"shiftrightunsigned(xxhash64({seed}, doc_id, text), {64 - _LEVELS * _BUCKET_BITS})"
+    ticket = f"shiftrightunsigned(xxhash64({seed}, doc_id, text), {64 - sum(_LEVEL_BITS)})"
     return named(origin="struct(source)", ticket=ticket)
 
 
@@ -133,12 +132,13 @@ def _with_thresholds(targets: DataFrame, sizes: DataFrame) -> DataFrame:
     rows = sizes.select("origin", "ticket", "size")
     so_far = "sum(words) OVER (PARTITION BY of_origin, parent ORDER BY child)"
     runs_out = "origin = of_origin AND bucket = parent AND before < missing AND missing <= after"
-    for level in reversed(range(_LEVELS)):
-        child = f"shiftright(ticket, {level * _BUCKET_BITS})"
+    for level, bits in enumerate(_LEVEL_BITS, start=1):
+        finer_bits = sum(_LEVEL_BITS[level:])
+        child = f"shiftright(ticket, {finer_bits})"
         histogram = (
             rows.groupBy(*named(of_origin="origin", child=child))
             .agg(*named(words="sum(size)"))
-            .selectExpr("*", f"shiftright(child, {_BUCKET_BITS}) AS parent")
+            .selectExpr("*", f"shiftright(child, {bits}) AS parent")
             .selectExpr("*", f"{so_far} AS after", f"{so_far} - words AS before")
         )
         # A target of whole epochs misses nothing, finds no bucket and gets the threshold 0.
@@ -150,7 +150,7 @@ def _with_thresholds(targets: DataFrame, sizes: DataFrame) -> DataFrame:
                 "coalesce(child + int(2 * missing >= before + after), 0) AS threshold",
             )
         )
-        if level:
+        if finer_bits:
             bucketed = rows.withColumn("bucket", F.expr(child))
             rows = checkpointed(narrowed_to(bucketed, cuts, "origin", "bucket"))
     return cuts.drop("missing", "bucket")
