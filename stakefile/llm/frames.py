@@ -31,12 +31,13 @@ def with_settings(rows: DataFrame, settings: DataFrame, key: str) -> DataFrame:
     return look_up(rows, settings, key)
 
 
-def range_bounds(rows: DataFrame, column: str) -> list[int]:
-    """Values of a bigint column that cut the rows into a few runs of similar length per task."""
+def range_bounds(rows: DataFrame, column: str, weight: str = "1") -> list[int]:
+    """Values of a bigint column that cut the rows into a few runs of similar `weight` per task."""
     wanted = _SAMPLES_PER_BLOCK * _BLOCKS_PER_TASK * task_count(rows.sparkSession)
-    values = rows.select(column).dropna()
-    sample = values.sample(wanted / max(values.count(), wanted), seed=0).collect()
-    return sorted({value for (value,) in sorted(sample)[::_SAMPLES_PER_BLOCK]})
+    values = rows.selectExpr(column, f"{weight} AS weight").dropna()
+    (total,) = values.selectExpr("coalesce(sum(weight), 0)").first()
+    sample = values.where(f"rand(0) * {total} < {wanted}D * weight").collect()
+    return sorted({value for value, _ in sorted(sample)[::_SAMPLES_PER_BLOCK]})
 
 
 def range_block(column: str, bounds: list[int]) -> Column:

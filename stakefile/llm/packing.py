@@ -49,7 +49,7 @@ def pack_documents(
     with unless_set(docs.sparkSession, _SMALL_BATCHES):
         encode = partial(_encoded, vocabulary=vocabulary, end_id=end_id)
         encoded = written(texts.mapInArrow(encode, _ENCODED), "tokens")
-    block = range_block("curve_key", range_bounds(encoded, "curve_key"))
+    block = range_block("curve_key", range_bounds(encoded, "curve_key", weight="doc_tokens"))
     placed = with_running(
         encoded.withColumn("block", block),
         keys=[],
