@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from stakefile.functions.sql import named
 from stakefile.llm.chat_template import Expansion, Flattener
 from stakefile.llm.tokens import Encoder, Vocabulary
+from stakefile.operators.running import Running, in_blocks, with_running
+from stakefile.operators.skew import large_groups, parted
 
 # A content part. Its `type` is text, image, audio or document, and says which fields matter.
 PART = (
@@ -42,16 +44,18 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `parts`, an array of `PART`.
 
-    The result has a row per conversation and `segment` of `segment_turns` turn numbers, so nearly
-    always one, while a runaway conversation is shared among tasks; its segments' texts, end to
-    end, are its whole text. A row has `n_turns`, the `formatted` text, the `loss_spans` over the
-    texts of `loss_role`, the `attachments` in the order of their placeholders, the `text_tokens`,
-    and the `expanded_tokens` that a model will see.
+    The result has a row per conversation and `segment` of `segment_turns` turns, so nearly always
+    one, while a runaway conversation is shared among tasks; its segments' texts, end to end, are
+    its whole text. Only a conversation that `large_groups` names leaves its one partition. A row
+    has `n_turns`, the `formatted` text, the `loss_spans` over the texts of `loss_role`, the
+    `attachments` in the order of their placeholders, the `text_tokens`, and the `expanded_tokens`
+    that a model will see.
 
-    A null text or role is empty, and a null part is left out. A part of unknown type is a document
-    if it has a `uri`, and text otherwise. Rows without a turn number form a last, null segment, and
-    rows without a `conv_id` one conversation. Rows of one turn, repeated ones too, are all kept
-    and go by role and content.
+    Texts are never cut. A null text or role is empty, and a null part is left out. A part of
+    unknown type is a document if it has a `uri`, and text otherwise. Rows without a turn number
+    come last, and rows without a `conv_id` are one conversation. Rows of one turn, repeated ones
+    too, are all kept and go by role and content. Other columns are ignored, and an empty table
+    gives no rows.
     """
     schema = StructType.fromDDL(_SEGMENTS)
     arrow_schema = to_arrow_schema(schema)
@@ -65,15 +69,27 @@ def format_conversations(
                 rows = _flatten(segments, encoder, expansion, loss_role)
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return (
-        turns.selectExpr(
-            "bigint(conv_id) AS conv_id",
-            f"turn DIV {segment_turns} AS segment",
-            "struct(turn, role, parts) AS content",
-        )
-        .groupBy("conv_id", "segment")
-        .agg(*named(turns="sort_array(collect_list(content))"))
-        .mapInArrow(flattened, schema)
+    return _segments(turns, segment_turns).mapInArrow(flattened, schema)
+
+
+def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Each conversation's `turns` in order, cut by their number so that no list is long."""
+    rows = turns.select(
+        *named(conv_id="bigint(conv_id)", content="struct(isnull(turn), turn, role, parts)")
+    )
+
+    def gathered(numbered: DataFrame) -> DataFrame:
+        by_segment = numbered.groupBy("conv_id", *named(segment=f"(place - 1) DIV {segment_turns}"))
+        return by_segment.agg(*named(turns="sort_array(collect_list(content))"))
+
+    place = "row_number() OVER (PARTITION BY conv_id ORDER BY content) AS place"
+    large = large_groups(rows, ["conv_id"])
+    if large is None:
+        return gathered(rows.selectExpr("*", place))
+    ordinary, runaway = parted(rows, large)
+    blocked = in_blocks(runaway, ["conv_id", "content"])
+    return gathered(ordinary.selectExpr("*", place)).union(
+        gathered(with_running(blocked, ["conv_id"], ["content"], place=Running("sum", "1")))
     )
 
 

@@ -1,10 +1,12 @@
 """Formatted conversations, read back. All turns and attachments are made up for the test."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stakefile.llm.chat import PART, format_conversations, with_text_parts
 from stakefile.llm.chat_template import Expansion, Flattener, read_turns, unescape
+from stakefile.operators.skew import MAX_GROUP_ROWS
 from tests.support.tables import frame
 
 TURNS = "conv_id bigint, turn bigint, role string"
@@ -74,16 +76,18 @@ def test_odd_turns_are_all_kept_in_a_fixed_order(spark, vocabulary):
     ]
     found = format_conversations(plain_turns(spark, rows[::-1]), vocabulary).collect()
     assert {(row.conv_id, row.segment): list(read_turns(row.formatted)) for row in found} == {
-        (1, 0): [(role or "", text or "") for _, _, role, text in rows[:6]],
-        (1, None): [("user", "no number")],
+        (1, 0): [(role or "", text or "") for _, _, role, text in rows[:7]],
         (None, 0): [("user", "")],
     }
 
 
-def test_a_runaway_conversation_is_cut_into_segments(spark, vocabulary):
-    rows = [(1, n, "user", str(n)) for n in range(2_500)]
+@pytest.mark.parametrize("max_group_rows", ["100", "25000"])
+def test_a_runaway_conversation_is_cut_into_segments(spark, vocabulary, setting, max_group_rows):
+    setting(MAX_GROUP_ROWS, max_group_rows)
+    rows = [(1, n if n < 900 else None, "user", f"{n:04}") for n in range(2_500)]
+    rows.append((2, 0, "user", "short"))
     segments = sorted(format_conversations(plain_turns(spark, rows), vocabulary).collect())
-    assert [row.n_turns for row in segments] == [1_000, 1_000, 500]
+    assert [row[:3] for row in segments] == [(1, 0, 1_000), (1, 1, 1_000), (1, 2, 500), (2, 0, 1)]
     whole = "".join(row.formatted for row in segments)
     assert list(read_turns(whole)) == [row[2:] for row in rows]
 
