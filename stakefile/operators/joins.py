@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stakefile.runtime import checkpointed, task_count
 
 # Bounds the broadcast filter that narrows a table: this many 64-bit words, however many keys.
 FILTER_WORDS = 1 << 20
+_PASSES = "_set & _bits = _bits"
 # A task may write this many pairs of a key for each row of it that it may be given.
 _PAIRS_PER_ROW = 10
 
@@ -24,18 +26,25 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     This is a Bloom filter of fixed size. The more keys are wanted, the more other rows pass, so it
     may only precede a step for which those do not matter.
     """
+    return _with_marks(rows, wanted, keys, "inner").where(_PASSES).select(*rows.columns)
+
+
+def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """`rows.join(unwanted, key, "left_anti")`, shuffling only what `narrowed_to` would keep."""
+    marked = _with_marks(rows, unwanted, [key], "left")
+    cleared = marked.where(f"NOT coalesce({_PASSES}, false)")
+    suspects = marked.where(_PASSES).join(unwanted, key, "left_anti")
+    return cleared.select(*rows.columns).union(suspects.select(*rows.columns))
+
+
+def _with_marks(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     code = f"xxhash64({', '.join(keys)})"
     marks = named(
         _word=f"pmod({code}, {FILTER_WORDS})",
         _bits=" | ".join(f"shiftleft(1L, int(shiftright({code}, {n}) & 63))" for n in (32, 40)),
     )
     words = wanted.select(*marks).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
-    return (
-        rows.select("*", *marks)
-        .join(F.broadcast(words), "_word")
-        .where("_set & _bits = _bits")
-        .select(*rows.columns)
-    )
+    return rows.select("*", *marks).join(F.broadcast(words), "_word", how)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, row_cnt: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 import pytest
 
 from stakefile.operators.components import connected_components
-from stakefile.operators.joins import look_up, narrowed_to, pair_shares, salted_left_join
+from stakefile.operators.joins import look_up, narrowed_to, pair_shares, salted_left_join, without
 from stakefile.operators.running import Running, in_blocks, large_ones_in_blocks, with_running
 from stakefile.operators.skew import large_groups
 from stakefile.operators.splitting import split_by_size
@@ -78,6 +78,13 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
     assert set(range(0, 100_000, 50)) <= set(ids) and len(ids) < 2_020
 
 
+def test_leaving_out_rows_is_exact_even_if_the_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr("stakefile.operators.joins.FILTER_WORDS", 8)
+    rows = spark.range(1_000).selectExpr("nullif(id, 1) AS id")
+    kept = without(rows, spark.range(0, 1_000, 3), "id")
+    assert_same_rows(kept.collect(), [(None if n == 1 else n,) for n in range(1_000) if n % 3])
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(150), 150)
     star, ring = range(200, 230), [300, 301, 302]
