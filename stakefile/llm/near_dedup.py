@@ -27,7 +27,7 @@ from stakefile.llm.collisions import LINKS, roots_of_guests, roots_within_blocks
 from stakefile.llm.minhash import Likeness
 from stakefile.operators.components import connected_components
 from stakefile.operators.grouping import union_all
-from stakefile.operators.joins import look_up, narrowed_to
+from stakefile.operators.joins import look_up, narrowed_to, without
 from stakefile.runtime import checkpointed, task_count
 
 BLOCK_DOCS = 500
@@ -62,7 +62,7 @@ def drop_near_copies(
     """The rows that `mark_near_copies` keeps, with all their columns."""
     classes = _classes(docs, _sketches(docs, likeness), likeness, block_docs)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
-    return rows.join(classes, "doc_id", "left_anti").select("row.*")
+    return without(rows, checkpointed(classes), "doc_id").select("row.*")
 
 
 def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
