@@ -33,7 +33,9 @@ def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """`rows.join(unwanted, key, "left_anti")`, shuffling only what `narrowed_to` would keep."""
     marked = _with_marks(rows, unwanted, [key], "left")
     cleared = marked.where(f"NOT coalesce({_PASSES}, false)")
-    suspects = marked.where(_PASSES).join(unwanted, key, "left_anti")
+    # The optimizer would move an anti join ahead of the filter, and so shuffle all rows.
+    listed = unwanted.selectExpr(key, "true AS _listed")
+    suspects = marked.where(_PASSES).join(listed, key, "left").where("_listed IS NULL")
     return cleared.select(*rows.columns).union(suspects.select(*rows.columns))
 
 
