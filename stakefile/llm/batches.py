@@ -28,7 +28,10 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _ROW_BYTES)
     before = np.cumsum(sizes, dtype=np.int64) - sizes
     starts = np.flatnonzero(np.diff(before // size, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    for start, end in pairwise([*starts.tolist(), len(texts)]):
+        # Workers are reused, and Arrow's allocator would hold on to what earlier tasks needed.
+        pa.default_memory_pool().release_unused()
+        yield slice(start, end)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ _SPACE_FOR_PUNCTUATION = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
 )
 # The windows and responses of a text take some forty times its own size.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 # A marker is a hash whose texts are this often positive. These are its log-odds before any text.
 _MARKER_PRECISION = 0.98
 _MARKER_LOG_ODDS = -9.0
