@@ -21,10 +21,28 @@ from stakefile.runtime import checkpointed
 
 # About one key in 2,000 passes a level by mistake, so each level is far smaller than the last.
 BITS_PER_KEY = 16
-# The most that is sent to the executors. It holds a list of over 100 million keys.
+# The most that is sent to the executors at a time. It holds a list of over 100 million keys.
 MAX_BYTES = 256 << 20
 
 
+class CascadeTooLarge(ValueError):
+    """The levels for these keys would take more bytes than may be sent to the executors."""
+
+
+@dataclass(frozen=True)
+class _Share:
+    """The keys whose hash leaves `remainder` when divided by `modulus`."""
+
+    modulus: int = 1
+    remainder: int = 0
+
+    def holds(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.modulus)) == self.remainder
+
+    def halves(self) -> list[_Share]:
+        return [_Share(2 * self.modulus, self.remainder + step) for step in (0, self.modulus)]
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     words: np.ndarray
@@ -64,6 +82,39 @@ class BloomCascade:
         return F.arrow_udf(listed, "array<string>")(keys)
 
 
+def with_listed(
+    rows: DataFrame,
+    keys: Column,
+    listed: DataFrame,
+    bits_per_key: int = BITS_PER_KEY,
+    max_bytes: int = MAX_BYTES,
+) -> DataFrame:
+    """Add `listed`: those of each row's array of `keys` that are a `key` of the list, in any order.
+
+    The list may be of any length. The keys are halved by hash until the cascade of each share fits
+    `max_bytes`, and the rows pass through one cascade after another without being shuffled.
+    """
+    if 8 * _words_for(1, bits_per_key) > max_bytes:
+        raise CascadeTooLarge(f"{max_bytes} bytes cannot hold even one key")
+    universe = rows.select(F.explode(keys).alias("key"))
+    marked = rows.withColumn("listed", F.array().cast("array<string>"))
+    waiting = [_Share()]
+    while waiting:
+        share = waiting.pop()
+        own = share.holds(F.col("key"))
+        try:
+            cascade = build_cascade(listed.where(own), universe.where(own), bits_per_key, max_bytes)
+        except CascadeTooLarge:
+            waiting += share.halves()
+            continue
+        found = cascade.listed_among(F.filter(keys, share.holds))
+        marked = marked.withColumn("listed", F.concat("listed", found))
+        if waiting:
+            # Otherwise the last job would carry the cascades of all shares at once.
+            marked = checkpointed(marked)
+    return marked
+
+
 def build_cascade(
     listed: DataFrame,
     universe: DataFrame,
@@ -73,14 +124,14 @@ def build_cascade(
     """A cascade that is exact for every `key` of `universe`. Keys are strings and may repeat.
 
     The universe is scanned once, and only its keys that pass the first level are shuffled. The
-    cascade's size follows the list; a ValueError is raised before it would exceed `max_bytes`.
+    cascade's size follows the list; `CascadeTooLarge` is raised before it exceeds `max_bytes`.
     """
     members, others = checkpointed(listed.select("key").distinct()), universe.select("key")
     levels: list[BloomFilter] = []
     while count := members.count():
-        words = count * bits_per_key // 64 + 1
+        words = _words_for(count, bits_per_key)
         if 8 * words + sum(level.words.nbytes for level in levels) > max_bytes:
-            raise ValueError(f"the list needs more than {max_bytes} bytes; filter by parts of it")
+            raise CascadeTooLarge(f"the list needs more than {max_bytes} bytes")
         level = _filter_of(members, words, probes=max(bits_per_key // 2, 1), seed=len(levels))
         mistaken = level.passing(others)
         if not levels:
@@ -90,6 +141,10 @@ def build_cascade(
     return BloomCascade(tuple(levels))
 
 
+def _words_for(keys: int, bits_per_key: int) -> int:
+    return keys * bits_per_key // 64 + 1
+
+
 def _filter_of(members: DataFrame, words: int, probes: int, seed: int) -> BloomFilter:
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakefile.functions.sql import named
-from stakefile.llm.bloom_cascade import BITS_PER_KEY, build_cascade
+from stakefile.llm.bloom_cascade import BITS_PER_KEY, MAX_BYTES, with_listed
 from stakefile.llm.text import lower_ascii, or_empty
 from stakefile.runtime import checkpointed
 
@@ -30,6 +30,7 @@ def judge_urls(
     rules: DataFrame,
     blocked_domains: DataFrame,
     bits_per_key: int = BITS_PER_KEY,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Per row: `page_id`, `host`, `path`, `rule`, `verdict` and any `blocked_domain` it is under.
 
@@ -37,7 +38,7 @@ def judge_urls(
     subdomains if the URL's path starts with its own. The longest fitting rule decides, and of
     equally long ones a block. Without one, a URL is blocked if it is under a `host` of
     `blocked_domains`, and otherwise allowed. A rule's null path is empty; an entry without a host
-    or a verdict is ignored.
+    or a verdict is ignored. Lists too long for one cascade of `max_bytes` take several passes.
 
     A null URL, or one without "://", has an empty host and path and is allowed. Ids may be null,
     URLs of any length are read whole, and repeated rows are each judged. Other columns are ignored,
@@ -51,12 +52,7 @@ def judge_urls(
         .where("host != ''")
         .withColumn("host", lower_ascii(F.col("host")))
     )
-    keys = _possible_keys(entries)
-    cascade = build_cascade(
-        entries.selectExpr("concat(kind, ' ', host, path) AS key"),
-        urls.select(F.explode(keys).alias("key")),
-        bits_per_key,
-    )
+    listed = entries.selectExpr("concat(kind, ' ', host, path) AS key")
 
     def longest(condition: str) -> str:
         ranked = f"transform(filter(listed, key -> {condition}), key -> struct(length(key), key))"
@@ -64,7 +60,7 @@ def judge_urls(
 
     is_domain = "startswith(key, 'domain ')"
     return (
-        urls.withColumn("listed", cascade.listed_among(keys))
+        with_listed(urls, _possible_keys(entries), listed, bits_per_key, max_bytes)
         .select("*", *named(rule=longest(f"NOT {is_domain}"), domain=longest(is_domain)))
         .selectExpr(
             *urls.columns,

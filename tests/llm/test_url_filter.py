@@ -2,8 +2,9 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from stakefile.llm.bloom_cascade import build_cascade
+from stakefile.llm.bloom_cascade import CascadeTooLarge, build_cascade, with_listed
 from stakefile.llm.queries import URL_RULES
 from stakefile.llm.url_filter import domains_named_for, judge_urls
 from tests.llm.corpus import plan_of
@@ -58,6 +59,22 @@ def test_the_cascade_is_exact_over_its_universe(spark):
         build_cascade(listed, universe, max_bytes=100)
 
 
+def test_a_list_too_long_for_one_cascade_is_applied_in_passes(spark):
+    rows = spark.range(0, 3_000, numPartitions=2)
+    keys = F.expr("array(string(id), string(id + 1))")
+    listed = spark.range(0, 3_000, 10, 2).selectExpr("string(id) AS key")
+    with pytest.raises(CascadeTooLarge):
+        build_cascade(listed, listed, max_bytes=400)
+
+    marked = with_listed(rows, keys, listed, max_bytes=400)
+    expected = {n: [str(k) for k in (n, n + 1) if k in range(0, 3_000, 10)] for n in range(3_000)}
+    assert dict(marked.collect()) == expected
+    assert "Join" not in plan_of(marked) and "Exchange" not in plan_of(marked)
+    assert plan_of(marked).count("ArrowEvalPython") == 1
+    with pytest.raises(CascadeTooLarge, match="even one key"):
+        with_listed(rows, keys, listed, max_bytes=7)
+
+
 @pytest.mark.parametrize("bits_per_key", [2, 16])
 def test_the_longest_rule_decides_and_then_the_list(spark, bits_per_key):
     cases = [*enumerate(CASES), (0, CASES[0]), (None, CASES[1])]
