@@ -39,8 +39,11 @@ _COMMONS_NAMES = {
 
 # The granting paragraphs of the short licences, and the file headers of the long ones.
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
-    permitted provided that the following conditions are met: 1. Redistributions of source code
-    must retain the above copyright notice, this list of conditions and the following disclaimer.
+    permitted provided that the following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.
+
     2. Redistributions in binary form must reproduce the above copyright notice, this list of
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
@@ -67,8 +70,8 @@ _TEXTS = {
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:""",
-    "BSD-2-Clause": f"{_BSD_GRANT} {_BSD_DISCLAIMER}",
-    "BSD-3-Clause": f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}",
+    "BSD-2-Clause": f"{_BSD_GRANT}\n\n{_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{_BSD_GRANT}\n\n{_BSD_THIRD_CLAUSE}\n\n{_BSD_DISCLAIMER}",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",

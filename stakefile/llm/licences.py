@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from stakefile.llm.licence_templates import TEMPLATES
 from stakefile.llm.text import or_empty, terms
 
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 # What parts a text into paragraphs, lines and sentences.
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n")
-_CATALOGUE = "array<struct<licence: string, bigrams: array<string>, fewest: int, most: int>>"
+_BREAKS = (_PARAGRAPH_BREAK, r"\n", r"[.!?]\s|\n")
+_CATALOGUE = """array<struct<
+    licence: string, bigrams: array<string>, fewest: int, most: int, paragraphs: int>>"""
 
 
 def scan_licences(
@@ -30,9 +32,11 @@ def scan_licences(
     """Per row: `doc_id`, the best-fitting `licence`, its `dice` and `passage`, and all `licences`.
 
     The whole text and each of its paragraphs, lines and sentences is compared, without regard to
-    case and punctuation, with the `templates`: pairs of a licence and a text. A passage stands for
-    the template that it fits best, if that reaches `min_dice`. Ties go to the first licence by
-    name, and then to the first passage by its text.
+    case and punctuation, with the `templates`: pairs of a licence and a text. A template of several
+    paragraphs is also compared with all runs of up to that many. A passage stands for the template
+    that it fits best, if that reaches `min_dice`. Ties go to the first licence by name, and then to
+    the first passage by its text. Licences may share most of their words, as the BSD ones do. One
+    is therefore left out if its best passage lies within, or mostly consists of, a better one.
 
     A document without a notice, such as a null or empty one, has nulls and an empty list. Ids may
     be null, and repeated rows are each scanned. Other columns are ignored, and an empty table gives
@@ -43,23 +47,23 @@ def scan_licences(
     cues = F.from_json(F.lit(json.dumps(_cues(entries))), "array<string>")
 
     text = or_empty("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in _BREAKS)))
-    with_bigrams = F.transform(
-        passages,
-        lambda passage: F.struct(
-            passage.alias("text"), F.array_distinct(_bigrams(passage)).alias("bigrams")
-        ),
-    )
-    best_fits = F.transform(with_bigrams, lambda passage: _best_fit(passage, catalogue))
-    notices = F.sort_array(F.filter(best_fits, lambda fit: -fit.minus_dice >= min_dice))
-    return docs.select(
-        "doc_id", F.when(F.arrays_overlap(_bigrams(text), cues), notices).alias("notices")
-    ).selectExpr(
+
+    def notices(bigrams: Column) -> Column:
+        passages = F.transform(
+            _passages(text, _most_paragraphs(bigrams, catalogue)),
+            lambda passage: passage.withField("bigrams", F.array_distinct(_bigrams(passage.text))),
+        )
+        best_fits = F.transform(passages, lambda passage: _best_fit(passage, catalogue))
+        fits = F.sort_array(F.filter(best_fits, lambda fit: -fit.minus_dice >= min_dice))
+        stated = _once(_once(fits, _best_of_each_licence), _without_echoes)
+        return F.when(F.arrays_overlap(bigrams, cues), stated)
+
+    return docs.select("doc_id", _once(_bigrams(text), notices).alias("notices")).selectExpr(
         "doc_id",
         "get(notices, 0).licence AS licence",
         "-get(notices, 0).minus_dice AS dice",
         "get(notices, 0).passage AS passage",
-        "coalesce(sort_array(array_distinct(notices.licence)), array()) AS licences",
+        "coalesce(sort_array(notices.licence), array()) AS licences",
     )
 
 
@@ -70,8 +74,13 @@ def _entry(licence: str, text: str, min_dice: Fraction) -> dict:
     if not bigrams:
         raise ValueError(f"a template for {licence} has fewer than two words")
     ratio = min_dice / (2 - min_dice)
-    fewest, most = math.ceil(len(bigrams) * ratio), math.floor(len(bigrams) / ratio)
-    return {"licence": licence, "bigrams": bigrams, "fewest": fewest, "most": most}
+    return {
+        "licence": licence,
+        "bigrams": bigrams,
+        "fewest": math.ceil(len(bigrams) * ratio),
+        "most": math.floor(len(bigrams) / ratio),
+        "paragraphs": len(re.split(r"\n\s*\n", text.strip())),
+    }
 
 
 def _cues(entries: Sequence[dict]) -> list[str]:
@@ -80,14 +89,50 @@ def _cues(entries: Sequence[dict]) -> list[str]:
     return sorted({bigram for bigrams in spare for bigram in bigrams})
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once and not again wherever it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _most_paragraphs(bigrams: Column, catalogue: Column) -> Column:
+    """The most paragraphs in a template of which a text with these bigrams holds enough."""
+
+    def paragraphs(template: Column) -> Column:
+        shared = F.size(F.array_intersect(bigrams, template.bigrams))
+        is_possible = (template.paragraphs > 1) & (shared >= template.fewest)
+        return F.when(is_possible, template.paragraphs).otherwise(1)
+
+    return F.array_max(F.transform(catalogue, paragraphs))
+
+
+def _passages(text: Column, most_paragraphs: Column) -> Column:
+    """The text, its runs of up to so many paragraphs, its lines and its sentences.
+
+    Each has its `text` and the `paragraphs` that a template needs at least to be compared with it.
+    """
+
+    def passage(parts: Column) -> Column:
+        joined = F.array_join(parts, "\n\n")
+        return F.struct(joined.alias("text"), F.size(parts).alias("paragraphs"))
+
+    def runs(paragraphs: Column) -> Column:
+        def of_length(length: Column) -> Column:
+            return F.transform(paragraphs, lambda _, n: passage(F.slice(paragraphs, n + 1, length)))
+
+        lengths = F.array_remove(F.sequence(F.lit(1), most_paragraphs), 1)
+        return F.flatten(F.transform(lengths, of_length))
+
+    worded = F.filter(F.split(text, _PARAGRAPH_BREAK), lambda part: part.rlike(r"[\p{L}\p{N}]"))
+    single = F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in _BREAKS)))
+    return F.concat(F.transform(single, lambda one: passage(F.array(one))), _once(worded, runs))
+
+
 def _bigrams(text: Column) -> Column:
     def paired(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.transform(following, lambda word, n: F.concat(F.get(words, n), F.lit(" "), word))
 
-    words = terms(F.regexp_replace(text, "(?i)licence", "license"))
-    # As the argument of a lambda, the words are found once and not again for every pair.
-    return F.transform(F.array(words), paired)[0]
+    return _once(terms(F.regexp_replace(text, "(?i)licence", "license")), paired)
 
 
 def _best_fit(passage: Column, catalogue: Column) -> Column:
@@ -102,5 +147,27 @@ def _best_fit(passage: Column, catalogue: Column) -> Column:
             passage.text.alias("passage"),
         )
 
-    suitable = F.filter(catalogue, lambda template: size.between(template.fewest, template.most))
-    return F.array_min(F.transform(suitable, fit))
+    def suits(template: Column) -> Column:
+        has_room = passage.paragraphs <= template.paragraphs
+        return size.between(template.fewest, template.most) & has_room
+
+    return F.array_min(F.transform(F.filter(catalogue, suits), fit))
+
+
+def _best_of_each_licence(fits: Column) -> Column:
+    """The first of the sorted fits for each licence."""
+    return F.transform(
+        F.array_distinct(fits.licence),
+        lambda licence: F.element_at(fits, F.array_position(fits.licence, licence).cast("int")),
+    )
+
+
+def _without_echoes(fits: Column) -> Column:
+    """The fits whose passage neither lies within that of a better one nor mostly consists of it."""
+
+    def echoes(fit: Column, other: Column) -> Column:
+        is_most = 2 * F.length(other.passage) > F.length(fit.passage)
+        nested = other.passage.contains(fit.passage) | fit.passage.contains(other.passage) & is_most
+        return (other.minus_dice < fit.minus_dice) & nested
+
+    return F.filter(fits, lambda fit: ~F.exists(fits, lambda other: echoes(fit, other)))

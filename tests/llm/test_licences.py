@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -25,19 +25,40 @@ def bigrams_of(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
 
 
+def passages_of(text):
+    """Every passage, with the number of paragraphs that it was put together from."""
+    breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"[.!?]\s|\n")
+    paragraphs = [part for part in re.split(breaks[0], text) if re.search(r"[^\W_]", part)]
+    runs = (paragraphs[start:end] for start, end in combinations(range(len(paragraphs) + 1), 2))
+    single = (text, *(part for at in breaks for part in re.split(at, text)))
+    return {*((part, 1) for part in single), *(("\n\n".join(run), len(run)) for run in runs)}
+
+
+def echoes(passage, other):
+    return passage in other or (other in passage and 2 * len(other) > len(passage))
+
+
 def by_hand(rows, min_dice):
-    templates = [(licence, bigrams_of(text)) for licence, text in TEMPLATES]
+    templates = [(name, bigrams_of(text), text.count("\n\n") + 1) for name, text in TEMPLATES]
     for doc_id, text, *_ in rows:
-        text = text or ""
-        breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"[.!?]\s|\n")
         fits = []
-        for passage in {text, *(part for at in breaks for part in re.split(at, text))}:
+        for passage, paragraphs in passages_of(text or ""):
             own = bigrams_of(passage)
-            dices = ((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in templates)
-            fits.append((*min(dices), passage))
+            dices = [
+                (-2 * len(own & its) / (len(own) + len(its)), name)
+                for name, its, most in templates
+                if paragraphs <= most
+            ]
+            fits.append((*min(dices, default=(0, "")), passage))
         notices = sorted(fit for fit in fits if -fit[0] >= min_dice)
         best = (notices[0][1], -notices[0][0], notices[0][2]) if notices else (None,) * 3
-        yield doc_id, *best, *sorted({licence for _, licence, _ in notices})
+        firsts = {name: (rank, passage) for rank, name, passage in reversed(notices)}
+        stated = [
+            name
+            for name, (rank, passage) in firsts.items()
+            if not any(its < rank and echoes(passage, other) for its, other in firsts.values())
+        ]
+        yield doc_id, *best, *sorted(stated)
 
 
 def mangled_notices():
@@ -49,9 +70,19 @@ def mangled_notices():
         yield 100 + n, chance.choice(["\n", "\n\n", ". ", " "]).join(around)
 
 
+def broken_up_notices():
+    """Every template, cut at random into up to six paragraphs, among invented prose."""
+    chance = random.Random(2)
+    for n, (_, text) in enumerate(TEMPLATES[:12] * 6):
+        words = text.split()
+        cuts = [0, *sorted(chance.choices(range(len(words)), k=n // 12)), len(words)]
+        parts = [prose(n, 150), *(words[start:end] for start, end in pairwise(cuts)), prose(-n, 9)]
+        yield 1_000 + n, "\n\n".join(map(" ".join, parts))
+
+
 @pytest.mark.parametrize("min_dice", [0.8, 0.6])
 def test_pruning_loses_no_notice(spark, min_dice):
-    rows = odd_rows() + list(mangled_notices())
+    rows = [*odd_rows(), *mangled_notices(), *broken_up_notices()]
     found = scan_licences(documents(spark, rows), min_dice=min_dice).collect()
     assert_same_rows([(*row[:-1], *row.licences) for row in found], by_hand(rows, min_dice))
 
@@ -64,6 +95,16 @@ def test_a_wrapped_header_is_found_in_a_comment(spark):
     assert (found.licence, found.dice) == ("AGPL-3.0", 1)
 
 
+@pytest.mark.parametrize("licence", ["BSD-2-Clause", "BSD-3-Clause"])
+def test_a_licence_of_several_paragraphs_is_found_in_a_longer_file(spark, licence):
+    terms = next(text for name, text in TEMPLATES if name == licence)
+    comment = "\n".join(f" * {line.strip()}" for line in terms.splitlines())
+    text = f"/* Made up. All rights reserved.\n *\n{comment}\n */\n\n{' '.join(prose(1, 500))}"
+    found = scan_licences(documents(spark, [(1, text)])).first()
+    assert (found.licence, found.dice) == (licence, 1)
+    assert found.licences == [licence, "LicenseRef-All-Rights-Reserved"]
+
+
 def test_ties_go_to_the_first_licence_by_name(spark):
     templates = [("B", "use it freely"), ("A", "Use it freely!")]
     found = scan_licences(documents(spark, [(1, "use it, freely")]), templates).first()
