@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakefile.functions.sql import FILING_DELAY, TOTAL, filing_time, named, total
 from stakefile.operators.grouping import union_all
+from stakefile.runtime import cached
 from stakefile.sources.warehouse import by_report_date, schema_of
 from stakefile.streaming.job import StreamJob, lacks
 
@@ -33,6 +34,11 @@ class DailyClose(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self._sort_out(batch, batch_id)
+
+    def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
+        """Set the batch's late rows aside, and close the days that its load times have passed."""
         closed_through = self._closed_through(self.open.progress)
         # A row that is delivered after its day closed is late too, whatever its load time says.
         is_late = (
