@@ -74,9 +74,7 @@ class Encoder:
             return ids, np.cumsum([0, *map(len, encoded)])
 
         data, text_offsets = raw_bytes(texts)
-        cuts = _sure_splits(data)
-        cuts[text_offsets] = True
-        chunk_offsets = np.flatnonzero(cuts)
+        chunk_offsets = np.flatnonzero(_sure_splits(data, text_offsets))
         ids, id_offsets = raw_bytes(self._ids_of(binaries(data, chunk_offsets)))
         offsets = id_offsets[np.searchsorted(chunk_offsets, text_offsets)]
         return ids.view(self._id_type), offsets // self._id_type.itemsize
@@ -117,13 +115,15 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _sure_splits(data: np.ndarray) -> np.ndarray:
+def _sure_splits(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """For every offset into UTF-8 bytes, whether the byte-level pattern always splits there."""
     kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
     this, following = kinds[:-1], kinds[1:]
-    before_ink = following <= _STOP
-    line_start = (this == _NEWLINE) & before_ink
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (this == _SPACE) & before_ink | line_start
+    cuts[text_offsets] = True
+    # White space that ends a text is followed by nothing, whatever the next text starts with.
+    before_ink = (following <= _STOP) & ~cuts[1:-1]
+    line_start = (this == _NEWLINE) & before_ink
+    cuts[:-2] |= (this == _SPACE) & before_ink | line_start
     cuts[1:-1] |= line_start | (this == _LETTER) & (following == _STOP)
     return cuts
